@@ -1,0 +1,89 @@
+"""Small file operations through Hadoop's file system API, so that they work wherever Spark can write."""
+
+import hashlib
+import json
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on any file system that the cluster can reach."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def hadoop(self) -> tuple[Any, Any]:
+        """The Hadoop file system and path objects of this location."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        system, path = self.hadoop()
+        return system.exists(path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if there is no such folder."""
+        system, path = self.hadoop()
+        entries = system.listStatus(path) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        system, path = self.hadoop()
+        stream = system.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def publish_json(self, content: Any) -> None:
+        """Create a small JSON file that readers see either whole or not at all. Never replaces a file."""
+        system, path = self.hadoop()
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
+        try:
+            stream.write(json.dumps(content, sort_keys=True).encode())
+        finally:
+            stream.close()
+        if system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(f"{self.path} has been written by another job")
+
+    def fingerprint(self) -> str | None:
+        """A digest that changes when data files here are added, removed or rewritten. Reads no content."""
+        if not self.exists():
+            return None
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A folder of numbered JSON entries that are only ever added. The newest describes the present."""
+
+    folder: Location
+
+    def _entry(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"
+
+    def newest(self) -> int:
+        """The highest entry number, or -1 if there is none."""
+        entries = (name.removesuffix(".json") for name in self.folder.names() if name.endswith(".json"))
+        return max(map(int, entries), default=-1)
+
+    def read(self, number: int) -> dict:
+        """An entry; the one before the first is empty."""
+        return self._entry(number).read_json() if number >= 0 else {}
+
+    def add(self, number: int, entry: dict) -> None:
+        """Publish an entry under a number that isn't taken yet."""
+        self._entry(number).publish_json(entry)

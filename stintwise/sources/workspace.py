@@ -1,0 +1,91 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stintwise.sources.files import Location
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="stintwise-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder inside the shared one. It is removed when the application ends."""
+    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    system, path = folder.hadoop()
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder.path
+
+
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, so that all later readers see the same rows."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Like `materialise`, but as Parquet: readers can skip columns, and the planner knows the true size.
+
+    Loops must use this one. A checkpoint inherits its plan's size estimate, which every join multiplies.
+    """
+    return write_table(frame, f"{scratch_folder(frame.sparkSession, 'staged')}/rows")
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of the earlier one, and return it as stored."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The frame with aggregates that its next action computes in passing, saving a job."""
+    observation = Observation()
+    return frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
+class Pinned(NamedTuple):
+    """A materialised frame and its row count."""
+
+    frame: DataFrame
+    rows: int
+
+
+def pin(frame: DataFrame) -> Pinned:
+    """Materialise a frame and count it in the same pass."""
+    frame, size = observed(frame, rows=F.count("*"))
+    return Pinned(materialise(frame), size.get["rows"])
+
+
+def collect_small(frame: DataFrame, limit: int = 100_000) -> list[Row]:
+    """Fetch a summary or a model's parameters. Raises, rather than cutting it short, if it isn't small."""
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"Expected at most {limit} rows of ({', '.join(frame.columns)})")
+    return rows
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: StructType) -> DataFrame:
+    """A few rows as a table inside the plan, whose exact size the planner can check before a broadcast."""
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
