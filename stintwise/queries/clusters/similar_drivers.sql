@@ -1,0 +1,16 @@
+-- uses: cluster_features
+SELECT
+    season, driver,
+    row_number() OVER (PARTITION BY season, driver ORDER BY round(distance, 10), similar_driver)::INTEGER AS place,
+    similar_driver, distance
+FROM (
+    SELECT
+        season, a.driver, b.driver AS similar_driver,
+        sqrt(
+            (a.z_pace - b.z_pace) ** 2 + (a.z_consistency - b.z_consistency) ** 2
+            + (a.z_degradation - b.z_degradation) ** 2 + (a.z_session_delta - b.z_session_delta) ** 2
+        ) AS distance
+    FROM cluster_features a JOIN cluster_features b USING (season)
+    WHERE a.driver <> b.driver
+)
+QUALIFY place <= 5

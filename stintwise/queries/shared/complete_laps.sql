@@ -1,0 +1,4 @@
+SELECT * REPLACE (upper(compound) AS compound)
+FROM lap_facts
+WHERE driver IS NOT NULL AND team IS NOT NULL AND session_type IS NOT NULL AND track_type IS NOT NULL
+    AND NOT isnan(lap_time_sec) AND NOT isnan(normalized_pace)
