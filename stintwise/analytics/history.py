@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stintwise.analytics.pace import PACE_TOTALS, driver_pace, merge_totals, pace_of_totals, pace_totals, pooled_pace
 from stintwise.functions.numeric import mean_of_sums, most_frequent
 from stintwise.functions.racing import is_race
-from stintwise.laps.cleaning import clean_laps, lap_time_counts, trim_cutoffs
+from stintwise.laps.cleaning import LapTimes, clean_laps
 from stintwise.laps.feed import championship_races
 from stintwise.laps.selections import having, with_round_number
 from stintwise.operators.groups import competition_rank
@@ -107,10 +107,9 @@ def team_spells(landed: DataFrame) -> DataFrame:
 
 def all_seasons(archive: DataFrame, raw: DataFrame, track_types: DataFrame) -> DataFrame:
     """The clean laps of the raw exports, and the archived facts of every season that those leave out."""
-    counts = lap_time_counts(raw)
-    cutoffs = materialise(trim_cutoffs(counts))
-    rebuilt = cutoffs.where(F.col("kept_laps") > 0).select("season")
-    return union_sessions(attach(archive, rebuilt, SEASON, "anti"), clean_laps(raw, track_types, counts, cutoffs))
+    times = LapTimes.of(raw)
+    rebuilt = times.cutoffs.where(F.col("kept_laps") > 0).select("season")
+    return union_sessions(attach(archive, rebuilt, SEASON, "anti"), clean_laps(raw, track_types, times))
 
 
 def career_summary(laps: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.analytics.pace import consistency_measures
-from stintwise.functions.numeric import coerce_numeric, most_frequent
+from stintwise.functions.numeric import most_frequent
 from stintwise.functions.racing import is_counting_lap, is_scored_session, track_state
 from stintwise.functions.text import empty_to_null, normalise_label, seconds
 from stintwise.laps.feed import (
@@ -63,13 +63,12 @@ def lap_trends(landed: DataFrame, driver: str | None = None) -> DataFrame:
 def ideal_laps(laps: DataFrame) -> DataFrame:
     """The sum of each driver's best sectors in a session, and each sector's gap to the session's best."""
     sectors = list(SECTORS.values())
-    times = {sector: coerce_numeric(F.col(sector)) for sector in sectors}
     bests = (
         having(laps, "race_name")
         .groupBy(*SESSION, "driver")
         .agg(
             F.min("lap_time_sec").alias("best_lap_sec"),
-            *(F.min(F.when(time > 0, time)).alias(sector) for sector, time in times.items()),
+            *(F.min(F.when(F.col(sector) > 0, F.col(sector))).alias(sector) for sector in sectors),
         )
     )
 
@@ -143,7 +142,7 @@ def pit_stop_losses(landed: DataFrame) -> DataFrame:
     """Teams ranked by the median time that their `pit_stops` cost."""
 
     def summarise(stops: DataFrame, teams: Groups) -> DataFrame:
-        return teams.summarise(stops, {"median": "loss_sec"}, stops=F.count("*"), best_loss_sec=F.min("loss_sec"))
+        return teams.summarise(stops, {"median": F.col("loss_sec")}, stops=F.count("*"), best_loss_sec=F.min("loss_sec"))
 
     stops = pin(having(pit_stops(landed), "team").select(*TEAM, "loss_sec"))
     teams = per_group(stops, TEAM, summarise).select(

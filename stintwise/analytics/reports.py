@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stintwise.analytics.pace import driver_pace
 from stintwise.analytics.profiles import FEATURES, driver_features, driver_points
@@ -19,6 +20,7 @@ RANKED_FEATURES = {
     "tire_management_rank": "avg_degradation_slope_sec_per_lap",
 }
 CLUSTER_COLUMNS = ("cluster_id", "cluster_label")
+CLUSTER_REPORT = (*DRIVER, "team", *CLUSTER_COLUMNS, *FEATURES, *RANKED_FEATURES)
 
 
 class DriverReports(NamedTuple):
@@ -29,9 +31,8 @@ class DriverReports(NamedTuple):
 
 
 def _clustered(drivers: DataFrame) -> DataFrame:
-    points = driver_points(drivers.select(*DRIVER, "team", *FEATURES, *RANKED_FEATURES))
-    labelled = label_clusters(points, kmeans_segments(points))
-    return labelled.select(*DRIVER, "team", *CLUSTER_COLUMNS, *FEATURES, *RANKED_FEATURES)
+    points = driver_points(drivers)
+    return materialise(label_clusters(points, kmeans_segments(points)))
 
 
 def driver_clusters(laps: DataFrame) -> DataFrame:
@@ -43,12 +44,11 @@ def driver_clusters(laps: DataFrame) -> DataFrame:
         return drivers
 
     drivers = assemble_features(DRIVER, driver_features(laps), driver_pace(laps).select(*DRIVER, "team"))
-    return _clustered(per_group(pin(drivers), SEASON, with_ranks))
+    return _clustered(per_group(pin(drivers), SEASON, with_ranks)).select(*CLUSTER_REPORT)
 
 
 def driver_reports(laps: DataFrame) -> DriverReports:
     """The metrics and the cluster report. In the metrics, doubles are rounded and gaps stay gaps."""
-    scorecard = materialise(exact_scorecard(laps))
-    clusters = _clustered(scorecard)
-    metrics = assemble_features(DRIVER, report_format(scorecard), clusters.select(*DRIVER, *CLUSTER_COLUMNS))
-    return DriverReports(materialise(metrics.select(*DRIVER_METRICS.names)), clusters)
+    drivers = _clustered(exact_scorecard(laps).withColumn("unfilled", F.struct(*FEATURES)))
+    unfilled = drivers.drop(*FEATURES).select("*", "unfilled.*")
+    return DriverReports(report_format(unfilled.select(*DRIVER_METRICS.names)), drivers.select(*CLUSTER_REPORT))

@@ -29,14 +29,22 @@ CLUSTERS = 4
 STARTS = 20
 SEED = 42
 
+# How far, in standard deviations, centres may still move when a fit ends. Published clusters get the fine
+# tolerance; fits that are only compared with each other get the coarse one.
+FINE_TOLERANCE = 0.003
+COARSE_TOLERANCE = 0.02
+
 _CLUSTER = schema(
     index=INT, place=INT, label=STRING, size=BIGINT, mean=ArrayType(DOUBLE), score=DOUBLE, within_ss=DOUBLE
 )
 
 
-def kmeans_segments(points: Points, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED) -> dict[Group, Fit]:
+def kmeans_segments(
+    points: Points, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED, tolerance: float = FINE_TOLERANCE
+) -> dict[Group, Fit]:
     """Each season's best clustering, with fewer than `k` clusters only if it has fewer distinct drivers."""
-    return {group: fit for group, fits in fit_kmeans(points, [k], starts, seed).items() for fit in fits.values()}
+    fitted = fit_kmeans(points, [k], starts, seed, tolerance)
+    return {group: fit for group, fits in fitted.items() for fit in fits.values()}
 
 
 def _described(fit: Fit, labels: Sequence[str]) -> list[dict]:
@@ -103,8 +111,7 @@ def repeatable_segments(points: Points, k: int = CLUSTERS, max_steps: int = 30)
         return sized.withColumn("band", whole_quotient((F.col("place") - 1) * F.least(field, F.lit(k)), field))
 
     starts = cluster_means(replace(points, frame=per_group(points.frame, points.keys, band)), "band")
-    fits = dict(zip(starts, lloyd(points, list(starts.items()), max_steps, tolerance=1e-13), strict=True))
-    return _assigned(points, fits, CLUSTER_LABELS).select(
+    return _assigned(points, lloyd(points, starts, max_steps), CLUSTER_LABELS).select(
         *DRIVER,
         F.col("cluster.index").alias("segment_id"),
         F.col("cluster.label").alias("segment_label"),
@@ -114,7 +121,7 @@ def repeatable_segments(points: Points, k: int = CLUSTERS, max_steps: int = 30)
 
 def cluster_count_selection(points: Points, counts: Sequence[int] = range(2, 9)) -> DataFrame:
     """How well each number of clusters fits each season, by the ratio of variance between and within them."""
-    fitted = fit_kmeans(points, counts, STARTS, SEED)
+    fitted = fit_kmeans(points, counts, STARTS, SEED, COARSE_TOLERANCE)
     costs = [(*season, k, fit.cost) for season, fits in fitted.items() for k, fit in fits.items()]
     fields = points.frame.groupBy("season").agg(
         F.count("*").alias("drivers"),

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.analytics.profiles import driver_features, driver_points
-from stintwise.analytics.segments import CLUSTER_LABELS, CLUSTERS, SEED, kmeans_segments, label_clusters
+from stintwise.analytics.segments import (
+    CLUSTER_LABELS,
+    CLUSTERS,
+    COARSE_TOLERANCE,
+    SEED,
+    kmeans_segments,
+    label_clusters,
+)
 from stintwise.analytics.tyres import stint_slopes
 from stintwise.functions.numeric import denoised, most_frequent, pooled_mean, pooled_std, squared_deviations
 from stintwise.functions.racing import is_qualifying, is_race
@@ -105,7 +112,7 @@ def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = S
 
     summaries = materialise(race_summaries(laps))
     redrawn = driver_points(resampled_features(summaries, draw_calendars(summaries, resamples, seed)), _CALENDAR)
-    resampled = label_clusters(redrawn, kmeans_segments(redrawn)).select(
+    resampled = label_clusters(redrawn, kmeans_segments(redrawn, tolerance=COARSE_TOLERANCE)).select(
         *_CALENDAR, "driver", F.col("cluster_id").alias("resampled_id")
     )
     memberships = materialise(published.join(resampled, list(DRIVER), "left"))

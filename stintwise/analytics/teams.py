@@ -23,7 +23,7 @@ def team_scorecard(laps: DataFrame) -> DataFrame:
 
     def form(rows: DataFrame, teams: Groups) -> DataFrame:
         delta = mean_pace(is_race()) - mean_pace(is_qualifying())
-        return teams.summarise(rows, {"median_normalized_pace": "normalized_pace"}, race_minus_quali_delta=delta)
+        return teams.summarise(rows, {"median_normalized_pace": F.col("normalized_pace")}, race_minus_quali_delta=delta)
 
     line_ups = (
         pace_totals(laps, [*TEAM, "driver"])

@@ -46,7 +46,7 @@ def driver_degradation(laps: DataFrame) -> DataFrame:
     def summarise(slopes: DataFrame, drivers: Groups) -> DataFrame:
         return drivers.summarise(
             slopes,
-            {"median": "degradation_slope_sec_per_lap"},
+            {"median": F.col("degradation_slope_sec_per_lap")},
             avg_degradation_slope_sec_per_lap=mean_degradation(),
             stints_used_for_degradation=F.count("*"),
         )
@@ -201,8 +201,8 @@ def anomalous_laps(laps: DataFrame, min_laps: int = 5, threshold: float = 3.5) -
     def spread(rows: DataFrame, stints: Groups) -> DataFrame:
         sized = stints.with_aggregates(rows, stint_laps=F.count("*"))
         long_enough = sized.where(F.col("stint_laps") >= min_laps).drop("stint_laps")
-        centred = stints.with_median(long_enough, F.col("lap_time_sec"), "stint_median_sec")
-        return stints.with_median(centred, F.abs(offset), "stint_mad_sec")
+        centred = stints.with_medians(long_enough, stint_median_sec=F.col("lap_time_sec"))
+        return stints.with_medians(centred, stint_mad_sec=F.abs(offset))
 
     return (
         per_group(race_stint_laps(laps).select("row_id", *STINT, "lap_time_sec"), STINT, spread)

@@ -5,6 +5,7 @@ place in its stint are taken among the laps that survive it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,19 @@ def trim_cutoffs(counts: DataFrame, keys: Sequence[str] = EXPORT, percent: int =
     )
 
 
+class LapTimes(NamedTuple):
+    """All that cleaning must know about whole exports before it can judge a single lap."""
+
+    counts: DataFrame
+    cutoffs: DataFrame
+
+    @classmethod
+    def of(cls, raw: DataFrame, percent: int = TRIM_PERCENT) -> "LapTimes":
+        """The `lap_time_counts` and `trim_cutoffs` of the exports, both materialised."""
+        counts = lap_time_counts(raw)
+        return cls(counts, materialise(trim_cutoffs(counts, percent=percent)))
+
+
 def quantile_trim(laps: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """The laps, or lap time counts, strictly under the `trim_cutoffs` of their season and session type."""
     limited = attach(laps, cutoffs.select(*EXPORT, "limit_micros"), EXPORT, "inner")
@@ -94,20 +108,13 @@ def lap_in_stint(laps: DataFrame, sized_by: DataFrame | None = None) -> DataFram
     return per_group(laps.withColumn("loner", loner), [*STINT, "loner"], number, probe).drop("loner")
 
 
-def clean_laps(
-    raw: DataFrame, track_types: DataFrame, counts: DataFrame | None = None, cutoffs: DataFrame | None = None
-) -> DataFrame:
-    """The lap facts but for ``lap_in_stint``. No lap is shuffled to get this far.
-
-    A caller that has the `lap_time_counts` or `trim_cutoffs` of these exports at hand can pass them in.
-    """
-    counts = lap_time_counts(raw) if counts is None else counts
-    cutoffs = trim_cutoffs(counts) if cutoffs is None else cutoffs
+def clean_laps(raw: DataFrame, track_types: DataFrame, times: LapTimes) -> DataFrame:
+    """The lap facts but for ``lap_in_stint``. No lap is shuffled to get this far."""
     return (
         with_lap_micros(raw)
         .transform(accurate_timed_laps)
-        .transform(quantile_trim, cutoffs)
-        .transform(session_fastest_lap, counts)
+        .transform(quantile_trim, times.cutoffs)
+        .transform(session_fastest_lap, times.counts)
         .transform(normalised_pace)
         .transform(track_type, track_types)
         .withColumns(duration_columns(SECTORS))
@@ -115,8 +122,10 @@ def clean_laps(
     )
 
 
-def lap_facts(
-    raw: DataFrame, track_types: DataFrame, counts: DataFrame | None = None, cutoffs: DataFrame | None = None
-) -> DataFrame:
-    """The lap fact table of the given race and qualifying exports. Repeated laps stay."""
-    return lap_in_stint(clean_laps(raw, track_types, counts, cutoffs), sized_by=raw).select(*LAP_FACTS.names)
+def lap_facts(raw: DataFrame, track_types: DataFrame, times: LapTimes | None = None) -> DataFrame:
+    """The lap fact table of the given race and qualifying exports. Repeated laps stay.
+
+    Given the `times` of the whole exports, `raw` may hold just some of their sessions.
+    """
+    clean = clean_laps(raw, track_types, times or LapTimes.of(raw))
+    return lap_in_stint(clean, sized_by=raw).select(*LAP_FACTS.names)

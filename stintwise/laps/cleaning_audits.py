@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.numeric import coerce_numeric
 from stintwise.functions.racing import DEFAULT_TRACK_TYPE
 from stintwise.functions.text import loose_name, seconds
 from stintwise.laps.cleaning import (
     TRIM_PERCENT,
+    LapTimes,
     accurate_timed_laps,
     lap_time_counts,
     track_type,
     trim_cutoffs,
 )
 from stintwise.laps.fields import with_lap_micros
-from stintwise.laps.selections import REQUIRED_COLUMNS, having, race_laps
+from stintwise.laps.selections import REQUIRED_COLUMNS, having, race_laps, without_nan
 from stintwise.operators.groups import top_rows
 from stintwise.operators.joins import attach
 from stintwise.operators.shaping import assemble_features
@@ -23,16 +23,16 @@ from stintwise.schemas import EXPORT, SEASON, SESSION, STINT
 PACE_TOLERANCE = 1e-6
 
 
-def validation_audit(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The rows that validation removes from each export, by cause, from its counts and cutoffs."""
+def validation_audit(times: LapTimes) -> DataFrame:
+    """The rows that validation removes from each export, by cause."""
     accurate = F.col("is_accurate").eqNullSafe(True)
-    causes = counts.groupBy(*EXPORT).agg(
+    causes = times.counts.groupBy(*EXPORT).agg(
         F.sum("laps").alias("input_rows"),
         F.sum(F.when(~accurate, F.col("laps")).otherwise(0)).alias("inaccurate_rows"),
         F.sum(F.when(accurate & F.isnull("lap_micros"), F.col("laps")).otherwise(0)).alias("untimed_rows"),
     )
     kept = F.zeroifnull("kept_laps")
-    return causes.join(cutoffs, list(EXPORT), "left").select(
+    return causes.join(times.cutoffs, list(EXPORT), "left").select(
         *causes.columns,
         (F.zeroifnull("valid_laps") - kept).alias("outlier_rows"),
         (F.col("input_rows") - kept).alias("removed_rows"),
@@ -41,12 +41,12 @@ def validation_audit(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
-def trim_bias(counts: DataFrame) -> DataFrame:
+def trim_bias(raw: DataFrame) -> DataFrame:
     """The laps that each race loses to the season-wide trim, beside those it would lose to its own.
 
     A season-wide percentile of raw seconds falls on the circuits with the longest laps.
     """
-    race = [*EXPORT, "race_name"]
+    race, counts = [*EXPORT, "race_name"], lap_time_counts(raw)
     named = having(counts, "race_name")
     trimmed = F.when(F.col("lap_micros") >= F.col("limit_micros"), F.col("laps")).otherwise(0)
     by_season = (
@@ -154,7 +154,7 @@ def _misnumbered_stints(facts: DataFrame) -> DataFrame:
 
 def lap_facts_audit(facts: DataFrame, track_types: DataFrame) -> DataFrame:
     """Per season, the rows and stints of a fact table that break a rule of cleaning. NaN counts as null."""
-    facts = facts.withColumns({name: coerce_numeric(F.col(name)) for name, kind in facts.dtypes if kind == "double"})
+    facts = without_nan(facts)
     distinct = facts.drop("row_id").distinct().groupBy("season").agg(F.count("*").alias("distinct_rows"))
     return assemble_features(SEASON, _row_faults(facts, track_types), distinct, _misnumbered_stints(facts)).select(
         "season",

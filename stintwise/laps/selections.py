@@ -14,10 +14,15 @@ def having(laps: DataFrame, *columns: str) -> DataFrame:
     return laps.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def without_nan(facts: DataFrame) -> DataFrame:
+    """The table with null for every NaN, which archived facts use for a missing number."""
+    return facts.withColumns({name: F.nanvl(name, F.lit(None)) for name, kind in facts.dtypes if kind == "double"})
+
+
 def complete_laps(facts: DataFrame) -> DataFrame:
     """The laps that have everything a measure needs, with the compound in upper case. NaN is missing."""
     present = having(facts, *REQUIRED_COLUMNS).where(~F.isnan("lap_time_sec") & ~F.isnan("normalized_pace"))
-    return present.withColumn("compound", normalise_label(F.col("compound")))
+    return without_nan(present).withColumn("compound", normalise_label(F.col("compound")))
 
 
 def race_laps(laps: DataFrame) -> DataFrame:

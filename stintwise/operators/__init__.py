@@ -1 +1,9 @@
 """Table operators that know nothing about racing and stay balanced when one key holds most rows."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# A few operators run NumPy helpers inside tasks. These travel with the task, so the package needn't be
+# installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

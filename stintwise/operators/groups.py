@@ -54,8 +54,8 @@ class Groups(ABC):
         """Put plain aggregates of the group, such as a sum or a minimum, on its rows."""
 
     @abstractmethod
-    def with_median(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Put the group's exact median on its rows."""
+    def with_medians(self, rows: DataFrame, /, **values: Column) -> DataFrame:
+        """Put the group's exact median of each value on its rows."""
 
     @abstractmethod
     def with_rank(self, rows: DataFrame, value: str, name: str, ties: str | None = None) -> DataFrame:
@@ -73,8 +73,8 @@ class Groups(ABC):
         """Sum non-null amounts up to and including each row. `order` must tell a group's rows apart."""
 
     @abstractmethod
-    def summarise(self, rows: DataFrame, medians: Mapping[str, str], **aggregates: Column) -> DataFrame:
-        """One row per group with exact medians, given as ``{name: column}``, and other aggregates."""
+    def summarise(self, rows: DataFrame, medians: Mapping[str, Column], **aggregates: Column) -> DataFrame:
+        """One row per group with the exact medians of some values, and at least one other aggregate."""
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,8 @@ class SmallGroups(Groups):
         group = Window.partitionBy(*self.keys)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
-    def with_median(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        return self.with_aggregates(rows, **{name: F.median(value)})
+    def with_medians(self, rows: DataFrame, /, **values: Column) -> DataFrame:
+        return self.with_aggregates(rows, **{name: F.median(value) for name, value in values.items()})
 
     def with_rank(self, rows: DataFrame, value: str, name: str, ties: str | None = None) -> DataFrame:
         upwards = Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last(value))
@@ -101,7 +101,7 @@ class SmallGroups(Groups):
         so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
-    def summarise(self, rows: DataFrame, medians: Mapping[str, str], **aggregates: Column) -> DataFrame:
+    def summarise(self, rows: DataFrame, medians: Mapping[str, Column], **aggregates: Column) -> DataFrame:
         middles = {name: F.median(value) for name, value in medians.items()}
         return rows.groupBy(*self.keys).agg(*_named(aggregates | middles))
 
@@ -119,8 +119,8 @@ class LargeGroups(Groups):
     def with_aggregates(self, rows: DataFrame, /, **aggregates: Column) -> DataFrame:
         return attach(rows, rows.groupBy(*self.keys).agg(*_named(aggregates)), self.keys)
 
-    def with_median(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        return attach(rows, self._medians(rows, value, name), self.keys)
+    def with_medians(self, rows: DataFrame, /, **values: Column) -> DataFrame:
+        return attach(rows, self._medians(rows, values), self.keys)
 
     def with_rank(self, rows: DataFrame, value: str, name: str, ties: str | None = None) -> DataFrame:
         counts = rows.where(F.isnotnull(value)).groupBy(*self.keys, value).agg(F.count("*").alias("_ties"))
@@ -155,18 +155,19 @@ class LargeGroups(Groups):
         within = slices.with_running_totals(sliced, order, **amounts)
         return attach(within, carried, slices.keys).select(*rows.columns, *_named(totals))
 
-    def summarise(self, rows: DataFrame, medians: Mapping[str, str], **aggregates: Column) -> DataFrame:
-        summary = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"), *_named(aggregates)).drop("_rows")
-        for name, value in medians.items():
-            summary = join_groups(summary, self._medians(rows, F.col(value), name), self.keys, "left")
-        return summary
+    def summarise(self, rows: DataFrame, medians: Mapping[str, Column], **aggregates: Column) -> DataFrame:
+        summary = rows.groupBy(*self.keys).agg(*_named(aggregates))
+        return join_groups(summary, self._medians(rows, medians), self.keys, "left")
 
     def _before_slice(self, total: Column) -> Column:
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum(total).over(earlier))
 
-    def _medians(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        return quantile_summary(rows, self.keys, value, 50).select(*self.keys, F.col("quantile").alias(name))
+    def _medians(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        stacked = rows.select(*self.keys, F.posexplode(F.array(*values.values())).alias("_which", "_each"))
+        middles = {name: F.max(F.when(F.col("_which") == which, F.col("quantile"))) for which, name in enumerate(values)}
+        summary = quantile_summary(stacked, [*self.keys, "_which"], F.col("_each"), 50)
+        return summary.groupBy(*self.keys).agg(*_named(middles))
 
 
 def split_by_size(

@@ -24,6 +24,9 @@ Group = tuple[int, ...]
 _SAMPLE_LANES = 4
 _LANE_ROWS = 1_000
 _MAX_STEPS = 300
+_AT_REST = 1e-13
+# A start is given up once this many more steps like its last wouldn't catch up with the best.
+_PATIENCE = 20
 # Up to this many partial sums are fetched as they are; more are added up by a shuffle first.
 _DIRECT_ROWS = 20_000
 
@@ -67,6 +70,11 @@ class Fit:
         """The farthest that a centre moves in the next step."""
         return float(np.linalg.norm(self.means - self.centres, axis=1).max())
 
+    @property
+    def gain(self) -> float:
+        """How much less the clusters cost around their means than around the centres."""
+        return float(self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1))
+
     @property
     def is_full(self) -> bool:
         """Whether every cluster has a point."""
@@ -115,30 +123,16 @@ def lloyd_step(points: Points, models: Sequence[tuple[Group, np.ndarray]]) -> li
     return [Fit.from_sums(centres, totals[slot]) for slot, (_, centres) in zip(slots, models, strict=True)]
 
 
-def lloyd(
-    points: Points,
-    starts: Sequence[tuple[Group, np.ndarray]],
-    max_steps: int,
-    tolerance: float,
-    keep_full: bool = False,
-) -> list[Fit]:
-    """Run Lloyd's algorithm from each ``(group, centres)`` until no centre moves farther than `tolerance`.
-
-    With `keep_full`, a start stops short of a step that would leave one of its clusters empty.
-    """
-    fits: dict[int, Fit] = {}
-    moving = dict(enumerate(starts))
+def lloyd(points: Points, starts: Mapping[Group, np.ndarray], max_steps: int) -> dict[Group, Fit]:
+    """Run Lloyd's algorithm from each group's centres until nothing moves, or for `max_steps` steps."""
+    fits: dict[Group, Fit] = {}
+    moving = dict(starts)
     for _ in range(max_steps):
         if not moving:
             break
-        for number, fit in zip(list(moving), lloyd_step(points, list(moving.values())), strict=True):
-            group, _ = moving.pop(number)
-            if keep_full and not fit.is_full and number in fits:
-                continue
-            fits[number] = fit
-            if fit.shift > tolerance:
-                moving[number] = (group, fit.means)
-    return [fits[number] for number in range(len(starts))]
+        fits.update(zip(moving, lloyd_step(points, list(moving.items())), strict=True))
+        moving = {group: fits[group].means for group in moving if fits[group].shift > _AT_REST}
+    return fits
 
 
 def _sample(points: Points, seed: int) -> DataFrame:
@@ -189,7 +183,7 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Fit
     """Lloyd's algorithm on a sample. An empty cluster starts again at the worst-served point."""
     for _ in range(_MAX_STEPS):
         fit = Fit.from_sums(centres, _cluster_sums(points, weights, centres))
-        if fit.is_full and fit.shift < 1e-12:
+        if fit.is_full and fit.shift <= _AT_REST:
             break
         centres = fit.means.copy()
         if not fit.is_full:
@@ -220,14 +214,8 @@ def _settled_starts(
         yield from (fit.centres for fit in by_cost.values())
 
 
-def fit_kmeans(
-    points: Points, counts: Sequence[int], starts: int, seed: int, tolerance: float = 1e-3
-) -> dict[Group, dict[int, Fit]]:
-    """The best of `starts` fits for each group and cluster count. Features should be standardised.
-
-    A count is lowered to the group's number of distinct points, and no cluster is empty. The same points
-    and seed give the same clusters, however the points are partitioned.
-    """
+def _openings(points: Points, counts: Sequence[int], starts: int, seed: int) -> list[tuple[Group, np.ndarray]]:
+    """The `_settled_starts` of every group, each found by one task from that group's sample."""
     keys, features = list(points.keys), list(points.features)
 
     def open_group(group: Group, sample: pd.DataFrame) -> pd.DataFrame:
@@ -236,19 +224,39 @@ def fit_kmeans(
         rows = [(list(group), number, centres.tolist()) for number, centres in enumerate(found)]
         return pd.DataFrame(rows, columns=["group", "number", "centres"])
 
-    tasks = points.frame.sparkSession.sparkContext.defaultParallelism
     opened = (
         _sample(points, seed)
-        .repartition(tasks, *keys)
+        .repartition(points.frame.sparkSession.sparkContext.defaultParallelism, *keys)
         .groupBy(*keys)
         .applyInPandas(open_group, "group array<long>, number int, centres array<array<double>>")
     )
-    openings = [(tuple(row.group), np.array(row.centres)) for row in sorted(collect_small(opened))]
+    return [(tuple(row.group), np.array(row.centres)) for row in sorted(collect_small(opened))]
+
+
+def fit_kmeans(
+    points: Points, counts: Sequence[int], starts: int, seed: int, tolerance: float
+) -> dict[Group, dict[int, Fit]]:
+    """The best of `starts` fits for each group and cluster count. Features should be standardised.
+
+    A fit ends when no centre would move farther than `tolerance`. A count is lowered to the group's number
+    of distinct points, and no cluster is empty. The same points and seed give the same clusters, however
+    the points are partitioned.
+    """
     best: dict[Group, dict[int, Fit]] = defaultdict(dict)
-    for (group, centres), fit in zip(openings, lloyd(points, openings, _MAX_STEPS, tolerance, True), strict=True):
-        rival = best[group].get(len(centres))
-        if rival is None or fit.cost < rival.cost * (1 - 1e-12):
-            best[group][len(centres)] = fit
+    running = _openings(points, counts, starts, seed)
+    for _ in range(_MAX_STEPS):
+        if not running:
+            break
+        stepped = zip(running, lloyd_step(points, running), strict=True)
+        fits = [(group, len(centres), fit) for (group, centres), fit in stepped if fit.is_full]
+        for group, k, fit in fits:
+            if k not in best[group] or fit.cost < best[group][k].cost * (1 - 1e-12):
+                best[group][k] = fit
+        running = [
+            (group, fit.means)
+            for group, k, fit in fits
+            if fit.shift > tolerance and fit.cost - _PATIENCE * fit.gain <= best[group][k].cost
+        ]
     return dict(best)
 
 

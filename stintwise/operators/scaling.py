@@ -35,9 +35,8 @@ def z_scores(rows: DataFrame, scores: Mapping[str, str]) -> DataFrame:
 
 def impute_median(rows: DataFrame, groups: Groups, features: Sequence[str]) -> DataFrame:
     """Fill each feature's nulls with its exact median in the group. A feature that nobody has stays null."""
-    for feature in features:
-        rows = groups.with_median(rows, F.col(feature), f"{feature}_median")
-    return fill_gaps(rows, features)
+    medians = {f"{feature}_median": F.col(feature) for feature in features}
+    return fill_gaps(groups.with_medians(rows, **medians), features)
 
 
 def standardise(rows: DataFrame, groups: Groups, scores: Mapping[str, str]) -> DataFrame:

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stintwise.laps.cleaning import lap_facts, lap_time_counts, trim_cutoffs
+from stintwise.laps.cleaning import LapTimes, lap_facts
 from stintwise.laps.cleaning_audits import validation_audit
 from stintwise.operators.shaping import preview, union_sessions
 from stintwise.plans.ingest import EXPORT_FOLDERS
 from stintwise.schemas import LAP_FACTS
 from stintwise.sources.csv_files import read_csv, scan_raw_laps, write_csv
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import collect_small, materialise, stage, write_table
+from stintwise.sources.workspace import collect_small, stage, write_table
 
 log = logging.getLogger(__name__)
 
@@ -44,14 +44,13 @@ def export_lap_facts(facts: DataFrame, output: str) -> tuple[DataFrame, int]:
 
 def build_lap_facts(raw: DataFrame, track_types: DataFrame, output: str) -> BuiltFacts:
     """Clean the raw exports and store the fact table under `output`, in place of the earlier one."""
-    counts = lap_time_counts(raw)
-    cutoffs = materialise(trim_cutoffs(counts))
-    validation = [row.asDict() for row in sorted(collect_small(validation_audit(counts, cutoffs)))]
+    times = LapTimes.of(raw)
+    validation = [row.asDict() for row in sorted(collect_small(validation_audit(times)))]
     for export in validation:
         log.info("Validation removed %(removed_rows)d of %(input_rows)d rows (%(season)d %(session_type)s)", export)
 
     stored = Tables(raw.sparkSession, output).location("lap_facts")
-    facts = write_table(lap_facts(raw, track_types, counts, cutoffs), stored.path)
+    facts = write_table(lap_facts(raw, track_types, times), stored.path)
     _, rows = export_lap_facts(facts, output)
     for row in collect_small(preview(facts, ["season", "row_id", "session_type"])):
         log.info("%s", row)

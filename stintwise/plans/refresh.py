@@ -7,7 +7,7 @@ table, and their stints are numbered afresh.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.laps.cleaning import clean_laps, lap_facts, lap_time_counts, trim_cutoffs
+from stintwise.laps.cleaning import LapTimes, clean_laps, lap_facts
 from stintwise.operators.joins import attach, lookup
 from stintwise.schemas import EXPORT, LAP_FACTS, SEASON, SESSION
 from stintwise.sources.stored_table import StoredTable
@@ -53,11 +53,9 @@ class StoredFacts:
 
         Only sessions that changed are shuffled, and only changed rows are written.
         """
-        counts = lap_time_counts(raw)
-        cutoffs = materialise(trim_cutoffs(counts))
-        stored = self.table.read()
-        stale = lookup(_stale_sessions(stored, clean_laps(raw, track_types, counts, cutoffs)))
-        rebuilt = lap_facts(stale.join_to(raw, SESSION, "semi"), track_types, counts, cutoffs)
+        times, stored = LapTimes.of(raw), self.table.read()
+        stale = lookup(_stale_sessions(stored, clean_laps(raw, track_types, times)))
+        rebuilt = lap_facts(stale.join_to(raw, SESSION, "semi"), track_types, times)
         changes, count = pin(_differences(stale.join_to(stored, SESSION, "semi"), rebuilt))
 
         old, new = F.col("old"), F.col("new")

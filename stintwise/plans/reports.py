@@ -13,7 +13,7 @@ from stintwise.laps.selections import complete_laps
 from stintwise.operators.profiling import top_null_columns, value_counts
 from stintwise.schemas import SEASON
 from stintwise.sources.csv_files import write_csv
-from stintwise.sources.workspace import collect_small, materialise, write_table
+from stintwise.sources.workspace import collect_small, write_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,6 @@ def _write(report: DataFrame, folder: str, order: tuple[str, ...]) -> int:
 
 
 def _write_clusters(clusters: DataFrame, output: str) -> WrittenReport:
-    clusters = materialise(clusters)
     rows = _write(clusters, f"{output}/{CLUSTERS_FOLDER}", ("cluster_id", *REPORT_ORDER))
     return WrittenReport(clusters, rows, _tally("drivers per cluster", value_counts(clusters, SEASON, "cluster_label")))
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.laps import cleaning, cleaning_audits
+from stintwise.laps import cleaning_audits
+from stintwise.laps.cleaning import LapTimes
 from stintwise.plans import lap_facts
 from stintwise.plans.refresh import StoredFacts, before_newest_round
 from stintwise.sources.tables import Tables
@@ -25,8 +26,7 @@ def refresh_lap_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many laps validation removes from each export, by cause."""
-    counts = cleaning.lap_time_counts(Tables(spark, data_dir).raw_laps)
-    return cleaning_audits.validation_audit(counts, cleaning.trim_cutoffs(counts))
+    return cleaning_audits.validation_audit(LapTimes.of(Tables(spark, data_dir).raw_laps))
 
 
 def session_fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def session_fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_bias_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps that each race loses to the season-wide trim, against trimming it on its own."""
-    return cleaning_audits.trim_bias(cleaning.lap_time_counts(Tables(spark, data_dir).raw_laps))
+    return cleaning_audits.trim_bias(Tables(spark, data_dir).raw_laps)
 
 
 def approx_trim_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from stintwise.sources.tables import Tables
 from stintwise.sources.workspace import materialise, scratch_folder
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's four features as measured, with gaps where their laps don't define one."""
     return profiles.driver_features(Tables(spark, data_dir).complete_laps)
 
 
 def _points(spark: SparkSession, data_dir: str) -> Points:
-    return profiles.driver_points(_features(spark, data_dir))
+    return profiles.driver_points(driver_features(spark, data_dir))
 
 
 def driver_clusters_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,12 @@ def season_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's four features, filled with the season's median and standardised."""
-    return profiles.cluster_features(_features(spark, data_dir))
+    return profiles.cluster_features(driver_features(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pace, consistency, tyre wear and race-day form go together across the field."""
-    return profiles.feature_correlations(_features(spark, data_dir))
+    return profiles.feature_correlations(driver_features(spark, data_dir))
 
 
 def similar_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def cluster_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_new_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seasons' drivers, labelled by the saved and reloaded model of the earliest season."""
-    drivers, folder = materialise(_features(spark, data_dir)), scratch_folder(spark, "model")
+    drivers, folder = materialise(driver_features(spark, data_dir)), scratch_folder(spark, "model")
     ClusterModel.fit(drivers).save(spark, folder)
     return ClusterModel.load(spark, folder).label(drivers)
 

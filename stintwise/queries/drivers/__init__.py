@@ -69,3 +69,13 @@ def _report_outline(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen columns of each season's driver report that have the most gaps."""
     return profiling.top_null_columns(_report_outline(spark, data_dir), SEASON)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in every column of each season's driver report."""
+    return profiling.null_profile(_report_outline(spark, data_dir), SEASON)
+
+
+def track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per driver and stored track type, unknown types included, with pace, spread and laps."""
+    return tracks.track_stats(Tables(spark, data_dir).complete_laps)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.plans import lap_facts
 from stintwise.plans.old_exports import import_exports
+from stintwise.sources import csv_files
 from stintwise.sources.export_lines import file_audit
 from stintwise.sources.tables import Tables
 from stintwise.sources.workspace import scratch_folder
@@ -23,3 +24,15 @@ def export_lap_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap fact table, written as CSV for the dashboard and read back."""
     exported, _ = lap_facts.export_lap_facts(Tables(spark, data_dir).lap_facts, scratch_folder(spark, "export"))
     return exported
+
+
+def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the old exports that couldn't be loaded, with the reason."""
+    return import_exports(Tables(spark, data_dir).export_lines, scratch_folder(spark, "import")).quarantine
+
+
+def scan_raw_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw exports, written as CSV and read back the way the cleaning job reads them."""
+    folder = f"{scratch_folder(spark, 'export')}/raw_laps"
+    csv_files.write_csv(Tables(spark, data_dir).raw_laps.withColumnRenamed("row_id", "record_id"), folder)
+    return csv_files.scan_raw_laps(spark, folder)

@@ -1,11 +1,7 @@
+-- uses: facts_without_nan
 SELECT * REPLACE (
     nullif(race_name, '') AS race_name, nullif(circuit, '') AS circuit, nullif(session_type, '') AS session_type,
     nullif(driver, '') AS driver, nullif(team, '') AS team, nullif(compound, '') AS compound,
-    nullif(track_status, '') AS track_status, nullif(track_type, '') AS track_type,
-    if(isnan(lap_time_sec), NULL, lap_time_sec) AS lap_time_sec,
-    if(isnan(normalized_pace), NULL, normalized_pace) AS normalized_pace,
-    if(isnan(sector1_sec), NULL, sector1_sec) AS sector1_sec,
-    if(isnan(sector2_sec), NULL, sector2_sec) AS sector2_sec,
-    if(isnan(sector3_sec), NULL, sector3_sec) AS sector3_sec
+    nullif(track_status, '') AS track_status, nullif(track_type, '') AS track_type
 )
-FROM lap_facts
+FROM facts_without_nan

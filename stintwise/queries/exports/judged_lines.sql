@@ -31,14 +31,22 @@ bound AS (
     FROM split_lines JOIN headers USING (file_name)
 )
 SELECT
-    file_name, line_no, header_status, missing_columns::INTEGER AS missing_columns, v,
+    file_name, line_no, line_text, header_status, missing_columns::INTEGER AS missing_columns, v,
+    CASE
+        WHEN header_status = 'unusable' THEN 'unusable header'
+        WHEN line_text IN ('', header_text) THEN NULL
+        WHEN fields IS NULL THEN 'broken quoting'
+        WHEN len(fields) <> len(header_names) THEN 'wrong field count'
+        WHEN NOT regexp_full_match(v[3], '\d{1,9}(\.0)?') THEN 'unreadable lap_number'
+        WHEN NOT regexp_full_match(v[9], '\d{1,9}(\.0)?') THEN 'unreadable stint'
+        WHEN NOT regexp_full_match(v[10], '\d{1,9}(\.0)?') THEN 'unreadable race_position'
+        WHEN NOT regexp_full_match(v[13], '\d{1,9}(\.0)?') THEN 'unreadable season'
+        WHEN lower(v[12]) NOT IN ('true', 'false') THEN 'unreadable is_accurate'
+    END AS reason,
     CASE
         WHEN line_no = header_no THEN 'header'
-        WHEN header_status = 'unusable' THEN 'rejected'
+        WHEN reason IS NOT NULL THEN 'rejected'
         WHEN line_text IN ('', header_text) THEN 'skipped'
-        WHEN fields IS NULL OR len(fields) <> len(header_names) OR lower(v[12]) NOT IN ('true', 'false')
-            OR len(list_filter([v[3], v[9], v[10], v[13]], lambda n: NOT regexp_full_match(n, '\d{1,9}(\.0)?'))) > 0
-            THEN 'rejected'
         ELSE 'loaded'
     END AS outcome
 FROM bound

@@ -49,3 +49,8 @@ def track_status_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that each driver gained and lost in each race, and their laps in the lead."""
     return races.position_changes(Tables(spark, data_dir).landed_laps)
+
+
+def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tyre change of every race, with the time that it cost."""
+    return races.pit_stops(Tables(spark, data_dir).landed_laps)

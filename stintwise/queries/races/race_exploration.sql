@@ -1,11 +1,6 @@
--- uses: judged_feed
-SELECT round_number, driver, count(*) AS quick_laps, stddev_samp(lap_us / 1e6) AS consistency_std_sec
-FROM judged_feed
-WHERE season = 2024 AND session_type = 'Race' AND is_quick AND driver IS NOT NULL
-    AND round_number = (
-        SELECT min(round_number)
-        FROM event_schedule
-        WHERE season = 2024 AND round_number > 0
-            AND (event_name ILIKE '%velmora%' OR event_location ILIKE '%velmora%' OR country ILIKE '%velmora%')
-    )
+-- uses: single_session
+SELECT round_number, driver, count(*) AS quick_laps, stddev_samp(lap_time_sec) AS consistency_std_sec
+FROM single_session
+WHERE driver IS NOT NULL
+    AND lap_time_sec::DECIMAL(18, 6) < (SELECT min(lap_time_sec)::DECIMAL(18, 6) * 1.07 FROM single_session)
 GROUP BY ALL

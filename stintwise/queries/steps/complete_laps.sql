@@ -1,4 +1,5 @@
+-- uses: facts_without_nan
 SELECT * REPLACE (upper(compound) AS compound)
-FROM lap_facts
+FROM facts_without_nan
 WHERE driver IS NOT NULL AND team IS NOT NULL AND session_type IS NOT NULL AND track_type IS NOT NULL
-    AND NOT isnan(lap_time_sec) AND NOT isnan(normalized_pace)
+    AND lap_time_sec IS NOT NULL AND normalized_pace IS NOT NULL

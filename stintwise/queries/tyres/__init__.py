@@ -39,3 +39,8 @@ def tyre_cliffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomalous_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laps that passed cleaning but stand far from the rest of their stint."""
     return tyres.anomalous_laps(Tables(spark, data_dir).complete_laps)
+
+
+def compound_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per driver and dry compound, with the pace and laps on it."""
+    return tyres.compound_pace(Tables(spark, data_dir).complete_laps)

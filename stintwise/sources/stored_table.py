@@ -1,14 +1,17 @@
 """A Parquet table that takes upserts, for jobs that must survive a stop in the middle of a write.
 
-Plain Parquet can't be changed in place. Each commit therefore writes only its own rows to a new folder,
-then adds a journal entry that lists the folders of every partition. Readers follow the newest entry and
-keep the newest row of each key, so they never see half a commit. One job writes a table at a time.
+Plain Parquet can't be changed in place. Each commit therefore writes only its own rows to a new folder, a
+layer, and then adds a journal entry that lists all layers with the partitions they hold. Readers follow
+the newest entry and keep the newest row of each key, so they never see half a commit.
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence, Set
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,16 +21,45 @@ from stintwise.schemas import BIGINT, BOOLEAN, EVENT, schema
 from stintwise.sources.files import Journal, Location
 from stintwise.sources.workspace import collect_small, literal_table
 
-Layers = dict[str, list[str]]
+Partition = tuple[int, ...]
+
+
+class _Layer(NamedTuple):
+    """A folder, the partitions written to it, and those of them that nothing has replaced since."""
+
+    folder: str
+    written: frozenset[Partition]
+    live: frozenset[Partition]
+
+    @classmethod
+    def from_json(cls, entry: list) -> "_Layer":
+        folder, written, live = entry
+        return cls(folder, frozenset(map(tuple, written)), frozenset(map(tuple, live)))
+
+    def to_json(self) -> list:
+        return [self.folder, sorted(self.written), sorted(self.live)]
+
+
+def _without(layers: Sequence[_Layer], partitions: Set[Partition]) -> list[_Layer]:
+    return [layer._replace(live=layer.live - partitions) for layer in layers if layer.live - partitions]
+
+
+def _only(layers: Sequence[_Layer], partitions: Set[Partition]) -> list[_Layer]:
+    return [layer._replace(live=layer.live & partitions) for layer in layers if layer.live & partitions]
+
+
+def _deeper_than(layers: Sequence[_Layer], depth: int) -> set[Partition]:
+    depths = Counter(partition for layer in layers for partition in layer.live)
+    return {partition for partition, count in depths.items() if count > depth}
 
 
 class StoredTable:
-    """A keyed table with numbered, atomic commits.
+    """A keyed table with numbered, atomic commits. One job may write it at a time.
 
     Committing a version that the table already has does nothing, which makes replayed micro-batches
     harmless. A table without `keys` only ever gains rows. `partition_by` names whole-number columns that
-    are never null and never change for a key. A partition is rewritten in one piece once it is spread
-    over more than `max_layers` commits.
+    are never null, and counts as part of the key. A partition is rewritten in one piece once it is spread
+    over more than `max_layers` layers.
     """
 
     def __init__(
@@ -44,115 +76,110 @@ class StoredTable:
         self.keys = tuple(keys)
         self.partition_by = tuple(partition_by)
         self.max_layers = max_layers
-        self._root = Location(spark, path)
-        self._journal = Journal(self._root / "_journal")
+        self._data = Location(spark, path) / "data"
+        self._journal = Journal(Location(spark, path) / "_journal")
+        self._stored = schema(*columns, _version=BIGINT, _deleted=BOOLEAN)
 
     @property
     def version(self) -> int:
         """The number of the newest commit, or -1 before the first."""
         return self._journal.newest()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the named partitions, or of all."""
+    def read(self, partitions: Set[Partition] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or of all."""
         layers = self._layers()
-        return self._current(layers[name] for name in layers if partitions is None or name in partitions)
+        return self._current(layers if partitions is None else _only(layers, partitions))
 
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that share their partition and `keys` with any of `rows`.
 
-        Other partitions aren't opened, and stored rows aren't shuffled unless there are very many keys.
+        Layers without these partitions aren't opened, and no stored row is shuffled for a few keys.
         """
         if not self._layers():
             return self.read()
         keys = self._with_partition(keys)
         wanted = lookup(rows.select(*keys).distinct())
-        names = collect_small(wanted.frame.select(self._partition_name()).distinct())
-        return wanted.join_to(self.read({name for (name,) in names}), keys, "semi")
+        return wanted.join_to(self.read(self._partitions_of(wanted.frame)), keys, "semi")
 
-    def changed_partitions(self, version: int) -> list[str]:
+    def changed_partitions(self, version: int) -> Set[Partition]:
         """The partitions that a commit wrote to."""
-        return sorted(self._journal.read(version)["written"])
+        return self._commit(version).written
 
     def changed_rows(self, version: int) -> DataFrame:
         """The rows that a commit inserted or replaced."""
-        written = self._scan(self._journal.read(version)["written"].values())
-        return written.where(~F.col("_deleted")).select(*self.columns.names)
+        return self._current([self._commit(version)])
 
     def merge(self, version: int, rows: DataFrame, deleting: DataFrame | None = None) -> None:
         """Remove the keys of `deleting`, then insert `rows` in place of any stored rows with their keys."""
         if version <= self.version:
             return
-        changes = self._stamped(rows, version)
-        if deleting is not None:
-            keys = deleting.select(*self._with_partition(self.keys))
-            removals = keys.withColumns({"_version": F.lit(version).cast(BIGINT), "_deleted": F.lit(True)})
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        written, layers = self._write(changes, version), self._layers()
-        for name, folder in written.items():
-            layers.setdefault(name, []).append(folder)
-        self._journal.add(version, {"written": written, "layers": self._compacted(layers, version)})
-
-    def replace(self, version: int, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make `rows` the whole content of the named partitions, or of the table."""
+        commit = self._write(version, rows, deleting)
+        layers = [*self._layers(), commit]
+        if deep := _deeper_than(layers, self.max_layers):
+            layers = [*_without(layers, deep), self._write(version, self._current(_only(layers, deep)))]
+        self._publish(version, commit, layers)
+
+    def replace(self, version: int, rows: DataFrame, partitions: Set[Partition] | None = None) -> None:
+        """Make `rows` the whole content of the given partitions, or of the table."""
         if version <= self.version:
             return
-        kept = {} if partitions is None else self._layers()
-        written = self._write(self._stamped(rows, version), version)
-        layers = {name: folders for name, folders in kept.items() if name not in partitions}
-        layers |= {name: [folder] for name, folder in written.items()}
-        self._journal.add(version, {"written": written, "layers": layers})
+        commit = self._write(version, rows)
+        kept = [] if partitions is None else _without(self._layers(), partitions)
+        self._publish(version, commit, [*kept, commit])
 
     def unused_folders(self) -> list[str]:
-        """Folders that the newest commit doesn't need. They are left for the owner's retention policy."""
-        entry = self._journal.read(self.version)
-        needed = [*entry.get("layers", {}).values(), entry.get("written", {}).values()]
-        commits = {folder.split("/")[0] for folders in needed for folder in folders}
-        data = self._root / "data"
-        return [(data / name).path for name in data.names() if name not in commits]
+        """Folders that the newest commit doesn't need. They are left to the owner's retention policy."""
+        needed = [*self._layers(), self._commit(self.version)] if self.version >= 0 else []
+        unused = set(self._data.names()) - {layer.folder for layer in needed}
+        return [(self._data / name).path for name in sorted(unused)]
 
-    def _layers(self) -> Layers:
-        return self._journal.read(self.version).get("layers", {})
+    def _layers(self) -> list[_Layer]:
+        return [_Layer.from_json(layer) for layer in self._journal.read(self.version).get("layers", [])]
+
+    def _commit(self, version: int) -> _Layer:
+        return _Layer.from_json(self._journal.read(version)["commit"])
+
+    def _publish(self, version: int, commit: _Layer, layers: Sequence[_Layer]) -> None:
+        listed = [layer.to_json() for layer in layers if layer.live]
+        self._journal.add(version, {"commit": commit.to_json(), "layers": listed})
 
     def _with_partition(self, keys: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*self.partition_by, *keys]))
 
-    def _partition_name(self) -> Column:
-        return F.concat_ws("_", *self.partition_by)
+    def _partitions_of(self, rows: DataFrame) -> frozenset[Partition]:
+        return frozenset(map(tuple, collect_small(rows.select(*self.partition_by).distinct())))
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+    def _write(self, version: int, rows: DataFrame, deleting: DataFrame | None = None) -> _Layer:
         columns = (F.col(field.name).cast(field.dataType) for field in self.columns)
-        return rows.select(*columns, F.lit(version).cast(BIGINT).alias("_version"), F.lit(False).alias("_deleted"))
-
-    def _write(self, stamped: DataFrame, version: int) -> dict[str, str]:
-        """Write rows to a folder of their own, and return the subfolder of each partition."""
-        commit = f"{version:010d}-{uuid.uuid4().hex}"
-        folder = self._root / "data" / commit
-        named = stamped.withColumn("part", self._partition_name())
-        named.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
-        parts = (name for name in folder.names() if name.startswith("part="))
-        return {part.removeprefix("part="): f"{commit}/{part}" for part in parts}
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        stored = schema(*self.columns, _version=BIGINT, _deleted=BOOLEAN)
-        paths = [(self._root / "data" / folder).path for folder in folders]
-        return self.spark.read.schema(stored).parquet(*paths) if paths else literal_table(self.spark, [], stored)
-
-    def _current(self, partitions: Iterable[list[str]]) -> DataFrame:
-        """The live rows of some partitions. Only those with several layers need a shuffle."""
-        plain, layered = [], []
-        for folders in partitions:
-            (layered if self.keys and len(folders) > 1 else plain).extend(folders)
-        rows = self._scan(plain)
-        if layered:
-            keys = self._with_partition(self.keys)
-            newest = top_rows(self._scan(layered), keys, [F.desc("_version"), "_deleted"])
-            rows = rows.unionByName(newest.where(~F.col("_deleted")))
-        return rows.select(*self.columns.names)
-
-    def _compacted(self, layers: Layers, version: int) -> Layers:
-        deep = {name: folders for name, folders in layers.items() if len(folders) > self.max_layers}
-        if not deep:
-            return layers
-        rewritten = self._write(self._stamped(self._current(deep.values()), version), version)
-        shallow = {name: folders for name, folders in layers.items() if name not in deep}
-        return shallow | {name: [folder] for name, folder in rewritten.items()}
+        changes = rows.select(*columns, F.lit(False).alias("_deleted"))
+        if deleting is not None:
+            removals = deleting.select(*self._with_partition(self.keys), F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        folder = f"{version:010d}-{uuid.uuid4().hex}"
+        # Sorted files let Parquet's statistics skip the other partitions of a layer that holds several.
+        in_order = changes.withColumn("_version", F.lit(version).cast(BIGINT)).sortWithinPartitions(*self.partition_by)
+        in_order.write.parquet((self._data / folder).path)
+        partitions = self._partitions_of(self._files([folder]))
+        return _Layer(folder, partitions, partitions)
+
+    def _files(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored).parquet(*((self._data / folder).path for folder in folders))
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        """All versions of the rows in the layers' live partitions."""
+        folders = defaultdict(list)
+        for layer in layers:
+            tests = (" AND ".join(map("{} = {}".format, self.partition_by, each)) for each in sorted(layer.live))
+            folders["true" if layer.live == layer.written else " OR ".join(tests)].append(layer.folder)
+        scans = [self._files(names).where(condition) for condition, names in folders.items()]
+        return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], self._stored)
+
+    def _current(self, layers: Sequence[_Layer]) -> DataFrame:
+        """The newest version of each row. Only partitions that span several layers need a shuffle."""
+        if self.keys and (layered := _deeper_than(layers, 1)):
+            versions = self._scan(_only(layers, layered))
+            newest = top_rows(versions, self._with_partition(self.keys), [F.desc("_version"), "_deleted"])
+            rows = self._scan(_without(layers, layered)).union(newest)
+        else:
+            rows = self._scan(layers)
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

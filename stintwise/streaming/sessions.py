@@ -18,7 +18,6 @@ from stintwise.schemas import (
     FEED_SESSION,
     HUGEINT,
     INT,
-    SEASON,
     STRING,
     TIMESTAMP,
     schema,
@@ -106,7 +105,7 @@ class FastestLapHistory(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = schema(*self._LAPS, gain_sec=DOUBLE)
-        self.history = self._table("history", columns, [*FEED_SESSION, "record_id"], SEASON)
+        self.history = self._table("history", columns, [*FEED_SESSION, "record_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         completed = F.timestamp_micros(F.unix_micros("lap_start_ts") + F.col("lap_micros"))
@@ -140,7 +139,7 @@ class TrackWindows(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.counted = self._table("counted_laps", self._LAPS)
-        self.windows = self._table("windows", self._WINDOWS, self._KEYS, SEASON)
+        self.windows = self._table("windows", self._WINDOWS, self._KEYS)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         measures = {
