@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintwise.functions.numeric import round_half_even
+from stintwise.functions.numeric import denoised, round_half_even
 
 REPORT_PLACES = 6
 
@@ -30,9 +30,12 @@ def conform_columns(frame: DataFrame, columns: StructType, aliases: Mapping[str,
 
 
 def report_format(frame: DataFrame, places: int = REPORT_PLACES) -> DataFrame:
-    """Round every double for reading. Do this last: ranks and labels need the unrounded values."""
+    """Round every double for reading. Do this last: ranks and labels need the unrounded values.
+
+    Means of millisecond times often lie exactly on a half, so noise is removed before it can tip them.
+    """
     doubles = (name for name, kind in frame.dtypes if kind == "double")
-    return frame.withColumns({name: round_half_even(F.col(name), places) for name in doubles})
+    return frame.withColumns({name: round_half_even(denoised(F.col(name)), places) for name in doubles})
 
 
 def leaderboard(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

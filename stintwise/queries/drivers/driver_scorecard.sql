@@ -15,5 +15,5 @@ SELECT * FROM exact WHERE false
 UNION ALL BY NAME
 SELECT
     COLUMNS(lambda c: NOT regexp_matches(c, 'avg|std|delta|slope')),
-    round_even(COLUMNS('avg|std|delta|slope') * 1e6, 0) / 1e6 + 0.0
+    round_even(round(COLUMNS('avg|std|delta|slope'), 12) * 1e6, 0) / 1e6 + 0.0
 FROM exact
