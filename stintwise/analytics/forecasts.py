@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.analytics.pace import mean_pace, pooled_pace, pace_totals, pace_of_totals
+from stintwise.analytics.pace import mean_pace, pace_of_totals, pace_totals, pooled_pace
 from stintwise.functions.numeric import clamp, denoised, label_of_smallest
 from stintwise.functions.racing import COMPOUNDS, DRY_COMPOUNDS, is_qualifying, is_race
 from stintwise.laps.selections import race_stint_laps
@@ -57,32 +57,41 @@ def _lap_features() -> list[Column]:
     )
 
 
-def race_pace_forecast(laps: DataFrame) -> Forecast:
-    """Predict each race lap of the latest season from qualifying form, tyres and race distance.
+def _fitted_pace(training: DataFrame) -> Column:
+    """A ridge regression of pace on the `_lap_features`, fitted in one pass, as a plain expression."""
+    features = _lap_features()
+    examples = training.select(array_to_vector(F.array(*features)).alias("features"), "normalized_pace")
+    model = LinearRegression(labelCol="normalized_pace", regParam=1e-5, solver="normal").fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    return sum((feature * weight for feature, weight in zip(features, weights, strict=True)), F.lit(model.intercept))
 
-    The model is a ridge regression, fitted in one pass. Its score is the root mean squared error.
-    """
-    races, pace = laps.where(is_race()), F.col("normalized_pace")
-    seasons = sorted(collect_small(races.groupBy("season").agg(F.count("*").alias("laps"), mean_pace().alias("pace"))))
-    if len(seasons) < 2:
-        held_out, predicted, usual = races.limit(0), F.lit(None).cast("double"), None
-    else:
-        *earlier, latest = seasons
-        usual = sum(each.laps * each.pace for each in earlier) / sum(each.laps for each in earlier)
-        known, features = attach(races, qualifying_form(laps), DRIVER), _lap_features()
-        training = known.where(F.col("season") < latest.season)
-        examples = training.select(array_to_vector(F.array(*features)).alias("features"), pace.alias("label"))
-        model = LinearRegression(regParam=1e-5, solver="normal").fit(examples)
-        terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
-        held_out, predicted = known.where(F.col("season") == latest.season), sum(terms, F.lit(model.intercept))
+
+def _scored_laps(held_out: DataFrame, predicted: Column, training_mean: float | None) -> Forecast:
+    pace = F.col("normalized_pace")
     predictions = held_out.select("row_id", "race_name", "driver", pace, predicted.alias("predicted_pace"))
     score = predictions.agg(
         F.sqrt(F.avg((F.col("predicted_pace") - pace) ** 2)).alias("model"),
-        F.sqrt(F.avg((F.lit(usual) - pace) ** 2)).alias("baseline"),
+        F.sqrt(F.avg((F.lit(training_mean) - pace) ** 2)).alias("baseline"),
     )
     return Forecast(predictions, score)
 
 
+def race_pace_forecast(laps: DataFrame) -> Forecast:
+    """Predict each race lap of the latest season from qualifying form, tyres and race distance.
+
+    The score is the root mean squared error. With only one season, nothing is predicted.
+    """
+    races = laps.where(is_race())
+    seasons = sorted(collect_small(pace_totals(races, SEASON).select("season", "laps", pace_of_totals().alias("pace"))))
+    if len(seasons) < 2:
+        return _scored_laps(races.limit(0), F.lit(None).cast("double"), None)
+
+    *earlier, latest = seasons
+    training_mean = sum(each.laps * each.pace for each in earlier) / sum(each.laps for each in earlier)
+    known, is_held_out = attach(races, qualifying_form(laps), DRIVER), F.col("season") == latest.season
+    return _scored_laps(known.where(is_held_out), _fitted_pace(known.where(~is_held_out)), training_mean)
+
+
 def stint_summaries(laps: DataFrame) -> DataFrame:
     """Each race stint's recorded compound, and ``features`` that describe it without using any compound."""
     pace, lap = F.col("normalized_pace"), _counter("lap_number")
@@ -113,7 +122,8 @@ def stint_summaries(laps: DataFrame) -> DataFrame:
         F.max(_counter("stint")).over(race),
         *(denoised(F.col(name) - F.avg(name).over(race)) for name in ("pace", "best_pace")),
     )
-    return stints.select(*STINT, "stint_laps", "recorded_compound", array_to_vector(F.array(*features)).alias("features"))
+    vector = array_to_vector(F.array(*features))
+    return stints.select(*STINT, "stint_laps", "recorded_compound", vector.alias("features"))
 
 
 def infer_stint_compounds(laps: DataFrame, max_iterations: int = 25) -> Forecast:
@@ -127,8 +137,10 @@ def infer_stint_compounds(laps: DataFrame, max_iterations: int = 25) -> Forecast
     held_out = stints.where(F.col("season") == latest)
     frequencies = sorted(collect_small(training.groupBy(recorded).count()), key=lambda row: (-row[1], row[0]))
     labels = F.lit([label for label, _ in frequencies]).cast("array<string>")
-    if len(frequencies) < 2:
-        guessed = held_out.where(F.lit(bool(frequencies))).withColumn("prediction", F.lit(0))
+    if not frequencies:
+        guessed = held_out.limit(0).withColumn("prediction", F.lit(0))
+    elif len(frequencies) == 1:
+        guessed = held_out.withColumn("prediction", F.lit(0))
     else:
         examples = training.select("features", (F.array_position(labels, recorded) - 1).alias("label"))
         model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=max_iterations).fit(examples)

@@ -116,7 +116,9 @@ def driver_consistency(laps: DataFrame) -> DataFrame:
 
 def field_thresholds(drivers: DataFrame, seasons: Groups) -> DataFrame:
     """Add the season's unweighted means of pace and spread, which divide the field into quadrants."""
-    return seasons.with_means(drivers, pace_threshold="avg_normalized_pace", consistency_threshold="consistency_std_sec")
+    return seasons.with_means(
+        drivers, pace_threshold="avg_normalized_pace", consistency_threshold="consistency_std_sec"
+    )
 
 
 def pace_quadrant() -> Column:

@@ -34,7 +34,9 @@ def driver_features(laps: DataFrame) -> DataFrame:
     measures = pace.per_driver(
         laps, pace.mean_pace().alias("avg_normalized_pace"), *pace.consistency_measures(), *pace.session_measures()
     )
-    wear = pace.per_driver(tyres.stint_slopes(laps), tyres.mean_degradation().alias("avg_degradation_slope_sec_per_lap"))
+    wear = pace.per_driver(
+        tyres.stint_slopes(laps), tyres.mean_degradation().alias("avg_degradation_slope_sec_per_lap")
+    )
     return assemble_features(DRIVER, pace.session_delta(measures), wear).select(*DRIVER, *FEATURES)
 
 

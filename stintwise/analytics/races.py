@@ -142,7 +142,9 @@ def pit_stop_losses(landed: DataFrame) -> DataFrame:
     """Teams ranked by the median time that their `pit_stops` cost."""
 
     def summarise(stops: DataFrame, teams: Groups) -> DataFrame:
-        return teams.summarise(stops, {"median": F.col("loss_sec")}, stops=F.count("*"), best_loss_sec=F.min("loss_sec"))
+        return teams.summarise(
+            stops, {"median": F.col("loss_sec")}, stops=F.count("*"), best_loss_sec=F.min("loss_sec")
+        )
 
     stops = pin(having(pit_stops(landed), "team").select(*TEAM, "loss_sec"))
     teams = per_group(stops, TEAM, summarise).select(

@@ -19,7 +19,8 @@ def driver_car_effects(laps: DataFrame, tolerance: float = 5e-7) -> DataFrame:
     A driver has one effect for all seasons; a car is a team in one season. The split is a ridge
     regression, which pulls effects with little evidence towards zero. Negative means faster.
     """
-    cells = materialise(pace_totals(laps, [*DRIVER, "team"]).select(*DRIVER, "team", "laps", pace_of_totals().alias("pace")))
+    totals = pace_totals(laps, [*DRIVER, "team"])
+    cells = materialise(totals.select(*DRIVER, "team", "laps", pace_of_totals().alias("pace")))
     levels = cells.groupBy("season").agg(stable_mean(F.col("pace")).alias("level"))
     cells = attach(cells, levels, SEASON).withColumns(
         {
@@ -47,6 +48,7 @@ def teammate_networks(laps: DataFrame) -> DataFrame:
     seats = materialise(laps.select(*TEAM, "driver").distinct())
     cars = seats.groupBy(*TEAM).agg(F.min("driver").alias("first_driver"))
     links = materialise(attach(seats, cars, TEAM).select("driver", "first_driver"))
+    # Each car is counted with its first driver, and so once in its network.
     drivers = (
         links.groupBy("driver")
         .agg(F.count_if(F.col("driver") == F.col("first_driver")).alias("cars"))
@@ -87,7 +89,7 @@ def duel_ratings(laps: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     ratings = fit_pairwise(pairs, likelihood, tolerance).toDF("driver", "rating")
     # The true ratings sum to zero. Centring moves the fitted ones by less than the tolerance.
     (centre,) = ratings.agg(F.zeroifnull(F.avg("rating"))).first()
-    records = pairs.select("a", duels, wins).union(pairs.select("b", duels, duels - wins)).toDF("driver", "duels", "wins")
+    records = pairs.select(F.col("a").alias("driver"), duels, wins).union(pairs.select("b", duels, duels - wins))
     return (
         records.groupBy("driver")
         .agg(F.sum(duels).alias("duels"), F.sum(wins).alias("wins"))

@@ -93,13 +93,12 @@ def _matching(memberships: DataFrame) -> DataFrame:
     counts = memberships.groupBy(*_CALENDAR, "resampled_id", "cluster_id").count()
     for season, resample, resampled, published, drivers in collect_small(counts):
         overlaps[season, resample][resampled, published] = drivers
-    pairings = np.array(list(permutations(range(CLUSTERS))))
-    twins = [
-        (*calendar, resampled, int(twin))
-        for calendar, overlap in overlaps.items()
-        for resampled, twin in enumerate(pairings[overlap[np.arange(CLUSTERS), pairings].sum(axis=1).argmax()])
-    ]
-    return literal_table(memberships.sparkSession, twins, schema(season=INT, resample=INT, resampled_id=BIGINT, twin=INT))
+    twins = []
+    for calendar, overlap in overlaps.items():
+        kept = {pairing: overlap[range(CLUSTERS), pairing].sum() for pairing in permutations(range(CLUSTERS))}
+        twins += [(*calendar, resampled, twin) for resampled, twin in enumerate(max(kept, key=kept.get))]
+    columns = schema(season=INT, resample=INT, resampled_id=BIGINT, twin=INT)
+    return literal_table(memberships.sparkSession, twins, columns)
 
 
 def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
@@ -118,7 +117,9 @@ def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = S
     memberships = materialise(published.join(resampled, list(DRIVER), "left"))
 
     stayed, count = F.col("twin") == F.col("cluster_id"), F.col("count")
-    same, moved = F.sum(F.when(stayed, count).otherwise(0)), F.when(~stayed, count).otherwise(0)
+    same = F.sum(F.when(stayed, count).otherwise(0))
+    moved = F.when(~stayed, count).otherwise(0)
+    runner_up = most_frequent(F.when(~stayed, F.col("twin")), moved)
     return (
         memberships.join(_matching(memberships.dropna()), [*_CALENDAR, "resampled_id"], "left")
         .groupBy(*DRIVER, "cluster_id", "cluster_label", "twin")
@@ -128,7 +129,7 @@ def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = S
             F.sum(count).alias("resamples"),
             same.alias("same_cluster"),
             F.try_divide(same, F.sum(count)).alias("stability"),
-            F.get(F.lit(list(CLUSTER_LABELS)), most_frequent(F.when(~stayed, F.col("twin")), moved)).alias("runner_up_label"),
+            F.get(F.lit(list(CLUSTER_LABELS)), runner_up).alias("runner_up_label"),
             F.try_divide(F.max(moved), F.sum(count)).alias("runner_up_share"),
         )
     )

@@ -65,7 +65,9 @@ def teammate_head_to_head(laps: DataFrame) -> DataFrame:
 
     def compare(marks: DataFrame, teams: Groups) -> DataFrame:
         ranked = teams.with_rank(marks, "mark", "rank", ties="ties")
-        return teams.with_aggregates(ranked, size=F.count("*"), best=F.min(mark), runner_up=F.min(F.when(rank > 1, mark)))
+        return teams.with_aggregates(
+            ranked, size=F.count("*"), best=F.min(mark), runner_up=F.min(F.when(rank > 1, mark))
+        )
 
     best_teammate = F.when((rank == 1) & (ties == 1), F.col("runner_up")).otherwise(F.col("best"))
     return (

@@ -61,7 +61,9 @@ def driver_degradation(laps: DataFrame) -> DataFrame:
 
 def tyre_degradation(laps: DataFrame) -> DataFrame:
     """Drivers ranked by how little time their stints lose per lap."""
-    return competition_rank(driver_degradation(laps), SEASON, "avg_degradation_slope_sec_per_lap", "tire_management_rank")
+    return competition_rank(
+        driver_degradation(laps), SEASON, "avg_degradation_slope_sec_per_lap", "tire_management_rank"
+    )
 
 
 def compound_pace(laps: DataFrame) -> DataFrame:
@@ -111,7 +113,10 @@ def degradation_curves(laps: DataFrame, min_laps: int = MIN_STINT_LAPS) -> DataF
     # Without their subtraction noise, equal losses are counted together before the shuffle.
     summary = quantile_summary(dry_laps(per_group(stint_laps, STINT, losses)), curve, denoised(F.col("loss")), 50)
     return summary.select(
-        *curve, F.col("rows").alias("laps"), F.col("mean").alias("avg_loss_sec"), F.col("quantile").alias("median_loss_sec")
+        *curve,
+        F.col("rows").alias("laps"),
+        F.col("mean").alias("avg_loss_sec"),
+        F.col("quantile").alias("median_loss_sec"),
     )
 
 
@@ -167,7 +172,8 @@ def tyre_cliffs(laps: DataFrame, min_places: int = 3) -> DataFrame:
     place = F.col("lap_in_stint")
 
     def both_sides(rows: DataFrame, stints: Groups) -> DataFrame:
-        rows = stints.with_aggregates(rows, first=F.min(place), last=F.max(place), best_time=F.min("time"))
+        extent = {"places": F.count("*"), "first": F.min(place), "last": F.max(place), "best_time": F.min("time")}
+        rows = stints.with_aggregates(rows, **extent).where(F.col("places") >= 2 * min_places)
         # Each side measures places from its own end, which keeps a short side of a long stint accurate.
         before = _line_terms("before", place.cast("double") - F.col("first"))
         after = _line_terms("after", place.cast("double") - F.col("last"))

@@ -165,7 +165,9 @@ class LargeGroups(Groups):
 
     def _medians(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         stacked = rows.select(*self.keys, F.posexplode(F.array(*values.values())).alias("_which", "_each"))
-        middles = {name: F.max(F.when(F.col("_which") == which, F.col("quantile"))) for which, name in enumerate(values)}
+        middles = {
+            name: F.max(F.when(F.col("_which") == which, F.col("quantile"))) for which, name in enumerate(values)
+        }
         summary = quantile_summary(stacked, [*self.keys, "_which"], F.col("_each"), 50)
         return summary.groupBy(*self.keys).agg(*_named(middles))
 

@@ -27,6 +27,8 @@ _MAX_STEPS = 300
 _AT_REST = 1e-13
 # A start is given up once this many more steps like its last wouldn't catch up with the best.
 _PATIENCE = 20
+# Starts whose costs on the sample differ by less than this fraction are taken to have met.
+_SAME_OPTIMUM = 1e-3
 # Up to this many partial sums are fetched as they are; more are added up by a shuffle first.
 _DIRECT_ROWS = 20_000
 
@@ -191,6 +193,11 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Fit
     return fit
 
 
+def _rounded_cost(fit: Fit) -> float:
+    """The cost without its last bits, so that noise can't choose between two equally good fits."""
+    return float(f"{fit.cost:.9e}")
+
+
 def _settled_starts(
     points: np.ndarray, weights: np.ndarray, counts: Sequence[int], starts: int, seed: int
 ) -> Iterator[np.ndarray]:
@@ -206,12 +213,12 @@ def _settled_starts(
         if best is not None and len(best.means) == k - 1:
             openings.append(np.vstack([best.means, best.means[:1]]))
         openings += [_spread_start(points, weights, k, random) for _ in range(starts - len(openings))]
-        by_cost: dict[str, Fit] = {}
-        for centres in openings:
-            fit = _settle(points, weights, centres)
-            by_cost.setdefault(f"{fit.cost:.9e}", fit)
-        best = min(by_cost.values(), key=lambda fit: fit.cost)
-        yield from (fit.centres for fit in by_cost.values())
+        fits = sorted((_settle(points, weights, centres) for centres in openings), key=_rounded_cost)
+        best, last_cost = fits[0], -1.0
+        for fit in fits:
+            if fit.cost > last_cost * (1 + _SAME_OPTIMUM):
+                last_cost = fit.cost
+                yield fit.centres
 
 
 def _openings(points: Points, counts: Sequence[int], starts: int, seed: int) -> list[tuple[Group, np.ndarray]]:

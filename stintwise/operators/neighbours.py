@@ -5,17 +5,18 @@ time, each point learns from its own cell how far its neighbours can be at most.
 visits every cell within that distance, and the best of all visits are its neighbours.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stintwise.operators.groups import top_rows
-from stintwise.operators.kmeans import Points
-from stintwise.sources.workspace import collect_small, pin
+from stintwise.operators.kmeans import Group, Points
+from stintwise.sources.workspace import Pinned, collect_small, pin
 
 _MIN_CELL_POINTS = 1_024
 _SAMPLE_PER_CELL = 32
@@ -81,85 +82,117 @@ def _distances(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
 def _search_cell(visitors: np.ndarray, reach: np.ndarray, residents: np.ndarray, count: int) -> pd.DataFrame:
     """Each visitor's `count` nearest residents within its reach, by index; ties go to the earlier resident.
 
-    The cell is searched the way the whole space is: cut into blocks, own block first.
+    The cell is searched the way the whole space is: cut into blocks, and each visitor's own block first.
     """
     tree = _cut(_tilted(residents), max(_BLOCK_POINTS, 4 * count))
-    blocks = pd.Series(0, range(len(residents))).groupby(_home_cells(tree, _tilted(residents))).indices
-    tilted, reach, nobody = _tilted(visitors), reach.copy(), np.zeros(0, dtype=np.int64)
-    for block, members in _cells_within(tree, tilted, np.zeros(len(visitors))):
-        if len(blocks.get(block, nobody)) >= count:
-            distances = np.partition(_distances(visitors[members], residents[blocks[block]]), count - 1)
-            reach[members] = np.minimum(reach[members], distances[:, count - 1])
-    found = [(nobody, nobody, np.zeros(0))]
-    for block, members in _cells_within(tree, tilted, reach + _SLACK):
+    blocks = pd.DataFrame({"block": _home_cells(tree, _tilted(residents))}).groupby("block").indices
+    reach, nobody = reach.copy(), np.zeros(0, dtype=np.int64)
+
+    def visit(block: int, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs within reach in one block. A block with enough residents also shortens the reach."""
         inside = blocks.get(block, nobody)
         distances = _distances(visitors[members], residents[inside])
         if len(inside) >= count:
             reach[members] = np.minimum(reach[members], np.partition(distances, count - 1)[:, count - 1])
         rows, columns = np.nonzero(distances <= reach[members, None])
-        found.append((members[rows], inside[columns], distances[rows, columns]))
-    pairs = pd.DataFrame(dict(zip(("visitor", "resident", "distance"), map(np.concatenate, zip(*found)))))
+        return members[rows], inside[columns], distances[rows, columns]
+
+    for block, members in _cells_within(tree, _tilted(visitors), np.zeros(len(visitors))):
+        visit(block, members)
+    found = [visit(block, members) for block, members in _cells_within(tree, _tilted(visitors), reach + _SLACK)]
+    visitor, resident, distance = map(np.concatenate, zip((nobody, nobody, np.zeros(0)), *found, strict=True))
+    pairs = pd.DataFrame({"visitor": visitor, "resident": resident, "distance": distance})
     return pairs.sort_values(["distance", "resident"]).groupby("visitor").head(count)
 
 
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks do. A row's ``turn`` numbers the points at its site from 1; a visit has turn 0."""
+
+    keys: list[str]
+    features: list[str]
+    count: int
+    trees: dict[Group, _Cut | int]
+
+    def move_in(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Give every resident its ``cell``."""
+        for batch in batches:
+            for group, rows in batch.groupby(self.keys):
+                yield rows.assign(cell=_home_cells(self.trees.get(group, 0), _tilted(self._places(rows))))
+
+    def plan_visits(self, cell: pd.DataFrame) -> pd.DataFrame:
+        """A cell's residents, and a visit by each site's first to every cell that may hold a neighbour."""
+        searchers = cell[cell["turn"] == 1]
+        reach = np.full(len(searchers), np.inf)
+        nearest = _search_cell(self._places(searchers), reach, self._places(cell), self.count)
+        last = nearest.groupby("visitor").nth(self.count - 1)
+        reach[last["visitor"]] = last["distance"]
+
+        tree = self.trees.get(tuple(cell[self.keys].iloc[0]), 0)
+        routes = _cells_within(tree, _tilted(self._places(searchers)), reach + _SLACK)
+        trips = [np.column_stack([members, np.full_like(members, number)]) for number, members in routes]
+        who, where = np.vstack([np.zeros((0, 2), dtype=np.int64), *trips]).T
+        return pd.concat([cell, searchers.iloc[who].assign(turn=0, cell=where, reach=reach[who])])
+
+    def receive_visits(self, cell: pd.DataFrame) -> pd.DataFrame:
+        """The nearest residents of a cell for each site that visits it."""
+        visitors, hosts = cell[cell["turn"] == 0], cell[cell["turn"] > 0].sort_values("neighbour")
+        pairs = _search_cell(self._places(visitors), visitors["reach"].to_numpy(), self._places(hosts), self.count)
+        sites = visitors[self.keys + self.features].iloc[pairs["visitor"]]
+        neighbours = hosts["neighbour"].iloc[pairs["resident"]]
+        return sites.assign(neighbour=neighbours.to_numpy(), distance=pairs["distance"].to_numpy())
+
+    def _places(self, rows: pd.DataFrame) -> np.ndarray:
+        return rows[self.features].to_numpy()
+
+
+def _plan_search(points: Points, residents: Pinned, count: int, cell_points: int) -> _Search:
+    """Cut each group's space by a sample of bounded size. The cuts affect the balance, never the result."""
+    keys, features = list(points.keys), list(points.features)
+    rate = min(1.0, _SAMPLE_PER_CELL / cell_points, _MAX_SAMPLE / max(residents.rows, 1))
+    drawn = collect_small(residents.frame.select(*keys, *features).sample(rate, seed=0))
+    groups = pd.DataFrame(drawn, columns=keys + features).groupby(keys)
+    trees = {group: _cut(_tilted(rows[features].to_numpy()), _SAMPLE_PER_CELL) for group, rows in groups}
+    return _Search(keys, features, count, trees)
+
+
+def _in_each_cell(
+    rows: DataFrame, keys: Sequence[str], task: Callable[[pd.DataFrame], pd.DataFrame], columns: StructType
+) -> DataFrame:
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        return task(cell)
+
+    # These rows are small but costly, so they are spread over all cores and not by their size.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "cell")
+    return spread.groupBy(*keys, "cell").applyInPandas(run, columns)
+
+
 def nearest_neighbours(points: Points, count: int, cell_points: int = _MIN_CELL_POINTS) -> DataFrame:
     """For each point, the `count` nearest others of its group, as ``place``, ``neighbour`` and ``distance``.
 
-    Ties go to the smaller label, which must be text and unique within the group. Cells hold about
-    `cell_points` points, or more where that would take over a few thousand cells.
+    Ties go to the smaller label, which must be unique within the group. Cells hold about `cell_points`
+    points, or more where that would take over a few thousand cells.
     """
-    keys, features, label = list(points.keys), list(points.features), points.label
-    site = [*keys, *features]
+    keys, label = points.keys, F.col(points.label)
+    site = [*keys, *points.features]
     # A point finds itself too. Of many points at one site, only the first few can be anyone's neighbour,
     # and the very first searches for them all.
     wanted = count + 1
-    residents = pin(top_rows(points.frame.select(*site, label), site, [label], wanted, "turn"))
-
-    rate = min(1.0, _SAMPLE_PER_CELL / cell_points, _MAX_SAMPLE / max(residents.rows, 1))
-    sample = pd.DataFrame(collect_small(residents.frame.select(*site).sample(rate, seed=0)), columns=site)
-    trees = {group: _cut(_tilted(rows[features].to_numpy()), _SAMPLE_PER_CELL) for group, rows in sample.groupby(keys)}
-
-    def move_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, rows in batch.groupby(keys):
-                yield rows.assign(cell=_home_cells(trees.get(group, 0), _tilted(rows[features].to_numpy())))
-
-    def plan_visits(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        searchers = cell[cell["turn"] == 1]
-        origins, reach = searchers[features].to_numpy(), np.full(len(searchers), np.inf)
-        last = _search_cell(origins, reach, cell[features].to_numpy(), wanted).groupby("visitor").nth(wanted - 1)
-        reach[last["visitor"]] = last["distance"]
-        routes = list(_cells_within(trees.get(key[:-1], 0), _tilted(origins), reach + _SLACK))
-        who = np.concatenate([np.zeros(0, dtype=np.int64), *(members for _, members in routes)])
-        where = np.repeat([number for number, _ in routes], [len(members) for _, members in routes])
-        visits = searchers.iloc[who].assign(turn=0, cell=where.astype(np.int64), reach=reach[who])
-        return pd.concat([cell.assign(reach=0.0), visits])
-
-    def receive_visits(cell: pd.DataFrame) -> pd.DataFrame:
-        visitors, hosts = cell[cell["turn"] == 0], cell[cell["turn"] > 0].sort_values(label)
-        pairs = _search_cell(visitors[features].to_numpy(), visitors["reach"].to_numpy(), hosts[features].to_numpy(), wanted)
-        neighbours = hosts[label].to_numpy()[pairs["resident"]]
-        return visitors[site].iloc[pairs["visitor"]].assign(neighbour=neighbours, distance=pairs["distance"].to_numpy())
-
-    def columns(*more: str) -> str:
-        return ", ".join([points.frame.select(*site).schema.toDDL(), *more])
-
-    housed = (f"{label} string", "turn int", "cell long")
-    tasks = points.frame.sparkSession.sparkContext.defaultParallelism
-    found = (
-        residents.frame.mapInPandas(move_in, columns(*housed))
-        .repartition(tasks, *keys, "cell")
-        .groupBy(*keys, "cell")
-        .applyInPandas(plan_visits, columns(*housed, "reach double"))
-        .repartition(tasks, *keys, "cell")
-        .groupBy(*keys, "cell")
-        .applyInPandas(receive_visits, columns("neighbour string", "distance double"))
-    )
-    nearest = top_rows(found, site, ["distance", "neighbour"], wanted)
-    by_site = nearest.groupBy(*site).agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
-    others = F.slice(F.filter("nearest", lambda each: each.neighbour != F.col(label)), 1, count)
+    candidates = points.frame.select(*site, label.alias("neighbour"))
+    residents = pin(top_rows(candidates, site, ["neighbour"], wanted, "turn"))
+    search = _plan_search(points, residents, wanted, cell_points)
+
+    unplaced = residents.frame.withColumns({"cell": F.lit(0).cast("long"), "reach": F.lit(0.0)})
+    placed = unplaced.mapInPandas(search.move_in, unplaced.schema)
+    with_visits = _in_each_cell(placed, keys, search.plan_visits, placed.schema)
+    pair_columns = candidates.withColumn("distance", F.lit(0.0)).schema
+    found = _in_each_cell(with_visits, keys, search.receive_visits, pair_columns)
+
+    in_order = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))
+    nearest = top_rows(found, site, ["distance", "neighbour"], wanted).groupBy(*site).agg(in_order.alias("nearest"))
+    others = F.slice(F.filter("nearest", lambda each: each.neighbour != label), 1, count)
     return (
-        points.frame.join(by_site, site)
+        points.frame.join(nearest, site)
         .select(*keys, label, F.posexplode(others).alias("index", "other"))
         .select(*keys, label, (F.col("index") + 1).alias("place"), "other.neighbour", "other.distance")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stintwise.sources.workspace import observed, stage
 
 # The number of earlier passes from which the next values are extrapolated.
-_MEMORY = 10
+_MEMORY = 7
 
 
 @dataclass(frozen=True)
@@ -29,28 +29,83 @@ class LinkLoss:
     stiffness: Column
 
 
+class _Descent:
+    """One pass over the links. The state has a row per node, with its last few passes, newest first.
+
+    A pass leaves each node's gradient, and the target that a safe step against that gradient would reach.
+    """
+
+    def __init__(self, links: DataFrame, link_loss: LinkLoss) -> None:
+        self._links = stage(links)
+        self._stiffness = link_loss.stiffness
+        self._both_ends = F.array(
+            F.struct(F.col("a").alias("node"), link_loss.slope.alias("pull"), link_loss.loss.alias("loss")),
+            F.struct(F.col("b").alias("node"), (-link_loss.slope).alias("pull"), F.lit(0.0).alias("loss")),
+        )
+        value = F.col("value")
+        gradient = value + F.col("pull")
+        self._history = {
+            "gradients": F.slice(F.array_prepend("gradients", gradient), 1, _MEMORY),
+            "targets": F.slice(F.array_prepend("targets", value - gradient / F.col("stiffness")), 1, _MEMORY),
+        }
+        self._totals = {
+            "objective": F.sum(F.col("loss") + value * value / 2),
+            "worst_gradient": F.zeroifnull(F.max(F.abs(gradient))),
+            **{f"product{age}": F.sum(gradient * F.get("gradients", age)) for age in range(_MEMORY)},
+        }
+
+    def start(self) -> DataFrame:
+        """The state before the first pass."""
+        nothing = F.array().cast("array<double>")
+        ends = self._links.select(F.explode(F.array("a", "b")).alias("node"), self._stiffness.alias("stiffness"))
+        nodes = ends.groupBy("node").agg((F.sum("stiffness") + 1.0).alias("stiffness"))
+        return nodes.withColumns({"gradients": nothing, "targets": nothing})
+
+    def step(self, state: DataFrame, guess: Column) -> tuple[DataFrame, dict]:
+        """Try a value for every node. Returns the next state, and the totals over all nodes."""
+        nodes = state.withColumn("value", guess)
+        values = nodes.select("node", "value")
+        pulls = (
+            self._links.join(values.toDF("a", "value_a"), "a")
+            .join(values.toDF("b", "value_b"), "b")
+            .withColumn("gap", F.col("value_a") - F.col("value_b"))
+            .select(F.inline(self._both_ends))
+            .groupBy("node")
+            .agg(F.sum("pull").alias("pull"), F.sum("loss").alias("loss"))
+        )
+        moved = nodes.join(pulls.hint("merge"), "node").withColumns(self._history)
+        moved, totals = observed(moved, **self._totals)
+        return stage(moved.drop("pull", "loss")), totals.get
+
+
 class _Extrapolation:
-    """Anderson acceleration (Walker and Ni, 2011): the blend of recent passes whose steps cancel best."""
+    """Anderson acceleration (Walker and Ni, 2011): the blend of recent passes whose gradients cancel best."""
 
     def __init__(self) -> None:
         self._products = np.zeros((0, 0))
         self._objective = np.inf
 
-    def weights(self, products: list[float], objective: float) -> list[float]:
-        """The blend to try next, newest pass first, given the newest step's products with the recent ones."""
+    def _weights(self, products: list[float], objective: float) -> np.ndarray:
         size = len(products)
         matrix = np.empty((size, size))
         matrix[1:, 1:] = self._products[: size - 1, : size - 1]
         matrix[0, :] = matrix[:, 0] = products
         self._products = matrix
         if objective > self._objective * (1 + 1e-9):
-            # The blend overshot. A plain step from the pass before it always leads downhill.
+            # The blend overshot. The safe step from the pass before it always leads downhill.
             self._objective = np.inf
-            return np.eye(size)[1].tolist()
+            return np.eye(size)[1]
         self._objective = objective
         lengths = np.sqrt(np.diag(matrix))
         blend = np.linalg.solve(matrix / np.outer(lengths, lengths) + 1e-10 * np.eye(size), 1 / lengths) / lengths
-        return (blend / blend.sum()).tolist()
+        return blend / blend.sum()
+
+    def next_guess(self, totals: dict) -> Column:
+        """The value to try next, as a blend of each node's targets, given the totals of the newest pass."""
+        products = [totals[f"product{age}"] for age in range(min(len(self._products) + 1, _MEMORY))]
+        weights = F.lit(self._weights(products, totals["objective"]))
+        weighted = F.zip_with("targets", weights, lambda target, weight: target * weight)
+        return F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
 
 
 def fit_pairwise(links: DataFrame, link_loss: LinkLoss, tolerance: float, max_passes: int = 500) -> DataFrame:
@@ -59,49 +114,11 @@ def fit_pairwise(links: DataFrame, link_loss: LinkLoss, tolerance: float, max_pa
     `links` names its nodes in columns ``a`` and ``b``. The penalty makes the Hessian diagonally dominant
     by 1, so once no gradient exceeds `tolerance`, no value is farther than that from the minimum.
     """
-    links = stage(links)
-    slope, stiffness, value, gradient = link_loss.slope, F.col("stiffness"), F.col("value"), F.col("gradient")
-    both_ends = F.inline(
-        F.array(
-            F.struct(F.col("a").alias("node"), slope.alias("pull"), link_loss.loss.alias("loss")),
-            F.struct(F.col("b").alias("node"), (-slope).alias("pull"), F.lit(0.0).alias("loss")),
-        )
-    )
-    step = -gradient / stiffness
-    history = {
-        "steps": F.slice(F.array_prepend("steps", step), 1, _MEMORY),
-        "targets": F.slice(F.array_prepend("targets", value + step), 1, _MEMORY),
-    }
-    totals = {
-        "objective": F.sum(F.col("loss") + value * value / 2),
-        "worst_gradient": F.zeroifnull(F.max(F.abs(gradient))),
-        **{f"product{age}": F.sum(-gradient * F.get("steps", age)) for age in range(_MEMORY)},
-    }
-
-    nothing = F.array().cast("array<double>")
-    state = stage(
-        links.select(F.explode(F.array("a", "b")).alias("node"), link_loss.stiffness.alias("stiffness"))
-        .groupBy("node")
-        .agg((F.sum(stiffness) + 1.0).alias("stiffness"), nothing.alias("steps"), nothing.alias("targets"))
-    )
-    extrapolation, guess = _Extrapolation(), F.lit(0.0)
-    for done in range(1, max_passes + 1):
-        nodes = state.select("node", "stiffness", "steps", "targets", guess.alias("value"))
-        values = nodes.select("node", "value")
-        pulls = (
-            links.join(values.toDF("a", "value_a"), "a")
-            .join(values.toDF("b", "value_b"), "b")
-            .withColumn("gap", F.col("value_a") - F.col("value_b"))
-            .select(both_ends)
-            .groupBy("node")
-            .agg(F.sum("pull").alias("pull"), F.sum("loss").alias("loss"))
-        )
-        moved = nodes.join(pulls, "node").withColumn("gradient", value + F.col("pull")).withColumns(history)
-        moved, observation = observed(moved, **totals)
-        state, measured = stage(moved.select(*nodes.columns)), observation.get
-        if measured["worst_gradient"] <= tolerance:
+    descent, extrapolation = _Descent(links, link_loss), _Extrapolation()
+    state, guess = descent.start(), F.lit(0.0)
+    for _ in range(max_passes):
+        state, totals = descent.step(state, guess)
+        if totals["worst_gradient"] <= tolerance:
             return state.select("node", "value")
-        products = [measured[f"product{age}"] for age in range(min(done, _MEMORY))]
-        weights = F.lit(extrapolation.weights(products, measured["objective"]))
-        guess = F.aggregate(F.zip_with("targets", weights, lambda x, w: x * w), F.lit(0.0), lambda x, y: x + y)
+        guess = extrapolation.next_guess(totals)
     raise RuntimeError(f"The fit did not come within {tolerance} of its minimum in {max_passes} passes")

@@ -26,9 +26,10 @@ def before_newest_round(raw: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def _stale_sessions(stored: DataFrame, clean: DataFrame) -> DataFrame:
     """The sessions whose stored laps aren't their clean laps, told by a digest instead of by a join."""
-    digest = F.xxhash64(*clean.columns, *map(F.isnull, clean.columns)).cast("decimal(20, 0)")
-    signed = clean.select(*SESSION, digest.alias("digest")).union(stored.select(*SESSION, -digest))
-    return signed.groupBy(*SESSION).agg(F.sum("digest").alias("balance")).where(F.col("balance") != 0).drop("balance")
+    # The hash passes over nulls, so it is also told where they are. A lap on both sides cancels out.
+    digest = F.bit_xor(F.xxhash64(*clean.columns, *map(F.isnull, clean.columns)))
+    sessions = clean.union(stored.select(*clean.columns)).groupBy(*SESSION).agg(digest.alias("digest"))
+    return sessions.where(F.col("digest") != 0).drop("digest")
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

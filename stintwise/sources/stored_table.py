@@ -7,7 +7,7 @@ the newest entry and keep the newest row of each key, so they never see half a c
 
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Sequence, Set
+from collections.abc import Callable, Sequence, Set
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.operators.groups import top_rows
-from stintwise.operators.joins import lookup
+from stintwise.operators.joins import join_groups, lookup
 from stintwise.schemas import BIGINT, BOOLEAN, EVENT, schema
 from stintwise.sources.files import Journal, Location
 from stintwise.sources.workspace import collect_small, literal_table
@@ -48,6 +48,15 @@ def _only(layers: Sequence[_Layer], partitions: Set[Partition]) -> list[_Layer]:
     return [layer._replace(live=layer.live & partitions) for layer in layers if layer.live & partitions]
 
 
+def _oldest_and_later(layers: Sequence[_Layer]) -> tuple[list[_Layer], list[_Layer]]:
+    oldest, later, seen = [], [], set()
+    for layer in layers:
+        oldest += _without([layer], seen)
+        later += _only([layer], seen)
+        seen |= layer.live
+    return oldest, later
+
+
 def _deeper_than(layers: Sequence[_Layer], depth: int) -> set[Partition]:
     depths = Counter(partition for layer in layers for partition in layer.live)
     return {partition for partition, count in depths.items() if count > depth}
@@ -99,7 +108,8 @@ class StoredTable:
             return self.read()
         keys = self._with_partition(keys)
         wanted = lookup(rows.select(*keys).distinct())
-        return wanted.join_to(self.read(self._partitions_of(wanted.frame)), keys, "semi")
+        layers = _only(self._layers(), self._partitions_of(wanted.frame))
+        return self._current(layers, lambda stored: wanted.join_to(stored, keys, "semi"))
 
     def changed_partitions(self, version: int) -> Set[Partition]:
         """The partitions that a commit wrote to."""
@@ -107,7 +117,8 @@ class StoredTable:
 
     def changed_rows(self, version: int) -> DataFrame:
         """The rows that a commit inserted or replaced."""
-        return self._current([self._commit(version)])
+        commit = self._commit(version)
+        return self._current(_only([commit], commit.written))
 
     def merge(self, version: int, rows: DataFrame, deleting: DataFrame | None = None) -> None:
         """Remove the keys of `deleting`, then insert `rows` in place of any stored rows with their keys."""
@@ -174,12 +185,20 @@ class StoredTable:
         scans = [self._files(names).where(condition) for condition, names in folders.items()]
         return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], self._stored)
 
-    def _current(self, layers: Sequence[_Layer]) -> DataFrame:
-        """The newest version of each row. Only partitions that span several layers need a shuffle."""
-        if self.keys and (layered := _deeper_than(layers, 1)):
-            versions = self._scan(_only(layers, layered))
-            newest = top_rows(versions, self._with_partition(self.keys), [F.desc("_version"), "_deleted"])
-            rows = self._scan(_without(layers, layered)).union(newest)
-        else:
-            rows = self._scan(layers)
+    def _current(self, layers: Sequence[_Layer], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The newest version of each row, among those whose keys `narrow` lets through.
+
+        A partition's oldest layer is usually by far its largest. Its rows are only checked against the
+        keys of the later layers, which needs no shuffle while those are few.
+        """
+
+        def scan(some: Sequence[_Layer]) -> DataFrame:
+            return narrow(self._scan(some)) if narrow else self._scan(some)
+
+        oldest, later = _oldest_and_later(layers) if self.keys else (layers, [])
+        rows = scan(oldest)
+        if later:
+            keys, changes = self._with_partition(self.keys), scan(later)
+            unchanged = join_groups(rows, changes.select(*keys), keys, "anti")
+            rows = unchanged.union(top_rows(changes, keys, [F.desc("_version"), "_deleted"]))
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -125,7 +125,8 @@ class StintDegradation(LiveTable):
                 *(F.sum(term).alias(name) for name, term in terms.items()),
             )
         )
-        accumulate(self.stints, batch_id, summary, dict.fromkeys(terms, F.sum) | {"first_lap": F.min, "last_lap": F.max})
+        merges = dict.fromkeys(terms, F.sum) | {"first_lap": F.min, "last_lap": F.max}
+        accumulate(self.stints, batch_id, summary, merges)
 
     def read(self) -> DataFrame:
         n, x, y, xx, xy = map(F.col, ("stint_laps", "x", "y", "xx", "xy"))
@@ -136,12 +137,13 @@ class StintDegradation(LiveTable):
 
 def _joined(spans: DataFrame, number: Column) -> DataFrame:
     """One span for all of a driver's spans that have the same number."""
-    return spans.groupBy(*_ENTRANT, number.alias("number")).agg(
+    joined = spans.groupBy(*_ENTRANT, number.alias("number")).agg(
         F.min("first_lap_ts").alias("first_lap_ts"),
         F.max("last_lap_ts").alias("last_lap_ts"),
         F.sum("laps").alias("laps"),
         F.min("best_lap_sec").alias("best_lap_sec"),
-    ).drop("number")
+    )
+    return joined.drop("number")
 
 
 def stitch_runs(runs: DataFrame, laps: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
@@ -175,7 +177,8 @@ class DriverRuns(LiveTable):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         laps = timed_records(having(feed, "driver", "lap_start_ts"))
-        return laps.withColumn("best_lap_sec", F.when(is_counting_lap(), seconds("lap_micros"))).select(*self._LAPS.names)
+        counting_time = F.when(is_counting_lap(), seconds("lap_micros"))
+        return laps.withColumn("best_lap_sec", counting_time).select(*self._LAPS.names)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         laps = append_unseen(self.counted, batch_id, batch)

@@ -35,11 +35,14 @@ def feed_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return spark.readStream.schema(LANDED_LAPS).options(**limit).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def accumulate(table: StoredTable, version: int, summary: DataFrame, merges: Mapping[str, Callable[[str], Column]]) -> None:
+def accumulate(
+    table: StoredTable, version: int, summary: DataFrame, merges: Mapping[str, Callable[[str], Column]]
+) -> None:
     """Fold a batch's summary into the stored rows with the same keys, by each column's own aggregate."""
     if version > table.version:
         both = table.read_matching(summary, table.keys).unionByName(summary)
-        table.merge(version, both.groupBy(*table.keys).agg(*(merge(name).alias(name) for name, merge in merges.items())))
+        merged = (merge(name).alias(name) for name, merge in merges.items())
+        table.merge(version, both.groupBy(*table.keys).agg(*merged))
 
 
 class LiveTable(ABC):

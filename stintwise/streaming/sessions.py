@@ -1,6 +1,6 @@
 """Live views of a session: its classification, its fastest laps, and the traffic on its track."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stintwise.functions.racing import is_counting_lap, is_flagged, is_quick
@@ -52,10 +52,15 @@ class SessionLeaderboard(LiveTable):
         renewed = (
             having(self.laps.read_matching(changed, _ENTRANT), "lap_micros")
             .groupBy(*_ENTRANT)
-            .agg(F.count("*").alias("laps"), best.lap_micros.alias("best_micros"), best.lap_number.alias("best_lap_number"))
+            .agg(
+                F.count("*").alias("laps"),
+                best.lap_micros.alias("best_micros"),
+                best.lap_number.alias("best_lap_number"),
+            )
         )
         untouched = self.board.read(events).select(*self._BESTS.names).join(changed, list(_ENTRANT), "anti")
-        self.board.replace(batch_id, per_group(pin(untouched.unionByName(renewed)), FEED_SESSION, self._classify), events)
+        bests = pin(untouched.unionByName(renewed))
+        self.board.replace(batch_id, per_group(bests, FEED_SESSION, self._classify), events)
 
     @staticmethod
     def _classify(bests: DataFrame, sessions: Groups) -> DataFrame:
@@ -77,19 +82,24 @@ def record_breakers(laps: DataFrame) -> DataFrame:
     """
     time = F.col("lap_micros")
 
-    def best_before(order: str) -> Window:
+    def earlier_by(order: str) -> WindowSpec:
         return Window.partitionBy(*FEED_SESSION).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
+    def beats_bar(value: Column) -> Column:
+        return F.isnull("bar") | (value < F.col("bar"))
+
     stamped = laps.withColumn("second", F.unix_seconds("set_ts"))
-    bars = stamped.groupBy(*FEED_SESSION, "second").agg(
-        F.min(time).alias("best"), F.min(F.min(time)).over(best_before("second")).alias("bar")
+    record_seconds = (
+        stamped.groupBy(*FEED_SESSION, "second")
+        .agg(F.min(time).alias("best"))
+        .withColumn("bar", F.min("best").over(earlier_by("second")))
+        .where(beats_bar(F.col("best")))
     )
-    improving = bars.where(F.isnull("bar") | (F.col("best") < F.col("bar")))
-    contenders = attach(stamped, improving, [*FEED_SESSION, "second"], "inner").where(F.isnull("bar") | (time < F.col("bar")))
+    contenders = attach(stamped, record_seconds, [*FEED_SESSION, "second"], "inner").where(beats_bar(time))
     return (
         top_rows(contenders, [*FEED_SESSION, "set_ts"], [time, "record_id"])
-        .withColumn("bar", F.min(time).over(best_before("set_ts")))
-        .where(F.isnull("bar") | (time < F.col("bar")))
+        .withColumn("bar", F.min(time).over(earlier_by("set_ts")))
+        .where(beats_bar(time))
         .select(*laps.columns, seconds(F.col("bar") - time).alias("gain_sec"))
     )
 

@@ -15,14 +15,34 @@ EVENTS = {0: "Winter Test", 1: "Velmora Grand Prix", 2: "Zéphoria Grand Prix",
 DRIVERS = ["AAA", "aaa", "BBB", "Ünal", "𝒵ed", "～", "", " ", "nan"]
 TEAMS = ["Privateer", "Privateer", "Alder", "Alder ", 'Birch, "B" & Co', "Line\nBreak", "レーシング", "back\\slash", ""]
 COMPOUNDS = ["SOFT", "soft", "MEDIUM", "Hard", "HARD", "WET", " SOFT", "", "nan"]
-ODD_DURATIONS = ["NaT", "", "00:01:30", "1 day 00:00:00.5", "0 days 00:01:3", "-1 days +23:59:59", "00:01:30\n", "24:00:00"]
+ODD_DURATIONS = [
+    "NaT",
+    "",
+    "00:01:30",
+    "1 day 00:00:00.5",
+    "0 days 00:01:3",
+    "-1 days +23:59:59",
+    "00:01:30\n",
+    "24:00:00",
+]
 ODD_NUMBERS = ["7.5", "P3", "-1.0", "", " 1", "٣", "1234567890"]
 
 
+def _lap_time(chance: random.Random) -> float:
+    if chance.random() < 0.35:
+        return chance.choice([100, 100, 106.999999, 107, 130])
+    return 100 + chance.randrange(6000) / 1000
+
+
 def _laps(chance: random.Random, seasons: tuple[int, int]) -> list[dict]:
-    """Laps on a coarse grid of times, so that drivers often tie."""
+    """Laps whose times often tie, or lie right on the quick-lap cutoff."""
     laps = []
-    sessions = [(season, number, kind) for season in seasons for number in (*EVENTS, 9) for kind in ("Race", "Qualifying", "Sprint")]
+    sessions = [
+        (season, number, kind)
+        for season in seasons
+        for number in (*EVENTS, 9)
+        for kind in ("Race", "Qualifying", "Sprint")
+    ]
     for season, round_number, session_type in sessions:
         for driver in chance.sample(DRIVERS, 5):
             team, stint, compound, clock = chance.choice(TEAMS), 1, chance.choice(COMPOUNDS), 0
@@ -33,7 +53,7 @@ def _laps(chance: random.Random, seasons: tuple[int, int]) -> list[dict]:
                 name = EVENTS.get(round_number, "Unscheduled")
                 laps.append(
                     {
-                        "seconds": chance.choice([100, 100, 106.999999, 107, 130, *(100 + chance.randrange(6000) / 1000,) * 9]),
+                        "seconds": _lap_time(chance),
                         "season": season,
                         "round_number": round_number,
                         "race_name": name,
@@ -69,7 +89,9 @@ def _feed(chance: random.Random) -> list[dict]:
     records = []
     for lap in _laps(chance, (2023, 2024)):
         for correction in range(chance.choice([1, 1, 1, 1, 2])):
-            numbers = {name: f"{lap[name]}{chance.choice(['', '.0'])}" for name in ("lap_number", "stint", "race_position")}
+            numbers = {
+                name: f"{lap[name]}{chance.choice(['', '.0'])}" for name in ("lap_number", "stint", "race_position")
+            }
             accuracy = {"is_accurate": chance.choice(["True", "TRUE", "true", "true", "False"])}
             row = record(**(lap | numbers | accuracy | {"seconds": lap["seconds"] + correction}))
             row = _with_durations(chance, row, lap["seconds"])
@@ -108,7 +130,12 @@ def _facts(chance: random.Random) -> list[dict]:
             row[chance.choice(["lap_time_sec", "normalized_pace", "sector1_sec"])] = float("nan")
         rows.append(_with_gaps(chance, row, {"row_id", "season"}))
     twins = [fact(**row | {"row_id": -row["row_id"], "driver": "TWIN"}) for row in rows if row["driver"] == "BBB"]
-    return [*rows, *reversed(twins), fact(season=2017, driver="SOLO", track_type="Oval"), fact(season=2020, driver="ONCE")]
+    return [
+        *rows,
+        *reversed(twins),
+        fact(season=2017, driver="SOLO", track_type="Oval"),
+        fact(season=2020, driver="ONCE"),
+    ]
 
 
 def _line(fields: list) -> str:
@@ -124,7 +151,11 @@ def _export_lines(chance: random.Random) -> list[dict]:
         "short.csv": ["LapTime", "Extra", "Driver", "Driver", "Stint"],
         "driverless.csv": ["driver", *EXPECTED_HEADER[1:]],
     }
-    files = {"only_header.csv": [_line(EXPECTED_HEADER)], "blank.csv": ["", "a,b"], "broken.csv": ['Driver,"LapTime', "a,b"]}
+    files = {
+        "only_header.csv": [_line(EXPECTED_HEADER)],
+        "blank.csv": ["", "a,b"],
+        "broken.csv": ['Driver,"LapTime', "a,b"],
+    }
     for name, header in headers.items():
         files[name] = [_line(header)]
         for row in chance.sample(_export(chance, "Race"), 40):
@@ -144,7 +175,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rounds = [*EVENTS.items(), (0, "Velmora Shakedown"), (4, "Cancelled Grand Prix")]
     types = {"Velmora Grand Prix": "Street", "Quillane Grand Prix": "Technical", "QUILLANE GRAND PRIX": "Street"}
     return {
-        "event_schedule": [event(number, name, season=season) for season in range(2019, 2025) for number, name in rounds],
+        "event_schedule": [
+            event(number, name, season=season) for season in range(2019, 2025) for number, name in rounds
+        ],
         "track_types": [{"circuit": circuit, "track_type": kind} for circuit, kind in types.items()],
         "landed_laps": _feed(chance),
         "race_laps": _export(chance, "Race"),

@@ -44,7 +44,12 @@ def at(seconds: float) -> datetime:
 
 
 def event(round_number: int = 1, event_name: str = RACE_NAME, **columns) -> dict:
-    return {"season": 2024, "round_number": round_number, "event_name": event_name, "event_date": date(2024, 3, 3)} | columns
+    return {
+        "season": 2024,
+        "round_number": round_number,
+        "event_name": event_name,
+        "event_date": date(2024, 3, 3),
+    } | columns
 
 
 def record(lap: int | str | None = 1, seconds: float = 90.0, **columns) -> dict:
@@ -90,13 +95,20 @@ def raw_lap(seconds: float = 90.0, **columns) -> dict:
 
 def fact(seconds: float = 90.0, pace: float = 1.0, **columns) -> dict:
     """A complete row of the lap fact table."""
-    measures = {"lap_time_sec": float(seconds), "normalized_pace": float(pace), "lap_in_stint": 1, "track_type": "Mixed"}
+    measures = {
+        "lap_time_sec": float(seconds),
+        "normalized_pace": float(pace),
+        "lap_in_stint": 1,
+        "track_type": "Mixed",
+    }
     return _stored_lap() | measures | columns
 
 
 def stint(times: Iterable[float], **columns) -> list[dict]:
     """Lap facts of one stint with the given times."""
-    return [fact(time, **({"lap_in_stint": place, "lap_number": place} | columns)) for place, time in enumerate(times, 1)]
+    return [
+        fact(time, **({"lap_in_stint": place, "lap_number": place} | columns)) for place, time in enumerate(times, 1)
+    ]
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

@@ -23,7 +23,9 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def _plain(table: pa.Table) -> pa.Table:
     """The table with timestamps as naive UTC and every column nullable."""
-    fields = ((field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema)
+    fields = (
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    )
     return table.cast(pa.schema(fields))
 
 
@@ -36,7 +38,9 @@ def _in_order(rows: Iterable[Sequence], inexact: set[int]) -> list[Sequence]:
 
     def key(row: Sequence) -> tuple:
         exact = [repr(value) for index, value in enumerate(row) if index not in inexact]
-        return exact, [-math.inf if row[index] is None or math.isnan(row[index]) else row[index] for index in sorted(inexact)]
+        return exact, [
+            -math.inf if row[index] is None or math.isnan(row[index]) else row[index] for index in sorted(inexact)
+        ]
 
     return sorted(rows, key=key)
 
@@ -52,7 +56,9 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence], t
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     inexact = {index for row in expected for index, value in enumerate(row) if isinstance(value, float)}
     for got, wanted in zip(_in_order(actual, inexact), _in_order(expected, inexact), strict=True):
-        wrong = [(index, a, b) for index, (a, b) in enumerate(zip(got, wanted, strict=True)) if not _same(a, b, tolerance)]
+        wrong = [
+            (index, a, b) for index, (a, b) in enumerate(zip(got, wanted, strict=True)) if not _same(a, b, tolerance)
+        ]
         assert not wrong, f"(column, got, expected) = {wrong} in {got}"
 
 

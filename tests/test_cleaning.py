@@ -18,7 +18,9 @@ def track_types(spark, tmp_path):
 @pytest.fixture
 def cleaned(spark, track_types):
     """Cleans laps together with one very slow lap, which is then all that the trim takes."""
-    return lambda laps: lap_facts(frame(spark, "race_laps", [*laps, raw_lap(999), raw_lap(999, session_type="Qualifying")]), track_types)
+    return lambda laps: lap_facts(
+        frame(spark, "race_laps", [*laps, raw_lap(999), raw_lap(999, session_type="Qualifying")]), track_types
+    )
 
 
 def test_validation_counts_each_row_under_its_first_fault(spark):
@@ -42,7 +44,13 @@ def test_laps_outside_a_race_stint_have_no_place(cleaned):
 
 
 def test_pace_is_relative_to_the_fastest_clean_lap(cleaned):
-    laps = [raw_lap(70, is_accurate=False), raw_lap(80), raw_lap(84), raw_lap(85, race_name=None), raw_lap(0, race_name="Zero")]
+    laps = [
+        raw_lap(70, is_accurate=False),
+        raw_lap(80),
+        raw_lap(84),
+        raw_lap(85, race_name=None),
+        raw_lap(0, race_name="Zero"),
+    ]
     assert values(cleaned(laps), "normalized_pace", by="lap_time_sec") == {80: 1.0, 84: 1.05, 85: None, 0: None}
 
 

@@ -20,7 +20,9 @@ FEATURE_COLUMNS = "season int, driver string, " + ", ".join(f"{feature} double"
 
 
 def drivers_at(spark, coordinates, season=2024):
-    return table(spark, [(season, f"D{number:05d}", *point) for number, point in enumerate(coordinates)], FEATURE_COLUMNS)
+    return table(
+        spark, [(season, f"D{number:05d}", *point) for number, point in enumerate(coordinates)], FEATURE_COLUMNS
+    )
 
 
 def planted(size, spread=0.05):
@@ -44,7 +46,9 @@ def banded_lloyd(season: pd.DataFrame) -> pd.DataFrame:
     members, centres = np.arange(len(points)) * k // len(points), np.zeros((k, 4))
 
     def means():
-        return np.array([points[members == each].mean(axis=0) if each in members else centres[each] for each in range(k)])
+        return np.array(
+            [points[members == each].mean(axis=0) if each in members else centres[each] for each in range(k)]
+        )
 
     for _ in range(30):
         centres = means()
@@ -72,7 +76,10 @@ def field(spark, medium_dir):
 
 
 def test_gaps_get_the_exact_median_and_scores_the_population_deviation(spark):
-    rows = [(pace, spread, 7.0, None) for pace, spread in zip([1.0, 2.0, 2.0, 2.0, 3.0], [1.0, 2.0, 3.0, 10.0, None], strict=True)]
+    rows = [
+        (pace, spread, 7.0, None)
+        for pace, spread in zip([1.0, 2.0, 2.0, 2.0, 3.0], [1.0, 2.0, 3.0, 10.0, None], strict=True)
+    ]
     last = profiles.cluster_features(drivers_at(spark, rows)).orderBy("driver").collect()[-1]
     assert (last.consistency_std_sec, last.race_minus_quali_delta) == (2.5, None)
     assert (last.z_pace, last.z_degradation, last.z_session_delta) == (approx(1 / np.sqrt(0.4)), 0, 0)
@@ -82,7 +89,9 @@ def test_planted_groups_are_recovered_and_labelled_in_order(spark):
     assert list(clustered(driver_points(drivers_at(spark, planted(40)))).cluster_label) == list(CLUSTER_LABELS) * 10
 
 
-@pytest.mark.parametrize(("levels", "ids"), [([5.0], [0]), ([2.0] * 6, [0] * 6), ([3.0, 1.0, 3.0, 2.0, 1.0], [2, 0, 2, 1, 0])])
+@pytest.mark.parametrize(
+    ("levels", "ids"), [([5.0], [0]), ([2.0] * 6, [0] * 6), ([3.0, 1.0, 3.0, 2.0, 1.0], [2, 0, 2, 1, 0])]
+)
 def test_there_are_no_more_clusters_than_distinct_drivers(spark, levels, ids):
     assert list(clustered(driver_points(drivers_at(spark, [[level] * 4 for level in levels]))).cluster_id) == ids
 
@@ -105,7 +114,9 @@ def test_profiles_describe_the_labelled_drivers(field):
     for (season, number, label), members in clustered(field).groupby(["season", "cluster_id", "cluster_label"]):
         points = members[list(SCORES)].to_numpy()
         mean = points.mean(axis=0)
-        expected.append((int(season), int(number) + 1, label, len(points), *mean, -mean.sum(), ((points - mean) ** 2).sum()))
+        expected.append(
+            (int(season), int(number) + 1, label, len(points), *mean, -mean.sum(), ((points - mean) ** 2).sum())
+        )
     assert_same_rows(segments.cluster_profiles(field, segments.kmeans_segments(field)).collect(), expected)
 
 
@@ -133,7 +144,9 @@ def test_count_selection_prefers_the_planted_count(spark):
     assert list(fits.k[fits.is_best]) == [4]
     assert fits.within_ss.is_monotonic_decreasing
     assert list(fits.total_ss) == approx([800] * 7)
-    assert list(fits.variance_ratio) == approx(list((800 - fits.within_ss) / (fits.k - 1) / (fits.within_ss / (200 - fits.k))))
+    assert list(fits.variance_ratio) == approx(
+        list((800 - fits.within_ss) / (fits.k - 1) / (fits.within_ss / (200 - fits.k)))
+    )
 
 
 def test_count_selection_stays_below_the_number_of_distinct_drivers(spark):
@@ -147,7 +160,8 @@ def test_a_saved_model_labels_later_seasons_on_the_training_scale(spark, tmp_pat
     model = ClusterModel.fit(training.union(later))
     assert model == ClusterModel.fit(training)
     model.save(spark, str(tmp_path))
-    labelled = ClusterModel.load(spark, str(tmp_path)).label(training.union(later)).orderBy("season", "driver").toPandas()
+    reloaded = ClusterModel.load(spark, str(tmp_path))
+    labelled = reloaded.label(training.union(later)).orderBy("season", "driver").toPandas()
     assert list(labelled.cluster_label) == [CLUSTER_LABELS[each] for each in [0, 1, 2, 3] * 10 + [3, 3, 0]]
     assert list(labelled.is_training) == [True] * 40 + [False] * 3
     nearest = np.sqrt(squared_distances(labelled[list(SCORES)].to_numpy(), np.array(model.means)).min(axis=1))
@@ -167,7 +181,8 @@ def test_components_match_a_singular_value_decomposition(field):
 
 
 def test_a_field_without_differences_has_no_shares(spark):
-    assert profiles.style_components(driver_points(drivers_at(spark, np.ones((3, 4))))).first()[2:] == (0, 0, None, None)
+    points = driver_points(drivers_at(spark, np.ones((3, 4))))
+    assert profiles.style_components(points).first()[2:] == (0, 0, None, None)
 
 
 def test_neighbours_are_exact_across_many_cells_with_copies_ties_and_outliers(spark):
@@ -210,10 +225,14 @@ def test_resampled_features_equal_those_of_physically_repeated_races(spark, smal
 
 
 def test_only_a_driver_between_two_clusters_is_unstable(spark):
-    steady = [fact(pace=1 + number % 4 / 10, driver=f"D{number:02d}", race_name=f"R{race}") for number in range(20) for race in range(7)]
+    steady = [
+        fact(pace=1 + number % 4 / 10, driver=f"D{number:02d}", race_name=f"R{race}")
+        for number in range(20)
+        for race in range(7)
+    ]
     torn = [fact(pace=1 + race % 2 / 10, driver="TORN", race_name=f"R{race}") for race in range(7)]
     result = cluster_stability(laps_of(spark, steady + torn))
     stability = values(result, "stability")
     assert 0.3 < stability.pop("TORN") < 0.95
     assert set(stability.values()) == {1.0}
-    assert {driver: label for driver, label in values(result, "runner_up_label").items() if label} == {"TORN": CLUSTER_LABELS[1]}
+    assert values(result.dropna(), "runner_up_label") == {"TORN": CLUSTER_LABELS[1]}

@@ -70,7 +70,9 @@ def test_large_fields_are_estimated_closely_whatever_is_repeated(spark):
     landed = spark.range(300_000).selectExpr(
         "2024 AS season", "id % 3 AS round_number", "string(id % 200000) AS driver", "string(id % 50000) AS team"
     )
-    once, twice = (field_sizes(field_sketches(rows)).where("grain = 'all'").first() for rows in (landed, landed.union(landed)))
+    once, twice = (
+        field_sizes(field_sketches(rows)).where("grain = 'all'").first() for rows in (landed, landed.union(landed))
+    )
     assert (once.drivers, once.teams) == approx((200_000, 50_000), rel=0.03)
     assert (once.drivers, once.teams) == (twice.drivers, twice.teams)
 
@@ -82,8 +84,9 @@ def test_bootstrap_intervals(spark, data_dir):
     assert list(result.avg_normalized_pace) == approx(list(paces.mean()), abs=1e-9)
     assert list(result.std_error) == approx(list(paces.sem()), abs=1e-9, nan_ok=True)
     assert result[result.total_laps == 1][["pace_low", "pace_high"]].isna().all(axis=None)
-    in_range = (paces.min() <= result.pace_low) & (result.pace_low <= result.pace_high) & (result.pace_high <= paces.max())
-    assert in_range[result.total_laps > 1].all()
+    ends = pd.concat([paces.min(), result.pace_low, result.pace_high, paces.max()], axis=1).dropna()
+    assert len(ends) == (result.total_laps > 1).sum()
+    assert (np.diff(ends) >= 0).all()
     assert near_normal_interval(result[result.total_laps >= 30]).mean() >= 0.95
 
 
@@ -94,7 +97,9 @@ def near_normal_interval(result: pd.DataFrame) -> pd.Series:
 
 def test_a_driver_with_most_of_the_laps_is_resampled_in_shards_and_repeatably(spark):
     paces = 1 + np.random.default_rng(0).random(3_000) / 10
-    laps = laps_of(spark, [fact(pace=pace, driver="HOT" if number >= 60 else "COLD") for number, pace in enumerate(paces)])
+    laps = laps_of(
+        spark, [fact(pace=pace, driver="HOT" if number >= 60 else "COLD") for number, pace in enumerate(paces)]
+    )
     with settings(spark, {MAX_GROUP_ROWS: "200"}):
         result, again = (pace_confidence_intervals(rows).orderBy("driver") for rows in (laps, laps.repartition(3)))
     assert_same_rows(result.collect(), again.collect(), tolerance=1e-12)

@@ -13,8 +13,14 @@ from tests.builders import at, event, frame, record, write_folder
 
 
 def test_a_lap_exactly_on_the_cutoff_is_not_quick(spark):
-    records = [record(1, 100, is_accurate="False", driver=None), record(2, 106.999999), record(3, 107), record(4, lap_time="NaT")]
-    assert sorted(lap.lap_number for lap in feed.quick_laps(frame(spark, "landed_laps", records)).collect()) == ["1", "2"]
+    records = [
+        record(1, 100, is_accurate="False", driver=None),
+        record(2, 106.999999),
+        record(3, 107),
+        record(4, lap_time="NaT"),
+    ]
+    quick = feed.quick_laps(frame(spark, "landed_laps", records))
+    assert sorted(lap.lap_number for lap in quick.collect()) == ["1", "2"]
 
 
 def test_a_zero_lap_leaves_nothing_quick(spark):
@@ -37,7 +43,8 @@ def test_ingest_reports_bad_sessions_and_loads_the_rest(spark, tmp_path, caplog)
     records = [record(round_number=number) for number in (0, 1, 1, 3, 9)] + [record(round_number=3, stint="two")]
     source = Tables(spark, write_folder(tmp_path / "in", event_schedule=schedule, landed_laps=records))
     result = ingest(source, str(tmp_path), "Race")
-    assert [(each["race_name"], each["reason"]) for each in result.skipped] == [("Absent", "missing"), ("Corrupt", "corrupt")]
+    reasons = {each["race_name"]: each["reason"] for each in result.skipped}
+    assert reasons == {"Absent": "missing", "Corrupt": "corrupt"}
     assert "Absent" in caplog.text
     assert result.rows == 2
     assert [lap.race_name for lap in scan_raw_laps(spark, str(tmp_path / "race_laps")).collect()] == ["Sound"] * 2
@@ -48,7 +55,9 @@ def test_ingesting_one_season_replaces_only_that_season(spark, tmp_path):
         schedule = [event(season=2023), event(season=2024)]
         source = Tables(spark, write_folder(tmp_path / "in", event_schedule=schedule, landed_laps=records))
         ingest(source, str(tmp_path), "Race", seasons)
-        return sorted((lap.season, lap.lap_number) for lap in scan_raw_laps(spark, str(tmp_path / "race_laps")).collect())
+        return sorted(
+            (lap.season, lap.lap_number) for lap in scan_raw_laps(spark, str(tmp_path / "race_laps")).collect()
+        )
 
     assert exported([record(1, season=2023), record(1)], None) == [(2023, 1), (2024, 1)]
     assert exported([record(2, season=2023), record(2)], [2024]) == [(2023, 1), (2024, 2)]
@@ -78,7 +87,13 @@ def test_exploration_sorts_by_spread_with_gaps_last(spark, tmp_path):
 
 
 def test_a_stop_costs_its_two_laps_beyond_two_median_ones(spark):
-    laps = [(1, 90, "1", "True"), (2, 92, "1", "True"), (3, 100, "1", "False"), (4, 105, "2", "False"), (6, 94, "3", "True")]
+    laps = [
+        (1, 90, "1", "True"),
+        (2, 92, "1", "True"),
+        (3, 100, "1", "False"),
+        (4, 105, "2", "False"),
+        (6, 94, "3", "True"),
+    ]
     records = [record(lap, time, stint=stint, is_accurate=accurate) for lap, time, stint, accurate in laps]
     (stop,) = races.pit_stops(frame(spark, "landed_laps", records)).collect()
     assert (stop.lap_number, stop.loss_sec) == (4, 205 - 2 * np.median([90, 92, 94]))

@@ -113,7 +113,10 @@ def test_stable_mean_is_the_same_in_any_order(spark):
 
 @pytest.mark.parametrize("subgroups", [[[1.0], [2.0, 4.0], [9.0, 9.5, 3.0]], [[1e8 + 0.1] * 3, [1e8 + 0.1] * 7]])
 def test_pooled_std_equals_that_of_all_rows(spark, subgroups):
-    rows = [(len(each), each[0] if len(set(each)) == 1 else np.mean(each), len(each) * statistics.pvariance(each)) for each in subgroups]
+    rows = [
+        (len(each), each[0] if len(set(each)) == 1 else np.mean(each), len(each) * statistics.pvariance(each))
+        for each in subgroups
+    ]
     summaries = table(spark, rows, "n long, mean double, squares double")
     (pooled,) = summaries.agg(numeric.pooled_std(*map(F.col, summaries.columns))).first()
     assert pooled == pytest.approx(statistics.stdev(value for each in subgroups for value in each), abs=1e-9)
@@ -126,9 +129,18 @@ def test_coerce_numeric(spark):
 def test_smallest_label_skips_nulls_and_prefers_the_first(spark):
     rows = [(1, 1, 1), (None, 1, 1), (2, None, 1), (None, None, None)]
     label = numeric.label_of_smallest({name: F.col(name) for name in "abc"})
-    assert [best for (best,) in table(spark, rows, "a int, b int, c int").select(label).collect()] == ["a", "b", "c", None]
+    labelled = table(spark, rows, "a int, b int, c int").select(label)
+    assert [best for (best,) in labelled.collect()] == ["a", "b", "c", None]
 
 
 def test_the_gravest_track_state_wins(spark):
-    states = {"1": "clear", "21": "yellow", "267": "virtual_safety_car", "64": "safety_car", "45": "red", "11": "unknown", None: "unknown"}
+    states = {
+        "1": "clear",
+        "21": "yellow",
+        "267": "virtual_safety_car",
+        "64": "safety_car",
+        "45": "red",
+        "11": "unknown",
+        None: "unknown",
+    }
     assert evaluated(spark, racing.track_state, states) == list(states.values())

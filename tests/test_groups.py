@@ -37,7 +37,10 @@ def groups(request):
 
 def test_ranks_and_ties(rows, groups):
     def standing(key, value):
-        return (None, None) if value is None else (1 + sum(other < value for other in VALUES[key]), VALUES[key].count(value))
+        return (None, None) if value is None else (
+            1 + sum(other < value for other in VALUES[key]),
+            VALUES[key].count(value),
+        )
 
     expected = [(key, number, value, *standing(key, value)) for key, number, value in ROWS]
     assert_same_rows(groups.with_rank(rows, "value", "rank", "ties").collect(), expected)
@@ -51,12 +54,16 @@ def test_row_numbers_run_on_through_exact_copies(rows, groups):
 
 def test_running_totals(rows, groups):
     totals = groups.with_running_totals(rows, [F.desc("id")], total=F.col("id")).select("id", "total")
-    expected = [(number, sum(other for mate, other, _ in ROWS if mate == key and other >= number)) for key, number, _ in ROWS]
+    expected = [
+        (number, sum(other for mate, other, _ in ROWS if mate == key and other >= number)) for key, number, _ in ROWS
+    ]
     assert_same_rows(totals.collect(), expected)
 
 
 def test_medians_and_means(rows, groups):
-    expected = [(key, *((statistics.mean(own), statistics.median(own)) if own else (None, None))) for key, own in VALUES.items()]
+    expected = [
+        (key, *((statistics.mean(own), statistics.median(own)) if own else (None, None))) for key, own in VALUES.items()
+    ]
     summary = groups.summarise(rows, {"median": F.col("value")}, mean=F.avg("value"))
     attached = groups.with_medians(groups.with_means(rows, mean="value"), median=F.col("value"))
     assert_same_rows(summary.collect(), expected)
@@ -68,7 +75,9 @@ def test_medians_and_means(rows, groups):
 def test_quantiles_interpolate_like_numpy(rows, tiny_limits, percent):
     summary = quantile_summary(rows, ["key"], F.col("value"), percent).select("key", "quantile", "rows_below", "rows")
     cutoffs = {key: float(np.percentile(own, percent)) for key, own in VALUES.items() if own}
-    expected = [(key, cutoff, sum(value < cutoff for value in VALUES[key]), len(VALUES[key])) for key, cutoff in cutoffs.items()]
+    expected = [
+        (key, cutoff, sum(value < cutoff for value in VALUES[key]), len(VALUES[key])) for key, cutoff in cutoffs.items()
+    ]
     assert_same_rows(summary.collect(), expected)
 
 
@@ -78,7 +87,9 @@ def test_a_quantile_that_falls_on_a_value_does_not_keep_it(spark):
 
 
 def test_a_group_with_a_third_of_the_rows_is_found_and_spread(spark):
-    rows = spark.range(30_000).select(F.when(F.col("id") >= 10_000, F.col("id") % 500).alias("key"), F.lit(1).alias("lap"))
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") >= 10_000, F.col("id") % 500).alias("key"), F.lit(1).alias("lap")
+    )
     with settings(spark, {MAX_GROUP_ROWS: "1000"}):
         small, large = split_by_size(rows, ["key"])
         numbered = per_group(rows, ["key"], lambda part, groups: groups.with_row_number(part, ["lap"], "place"))

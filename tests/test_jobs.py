@@ -53,12 +53,13 @@ def test_both_reports_are_written_sorted_from_one_clustering(spark, medium_dir,
 def test_the_whole_chain_equals_its_stages_in_sql(spark, awkward_dir, tmp_path):
     chained = Path(write_folder(tmp_path / "chained"))
     text = "driver|team|_time|compound|track_status|race_name|circuit|event_location|country"
+    others = "lap_number, stint, race_position, is_accurate, season, session_type"
     with connect(awkward_dir) as connection:
         connection.table("track_types").write_parquet(str(chained / "track_types.parquet"))
         for name, query in {"race_laps": "ingest_race_laps", "quali_laps": "ingest_qualifying_laps"}.items():
-            connection.sql(equivalent_sql(query)).project(
-                f"record_id AS row_id, nullif(COLUMNS('{text}'), ''), lap_number, stint, race_position, is_accurate, season, session_type"
-            ).write_parquet(str(chained / f"{name}.parquet"))
+            exported = connection.sql(equivalent_sql(query))
+            as_read = exported.project(f"record_id AS row_id, nullif(COLUMNS('{text}'), ''), {others}")
+            as_read.write_parquet(str(chained / f"{name}.parquet"))
     with connect(chained) as connection:
         connection.sql(equivalent_sql("build_lap_facts")).write_parquet(str(chained / "lap_facts.parquet"))
 

@@ -36,7 +36,8 @@ def test_the_team_average_weighs_drivers_but_the_track_baseline_weighs_laps(spar
 def test_two_teams_on_one_track_type_are_weighted_by_laps(spark):
     first = [fact(pace=1.00, team="X"), fact(pace=1.04, team="X", driver="B")]
     second = [fact(pace=1.04, team="Y"), fact(pace=1.00, team="Y", driver="C")] * 3
-    effect = tracks.driver_effect_by_track(tracks.track_cells(laps_of(spark, first + second))).where("driver = 'AAA'").first()
+    cells = tracks.track_cells(laps_of(spark, first + second))
+    effect = tracks.driver_effect_by_track(cells).where("driver = 'AAA'").first()
     assert (effect.delta_to_team_mixed, effect.avg_abs_track_type_team_delta) == approx((0.01, 0.02))
     assert effect.delta_to_team_street is None
 
@@ -48,12 +49,17 @@ def test_without_qualifying_there_is_no_delta_and_no_flag(spark):
 
 def test_short_and_stuck_stints_have_no_slope(spark):
     laps = stint([90, 90.5, 91], stint=1) + stint([90, 91], stint=2) + stint([90, 91, 92], stint=3, lap_in_stint=7)
-    assert values(tyres.stint_slopes(laps_of(spark, laps)), "degradation_slope_sec_per_lap", by="stint") == {1: approx(0.5)}
+    slopes = tyres.stint_slopes(laps_of(spark, laps))
+    assert values(slopes, "degradation_slope_sec_per_lap", by="stint") == {1: approx(0.5)}
 
 
 def test_degradation_weighs_stints_equally(spark):
     slopes = {1: 0.1, 2: 0.2, 3: 0.6}
-    laps = [lap for number, slope in slopes.items() for lap in stint([90 + slope * n for n in range(2 + number)], stint=number)]
+    laps = [
+        lap
+        for number, slope in slopes.items()
+        for lap in stint([90 + slope * n for n in range(2 + number)], stint=number)
+    ]
     assert tyres.tyre_degradation(laps_of(spark, laps)).first()[2:] == approx((0.3, 0.2, 3, 1))
 
 
@@ -74,9 +80,13 @@ def test_a_planted_cliff_is_found(spark):
 
 def test_wear_and_fuel_come_apart_only_when_tyres_are_changed(spark):
     def lap(driver, offset, number, place, race):
-        return fact(offset + 0.2 * place - 0.05 * number, driver=driver, lap_number=number, lap_in_stint=place, race_name=race)
+        return fact(
+            offset + 0.2 * place - 0.05 * number, driver=driver, lap_number=number, lap_in_stint=place, race_name=race
+        )
 
-    with_stops = [lap(driver, offset, n, 1 + n % 4, "Stops") for driver, offset in [("A", 90), ("B", 95)] for n in range(9)]
+    with_stops = [
+        lap(driver, offset, n, 1 + n % 4, "Stops") for driver, offset in [("A", 90), ("B", 95)] for n in range(9)
+    ]
     without = [lap("A", 90, n + 3, n, "No stops") for n in range(1, 8)]
     fitted = tyres.fuel_corrected_degradation(laps_of(spark, with_stops + without))
     assert values(fitted, "wear_sec_per_lap", by="race_name") == {"Stops": approx(0.2), "No stops": None}
@@ -84,7 +94,9 @@ def test_wear_and_fuel_come_apart_only_when_tyres_are_changed(spark):
 
 
 def test_conforming_casts_copies_and_fills(spark):
-    conformed = conform_columns(table(spark, [(1, 2)], "a int, b int"), schema(c=DOUBLE, a=BIGINT, d=DOUBLE), {"d": "b"})
+    conformed = conform_columns(
+        table(spark, [(1, 2)], "a int, b int"), schema(c=DOUBLE, a=BIGINT, d=DOUBLE), {"d": "b"}
+    )
     assert conformed.dtypes == [("c", "double"), ("a", "bigint"), ("d", "double")]
     assert conformed.first() == (None, 1, 2.0)
 

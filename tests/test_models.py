@@ -43,7 +43,9 @@ def test_effects_solve_the_ridge_regression(any_laps):
     means = any_laps.toPandas().groupby(["season", "driver", "team"]).normalized_pace.mean()
     target = (means - means.groupby("season").transform("mean")).to_numpy()
     keys = cells.index.to_frame()
-    drivers, cars = (pd.get_dummies(names).to_numpy(float) for names in (keys.driver, keys.season.astype(str) + keys.team))
+    drivers, cars = (
+        pd.get_dummies(names).to_numpy(float) for names in (keys.driver, keys.season.astype(str) + keys.team)
+    )
     design = np.hstack([drivers, cars])
     effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ target)
     assert cells.relative_pace.to_numpy() == approx(target, abs=1e-9)
@@ -91,7 +93,9 @@ def test_the_pace_forecast_beats_the_training_mean_without_seeing_the_races(laps
     outcomes = ("lap_time_sec", "normalized_pace", "sector1_sec", "sector2_sec", "sector3_sec", "race_position")
     blinded = laps.withColumns({name: F.when(hidden, 5).otherwise(F.col(name)) for name in outcomes})
     blind = forecasts.race_pace_forecast(blinded).predictions
-    assert values(blind, "predicted_pace", by="row_id") == approx(dict(zip(rows.row_id, rows.predicted_pace, strict=True)), abs=1e-10)
+    assert values(blind, "predicted_pace", by="row_id") == approx(
+        dict(zip(rows.row_id, rows.predicted_pace, strict=True)), abs=1e-10
+    )
 
 
 def test_compounds_are_inferred_without_seeing_them(laps):
@@ -111,6 +115,8 @@ def test_a_single_season_gives_nothing_to_learn_from(spark, forecast):
 
 
 def test_one_training_lap_is_enough_for_a_prediction(spark):
-    laps = laps_of(spark, [fact(pace=1.02, season=2023, compound="wet"), fact(driver="NEW", compound=None, lap_number=None)])
+    laps = laps_of(
+        spark, [fact(pace=1.02, season=2023, compound="wet"), fact(driver="NEW", compound=None, lap_number=None)]
+    )
     assert forecasts.race_pace_forecast(laps).predictions.first().predicted_pace == approx(1.02)
     assert forecasts.infer_stint_compounds(laps).predictions.first().predicted_compound == "WET"

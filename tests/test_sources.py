@@ -103,7 +103,9 @@ def test_a_failed_merge_leaves_the_previous_content(stored, keyed):
 def test_deep_partitions_are_compacted_and_others_left_unopened(stored, keyed):
     stored.merge(0, keyed((2, "other", 0)))
     for version in range(1, 6):
-        stored.merge(version, keyed((1, "a", version), (1, f"k{version}", 0)), deleting=keyed((1, f"k{version - 1}", 0)))
+        stored.merge(
+            version, keyed((1, "a", version), (1, f"k{version}", 0)), deleting=keyed((1, f"k{version - 1}", 0))
+        )
     assert_same_rows(stored.read().collect(), [(1, "a", 5), (1, "k5", 0), (2, "other", 0)])
     assert len(stored.unused_folders()) == 4
     matching = stored.read_matching(keyed((2, "other", 9)), ["key"])
