@@ -105,9 +105,11 @@ def tyre_strategies(landed: DataFrame) -> DataFrame:
     placed = F.when(F.isnotnull("race_position"), F.struct("lap_number", "race_position"))
     stints = (
         having(current_laps(championship_races(landed)), "stint")
-        .groupBy(*ENTRY, "stint", compound)
-        .agg(F.count(compound).alias("laps"), F.max(placed).alias("last"))
+        .select(*ENTRY, "stint", compound, placed.alias("placed"))
+        # One shuffle by driver serves all three of the groupings within a driver's race.
         .repartition(*ENTRY)
+        .groupBy(*ENTRY, "stint", "compound")
+        .agg(F.count("compound").alias("laps"), F.max("placed").alias("last"))
         .groupBy(*ENTRY, "stint")
         .agg(most_frequent("compound", F.col("laps")).alias("compound"), F.max("last").alias("last"))
         .fillna({"compound": UNKNOWN_COMPOUND})

@@ -120,7 +120,7 @@ def lloyd_step(points: Points, models: Sequence[tuple[Group, np.ndarray]]) -> li
     if points.frame.rdd.getNumPartitions() * ends[-1] > _DIRECT_ROWS:
         partials = partials.groupBy("slot").sum(*terms)
     totals = np.zeros((ends[-1], len(terms)))
-    for slot, *sums in collect_small(partials):
+    for slot, *sums in partials.collect():
         totals[slot] += sums
     return [Fit.from_sums(centres, totals[slot]) for slot, (_, centres) in zip(slots, models, strict=True)]
 

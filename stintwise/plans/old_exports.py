@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.sources.export_lines import LAP_COLUMNS, LOADED, REJECTED, SKIPPED, typed_lines
+from stintwise.sources.files import claim_output
 from stintwise.sources.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,7 @@ def import_exports(lines: DataFrame, output: str) -> ImportedExports:
     outcomes = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in (LOADED, REJECTED, SKIPPED)}
     shelved, counts = observed(typed_lines(lines).withColumn("shelf", shelf), **outcomes)
     path = f"{output}/imported_lines.parquet"
+    claim_output(lines.sparkSession, path)
     shelved.write.mode("overwrite").partitionBy("shelf").parquet(path)
     log.info("Loaded %(loaded)d lines, rejected %(rejected)d and skipped %(skipped)d", counts.get)
 

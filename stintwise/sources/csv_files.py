@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from stintwise import schemas
 from stintwise.functions.numeric import coerce_numeric
 from stintwise.functions.text import empty_to_null
+from stintwise.sources.files import claim_output
 from stintwise.sources.workspace import observed
 
 # Headers that aren't simply the column's name in Pascal case.
@@ -60,6 +61,7 @@ def write_csv(
     rows in that order when taken by name. The write replaces the whole dataset; if `seasons` are named
     it replaces only those, even with nothing, and leaves the others as they are.
     """
+    claim_output(frame.sparkSession, folder)
     fields = [_missing_as_null(each, F.col(each.name)).alias(header_name(each.name)) for each in frame.schema]
     if order_by:
         frame = frame.orderBy("season", *order_by)

@@ -45,10 +45,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field(index: int) -> Column:
-    return empty_to_null(F.get("fields", F.col("places")[index] - 1))
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its fields as text, its ``outcome``, and the ``reason`` if it is rejected.
 
@@ -72,7 +68,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return (
         attach(lines, file_headers(lines), ["file_name"])
         .withColumn("fields", csv_fields(text))
-        .withColumns({column: _field(index) for index, column in enumerate(RAW_COLUMNS.names)})
+        .withColumn("bound", F.transform("places", lambda place: empty_to_null(F.get("fields", place - 1))))
+        .withColumns({column: F.get("bound", index) for index, column in enumerate(RAW_COLUMNS.names)})
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
     )

@@ -1,8 +1,8 @@
 """Small file operations through Hadoop's file system API, so that they work wherever Spark can write."""
 
-import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -62,13 +62,27 @@ class Location:
         if not self.exists():
             return None
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count} files, digest {digest}"
+
+
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Mark a path as a job's output, which later runs may replace. Raises if other data already lies there.
+
+    The mark is made beside the output and before it, so a half-written output can be replaced too.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    mark = Location(spark, f"{parent}{slash}_outputs/{name}.json")
+    if mark.exists():
+        return
+    if Location(spark, path).exists():
+        raise FileExistsError(f"{path} wasn't written by this library and won't be replaced; choose another folder")
+    mark.publish_json({"output": name})
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder of numbered JSON entries that are only ever added. The newest describes the present."""
+    """A folder of JSON entries, numbered from 0, that are only ever added. The newest describes the present."""
 
     folder: Location
 
@@ -76,14 +90,18 @@ class Journal:
         return self.folder / f"{number:010d}.json"
 
     def newest(self) -> int:
-        """The highest entry number, or -1 if there is none."""
-        entries = (name.removesuffix(".json") for name in self.folder.names() if name.endswith(".json"))
-        return max(map(int, entries), default=-1)
+        """The highest entry number, or -1 if there is none. Found by bisection, as journals grow long."""
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda number: not self._entry(number).exists()) - 1
 
     def read(self, number: int) -> dict:
         """An entry; the one before the first is empty."""
         return self._entry(number).read_json() if number >= 0 else {}
 
     def add(self, number: int, entry: dict) -> None:
-        """Publish an entry under a number that isn't taken yet."""
+        """Publish the next entry."""
+        if number > 0 and not self._entry(number - 1).exists():
+            raise ValueError(f"Entry {number} would leave a gap in {self.folder.path}")
         self._entry(number).publish_json(entry)

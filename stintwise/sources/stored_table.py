@@ -63,7 +63,7 @@ def _deeper_than(layers: Sequence[_Layer], depth: int) -> set[Partition]:
 
 
 class StoredTable:
-    """A keyed table with numbered, atomic commits. One job may write it at a time.
+    """A keyed table with atomic commits, numbered from 0. One job may write it at a time.
 
     Committing a version that the table already has does nothing, which makes replayed micro-batches
     harmless. A table without `keys` only ever gains rows. `partition_by` names whole-number columns that

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stintwise.sources.files import Location
+from stintwise.sources.files import Location, claim_output
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -49,11 +49,14 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Loops must use this one. A checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    return write_table(frame, f"{scratch_folder(frame.sparkSession, 'staged')}/rows")
+    path = f"{scratch_folder(frame.sparkSession, 'staged')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of the earlier one, and return it as stored."""
+    claim_output(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -79,7 +82,8 @@ def pin(frame: DataFrame) -> Pinned:
 
 def collect_small(frame: DataFrame, limit: int = 100_000) -> list[Row]:
     """Fetch a summary or a model's parameters. Raises, rather than cutting it short, if it isn't small."""
-    rows = frame.limit(limit + 1).collect()
+    # A bare limit would compute the partitions a few at a time, expecting to stop early.
+    rows = frame.limit(limit + 1).coalesce(1).collect()
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit} rows of ({', '.join(frame.columns)})")
     return rows

@@ -27,6 +27,7 @@ DURATIONS = {
     "999 days 00:00:00.000001": 86313600.000001,
     "00:00:00": 0.0,
 }
+# Made up for the test; each is damaged on purpose.
 UNREADABLE_DURATIONS = [
     None,
     "",

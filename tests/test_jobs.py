@@ -9,10 +9,11 @@ import pytest
 from stintwise.analytics.reports import CLUSTER_COLUMNS
 from stintwise.cli import main
 from stintwise.plans import season
+from stintwise.plans.lap_facts import build_lap_facts, export_lap_facts
 from stintwise.plans.reports import write_cluster_report, write_driver_reports
 from stintwise.queries import equivalent_sql
 from stintwise.sources.tables import Tables
-from tests.builders import event, record, write_folder
+from tests.builders import event, fact, record, write_folder
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 STAGES = ["race_laps", "quali_laps", "lap_facts", "reports"]
@@ -72,21 +73,19 @@ def test_the_whole_chain_equals_its_stages_in_sql(spark, awkward_dir, tmp_path):
 def test_a_restart_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
     source, output = Tables(spark, tiny_season(tmp_path / "in")), tmp_path / "out"
 
-    def stop_half_way(*_):
-        for name in ("lap_facts", "lap_facts.parquet"):
-            (output / name).mkdir()
-            (output / name / "part-0").write_text("half a file")
+    def stop_half_way(facts, folder):
+        export_lap_facts(facts.limit(2), folder)
         raise OSError("stopped on purpose")
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped on purpose"):
-        patched.setattr(season, "build_lap_facts", stop_half_way)
+        patched.setattr("stintwise.plans.lap_facts.export_lap_facts", stop_half_way)
         season.run_season(source, str(output))
 
     resumed = season.run_season(source, str(output))
     assert resumed.executed == ["lap_facts", "reports"]
     assert [summary["rows"] for summary in resumed.summaries.values()] == [5, 5, 8, 1]
     assert [each["race_name"] for each in resumed.summaries["race_laps"]["skipped"]] == ["Absent Grand Prix"]
-    assert resumed.metrics.first().total_laps == 8
+    assert resumed.metrics.first().total_laps == len(read_season(output / "lap_facts", 2024)) == 8
     assert season.run_season(source, str(output)).executed == []
 
     tiny_season(tmp_path / "in", laps=7)
@@ -94,6 +93,13 @@ def test_a_restart_goes_on_after_the_last_finished_stage(spark, tmp_path, monkey
     assert (with_new_input.executed, with_new_input.metrics.first().total_laps) == (STAGES, 12)
 
 
+def test_a_job_does_not_replace_an_archive_that_it_did_not_write(spark, tmp_path):
+    tables = Tables(spark, write_folder(tmp_path, lap_facts=[fact()]))
+    with pytest.raises(FileExistsError, match="lap_facts.parquet"):
+        build_lap_facts(tables.raw_laps, tables.track_types, tables.folder)
+    assert tables.lap_facts.count() == 1
+
+
 def test_the_commands_chain_through_one_folder(spark, tmp_path, caplog, capsys):
     source, output = tiny_season(tmp_path / "in"), str(tmp_path / "out")
     with caplog.at_level(logging.INFO, "stintwise"):

@@ -20,7 +20,25 @@ from tests.compare import assert_same_rows
 
 NOTES = schema(note=STRING, season=INT, lap_number=INT, lap_time_sec=DOUBLE, team=STRING)
 KEYED = schema(season=INT, key=STRING, value=INT)
-TRICKY_TEXT = [" a ", "\r", "a\r\nb", "\n", '"', '""', '\\"', "a\\", "#x", "﻿x", "\0", "nan", "null", ",", "\t", ""]
+# Made up to trip a CSV writer or reader.
+TRICKY_TEXT = [
+    " a ",
+    "\r",
+    "a\r\nb",
+    "\n",
+    '"',
+    '""',
+    '\\"',
+    "a\\",
+    "#x",
+    "\ufeffx",
+    "\0",
+    "nan",
+    "null",
+    ",",
+    "\t",
+    "",
+]
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 
@@ -121,6 +139,15 @@ def test_a_journal_entry_is_never_replaced(spark, tmp_path):
     assert journal.read(journal.newest()) == {"writer": "first"}
 
 
+def test_a_journal_finds_its_newest_entry_and_allows_no_gap(spark, tmp_path):
+    journal = Journal(Location(spark, str(tmp_path)))
+    for number in range(10):
+        assert journal.newest() == number - 1
+        journal.add(number, {})
+    with pytest.raises(ValueError, match="gap"):
+        journal.add(11, {})
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
