@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.analytics.pace import mean_pace, pace_of_totals, pace_totals, pooled_pace
-from stintwise.functions.numeric import clamp, denoised, label_of_smallest
+from stintwise.functions.numeric import clamp, denoised, dot_product, label_of_smallest
 from stintwise.functions.racing import COMPOUNDS, DRY_COMPOUNDS, is_qualifying, is_race
 from stintwise.laps.selections import race_stint_laps
 from stintwise.operators.joins import attach
@@ -122,33 +122,45 @@ def stint_summaries(laps: DataFrame) -> DataFrame:
         F.max(_counter("stint")).over(race),
         *(denoised(F.col(name) - F.avg(name).over(race)) for name in ("pace", "best_pace")),
     )
-    vector = array_to_vector(F.array(*features))
-    return stints.select(*STINT, "stint_laps", "recorded_compound", vector.alias("features"))
+    return stints.select(*STINT, "stint_laps", "recorded_compound", F.array(*features).alias("features"))
+
+
+def _fitted_compound(training: DataFrame, labels: list[str], max_iterations: int) -> Column:
+    """A multinomial logistic regression of the compound on ``features``, as a plain expression.
+
+    ``model.transform`` is avoided: with two classes it ships the session to the tasks, which can fail.
+    """
+    if len(labels) == 1:
+        return F.lit(labels[0])
+    label = F.array_position(F.lit(labels), F.col("recorded_compound")) - 1
+    examples = training.select(array_to_vector(F.col("features")).alias("features"), label.alias("label"))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=max_iterations).fit(examples)
+    lines = zip(labels, model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray(), strict=True)
+    margins = (
+        F.struct((dot_product("features", weights) + bias).alias("margin"), F.lit(name).alias("label"))
+        for name, weights, bias in lines
+    )
+    return F.greatest(*margins)["label"]
 
 
 def infer_stint_compounds(laps: DataFrame, max_iterations: int = 25) -> Forecast:
     """Tell the compound of each stint of the latest season from its length, timing and lap times.
 
-    The model is a multinomial logistic regression. Its score is the accuracy on stints with a record.
+    The score is the accuracy on stints with a record. With no earlier record, nothing is predicted.
     """
     stints, recorded = materialise(stint_summaries(laps)), F.col("recorded_compound")
     (latest,) = stints.agg(F.max("season")).first()
     training = stints.where((F.col("season") < latest) & recorded.isNotNull())
-    held_out = stints.where(F.col("season") == latest)
-    frequencies = sorted(collect_small(training.groupBy(recorded).count()), key=lambda row: (-row[1], row[0]))
-    labels = F.lit([label for label, _ in frequencies]).cast("array<string>")
-    if not frequencies:
-        guessed = held_out.limit(0).withColumn("prediction", F.lit(0))
-    elif len(frequencies) == 1:
-        guessed = held_out.withColumn("prediction", F.lit(0))
+    frequencies = dict(sorted(collect_small(training.groupBy(recorded).count())))
+    if frequencies:
+        held_out = stints.where(F.col("season") == latest)
+        predicted = _fitted_compound(training, list(frequencies), max_iterations)
     else:
-        examples = training.select("features", (F.array_position(labels, recorded) - 1).alias("label"))
-        model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=max_iterations).fit(examples)
-        guessed = model.transform(held_out)
-    predicted = F.get(labels, F.col("prediction").cast("int")).alias("predicted_compound")
-    predictions = guessed.select(*STINT, "stint_laps", recorded, predicted)
+        held_out, predicted = stints.limit(0), F.lit(None).cast("string")
+    predictions = held_out.select(*STINT, "stint_laps", recorded, predicted.alias("predicted_compound"))
+    commonest = max(frequencies, key=frequencies.get, default=None)
     score = predictions.agg(
         F.avg((recorded == F.col("predicted_compound")).cast("int")).alias("model"),
-        F.avg((recorded == F.get(labels, 0)).cast("int")).alias("baseline"),
+        F.avg((recorded == commonest).cast("int")).alias("baseline"),
     )
     return Forecast(predictions, score)

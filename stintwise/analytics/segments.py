@@ -6,10 +6,11 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from stintwise.functions.numeric import whole_quotient
 from stintwise.operators.groups import Groups, per_group
+from stintwise.operators.joins import attach_parameters
 from stintwise.operators.kmeans import (
     Fit,
     Group,
@@ -65,17 +66,16 @@ def _described(fit: Fit, labels: Sequence[str]) -> list[dict]:
     ]
 
 
-def _models(points: Points, fits: Mapping[Group, Fit], labels: Sequence[str]) -> DataFrame:
-    """One row per season, with its centres and the description of the cluster around each."""
-    keys = points.frame.select(*points.keys).schema
-    columns = schema(*keys, centres=ArrayType(ArrayType(DOUBLE)), clusters=ArrayType(_CLUSTER))
-    rows = ((*group, fit.centres.tolist(), _described(fit, labels)) for group, fit in fits.items())
-    return literal_table(points.frame.sparkSession, rows, columns)
+def _key_fields(points: Points) -> StructType:
+    return points.frame.select(*points.keys).schema
 
 
 def _assigned(points: Points, fits: Mapping[Group, Fit], labels: Sequence[str]) -> DataFrame:
+    """The points, each with the description of its ``cluster``."""
+    columns = schema(*_key_fields(points), centres=ArrayType(ArrayType(DOUBLE)), clusters=ArrayType(_CLUSTER))
+    models = ((*group, fit.centres.tolist(), _described(fit, labels)) for group, fit in fits.items())
     cluster = F.get("clusters", nearest_centre(points.features, F.col("centres")))
-    with_models = points.frame.join(_models(points, fits, labels), list(points.keys))
+    with_models = attach_parameters(points.frame, models, columns, points.keys)
     return with_models.select(*points.frame.columns, cluster.alias("cluster"))
 
 
@@ -90,7 +90,8 @@ def label_clusters(points: Points, fits: Mapping[Group, Fit], labels: Sequence[s
 
 def cluster_profiles(points: Points, fits: Mapping[Group, Fit], labels: Sequence[str] = CLUSTER_LABELS) -> DataFrame:
     """One row per cluster: its name, size, centre, score and tightness."""
-    clusters = _models(points, fits, labels).select(*points.keys, F.inline("clusters"))
+    rows = ((*group, *cluster.values()) for group, fit in fits.items() for cluster in _described(fit, labels))
+    clusters = literal_table(points.frame.sparkSession, rows, schema(*_key_fields(points), *_CLUSTER))
     return clusters.select(
         *points.keys,
         "place",

@@ -24,9 +24,9 @@ from stintwise.analytics.segments import (
 from stintwise.analytics.tyres import stint_slopes
 from stintwise.functions.numeric import denoised, most_frequent, pooled_mean, pooled_std, squared_deviations
 from stintwise.functions.racing import is_qualifying, is_race
-from stintwise.operators.joins import attach, join_groups
+from stintwise.operators.joins import attach, attach_parameters, join_groups
 from stintwise.schemas import BIGINT, DRIVER, INT, schema
-from stintwise.sources.workspace import collect_small, literal_table, materialise
+from stintwise.sources.workspace import collect_small, materialise
 
 RESAMPLES = 25
 
@@ -87,10 +87,10 @@ def resampled_features(summaries: DataFrame, calendars: DataFrame) -> DataFrame:
     return copies.groupBy(*_CALENDAR, "driver").agg(*(denoised(value).alias(name) for name, value in features.items()))
 
 
-def _matching(memberships: DataFrame) -> DataFrame:
-    """For each resampled cluster, its published twin: the one-to-one pairing that keeps most drivers."""
+def _with_twins(memberships: DataFrame) -> DataFrame:
+    """Add each resampled cluster's published ``twin``, by the one-to-one pairing that keeps most drivers."""
     overlaps = defaultdict(lambda: np.zeros((CLUSTERS, CLUSTERS)))
-    counts = memberships.groupBy(*_CALENDAR, "resampled_id", "cluster_id").count()
+    counts = memberships.dropna().groupBy(*_CALENDAR, "resampled_id", "cluster_id").count()
     for season, resample, resampled, published, drivers in collect_small(counts):
         overlaps[season, resample][resampled, published] = drivers
     twins = []
@@ -98,7 +98,7 @@ def _matching(memberships: DataFrame) -> DataFrame:
         kept = {pairing: overlap[range(CLUSTERS), pairing].sum() for pairing in permutations(range(CLUSTERS))}
         twins += [(*calendar, resampled, twin) for resampled, twin in enumerate(max(kept, key=kept.get))]
     columns = schema(season=INT, resample=INT, resampled_id=BIGINT, twin=INT)
-    return literal_table(memberships.sparkSession, twins, columns)
+    return attach_parameters(memberships, twins, columns, [*_CALENDAR, "resampled_id"], "left")
 
 
 def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
@@ -121,7 +121,7 @@ def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = S
     moved = F.when(~stayed, count).otherwise(0)
     runner_up = most_frequent(F.when(~stayed, F.col("twin")), moved)
     return (
-        memberships.join(_matching(memberships.dropna()), [*_CALENDAR, "resampled_id"], "left")
+        _with_twins(memberships)
         .groupBy(*DRIVER, "cluster_id", "cluster_label", "twin")
         .agg(F.count("twin").alias("count"))
         .groupBy(*DRIVER, "cluster_id", "cluster_label")

@@ -86,6 +86,12 @@ def clamp(value: Column, lowest: Column, highest: Column) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
+def dot_product(values: Column | str, weights: Column | list[float]) -> Column:
+    """The weighted sum of an array column's values."""
+    terms = F.zip_with(values, F.lit(weights), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that never passes through a double."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -88,7 +88,7 @@ def normalised_pace(laps: DataFrame) -> DataFrame:
 
 def track_type(laps: DataFrame, track_types: DataFrame, default: str = DEFAULT_TRACK_TYPE) -> DataFrame:
     """Add the type that the lookup gives the exact circuit name, or the default."""
-    return laps.join(track_types, "circuit", "left").fillna({"track_type": default})
+    return attach(laps, track_types, ["circuit"]).fillna({"track_type": default})
 
 
 def lap_in_stint(laps: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:

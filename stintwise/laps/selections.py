@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.racing import DRY_COMPOUNDS, is_championship_round, is_race
 from stintwise.functions.text import normalise_label
+from stintwise.operators.joins import attach
 
 REQUIRED_COLUMNS = ("driver", "team", "session_type", "track_type", "lap_time_sec", "normalized_pace")
 
@@ -42,7 +43,5 @@ def dry_laps(laps: DataFrame) -> DataFrame:
 
 def with_round_number(laps: DataFrame, schedule: DataFrame) -> DataFrame:
     """The laps whose race name is a championship round of their season, with its number."""
-    rounds = schedule.where(is_championship_round())
-    return laps.join(
-        rounds.select("season", F.col("event_name").alias("race_name"), "round_number"), ["season", "race_name"]
-    )
+    rounds = schedule.where(is_championship_round()).withColumnRenamed("event_name", "race_name")
+    return attach(laps, rounds.select("season", "race_name", "round_number"), ["season", "race_name"], "inner")

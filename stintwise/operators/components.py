@@ -8,6 +8,7 @@ reduced to their minimum by aggregation and never listed, so a node may have any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.operators.joins import join_groups
 from stintwise.sources.workspace import observed, stage
 
 
@@ -17,7 +18,7 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    return links.join(_lowest_neighbours(links, "low"), "low", "left").select(
+    return join_groups(links, _lowest_neighbours(links, "low"), ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
@@ -25,7 +26,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's lower neighbours over to the lowest of them."""
     handed_over = F.col("low") != F.col("lowest")
-    return links.join(_lowest_neighbours(links, "high"), "high").select(
+    return join_groups(links, _lowest_neighbours(links, "high"), ["high"]).select(
         F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | handed_over).alias("moved"),

@@ -1,16 +1,16 @@
 """Joining summaries back to the rows that they came from."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from stintwise.session import max_broadcast_bytes
-from stintwise.sources.workspace import materialise, observed
+from stintwise.sources.workspace import as_arrow, materialise, observed
 
 _FIELD_BYTES = 16
 
@@ -52,7 +52,11 @@ def lookup(summary: DataFrame) -> Lookup:
 
 
 def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys as ``groupBy`` compares them: null matches null. Columns of `rows` keep their order."""
+    """Join on keys as ``groupBy`` compares them: null matches null. Columns of `rows` keep their order.
+
+    A shuffle join of this kind also gives each side an exchange of its own. Adaptive execution needs that
+    to split a hot key, and doesn't get it from a plain join against an aggregate on the same keys.
+    """
     twins = {key: f"_other_{key}" for key in keys}
     same_group = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
     return rows.join(other.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
@@ -61,3 +65,11 @@ def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Put each group's summary on its rows, without moving the rows if the summary is small."""
     return lookup(summary).join_to(rows, keys, how)
+
+
+def attach_parameters(
+    rows: DataFrame, parameters: Iterable[Sequence], columns: StructType, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `attach`, for a model's parameters that are already at hand and so are measured without a job."""
+    table = as_arrow(parameters, columns)
+    return Lookup(rows.sparkSession.createDataFrame(table, columns), len(table), table.nbytes).join_to(rows, keys, how)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.operators.groups import top_rows
+from stintwise.operators.joins import join_groups
 from stintwise.operators.kmeans import Group, Points
 from stintwise.sources.workspace import Pinned, collect_small, pin
 
@@ -192,7 +193,7 @@ def nearest_neighbours(points: Points, count: int, cell_points: int = _MIN_CELL_
     nearest = top_rows(found, site, ["distance", "neighbour"], wanted).groupBy(*site).agg(in_order.alias("nearest"))
     others = F.slice(F.filter("nearest", lambda each: each.neighbour != label), 1, count)
     return (
-        points.frame.join(nearest, site)
+        join_groups(points.frame, nearest, site)
         .select(*keys, label, F.posexplode(others).alias("index", "other"))
         .select(*keys, label, (F.col("index") + 1).alias("place"), "other.neighbour", "other.distance")
     )

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.functions.numeric import dot_product
 from stintwise.sources.workspace import observed, stage
 
 # The number of earlier passes from which the next values are extrapolated.
@@ -59,7 +60,7 @@ class _Descent:
         nothing = F.array().cast("array<double>")
         ends = self._links.select(F.explode(F.array("a", "b")).alias("node"), self._stiffness.alias("stiffness"))
         nodes = ends.groupBy("node").agg((F.sum("stiffness") + 1.0).alias("stiffness"))
-        return nodes.withColumns({"gradients": nothing, "targets": nothing})
+        return stage(nodes.withColumns({"gradients": nothing, "targets": nothing}))
 
     def step(self, state: DataFrame, guess: Column) -> tuple[DataFrame, dict]:
         """Try a value for every node. Returns the next state, and the totals over all nodes."""
@@ -103,9 +104,7 @@ class _Extrapolation:
     def next_guess(self, totals: dict) -> Column:
         """The value to try next, as a blend of each node's targets, given the totals of the newest pass."""
         products = [totals[f"product{age}"] for age in range(min(len(self._products) + 1, _MEMORY))]
-        weights = F.lit(self._weights(products, totals["objective"]))
-        weighted = F.zip_with("targets", weights, lambda target, weight: target * weight)
-        return F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
+        return dot_product("targets", self._weights(products, totals["objective"]).tolist())
 
 
 def fit_pairwise(links: DataFrame, link_loss: LinkLoss, tolerance: float, max_passes: int = 500) -> DataFrame:

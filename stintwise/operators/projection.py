@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from stintwise.functions.numeric import dot_product
+from stintwise.operators.joins import attach_parameters
 from stintwise.operators.kmeans import Points
 from stintwise.schemas import DOUBLE, schema
-from stintwise.sources.workspace import collect_small, literal_table
+from stintwise.sources.workspace import collect_small
 
 
 def _principal_axes(covariance: np.ndarray, count: int) -> tuple[list[list[float]], list[float | None]]:
@@ -35,13 +37,10 @@ def principal_components(points: Points, count: int = 2) -> DataFrame:
         covariance[np.triu_indices(size)] = upper_triangle
         models.append((*group, *_principal_axes(covariance, count)))
     columns = schema(*points.frame.select(*keys).schema, axes=ArrayType(ArrayType(DOUBLE)), shares=ArrayType(DOUBLE))
-    projections = (
-        sum((F.col(feature) * F.col("axes")[number][axis] for axis, feature in enumerate(points.features)), F.lit(0.0))
-        for number in range(count)
-    )
-    return points.frame.join(literal_table(points.frame.sparkSession, models, columns), keys).select(
+    point, axes = F.array(*points.features), F.col("axes")
+    return attach_parameters(points.frame, models, columns, keys).select(
         *keys,
         points.label,
-        *(projection.alias(f"pc{number + 1}") for number, projection in enumerate(projections)),
+        *(dot_product(point, axes[number]).alias(f"pc{number + 1}") for number in range(count)),
         *(F.col("shares")[number].alias(f"pc{number + 1}_share") for number in range(count)),
     )

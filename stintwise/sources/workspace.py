@@ -89,7 +89,12 @@ def collect_small(frame: DataFrame, limit: int = 100_000) -> list[Row]:
     return rows
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: StructType) -> DataFrame:
-    """A few rows as a table inside the plan, whose exact size the planner can check before a broadcast."""
+def as_arrow(rows: Iterable[Sequence], columns: StructType) -> pa.Table:
+    """Tuples as an Arrow table with the given columns."""
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    return pa.Table.from_pylist(records, to_arrow_schema(columns))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: StructType) -> DataFrame:
+    """A few rows as a table inside the plan. Unlike one made from a list, it needs no Python worker."""
+    return spark.createDataFrame(as_arrow(rows, columns), columns)

@@ -120,3 +120,13 @@ def test_one_training_lap_is_enough_for_a_prediction(spark):
     )
     assert forecasts.race_pace_forecast(laps).predictions.first().predicted_pace == approx(1.02)
     assert forecasts.infer_stint_compounds(laps).predictions.first().predicted_compound == "WET"
+
+
+def test_two_compounds_are_told_apart_by_the_length_of_the_stint(spark):
+    def stints(season, **columns):
+        short = stint([90] * 3, **({"season": season, "driver": "SHORT", "compound": "SOFT"} | columns))
+        return short + stint([90] * 12, **({"season": season, "driver": "LONG", "compound": "HARD"} | columns))
+
+    laps = laps_of(spark, stints(2023) + stints(2024, compound=None))
+    predictions = forecasts.infer_stint_compounds(laps).predictions
+    assert values(predictions, "predicted_compound") == {"SHORT": "SOFT", "LONG": "HARD"}
