@@ -8,10 +8,10 @@ from pyspark.sql.types import ArrayType, MapType
 
 from stintwise.analytics.profiles import FEATURES, SCORE_OF_FEATURE, SCORES
 from stintwise.analytics.segments import cluster_profiles, kmeans_segments
-from stintwise.operators.kmeans import Points, nearest_centre, squared_distance
+from stintwise.operators.points import Points, nearest_centre, squared_distance
 from stintwise.operators.scaling import STATISTICS, fill_gaps, filled_and_scaled, z_scores
 from stintwise.schemas import DOUBLE, DRIVER, INT, SEASON, STRING, schema
-from stintwise.sources.workspace import collect_small, literal_table, materialise, pin, write_table
+from stintwise.workspace import collect_small, literal_table, materialise, pin, write_table
 
 _STORED = schema(
     season=INT,

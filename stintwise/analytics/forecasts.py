@@ -14,7 +14,7 @@ from stintwise.functions.racing import COMPOUNDS, DRY_COMPOUNDS, is_qualifying,
 from stintwise.laps.selections import race_stint_laps
 from stintwise.operators.joins import attach
 from stintwise.schemas import DRIVER, SEASON, STINT
-from stintwise.sources.workspace import collect_small, materialise
+from stintwise.workspace import collect_small, materialise
 
 # Lap counters beyond any race distance are faults. Left as they are, a few would outweigh all other laps.
 _LONGEST_RACE = 200

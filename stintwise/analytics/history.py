@@ -16,7 +16,7 @@ from stintwise.operators.groups import competition_rank
 from stintwise.operators.joins import attach
 from stintwise.operators.shaping import union_sessions
 from stintwise.schemas import DRIVER, EVENT, SEASON
-from stintwise.sources.workspace import materialise
+from stintwise.workspace import materialise
 
 
 def standings_by_round(laps: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from stintwise.laps.selections import race_laps
 from stintwise.operators.bootstrap import bootstrap_mean_interval
 from stintwise.operators.groups import Groups, competition_rank, per_group
 from stintwise.schemas import DRIVER, SEASON
-from stintwise.sources.workspace import pin
+from stintwise.workspace import pin
 
 PACE_TOTALS = ("pace_coarse", "pace_fine", "laps")
 

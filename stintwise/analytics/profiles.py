@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from stintwise.analytics import pace, tyres
 from stintwise.functions.numeric import correlation
 from stintwise.operators.groups import Groups, per_group
-from stintwise.operators.kmeans import Points
 from stintwise.operators.neighbours import nearest_neighbours
+from stintwise.operators.points import Points
 from stintwise.operators.projection import principal_components
 from stintwise.operators.scaling import filled_and_scaled
 from stintwise.operators.shaping import assemble_features
 from stintwise.schemas import DRIVER, SEASON
-from stintwise.sources.workspace import materialise, pin
+from stintwise.workspace import materialise, pin
 
 SCORE_OF_FEATURE = {
     "avg_normalized_pace": "z_pace",

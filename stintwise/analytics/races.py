@@ -24,7 +24,7 @@ from stintwise.laps.fields import SECTORS, typed_columns
 from stintwise.laps.selections import having
 from stintwise.operators.groups import Groups, competition_rank, per_group, quantile_summary, top_rows
 from stintwise.schemas import EVENT, SEASON, SESSION, TEAM
-from stintwise.sources.workspace import materialise, pin
+from stintwise.workspace import materialise, pin
 
 ENTRY = (*EVENT, "driver")
 UNKNOWN_COMPOUND = "UNKNOWN"

@@ -10,7 +10,7 @@ from stintwise.operators.components import connected_components
 from stintwise.operators.joins import attach
 from stintwise.operators.pairwise import LinkLoss, fit_pairwise
 from stintwise.schemas import DRIVER, SEASON, TEAM
-from stintwise.sources.workspace import materialise
+from stintwise.workspace import materialise
 
 
 def driver_car_effects(laps: DataFrame, tolerance: float = 5e-7) -> DataFrame:

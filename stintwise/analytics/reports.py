@@ -12,7 +12,7 @@ from stintwise.analytics.segments import kmeans_segments, label_clusters
 from stintwise.operators.groups import Groups, per_group
 from stintwise.operators.shaping import assemble_features, report_format
 from stintwise.schemas import DRIVER, SEASON
-from stintwise.sources.workspace import materialise, pin
+from stintwise.workspace import materialise, pin
 
 RANKED_FEATURES = {
     "pace_rank": "avg_normalized_pace",

@@ -6,7 +6,7 @@ from stintwise.analytics import pace, tracks, tyres
 from stintwise.operators.groups import Groups, per_group
 from stintwise.operators.shaping import assemble_features, conform_columns, leaderboard, report_format
 from stintwise.schemas import BIGINT, BOOLEAN, DOUBLE, DRIVER, INT, SEASON, STRING, schema
-from stintwise.sources.workspace import pin
+from stintwise.workspace import pin
 
 # The columns of the driver report, in the order in which dashboards expect them.
 DRIVER_METRICS = schema(

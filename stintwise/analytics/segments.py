@@ -11,18 +11,10 @@ from pyspark.sql.types import ArrayType, StructType
 from stintwise.functions.numeric import whole_quotient
 from stintwise.operators.groups import Groups, per_group
 from stintwise.operators.joins import attach_parameters
-from stintwise.operators.kmeans import (
-    Fit,
-    Group,
-    Points,
-    cluster_means,
-    fit_kmeans,
-    lloyd,
-    nearest_centre,
-    squared_distance,
-)
+from stintwise.operators.kmeans import Fit, cluster_means, fit_kmeans, lloyd
+from stintwise.operators.points import Group, Points, nearest_centre, squared_distance, squared_length
 from stintwise.schemas import BIGINT, DOUBLE, DRIVER, INT, STRING, schema
-from stintwise.sources.workspace import literal_table
+from stintwise.workspace import literal_table
 
 # Cluster names from the best to the worst. Any further clusters share the last.
 CLUSTER_LABELS = ("Elite All-Rounders", "Strong Race Managers", "Balanced Midfield", "Developing / Volatile")
@@ -127,7 +119,7 @@ def cluster_count_selection(points: Points, counts: Sequence[int] = range(2, 9))
     fields = points.frame.groupBy("season").agg(
         F.count("*").alias("drivers"),
         F.count_distinct(*points.features).alias("distinct_points"),
-        F.sum(squared_distance(points.features, F.lit([0.0] * len(points.features)))).alias("total_ss"),
+        F.sum(squared_length(points.features)).alias("total_ss"),
     )
     k, within = F.col("k"), F.col("within_ss")
     ratio = F.try_divide((F.col("total_ss") - within) * (F.col("drivers") - k), within * (k - 1))

@@ -26,7 +26,7 @@ from stintwise.functions.numeric import denoised, most_frequent, pooled_mean, po
 from stintwise.functions.racing import is_qualifying, is_race
 from stintwise.operators.joins import attach, attach_parameters, join_groups
 from stintwise.schemas import BIGINT, DRIVER, INT, schema
-from stintwise.sources.workspace import collect_small, materialise
+from stintwise.workspace import collect_small, materialise
 
 RESAMPLES = 25
 

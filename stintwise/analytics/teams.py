@@ -11,7 +11,7 @@ from stintwise.functions.racing import is_qualifying, is_race
 from stintwise.laps.selections import having
 from stintwise.operators.groups import Groups, competition_rank, per_group
 from stintwise.schemas import DRIVER, SEASON, SESSION, TEAM
-from stintwise.sources.workspace import pin
+from stintwise.workspace import pin
 
 CONTEST = (*SESSION, "team")
 DASHBOARD_FILTERS = ("team", "session_type", "track_type", "compound")

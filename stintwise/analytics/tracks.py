@@ -8,7 +8,7 @@ from stintwise.functions.numeric import label_of_smallest, pooled_mean, stable_s
 from stintwise.functions.racing import TRACK_TYPES
 from stintwise.operators.groups import Groups, per_group
 from stintwise.schemas import DRIVER, TEAM
-from stintwise.sources.workspace import Pinned, pin
+from stintwise.workspace import Pinned, pin
 
 
 def _suffix(track_type: str) -> str:

@@ -21,11 +21,11 @@ from stintwise.queries import catalogue
 from stintwise.session import session_builder
 from stintwise.sources.csv_files import scan_lap_facts, scan_raw_laps
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import stage, write_table
 from stintwise.streaming.drivers import DriverPace, DriverRuns, StintDegradation
 from stintwise.streaming.ingest import LapIngest
 from stintwise.streaming.live import feed_stream
 from stintwise.streaming.sessions import FastestLapHistory, SessionLeaderboard, TrackWindows
+from stintwise.workspace import stage, write_table
 
 log = logging.getLogger(__name__)
 

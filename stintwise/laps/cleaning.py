@@ -16,7 +16,7 @@ from stintwise.laps.fields import SECTORS, duration_columns, with_lap_micros
 from stintwise.operators.groups import Groups, per_group, quantile_summary
 from stintwise.operators.joins import attach
 from stintwise.schemas import EXPORT, LAP_FACTS, SESSION, STINT
-from stintwise.sources.workspace import materialise
+from stintwise.workspace import materialise
 
 TRIM_PERCENT = 99
 

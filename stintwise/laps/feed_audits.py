@@ -12,7 +12,7 @@ from stintwise.laps.feed import championship_rounds, session_report, split_ident
 from stintwise.laps.fields import SECTORS, with_lap_micros
 from stintwise.operators.joins import attach
 from stintwise.schemas import EVENT, EXPORT, FEED_SESSION
-from stintwise.sources.workspace import materialise
+from stintwise.workspace import materialise
 
 LATE_AFTER_SECONDS = 600
 SWEEP_PERCENTS = (103, 105, 107, 110, 120)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.joins import join_groups
-from stintwise.sources.workspace import observed, stage
+from stintwise.workspace import observed, stage
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:

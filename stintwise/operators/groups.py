@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.numeric import split_for_sum, whole_quotient
 from stintwise.operators.joins import attach, join_groups, lookup
 from stintwise.session import max_group_rows
-from stintwise.sources.workspace import Pinned, materialise, pin
+from stintwise.workspace import Pinned, materialise, pin
 
 Order = Sequence[Column | str]
 

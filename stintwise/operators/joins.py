@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from stintwise.session import max_broadcast_bytes
-from stintwise.sources.workspace import as_arrow, materialise, observed
+from stintwise.workspace import as_arrow, materialise, observed
 
 _FIELD_BYTES = 16
 

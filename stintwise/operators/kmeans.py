@@ -12,13 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.groups import top_rows
-from stintwise.sources.workspace import collect_small
-
-Group = tuple[int, ...]
+from stintwise.operators.points import Group, Points, squared_length
+from stintwise.workspace import collect_small
 
 # Spark applies a per-group limit before the shuffle only up to 1,000 rows, so a sample has several lanes.
 _SAMPLE_LANES = 4
@@ -33,16 +32,6 @@ _SAME_OPTIMUM = 1e-3
 _DIRECT_ROWS = 20_000
 
 
-@dataclass(frozen=True)
-class Points:
-    """A materialised frame whose rows are points, in groups that whole-number `keys` tell apart."""
-
-    frame: DataFrame
-    keys: Sequence[str]
-    label: str
-    features: Sequence[str]
-
-
 @dataclass(frozen=True)
 class Fit:
     """The clusters that arise when each point goes to the nearest of `centres`, ties to the first.
@@ -147,7 +136,7 @@ def _sample(points: Points, seed: int) -> DataFrame:
     distinct = points.frame.groupBy(*points.keys, *points.features).agg(
         F.count("*").alias("copies"), F.min(F.xxhash64(F.lit(seed), points.label)).alias("ticket")
     )
-    remoteness = sum((F.col(feature) ** 2 for feature in points.features), F.lit(len(points.features)))
+    remoteness = squared_length(points.features) + len(points.features)
     chance = F.pmod(F.shiftright("ticket", 8), 2**32) + 1
     drawn = distinct.withColumns(
         {"importance": F.col("copies") * remoteness, "lane": F.pmod("ticket", _SAMPLE_LANES)}
@@ -267,21 +256,6 @@ def fit_kmeans(
     return dict(best)
 
 
-def squared_distance(features: Sequence[str], centre: Column) -> Column:
-    """The squared distance from the row's point to a centre given as an array."""
-    offsets = [F.col(feature) - centre[axis] for axis, feature in enumerate(features)]
-    return sum((offset * offset for offset in offsets), F.lit(0.0))
-
-
-def nearest_centre(features: Sequence[str], centres: Column) -> Column:
-    """The index, from 0, of the nearest in an array of centres. Ties go to the first, as in a `Fit`."""
-
-    def measured(centre: Column, index: Column) -> Column:
-        return F.struct(squared_distance(features, centre).alias("distance"), index.alias("index"))
-
-    return F.array_min(F.transform(centres, measured))["index"]
-
-
 def cluster_means(points: Points, cluster: str) -> Mapping[Group, np.ndarray]:
     """Each group's cluster means, in the order of the cluster numbers that a column holds."""
     means = defaultdict(list)

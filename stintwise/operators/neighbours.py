@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from stintwise.operators.groups import top_rows
 from stintwise.operators.joins import join_groups
-from stintwise.operators.kmeans import Group, Points
-from stintwise.sources.workspace import Pinned, collect_small, pin
+from stintwise.operators.points import Group, Points
+from stintwise.workspace import Pinned, collect_small, pin
 
 _MIN_CELL_POINTS = 1_024
 _SAMPLE_PER_CELL = 32

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.numeric import dot_product
-from stintwise.sources.workspace import observed, stage
+from stintwise.workspace import observed, stage
 
 # The number of earlier passes from which the next values are extrapolated.
 _MEMORY = 7

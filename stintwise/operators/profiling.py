@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.groups import per_group, top_rows
-from stintwise.sources.workspace import pin
+from stintwise.workspace import pin
 
 
 def table_shape(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql.types import ArrayType
 
 from stintwise.functions.numeric import dot_product
 from stintwise.operators.joins import attach_parameters
-from stintwise.operators.kmeans import Points
+from stintwise.operators.points import Points
 from stintwise.schemas import DOUBLE, schema
-from stintwise.sources.workspace import collect_small
+from stintwise.workspace import collect_small
 
 
 def _principal_axes(covariance: np.ndarray, count: int) -> tuple[list[list[float]], list[float | None]]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.groups import Groups, per_group
-from stintwise.sources.workspace import Pinned
+from stintwise.workspace import Pinned
 
 STATISTICS = ("median", "mean", "scale")
 

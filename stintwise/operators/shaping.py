@@ -17,9 +17,9 @@ def union_sessions(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def assemble_features(keys: Sequence[str], first: DataFrame, *blocks: DataFrame, how: str = "left") -> DataFrame:
+def assemble_features(keys: Sequence[str], first: DataFrame, *blocks: DataFrame) -> DataFrame:
     """Set blocks of columns side by side. A key that a block lacks gets nulls there."""
-    return reduce(lambda left, block: left.join(block, list(keys), how), blocks, first)
+    return reduce(lambda left, block: left.join(block, list(keys), "left"), blocks, first)
 
 
 def conform_columns(frame: DataFrame, columns: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from stintwise.laps.feed import single_session
 from stintwise.laps.selections import having
 from stintwise.operators.shaping import leaderboard
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import materialise, observed
+from stintwise.workspace import materialise, observed
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from stintwise.functions.racing import QUALIFYING, RACE
 from stintwise.laps.feed import raw_laps, session_report, skipped_sessions
 from stintwise.sources.csv_files import write_csv
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import collect_small, materialise
+from stintwise.workspace import collect_small, materialise
 
 log = logging.getLogger(__name__)
 

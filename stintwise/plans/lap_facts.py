@@ -12,7 +12,7 @@ from stintwise.plans.ingest import EXPORT_FOLDERS
 from stintwise.schemas import LAP_FACTS
 from stintwise.sources.csv_files import read_csv, scan_raw_laps, write_csv
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import collect_small, stage, write_table
+from stintwise.workspace import collect_small, stage, write_table
 
 log = logging.getLogger(__name__)
 

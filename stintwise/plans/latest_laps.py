@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.laps.feed import latest_versions, split_identified
+from stintwise.laps.feed import split_identified
 from stintwise.laps.fields import duration_columns, typed_columns
 from stintwise.schemas import BIGINT, FEED_LAP, INT, LANDED_LAPS, LAP_DETAILS, STRING, schema
+from stintwise.sources.merges import append_unseen, upsert_newer
 from stintwise.sources.stored_table import StoredTable
 
 CURRENT_LAPS = schema(
@@ -14,24 +15,6 @@ CURRENT_LAPS = schema(
 )
 
 
-def append_unseen(table: StoredTable, version: int, records: DataFrame) -> DataFrame:
-    """Add the records whose ``record_id`` the table doesn't hold yet, once each, and return just those."""
-    if version > table.version:
-        seen = table.read_matching(records, ["record_id"]).select("record_id")
-        table.merge(version, records.distinct().join(seen, "record_id", "anti"))
-    return table.changed_rows(version)
-
-
-def upsert_newer(table: StoredTable, version: int, records: DataFrame) -> DataFrame:
-    """Store each lap's latest record unless the table has it or a later one, and return those stored."""
-    if version > table.version:
-        age = F.struct("sent_ts", "record_id")
-        stored = table.read_matching(records, FEED_LAP).select(*FEED_LAP, age.alias("stored"))
-        compared = latest_versions(records).join(stored, list(FEED_LAP), "left")
-        table.merge(version, compared.where(F.isnull("stored") | (age > F.col("stored"))))
-    return table.changed_rows(version)
-
-
 class LatestLaps:
     """The current laps of the feed, and beside them the records that name no driver or lap.
 

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.files import claim_output
 from stintwise.sources.export_lines import LAP_COLUMNS, LOADED, REJECTED, SKIPPED, typed_lines
-from stintwise.sources.files import claim_output
-from stintwise.sources.workspace import observed
+from stintwise.workspace import observed
 
 log = logging.getLogger(__name__)
 

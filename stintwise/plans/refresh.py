@@ -11,7 +11,7 @@ from stintwise.laps.cleaning import LapTimes, clean_laps, lap_facts
 from stintwise.operators.joins import attach, lookup
 from stintwise.schemas import EXPORT, LAP_FACTS, SEASON, SESSION
 from stintwise.sources.stored_table import StoredTable
-from stintwise.sources.workspace import materialise, pin
+from stintwise.workspace import materialise, pin
 
 _LAP = (*EXPORT, "row_id")
 

@@ -12,8 +12,9 @@ from stintwise.laps.feed_audits import field_sketches
 from stintwise.laps.selections import complete_laps
 from stintwise.operators.profiling import top_null_columns, value_counts
 from stintwise.schemas import SEASON
+from stintwise.session import side_by_side
 from stintwise.sources.csv_files import write_csv
-from stintwise.sources.workspace import collect_small, write_table
+from stintwise.workspace import collect_small, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ class WrittenReport:
 
 
 def _tally(title: str, placed: DataFrame) -> dict[str, Tally]:
+    """Fetch and log a table of season, place, name and count."""
     tally: Tally = {}
     for season, _, name, count, *_ in sorted(collect_small(placed)):
         tally.setdefault(season, {})[name] = count
@@ -42,32 +44,38 @@ def _tally(title: str, placed: DataFrame) -> dict[str, Tally]:
     return {title: tally}
 
 
+def _label_tally(clusters: DataFrame) -> dict[str, Tally]:
+    return _tally("drivers per cluster", value_counts(clusters, SEASON, "cluster_label"))
+
+
 def _write(report: DataFrame, folder: str, order: tuple[str, ...]) -> int:
     rows = write_csv(report, folder, order_by=order)
     log.info("Wrote %d rows of %d columns to %s", rows, len(report.columns), folder)
     return rows
 
 
-def _write_clusters(clusters: DataFrame, output: str) -> WrittenReport:
-    rows = _write(clusters, f"{output}/{CLUSTERS_FOLDER}", ("cluster_id", *REPORT_ORDER))
-    return WrittenReport(clusters, rows, _tally("drivers per cluster", value_counts(clusters, SEASON, "cluster_label")))
+def _write_clusters(clusters: DataFrame, output: str) -> int:
+    return _write(clusters, f"{output}/{CLUSTERS_FOLDER}", ("cluster_id", *REPORT_ORDER))
 
 
 def write_cluster_report(facts: DataFrame, output: str) -> WrittenReport:
     """Cluster each season's drivers and write the cluster report as CSV under `output`."""
-    return _write_clusters(driver_clusters(complete_laps(facts)), output)
+    clusters = driver_clusters(complete_laps(facts))
+    return WrittenReport(clusters, _write_clusters(clusters, output), _label_tally(clusters))
 
 
 def write_driver_reports(facts: DataFrame, output: str) -> WrittenReport:
     """Write the driver metrics and the cluster report as CSV under `output`. Returns the metrics."""
     metrics, clusters = driver_reports(complete_laps(facts))
-    rows = _write(metrics, f"{output}/{METRICS_FOLDER}", REPORT_ORDER)
-    tallies = (
-        _tally("columns with most nulls", top_null_columns(metrics, SEASON))
-        | _tally("specialists per track type", value_counts(metrics, SEASON, "specialist_track_type"))
-        | _write_clusters(clusters, output).tallies
+    rows, _, nulls, specialists, labels = side_by_side(
+        facts.sparkSession,
+        lambda: _write(metrics, f"{output}/{METRICS_FOLDER}", REPORT_ORDER),
+        lambda: _write_clusters(clusters, output),
+        lambda: _tally("columns with most nulls", top_null_columns(metrics, SEASON)),
+        lambda: _tally("specialists per track type", value_counts(metrics, SEASON, "specialist_track_type")),
+        lambda: _label_tally(clusters),
     )
-    return WrittenReport(metrics, rows, tallies)
+    return WrittenReport(metrics, rows, nulls | specialists | labels)
 
 
 def write_pace_cube(facts: DataFrame, output: str) -> DataFrame:

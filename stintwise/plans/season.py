@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stintwise.analytics.scorecard import DRIVER_METRICS
+from stintwise.files import Journal, Location
 from stintwise.plans.ingest import EXPORT_FOLDERS, ingest, report_skipped
 from stintwise.plans.lap_facts import FACTS_FOLDER, build_lap_facts, csv_exports
 from stintwise.plans.reports import CLUSTERS_FOLDER, METRICS_FOLDER, write_driver_reports
 from stintwise.sources.csv_files import read_csv
-from stintwise.sources.files import Journal, Location
 from stintwise.sources.tables import Tables
 
 log = logging.getLogger(__name__)

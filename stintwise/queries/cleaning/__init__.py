@@ -7,7 +7,7 @@ from stintwise.laps.cleaning import LapTimes
 from stintwise.plans import lap_facts
 from stintwise.plans.refresh import StoredFacts, before_newest_round
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import scratch_folder
+from stintwise.workspace import scratch_folder
 
 
 def build_lap_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.analytics import profiles, segments, stability
 from stintwise.analytics.cluster_model import ClusterModel
-from stintwise.operators.kmeans import Points
+from stintwise.operators.points import Points
 from stintwise.plans.reports import write_cluster_report, write_driver_reports
 from stintwise.plans.season import run_season
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import materialise, scratch_folder
+from stintwise.workspace import materialise, scratch_folder
 
 
 def driver_features(spark: SparkSession, data_dir: str) -> DataFrame:

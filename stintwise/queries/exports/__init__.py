@@ -7,7 +7,7 @@ from stintwise.plans.old_exports import import_exports
 from stintwise.sources import csv_files
 from stintwise.sources.export_lines import file_audit
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import scratch_folder
+from stintwise.workspace import scratch_folder
 
 
 def read_lap_exports(spark: SparkSession, data_dir: str) -> DataFrame:

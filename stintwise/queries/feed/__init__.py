@@ -8,7 +8,7 @@ from stintwise.plans.ingest import ingest
 from stintwise.plans.latest_laps import LatestLaps, live_and_late
 from stintwise.plans.reports import write_field_sketches
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import scratch_folder
+from stintwise.workspace import scratch_folder
 
 
 def ingest_race_laps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import scratch_folder
 from stintwise.streaming.drivers import DriverPace, DriverRuns, StintDegradation
 from stintwise.streaming.ingest import LapIngest
 from stintwise.streaming.live import LiveTable, feed_stream
 from stintwise.streaming.sessions import FastestLapHistory, SessionLeaderboard, TrackWindows
+from stintwise.workspace import scratch_folder
 
 
 def _caught_up(kind: type[LiveTable], spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintwise.analytics import ratings, teams
 from stintwise.plans.reports import write_pace_cube
 from stintwise.sources.tables import Tables
-from stintwise.sources.workspace import scratch_folder
+from stintwise.workspace import scratch_folder
 
 
 def team_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,10 @@
 """The Spark settings that the library reads, and a session set up for its jobs."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.stintwise.maxGroupRows"
@@ -29,3 +34,10 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The measured size above which a summary is joined by a shuffle instead of a broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

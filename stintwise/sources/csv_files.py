@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stintwise import schemas
+from stintwise.files import claim_output
 from stintwise.functions.numeric import coerce_numeric
 from stintwise.functions.text import empty_to_null
-from stintwise.sources.files import claim_output
-from stintwise.sources.workspace import observed
+from stintwise.workspace import observed
 
 # Headers that aren't simply the column's name in Pascal case.
 _SHORT_HEADERS = {"session_type": "Session", "race_position": "Position", "event_location": "Location"}

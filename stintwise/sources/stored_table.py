@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stintwise.files import Journal, Location
 from stintwise.operators.groups import top_rows
 from stintwise.operators.joins import join_groups, lookup
 from stintwise.schemas import BIGINT, BOOLEAN, EVENT, schema
-from stintwise.sources.files import Journal, Location
-from stintwise.sources.workspace import collect_small, literal_table
+from stintwise.workspace import collect_small, literal_table
 
 Partition = tuple[int, ...]
 

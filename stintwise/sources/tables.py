@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stintwise import schemas
+from stintwise.files import Location
 from stintwise.functions.racing import KNOWN_CIRCUITS
 from stintwise.laps.selections import complete_laps
-from stintwise.sources.files import Location
-from stintwise.sources.workspace import literal_table
+from stintwise.workspace import literal_table
 
 
 @dataclass(frozen=True)

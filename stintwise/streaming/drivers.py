@@ -12,7 +12,6 @@ from stintwise.functions.text import MICROS_PER_SECOND, seconds
 from stintwise.laps.feed import championship_races, championship_rounds, timed_records
 from stintwise.laps.selections import having
 from stintwise.operators.joins import attach
-from stintwise.plans.latest_laps import append_unseen
 from stintwise.schemas import (
     BIGINT,
     DOUBLE,
@@ -26,7 +25,8 @@ from stintwise.schemas import (
     TIMESTAMP,
     schema,
 )
-from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable, accumulate
+from stintwise.sources.merges import accumulate, append_unseen
+from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable
 
 RUN_GAP_SECONDS = 300
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.laps.fields import duration_columns, typed_columns, unreadable_field
-from stintwise.plans.latest_laps import append_unseen
 from stintwise.schemas import INT, LANDED_LAPS, LAP_DETAILS, STRING, schema
+from stintwise.sources.merges import append_unseen
 from stintwise.streaming.live import RECORD_COLUMNS, LiveTable
 
 TYPED_LAPS = schema(*schema(*RECORD_COLUMNS, driver=STRING, lap_number=INT), *LAP_DETAILS)

@@ -8,9 +8,9 @@ touches, and commits under its batch number, so that a replay after a stop chang
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -23,26 +23,22 @@ RECORD_COLUMNS = schema(*schema(record_id=BIGINT), *SESSION_COLUMNS)
 _DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
+def _as_pattern(path: str) -> str:
+    """A pattern that matches just this path. The file source accepts a single file in no other way."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/"))
+    parent, slash, name = literal.rpartition("/")
+    return parent + slash + "{" + name + "}"
+
+
 def feed_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The landed records of a Parquet folder, or of a single file, as a stream.
 
     A micro-batch takes up to `max_files` files, or by default as many as fit in 256 GiB.
     """
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": _DEFAULT_BATCH_BYTES}
-    # The file source accepts a single file only by way of a pattern, so the path is made one.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/"))
-    parent, slash, name = literal.rpartition("/")
-    return spark.readStream.schema(LANDED_LAPS).options(**limit).parquet(f"{parent}{slash}{{{name}}}")
-
-
-def accumulate(
-    table: StoredTable, version: int, summary: DataFrame, merges: Mapping[str, Callable[[str], Column]]
-) -> None:
-    """Fold a batch's summary into the stored rows with the same keys, by each column's own aggregate."""
-    if version > table.version:
-        both = table.read_matching(summary, table.keys).unionByName(summary)
-        merged = (merge(name).alias(name) for name, merge in merges.items())
-        table.merge(version, both.groupBy(*table.keys).agg(*merged))
+    # By default, Spark passes over a file that lands with a date a week older than the newest.
+    reader = spark.readStream.schema(LANDED_LAPS).options(maxFileAge="36500d", **limit)
+    return reader.parquet(_as_pattern(path))
 
 
 class LiveTable(ABC):

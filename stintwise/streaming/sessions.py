@@ -9,7 +9,6 @@ from stintwise.laps.feed import split_identified, timed_records
 from stintwise.laps.selections import having
 from stintwise.operators.groups import Groups, per_group, top_rows
 from stintwise.operators.joins import attach
-from stintwise.plans.latest_laps import append_unseen, upsert_newer
 from stintwise.schemas import (
     BIGINT,
     BOOLEAN,
@@ -22,8 +21,9 @@ from stintwise.schemas import (
     TIMESTAMP,
     schema,
 )
-from stintwise.sources.workspace import pin
-from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable, accumulate
+from stintwise.sources.merges import accumulate, append_unseen, upsert_newer
+from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable
+from stintwise.workspace import pin
 
 _ENTRANT = (*FEED_SESSION, "driver")
 

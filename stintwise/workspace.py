@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stintwise.sources.files import Location, claim_output
+from stintwise.files import Location, claim_output
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

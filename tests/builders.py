@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from stintwise import schemas
 from stintwise.laps.selections import complete_laps
-from stintwise.sources.workspace import literal_table
+from stintwise.workspace import literal_table
 
 START = datetime(2024, 3, 3, 14, tzinfo=UTC)
 RACE_NAME = "Velmora Grand Prix"

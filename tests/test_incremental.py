@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stintwise.files import Journal
 from stintwise.plans.latest_laps import LatestLaps
-from stintwise.sources.files import Journal
 from stintwise.sources.tables import Tables
 from stintwise.streaming.drivers import DriverPace, DriverRuns, StintDegradation
 from stintwise.streaming.ingest import LapIngest

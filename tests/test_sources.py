@@ -10,12 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stintwise.files import Journal, Location
 from stintwise.schemas import DOUBLE, INT, STRING, schema
 from stintwise.sources.csv_files import read_csv, scan_raw_laps, write_csv
 from stintwise.sources.export_lines import EXPECTED_HEADER
-from stintwise.sources.files import Journal, Location
 from stintwise.sources.stored_table import StoredTable
-from stintwise.sources.workspace import collect_small, literal_table, scratch_folder, shared_folder
+from stintwise.workspace import collect_small, literal_table, scratch_folder, shared_folder
 from tests.compare import assert_same_rows
 
 NOTES = schema(note=STRING, season=INT, lap_number=INT, lap_time_sec=DOUBLE, team=STRING)
