@@ -114,3 +114,27 @@ def test_the_commands_chain_through_one_folder(spark, tmp_path, caplog, capsys):
     shown = capsys.readouterr().out
     assert "degradation_slope_sec_per_lap" in shown
     assert "consistency_std_sec" in shown
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        (["dashboard"], "pace_cube.parquet"),
+        (["import"], "imported_lines.parquet"),
+        (["upsert"], "current_laps"),
+        (["refresh"], "stored_facts"),
+        (["live", "fastest-laps"], "fastest-laps/history"),
+        (["query", "pit_stops"], "pit_stops.parquet"),
+    ],
+)
+def test_a_command_writes_its_table(spark, small_dir, tmp_path, command, written):
+    main([*command, "--input", small_dir, "--output", str(tmp_path)])
+    assert sum(len(pd.read_parquet(file)) for file in (tmp_path / written).rglob("part-*.parquet")) > 0
+
+
+def test_a_trained_model_labels_all_seasons(spark, small_dir, tmp_path):
+    folders = ["--input", small_dir, "--output", str(tmp_path)]
+    main(["train", *folders, "--season", "2020"])
+    main(["label", *folders, "--model", str(tmp_path)])
+    labels = pd.read_parquet(tmp_path / "driver_labels.parquet")
+    assert labels.groupby("season").is_training.all().to_dict() == {2019: False, 2020: True}
