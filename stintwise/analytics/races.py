@@ -1,8 +1,7 @@
 """What happened within single sessions: lap trends, strategies, pit stops, flags and positions.
 
 Functions that take `landed` read the timing feed, because cleaning removes the pit and flagged laps that
-they are about. Their plain windows run over one driver's current laps in one race. There is only one
-such row per lap number, however often the feed repeats it, so the race distance bounds them.
+they are about.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +15,7 @@ from stintwise.laps.feed import (
     championship_races,
     championship_rounds,
     current_laps,
+    per_entrant,
     quick_laps,
     split_identified,
     with_fastest_micros,
@@ -23,7 +23,7 @@ from stintwise.laps.feed import (
 from stintwise.laps.fields import SECTORS, typed_columns
 from stintwise.laps.selections import having
 from stintwise.operators.groups import Groups, competition_rank, per_group, quantile_summary, top_rows
-from stintwise.schemas import EVENT, SEASON, SESSION, TEAM
+from stintwise.schemas import ENTRANT, EVENT, SEASON, SESSION, TEAM
 from stintwise.workspace import materialise, pin
 
 ENTRY = (*EVENT, "driver")
@@ -102,42 +102,46 @@ def team_top_laps(landed: DataFrame, count: int = 5) -> DataFrame:
 def tyre_strategies(landed: DataFrame) -> DataFrame:
     """The sequences of compounds used in each race, such as ``SOFT>HARD``, and where their users ended."""
     compound = empty_to_null(normalise_label(F.col("compound"))).alias("compound")
-    placed = F.when(F.isnotnull("race_position"), F.struct("lap_number", "race_position"))
-    stints = (
+    placed_lap = F.when(F.isnotnull("race_position"), F.col("lap_number")).alias("placed_lap")
+    last_placing = (
+        F.max("placed_lap").alias("placed_lap"),
+        F.max_by("race_position", "placed_lap").alias("race_position"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("stint", "compound")))
+    drivers = (
         having(current_laps(championship_races(landed)), "stint")
-        .select(*ENTRY, "stint", compound, placed.alias("placed"))
-        # One shuffle by driver serves all three of the groupings within a driver's race.
-        .repartition(*ENTRY)
+        .select(*ENTRY, "stint", compound, placed_lap, "race_position")
         .groupBy(*ENTRY, "stint", "compound")
-        .agg(F.count("compound").alias("laps"), F.max("placed").alias("last"))
+        .agg(F.count("compound").alias("laps"), *last_placing)
+        # One shuffle by driver serves both of the groupings that follow.
+        .repartition(*ENTRY)
         .groupBy(*ENTRY, "stint")
-        .agg(most_frequent("compound", F.col("laps")).alias("compound"), F.max("last").alias("last"))
+        .agg(most_frequent("compound", F.col("laps")).alias("compound"), *last_placing)
         .fillna({"compound": UNKNOWN_COMPOUND})
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("stint", "compound")))
-    drivers = stints.groupBy(*ENTRY).agg(
-        F.array_join(in_order.compound, ">").alias("strategy"), F.max("last").race_position.alias("position")
+        .groupBy(*ENTRY)
+        .agg(F.array_join(in_order.compound, ">").alias("strategy"), *last_placing)
     )
     return drivers.groupBy(*EVENT, "strategy").agg(
         F.count("*").alias("drivers"),
-        F.avg("position").alias("avg_last_position"),
-        F.min("position").alias("best_last_position"),
+        F.avg("race_position").alias("avg_last_position"),
+        F.min("race_position").alias("best_last_position"),
     )
 
 
 def pit_stops(landed: DataFrame) -> DataFrame:
     """One row per tyre change: what its in-lap and out-lap cost beyond two of the driver's median laps."""
-    race = Window.partitionBy(*ENTRY)
     time, in_lap = F.col("lap_micros"), F.col("in_lap")
-    laps = current_laps(championship_races(landed)).withColumns(
-        {
-            "in_lap": F.lag(F.struct("lap_number", "stint", time)).over(race.orderBy("lap_number")),
-            "usual": F.median(F.when(F.col("is_accurate"), time)).over(race),
-        }
-    )
+
+    def with_context(laps: DataFrame, entrants: Groups) -> DataFrame:
+        paired = entrants.with_previous(laps, ["lap_number"], in_lap=F.struct("lap_number", "stint", time))
+        return entrants.with_medians(paired, usual=F.when(F.col("is_accurate"), time))
+
+    races = championship_races(landed)
+    laps = current_laps(races).select(*ENTRANT, "lap_number", "team", "stint", "is_accurate", time)
     changed_tyres = (in_lap.lap_number == F.col("lap_number") - 1) & (in_lap.stint < F.col("stint"))
     loss = seconds(in_lap.lap_micros + time - 2 * F.col("usual"))
-    return having(laps.where(changed_tyres).select(*ENTRY, "lap_number", "team", loss.alias("loss_sec")), "loss_sec")
+    stops = per_entrant(laps, races, with_context).where(changed_tyres & loss.isNotNull())
+    return stops.select(*ENTRY, "lap_number", "team", loss.alias("loss_sec"))
 
 
 def pit_stop_losses(landed: DataFrame) -> DataFrame:
@@ -175,25 +179,27 @@ def track_status_impact(landed: DataFrame) -> DataFrame:
 def position_changes(landed: DataFrame) -> DataFrame:
     """The places that each driver gained and lost in each race, and their laps in the lead."""
     lap, position = F.col("lap_number"), F.col("race_position")
-    in_order = Window.partitionBy(*ENTRY).orderBy(lap)
-    leads = position == 1
-    led_last_lap = (F.lag(position).over(in_order) == 1) & (F.lag(lap).over(in_order) == lap - 1)
+    gain, leads = F.col("previous") - position, position == 1
+
+    def with_context(laps: DataFrame, entrants: Groups) -> DataFrame:
+        laps = entrants.with_previous(laps, [lap], previous=position)
+        laps = entrants.with_running_totals(laps, [lap], led_so_far=leads.cast("int"))
+        # The number of laps not led stays the same all through an unbroken lead, and so names it.
+        laps = laps.withColumn("not_led", lap - F.col("led_so_far"))
+        return entrants.by("not_led").with_aggregates(laps, lead=F.count_if(leads))
+
+    races = championship_races(landed)
+    placed = having(current_laps(races), "race_position").select(*ENTRANT, lap, position)
     return (
-        having(current_laps(championship_races(landed)), "race_position")
-        .withColumns(
-            {
-                "gain": F.lag(position).over(in_order) - position,
-                "took_lead_on": F.when(leads & ~led_last_lap.eqNullSafe(True), lap),
-            }
-        )
-        .withColumn("lead", F.when(leads, lap - F.max("took_lead_on").over(in_order) + 1).otherwise(0))
-        .groupBy(*ENTRY)
+        per_entrant(placed, races, with_context)
+        .groupBy(*ENTRANT)
         .agg(
             F.min_by(position, lap).alias("first_position"),
             F.max_by(position, lap).alias("last_position"),
-            F.sum(F.greatest(F.col("gain"), F.lit(0))).alias("places_gained"),
-            F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("places_lost"),
+            F.sum(F.greatest(gain, F.lit(0))).alias("places_gained"),
+            F.sum(F.greatest(-gain, F.lit(0))).alias("places_lost"),
             F.count_if(leads).alias("laps_led"),
-            F.max("lead").cast("long").alias("longest_lead"),
+            F.max("lead").alias("longest_lead"),
         )
+        .drop("session_type")
     )

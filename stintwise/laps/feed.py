@@ -1,6 +1,6 @@
 """From the timing feed to a raw season export: which sessions load, and which of their laps are kept."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from stintwise.functions.racing import (
 )
 from stintwise.functions.text import duration_micros, is_whole_number
 from stintwise.laps.fields import typed_columns, unreadable_field, with_lap_micros
-from stintwise.operators.groups import top_rows
+from stintwise.operators.groups import Groups, per_group, top_rows
 from stintwise.operators.joins import attach
-from stintwise.schemas import EVENT, FEED_LAP, FEED_SESSION, INGESTED_LAPS
+from stintwise.schemas import ENTRANT, EVENT, FEED_LAP, FEED_SESSION, INGESTED_LAPS
+from stintwise.session import max_group_rows
 
 MISSING = "missing"
 CORRUPT = "corrupt"
@@ -155,3 +156,13 @@ def current_laps(landed: DataFrame) -> DataFrame:
     identified, _ = split_identified(landed)
     columns = typed_columns() | {"lap_micros": duration_micros(F.col("lap_time"))}
     return latest_versions(identified.withColumns(columns))
+
+
+def per_entrant(laps: DataFrame, landed: DataFrame, step: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """`per_group` over each driver's laps of a session, for `laps` that have one row per lap number.
+
+    However often `landed` repeats a lap, such a group is oversized only if its lap numbers run very high.
+    Only records with long lap numbers are therefore looked at for the sizes.
+    """
+    digits = len(str(max_group_rows(landed.sparkSession)))
+    return per_group(laps, ENTRANT, step, sized_by=landed.where(F.octet_length("lap_number") >= digits))

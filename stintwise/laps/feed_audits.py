@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.racing import QUICK_LAP_PERCENT, is_quick, is_scored_session
 from stintwise.functions.text import MICROS_PER_SECOND, duration_micros, flag, seconds, whole_number
 from stintwise.laps.cleaning import trim_cutoffs
-from stintwise.laps.feed import championship_rounds, session_report, split_identified, with_fastest_micros
+from stintwise.laps.feed import championship_rounds, per_entrant, session_report, split_identified, with_fastest_micros
 from stintwise.laps.fields import SECTORS, with_lap_micros
+from stintwise.operators.groups import Groups
 from stintwise.operators.joins import attach
-from stintwise.schemas import EVENT, EXPORT, FEED_SESSION
+from stintwise.schemas import ENTRANT, EVENT, EXPORT, FEED_SESSION
 from stintwise.workspace import materialise
 
 LATE_AFTER_SECONDS = 600
@@ -53,14 +54,16 @@ def feed_quality(landed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
 
 def missing_lap_ranges(landed: DataFrame) -> DataFrame:
     """The runs of lap numbers, below each driver's highest in a session, that never arrived."""
+
+    def with_gaps(laps: DataFrame, entrants: Groups) -> DataFrame:
+        in_order = entrants.with_previous(laps, ["lap"], previous=F.col("lap"))
+        return in_order.withColumn("missing_laps", F.col("lap") - F.zeroifnull("previous") - 1)
+
     identified, _ = split_identified(landed)
-    delivered = identified.select(*FEED_SESSION, "driver", whole_number(F.col("lap_number")).alias("lap"))
-    # Once repeats are gone, a window holds no more rows than the session has laps.
-    previous = F.lag("lap", default=0).over(Window.partitionBy(*FEED_SESSION, "driver").orderBy("lap"))
-    gaps = delivered.distinct().withColumn("missing_laps", F.col("lap") - previous - 1)
-    return gaps.where(F.col("missing_laps") > 0).select(
-        *FEED_SESSION,
-        "driver",
+    delivered = identified.select(*ENTRANT, whole_number(F.col("lap_number")).alias("lap")).distinct()
+    gaps = per_entrant(delivered, landed, with_gaps).where(F.col("missing_laps") > 0)
+    return gaps.select(
+        *ENTRANT,
         (F.col("lap") - F.col("missing_laps")).alias("first_missing_lap"),
         (F.col("lap") - 1).alias("last_missing_lap"),
         "missing_laps",

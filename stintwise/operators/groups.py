@@ -68,6 +68,10 @@ class Groups(ABC):
     def with_row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number the group's rows from 1. Rows that are equal in `order` get consecutive numbers."""
 
+    @abstractmethod
+    def with_previous(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+        """Put values of the row before on each row; the group's first gets nulls."""
+
     @abstractmethod
     def with_running_totals(self, rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
         """Sum non-null amounts up to and including each row. `order` must tell a group's rows apart."""
@@ -97,6 +101,10 @@ class SmallGroups(Groups):
         in_order = Window.partitionBy(*self.keys).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(in_order).cast("long"))
 
+    def with_previous(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+        in_order = Window.partitionBy(*self.keys).orderBy(*order)
+        return rows.withColumns({name: F.lag(value).over(in_order) for name, value in values.items()})
+
     def with_running_totals(self, rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
         so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
@@ -144,6 +152,11 @@ class LargeGroups(Groups):
         shifted = attach(sliced, shifts, [*self.keys, "_slice"])
         return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
+    def with_previous(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+        numbered = self.with_row_number(rows, order, "_number")
+        handed_on = numbered.select(*self.keys, (F.col("_number") + 1).alias("_number"), *_named(values))
+        return join_groups(numbered, handed_on, [*self.keys, "_number"], "left").drop("_number")
+
     def with_running_totals(self, rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
         in_ranges = rows.repartitionByRange(self.slices, *self.keys, *order)
         sliced = materialise(in_ranges.withColumn("_slice", F.spark_partition_id()))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from stintwise.functions.numeric import denoised, round_half_even
 
 REPORT_PLACES = 6
+PREVIEW_ROWS = 5
 
 
 def union_sessions(*frames: DataFrame) -> DataFrame:
@@ -43,6 +44,6 @@ def leaderboard(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.orderBy(*map(F.asc_nulls_last, keys))
 
 
-def preview(frame: DataFrame, keys: Sequence[str], rows: int = 5) -> DataFrame:
+def preview(frame: DataFrame, keys: Sequence[str], rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first few rows in the order of the keys."""
     return leaderboard(frame, keys).limit(rows)

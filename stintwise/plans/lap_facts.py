@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stintwise.laps.cleaning import LapTimes, lap_facts
 from stintwise.laps.cleaning_audits import validation_audit
-from stintwise.operators.shaping import preview, union_sessions
+from stintwise.operators.shaping import PREVIEW_ROWS, union_sessions
 from stintwise.plans.ingest import EXPORT_FOLDERS
 from stintwise.schemas import LAP_FACTS
 from stintwise.sources.csv_files import read_csv, scan_raw_laps, write_csv
@@ -29,7 +29,7 @@ class BuiltFacts:
 
 
 def csv_exports(source: Tables) -> DataFrame:
-    """The raw exports that the ingest job wrote to a folder. Cleaning reads them twice, CSV only once."""
+    """The raw exports that the ingest job wrote to a folder, staged so that their CSV is parsed only once."""
     exports = (scan_raw_laps(source.spark, f"{source.folder}/{name}") for name in EXPORT_FOLDERS.values())
     return stage(union_sessions(*exports))
 
@@ -52,6 +52,6 @@ def build_lap_facts(raw: DataFrame, track_types: DataFrame, output: str) -> Buil
     stored = Tables(raw.sparkSession, output).location("lap_facts")
     facts = write_table(lap_facts(raw, track_types, times), stored.path)
     _, rows = export_lap_facts(facts, output)
-    for row in collect_small(preview(facts, ["season", "row_id", "session_type"])):
+    for row in facts.take(PREVIEW_ROWS):
         log.info("%s", row)
     return BuiltFacts(facts, rows, validation)

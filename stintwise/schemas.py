@@ -32,7 +32,8 @@ def schema(*inherited: StructField, **columns: DataType) -> StructType:
 # The feed names an event by its round number; exports and lap facts name it by its race name.
 EVENT = ("season", "round_number")
 FEED_SESSION = (*EVENT, "session_type")
-FEED_LAP = (*FEED_SESSION, "driver", "lap_number")
+ENTRANT = (*FEED_SESSION, "driver")
+FEED_LAP = (*ENTRANT, "lap_number")
 EXPORT = ("season", "session_type")
 SESSION = ("season", "race_name", "session_type")
 STINT = ("season", "race_name", "driver", "stint")

@@ -16,6 +16,7 @@ from stintwise.schemas import (
     BIGINT,
     DOUBLE,
     DRIVER,
+    ENTRANT,
     EVENT,
     FEED_SESSION,
     HUGEINT,
@@ -30,8 +31,6 @@ from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable
 
 RUN_GAP_SECONDS = 300
 
-_ENTRANT = (*FEED_SESSION, "driver")
-
 
 def _exact(name: str) -> Column:
     return F.col(name).cast(HUGEINT)
@@ -51,7 +50,7 @@ class DriverPace(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.counted = self._table("counted_laps", self._LAPS)
-        self.sums = self._table("session_sums", self._SUMS, _ENTRANT, SEASON)
+        self.sums = self._table("session_sums", self._SUMS, ENTRANT, SEASON)
         self.pace = self._table("pace", self._PACE, DRIVER, SEASON)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ class DriverPace(LiveTable):
         time = _exact("lap_micros")
         summary = (
             append_unseen(self.counted, batch_id, batch)
-            .groupBy(*_ENTRANT)
+            .groupBy(*ENTRANT)
             .agg(
                 F.count("*").alias("laps"),
                 F.sum(time).alias("total"),
@@ -137,7 +136,7 @@ class StintDegradation(LiveTable):
 
 def _joined(spans: DataFrame, number: Column) -> DataFrame:
     """One span for all of a driver's spans that have the same number."""
-    joined = spans.groupBy(*_ENTRANT, number.alias("number")).agg(
+    joined = spans.groupBy(*ENTRANT, number.alias("number")).agg(
         F.min("first_lap_ts").alias("first_lap_ts"),
         F.max("last_lap_ts").alias("last_lap_ts"),
         F.sum("laps").alias("laps"),
@@ -155,7 +154,7 @@ def stitch_runs(runs: DataFrame, laps: DataFrame, gap_seconds: int = RUN_GAP_SEC
     start = F.col("lap_start_ts")
     single = laps.withColumns({"first_lap_ts": start, "last_lap_ts": start, "laps": F.lit(1)})
     spans = runs.unionByName(_joined(single, F.floor(F.unix_seconds(start) / gap_seconds)))
-    in_order = Window.partitionBy(*_ENTRANT).orderBy("first_lap_ts", "last_lap_ts")
+    in_order = Window.partitionBy(*ENTRANT).orderBy("first_lap_ts", "last_lap_ts")
     reached = F.max("last_lap_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     waited = F.unix_micros("first_lap_ts") - F.unix_micros(reached) > gap_seconds * MICROS_PER_SECOND
     numbered = spans.withColumn("waited", waited).withColumn("run", F.count_if("waited").over(in_order))
@@ -173,7 +172,7 @@ class DriverRuns(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.counted = self._table("counted_laps", self._LAPS)
-        self.runs = self._table("runs", self._RUNS, [*_ENTRANT, "first_lap_ts"])
+        self.runs = self._table("runs", self._RUNS, [*ENTRANT, "first_lap_ts"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         laps = timed_records(having(feed, "driver", "lap_start_ts"))
@@ -182,7 +181,7 @@ class DriverRuns(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         laps = append_unseen(self.counted, batch_id, batch)
-        known = self.runs.read_matching(laps, _ENTRANT)
+        known = self.runs.read_matching(laps, ENTRANT)
         self.runs.merge(batch_id, stitch_runs(known, laps), deleting=known)
 
     def read(self) -> DataFrame:

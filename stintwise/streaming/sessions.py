@@ -13,6 +13,7 @@ from stintwise.schemas import (
     BIGINT,
     BOOLEAN,
     DOUBLE,
+    ENTRANT,
     FEED_LAP,
     FEED_SESSION,
     HUGEINT,
@@ -25,8 +26,6 @@ from stintwise.sources.merges import accumulate, append_unseen, upsert_newer
 from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable
 from stintwise.workspace import pin
 
-_ENTRANT = (*FEED_SESSION, "driver")
-
 
 class SessionLeaderboard(LiveTable):
     """Each session's drivers by their best lap. A correction can change that lap or withdraw it."""
@@ -38,7 +37,7 @@ class SessionLeaderboard(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.laps = self._table("current_laps", self._LAPS, FEED_LAP)
-        self.board = self._table("leaderboard", self._BOARD, _ENTRANT)
+        self.board = self._table("leaderboard", self._BOARD, ENTRANT)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         identified, _ = split_identified(feed)
@@ -50,15 +49,15 @@ class SessionLeaderboard(LiveTable):
         events = self.laps.changed_partitions(batch_id)
         best = F.min(F.struct("lap_micros", "lap_number"))
         renewed = (
-            having(self.laps.read_matching(changed, _ENTRANT), "lap_micros")
-            .groupBy(*_ENTRANT)
+            having(self.laps.read_matching(changed, ENTRANT), "lap_micros")
+            .groupBy(*ENTRANT)
             .agg(
                 F.count("*").alias("laps"),
                 best.lap_micros.alias("best_micros"),
                 best.lap_number.alias("best_lap_number"),
             )
         )
-        untouched = self.board.read(events).select(*self._BESTS.names).join(changed, list(_ENTRANT), "anti")
+        untouched = self.board.read(events).select(*self._BESTS.names).join(changed, list(ENTRANT), "anti")
         bests = pin(untouched.unionByName(renewed))
         self.board.replace(batch_id, per_group(bests, FEED_SESSION, self._classify), events)
 

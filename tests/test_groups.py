@@ -52,6 +52,15 @@ def test_row_numbers_run_on_through_exact_copies(rows, groups):
     assert_same_rows(numbered.collect(), expected)
 
 
+def test_previous_values(rows, groups):
+    last, expected = {}, []
+    for key, number, _ in ROWS:
+        expected.append((number, last.get(key)))
+        last[key] = number
+    paired = groups.with_previous(rows, ["id"], before=F.col("id"))
+    assert_same_rows(paired.select("id", "before").collect(), expected)
+
+
 def test_running_totals(rows, groups):
     totals = groups.with_running_totals(rows, [F.desc("id")], total=F.col("id")).select("id", "total")
     expected = [

@@ -20,6 +20,9 @@ SIZE_DEPENDENT = [
     "driver_scorecard",
     "feature_correlations",
     "ideal_laps",
+    "missing_lap_ranges",
+    "pit_stop_losses",
+    "position_changes",
     "read_lap_exports",
     "standings_by_round",
     "stream_session_leaderboard",
