@@ -36,6 +36,11 @@ class Location:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int | None:
+        """The bytes of all files here, or None if there is nothing."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength() if system.exists(path) else None
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         system, path = self.hadoop()

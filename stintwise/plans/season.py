@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
@@ -56,38 +57,58 @@ def _stages(source: Tables, output: str, seasons: Sequence[int] | None) -> list[
     ]
 
 
+class _Progress:
+    """The stages that are finished for the given inputs, as the output folder's journal records them."""
+
+    def __init__(self, folder: Location, inputs: dict) -> None:
+        self._folder, self._inputs = folder, inputs
+        self._journal = Journal(folder / "_progress")
+        last = self._journal.read(self._journal.newest())
+        self.finished: dict[str, dict] = last["finished"] if last.get("inputs") == inputs else {}
+
+    def is_finished(self, stage: _Stage) -> bool:
+        """Whether the stage was finished, and its outputs are still as large as it left them."""
+        return stage.name in self.finished and self.finished[stage.name]["bytes"] == self._sizes(stage)
+
+    def withdraw(self, stages: Sequence[_Stage]) -> None:
+        """Strike stages out. This must come before any of their output is touched."""
+        for stage in stages:
+            self.finished.pop(stage.name, None)
+        self._record()
+
+    def finish(self, stage: _Stage, summary: dict) -> None:
+        """Enter a stage whose output is completely written."""
+        self.finished[stage.name] = summary | {"bytes": self._sizes(stage)}
+        self._record()
+
+    def _sizes(self, stage: _Stage) -> list[int | None]:
+        return [(self._folder / name).size() for name in stage.outputs]
+
+    def _record(self) -> None:
+        self._journal.add(self._journal.newest() + 1, {"inputs": self._inputs, "finished": self.finished})
+
+
 def run_season(source: Tables, output: str, seasons: Sequence[int] | None = None) -> SeasonRun:
     """Run all stages in order. Each stores its output under `output`, where the next one reads it.
 
-    A stage counts as finished only once it is entered in the folder's journal, which happens after all its
-    output is written. A restart skips the finished stages, unless the input files or `seasons` have changed
-    since. `seasons` limits what is ingested; the later stages cover every season exported to `output`.
+    A restart goes on after the last finished stage, unless the input files or `seasons` have changed since.
+    `seasons` limits what is ingested; the later stages cover every season exported to `output`.
     """
-    folder = Location(source.spark, output)
-    journal = Journal(folder / "_progress")
-    inputs = {name: source.location(name).fingerprint() for name in _INPUT_TABLES}
-    inputs["seasons"] = None if seasons is None else sorted(set(seasons))
-    last = journal.read(journal.newest())
-    finished_before = last["finished"] if last.get("inputs") == inputs else {}
-
-    summaries: dict[str, dict] = {}
-    executed: list[str] = []
-
-    def record() -> None:
-        journal.add(journal.newest() + 1, {"inputs": inputs, "finished": summaries})
-
-    for stage in _stages(source, output, seasons):
-        intact = stage.name in finished_before and all((folder / name).exists() for name in stage.outputs)
-        if intact and not executed:
-            summaries[stage.name] = finished_before[stage.name]
-            report_skipped(summaries[stage.name].get("skipped", []))
-        else:
-            if not executed:
-                # This and all later stages are withdrawn before any of their output is touched.
-                record()
-            summaries[stage.name] = stage.run()
-            executed.append(stage.name)
-            record()
-        state = "done" if stage.name in executed else "kept from an earlier run"
-        log.info("Stage %s: %d rows, %s", stage.name, summaries[stage.name]["rows"], state)
-    return SeasonRun(read_csv(source.spark, (folder / METRICS_FOLDER).path, DRIVER_METRICS), summaries, executed)
+    inputs = {
+        "tables": {name: source.location(name).fingerprint() for name in _INPUT_TABLES},
+        "seasons": None if seasons is None else sorted(set(seasons)),
+    }
+    progress = _Progress(Location(source.spark, output), inputs)
+    remaining = list(dropwhile(progress.is_finished, _stages(source, output, seasons)))
+    progress.withdraw(remaining)
+    for name, summary in progress.finished.items():
+        report_skipped(summary.get("skipped", []))
+        log.info("Stage %s was already finished, with %d rows", name, summary["rows"])
+
+    for stage in remaining:
+        summary = stage.run()
+        progress.finish(stage, summary)
+        log.info("Stage %s finished with %d rows", stage.name, summary["rows"])
+
+    metrics = read_csv(source.spark, f"{output}/{METRICS_FOLDER}", DRIVER_METRICS)
+    return SeasonRun(metrics, progress.finished, [stage.name for stage in remaining])

@@ -15,7 +15,7 @@ from tests.builders import settings, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     local = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -83,11 +83,14 @@ def test_a_restart_goes_on_after_the_last_finished_stage(spark, tmp_path, monkey
 
     resumed = season.run_season(source, str(output))
     assert resumed.executed == ["lap_facts", "reports"]
-    assert [summary["rows"] for summary in resumed.summaries.values()] == [5, 5, 8, 1]
+    assert [resumed.summaries[stage]["rows"] for stage in STAGES] == [5, 5, 8, 1]
     assert [each["race_name"] for each in resumed.summaries["race_laps"]["skipped"]] == ["Absent Grand Prix"]
     assert resumed.metrics.first().total_laps == len(read_season(output / "lap_facts", 2024)) == 8
     assert season.run_season(source, str(output)).executed == []
 
+    next((output / "driver_clusters").rglob("part-*.csv")).write_text("")
+    assert season.run_season(source, str(output)).executed == ["reports"]
+
     tiny_season(tmp_path / "in", laps=7)
     with_new_input = season.run_season(source, str(output))
     assert (with_new_input.executed, with_new_input.metrics.first().total_laps) == (STAGES, 12)
