@@ -52,7 +52,7 @@ def trim_cutoffs(counts: DataFrame, keys: Sequence[str] = EXPORT, percent: int =
 
 
 class LapTimes(NamedTuple):
-    """All that cleaning must know about whole exports before it can judge a single lap."""
+    """All that cleaning must know about whole exports before it can decide on a single lap."""
 
     counts: DataFrame
     cutoffs: DataFrame
