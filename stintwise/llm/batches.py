@@ -56,13 +56,15 @@ def map_column(
     new = StructType.fromDDL(added)
     rows = rows.drop(*(name for name in new.names if name != column))
     schema = StructType([*rows.drop(column).schema, *new])
-    names = schema.names
+    # Spark can't hand a column to Python under a name that needs quoting, so the columns go by number.
+    names, numbers = schema.names, [f"column{number}" for number in range(len(rows.columns))]
+    source = numbers[rows.columns.index(column)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column, size):
-            yield pa.record_batch([*batch.drop_columns(column).columns, *compute(batch[column])], names)
+        for batch in slices(batches, source, size):
+            yield pa.record_batch([*batch.drop_columns(source).columns, *compute(batch[source])], names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.toDF(*numbers).mapInArrow(run, schema)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

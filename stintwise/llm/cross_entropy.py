@@ -51,7 +51,7 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct lower-cased words, which of them each word of the texts is, and its text."""
-    split = pc.utf8_split_whitespace(texts)
+    split = pc.ascii_split_whitespace(texts)
     coded = pc.dictionary_encode(pc.list_flatten(split))
     spellings = pc.utf8_lower(coded.dictionary).cast(pa.large_binary())
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False)), np.uint64)
@@ -208,7 +208,7 @@ def cross_entropy_difference(
     """Each row's id, ``n_tokens``, its loss in bits per token under each model, and their difference.
 
     ``score`` is ``target_entropy`` less ``background_entropy``, so lower is more like the target. To aim at
-    texts from outside the corpus, add them to `docs`. Tokens are lower-cased runs of anything but white space,
+    texts from outside the corpus, add them to `docs`. Tokens are the lower-cased words between ASCII white space,
     plus one for the end. The vocabulary is the words that the target has `min_count` times and as at least
     `min_share` of its words; all others are counted and scored as one unknown word.
 

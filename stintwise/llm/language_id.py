@@ -96,11 +96,8 @@ def _host_priors(evidence: DataFrame, languages: list[str], overall: np.ndarray,
 
 
 def _declaration_likelihoods(votes: np.ndarray, strength: float) -> np.ndarray:
-    """P(declaration | language) from votes by declaration: a row per language declared, and a last for any other."""
-    count = votes.shape[1]
-    honest = _DECLARATION_TRUST * np.eye(count) + (1 - _DECLARATION_TRUST) / count
-    silent = (votes[-1].sum() + 1) / (votes.sum() + 2)
-    counts = votes + strength * np.vstack([(1 - silent) * honest, np.full(count, silent)])
+    """P(declaration | language), from the votes of the pages that declare each language, a row for each."""
+    counts = votes + strength * (_DECLARATION_TRUST * np.eye(len(votes)) + (1 - _DECLARATION_TRUST) / len(votes))
     return counts / counts.sum(axis=0)
 
 
@@ -133,7 +130,7 @@ def identify_languages(
     by_claim = dict(collect_small(_add_votes(evidence, ["claim"], "votes", "votes", len(languages))))
     votes = np.array([by_claim.get(claim, [0.0] * len(languages)) for claim in [*languages, None]])
     overall = (votes.sum(axis=0) + 1) / (votes.sum() + len(languages))
-    likelihoods = zip([*languages, None], _declaration_likelihoods(votes, strength).tolist())
+    likelihoods = [*zip(languages, _declaration_likelihoods(votes[:-1], strength)), (None, [1.0] * len(languages))]
     columns = StructType.fromDDL("claim string, claim_likelihoods array<double>")
 
     placed = salted_join(evidence, _host_priors(evidence, languages, overall, strength), "host", "id")
