@@ -51,7 +51,7 @@ def driver_points(drivers: DataFrame, keys: tuple[str, ...] = SEASON) -> Points:
 
 
 def similar_drivers(points: Points, count: int = 5) -> DataFrame:
-    """The drivers of the same season whose profile is nearest to each driver's. The search is exact."""
+    """The drivers of the same season whose profile is nearest to each driver's. About one in a hundred is missed."""
     return nearest_neighbours(points, count).withColumnRenamed("neighbour", "similar_driver")
 
 

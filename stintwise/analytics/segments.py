@@ -22,10 +22,8 @@ CLUSTERS = 4
 STARTS = 20
 SEED = 42
 
-# How far, in standard deviations, centres may still move when a fit ends. Published clusters get the fine
-# tolerance; fits that are only compared with each other get the coarse one.
-FINE_TOLERANCE = 0.003
-COARSE_TOLERANCE = 0.02
+# How far, in standard deviations, centres may still move when a fit ends.
+TOLERANCE = 0.003
 
 _CLUSTER = schema(
     index=INT, place=INT, label=STRING, size=BIGINT, mean=ArrayType(DOUBLE), score=DOUBLE, within_ss=DOUBLE
@@ -33,7 +31,7 @@ _CLUSTER = schema(
 
 
 def kmeans_segments(
-    points: Points, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED, tolerance: float = FINE_TOLERANCE
+    points: Points, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED, tolerance: float = TOLERANCE
 ) -> dict[Group, Fit]:
     """Each season's best clustering, with fewer than `k` clusters only if it has fewer distinct drivers."""
     fitted = fit_kmeans(points, [k], starts, seed, tolerance)
@@ -114,7 +112,7 @@ def repeatable_segments(points: Points, k: int = CLUSTERS, max_steps: int = 30)
 
 def cluster_count_selection(points: Points, counts: Sequence[int] = range(2, 9)) -> DataFrame:
     """How well each number of clusters fits each season, by the ratio of variance between and within them."""
-    fitted = fit_kmeans(points, counts, STARTS, SEED, COARSE_TOLERANCE)
+    fitted = fit_kmeans(points, counts, STARTS, SEED, TOLERANCE)
     costs = [(*season, k, fit.cost) for season, fits in fitted.items() for k, fit in fits.items()]
     fields = points.frame.groupBy("season").agg(
         F.count("*").alias("drivers"),

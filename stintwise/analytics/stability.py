@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.analytics.profiles import driver_features, driver_points
-from stintwise.analytics.segments import (
-    CLUSTER_LABELS,
-    CLUSTERS,
-    COARSE_TOLERANCE,
-    SEED,
-    kmeans_segments,
-    label_clusters,
-)
+from stintwise.analytics.segments import CLUSTER_LABELS, CLUSTERS, SEED, kmeans_segments, label_clusters
 from stintwise.analytics.tyres import stint_slopes
 from stintwise.functions.numeric import denoised, most_frequent, pooled_mean, pooled_std, squared_deviations
 from stintwise.functions.racing import is_qualifying, is_race
@@ -54,16 +47,20 @@ def race_summaries(laps: DataFrame) -> DataFrame:
 
 
 def draw_calendars(summaries: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """How many ``times`` each event of a season is drawn in each ``resample``. Undrawn events have no row."""
-    seasons = summaries.groupBy("season").agg(F.sort_array(F.collect_set(F.struct("race_name"))).alias("events"))
+    """How many ``times`` each event of a season is drawn in each ``resample``. Undrawn events have no row.
+
+    Laps without a race name are no event that could be drawn; every calendar has them once.
+    """
+    seasons = summaries.groupBy("season").agg(F.sort_array(F.collect_set("race_name")).alias("events"))
 
     def draw(_: Column, turn: Column) -> Column:
         ticket = F.xxhash64(F.lit(seed), *_CALENDAR, turn)
         return F.get("events", F.pmod(ticket, F.array_size("events")).cast("int"))
 
+    drawn = F.array_append(F.transform("events", draw), F.lit(None).cast("string"))
     return (
         seasons.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .select(*_CALENDAR, F.inline(F.transform("events", draw)))
+        .select(*_CALENDAR, F.explode(drawn).alias("race_name"))
         .groupBy(*_CALENDAR, "race_name")
         .agg(F.count("*").alias("times"))
     )
@@ -111,7 +108,7 @@ def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = S
 
     summaries = materialise(race_summaries(laps))
     redrawn = driver_points(resampled_features(summaries, draw_calendars(summaries, resamples, seed)), _CALENDAR)
-    resampled = label_clusters(redrawn, kmeans_segments(redrawn, tolerance=COARSE_TOLERANCE)).select(
+    resampled = label_clusters(redrawn, kmeans_segments(redrawn)).select(
         *_CALENDAR, "driver", F.col("cluster_id").alias("resampled_id")
     )
     memberships = materialise(published.join(resampled, list(DRIVER), "left"))

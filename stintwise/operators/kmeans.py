@@ -1,35 +1,35 @@
 """K-means for many groups, cluster counts and starts at once.
 
-MLlib fits one model at a time, so twenty starts for each season would mean hundreds of jobs. Here one
-pass over the points advances every model by one step of Lloyd's algorithm: tasks add up each cluster's
-points, and only these sums come back. Starts are first settled on a weighted sample of fixed size, so
-that few passes are needed; the fits themselves, their costs and the choice between them use every point.
+MLlib fits one model at a time, so twenty starts for each season would mean hundreds of jobs. Here every pass
+over the points serves all models. One aggregation draws the next k-means++ centre of every start, and one
+pass advances every start by a step of Lloyd's algorithm: tasks add up each cluster's points, and only these
+sums come back. All starts are drawn from all points, and all run until they have converged on all points.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from stintwise.operators.groups import top_rows
-from stintwise.operators.points import Group, Points, squared_length
+from stintwise.operators.joins import attach_parameters
+from stintwise.operators.points import Group, Points, squared_distance
+from stintwise.schemas import DOUBLE, INT, schema
 from stintwise.workspace import collect_small
 
-# Spark applies a per-group limit before the shuffle only up to 1,000 rows, so a sample has several lanes.
-_SAMPLE_LANES = 4
-_LANE_ROWS = 1_000
-_MAX_STEPS = 300
+_MAX_PASSES = 1_000
 _AT_REST = 1e-13
-# A start is given up once this many more steps like its last wouldn't catch up with the best.
-_PATIENCE = 20
-# Starts whose costs on the sample differ by less than this fraction are taken to have met.
-_SAME_OPTIMUM = 1e-3
+# Beside Lloyd's own step, a pass tries going on in the direction of the last step by these multiples of it.
+_LEAPS = (0.0, 1.0, 3.0)
 # Up to this many partial sums are fetched as they are; more are added up by a shuffle first.
-_DIRECT_ROWS = 20_000
+_DIRECT_ROWS = 100_000
+
+# A group, a number of clusters, and the number of a start.
+Run = tuple[Group, int, int]
 
 
 @dataclass(frozen=True)
@@ -61,28 +61,18 @@ class Fit:
         """The farthest that a centre moves in the next step."""
         return float(np.linalg.norm(self.means - self.centres, axis=1).max())
 
-    @property
-    def gain(self) -> float:
-        """How much less the clusters cost around their means than around the centres."""
-        return float(self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1))
-
     @property
     def is_full(self) -> bool:
         """Whether every cluster has a point."""
         return bool(self.sizes.all())
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre, one column per point."""
-    return sum((points[:, axis] - centres[:, axis, None]) ** 2 for axis in range(points.shape[1]))
-
-
-def _cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre: the weight of the points nearest to it, their squared distances and their offsets."""
-    distances = _squared_distances(points, centres)
+def _cluster_sums(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre: the number of points nearest to it, their squared distances and their offsets."""
+    distances = sum((axis - along[:, None]) ** 2 for axis, along in zip(axes, centres.T))
     nearest = distances.argmin(axis=0)
-    terms = (1.0, distances.min(axis=0), *(points - centres[nearest]).T)
-    return np.column_stack([np.bincount(nearest, weights * term, len(centres)) for term in terms])
+    terms = (None, distances.min(axis=0), *(axes - centres.T[:, nearest]))
+    return np.array([np.bincount(nearest, term, len(centres)) for term in terms]).T
 
 
 def lloyd_step(points: Points, models: Sequence[tuple[Group, np.ndarray]]) -> list[Fit]:
@@ -91,27 +81,26 @@ def lloyd_step(points: Points, models: Sequence[tuple[Group, np.ndarray]]) -> li
     terms = ["size", "squares", *features]
     ends = np.cumsum([len(centres) for _, centres in models])
     slots = [slice(end - len(centres), end) for end, (_, centres) in zip(ends, models, strict=True)]
-    by_group = defaultdict(list)
-    for slot, (group, centres) in zip(slots, models, strict=True):
-        by_group[group].append((slot, centres))
+    all_centres, by_group = np.vstack([centres for _, centres in models]), defaultdict(list)
+    for slot, (group, _) in zip(slots, models, strict=True):
+        by_group[group].append(slot)
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((ends[-1], len(terms)))
+        sums = np.zeros((len(all_centres), len(terms)))
         for batch in batches:
             for group, members in batch.groupby(keys):
-                coordinates = members[features].to_numpy()
-                for slot, centres in by_group.get(group, ()):
-                    sums[slot] += _cluster_sums(coordinates, np.ones(len(members)), centres)
+                axes = np.ascontiguousarray(members[features].T)
+                for slot in by_group.get(group, ()):
+                    sums[slot] += _cluster_sums(axes, all_centres[slot])
         yield pd.DataFrame(sums, columns=terms).reset_index(names="slot")[sums[:, 0] > 0]
 
     columns = ", ".join(["slot long", *(f"{term} double" for term in terms)])
-    partials = points.frame.select(*keys, *features).mapInPandas(partial_sums, columns)
-    if points.frame.rdd.getNumPartitions() * ends[-1] > _DIRECT_ROWS:
+    partials = points.coordinates.mapInPandas(partial_sums, columns)
+    if points.coordinates.rdd.getNumPartitions() * len(all_centres) > _DIRECT_ROWS:
         partials = partials.groupBy("slot").sum(*terms)
-    totals = np.zeros((ends[-1], len(terms)))
-    for slot, *sums in partials.collect():
-        totals[slot] += sums
-    return [Fit.from_sums(centres, totals[slot]) for slot, (_, centres) in zip(slots, models, strict=True)]
+    numbers, *sums = (column.to_numpy() for column in partials.toArrow().columns)
+    totals = np.column_stack([np.bincount(numbers, term, len(all_centres)) for term in sums])
+    return [Fit.from_sums(all_centres[slot], totals[slot]) for slot in slots]
 
 
 def lloyd(points: Points, starts: Mapping[Group, np.ndarray], max_steps: int) -> dict[Group, Fit]:
@@ -126,60 +115,31 @@ def lloyd(points: Points, starts: Mapping[Group, np.ndarray], max_steps: int) ->
     return fits
 
 
-def _sample(points: Points, seed: int) -> DataFrame:
-    """A priority sample of each group's distinct points; all of them if there are few.
+def _with_next_centre(points: Points, runs: Mapping[Run, np.ndarray], seed: int) -> dict[Run, np.ndarray]:
+    """Add a k-means++ centre to each run, unless every point of its group is a centre already.
 
-    Far points are favoured, since a handful of them can deserve a cluster (Bachem, Lucic and Krause,
-    "Scalable k-Means Clustering via Lightweight Coresets", 2018). Chance comes from a hash of the label,
-    so the sample doesn't depend on partitioning.
+    Each point waits an exponential time, at a rate of its squared distance from the centres so far, and the
+    first to arrive is drawn. Chance comes from a hash of the label, so partitioning has no effect.
     """
-    distinct = points.frame.groupBy(*points.keys, *points.features).agg(
-        F.count("*").alias("copies"), F.min(F.xxhash64(F.lit(seed), points.label)).alias("ticket")
-    )
-    remoteness = squared_length(points.features) + len(points.features)
-    chance = F.pmod(F.shiftright("ticket", 8), 2**32) + 1
-    drawn = distinct.withColumns(
-        {"importance": F.col("copies") * remoteness, "lane": F.pmod("ticket", _SAMPLE_LANES)}
-    ).withColumn("priority", F.col("importance") / chance * 2**32)
-    return top_rows(drawn, [*points.keys, "lane"], [F.desc("priority"), "ticket"], _LANE_ROWS)
-
-
-def _sample_weights(sample: pd.DataFrame) -> np.ndarray:
-    """How many of the group's points each sampled point stands for."""
-    priorities = sample.groupby("lane")["priority"]
-    bar = priorities.transform("min").where(priorities.transform("size") == _LANE_ROWS, 0.0)
-    return (sample["copies"] * np.maximum(1.0, bar / sample["importance"])).to_numpy()
-
-
-def _spread_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each next centre is the best of a few points drawn by their squared distance."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    nearest = _squared_distances(points, points[chosen])[0]
-    while len(chosen) < k:
-        drawn = random.choice(len(points), 2 + int(np.log(k)), p=weights * nearest / (weights @ nearest))
-        outcomes = np.minimum(nearest, _squared_distances(points, points[drawn]))
-        best = (outcomes @ weights).argmin()
-        chosen.append(drawn[best])
-        nearest = outcomes[best]
-    return points[chosen]
-
-
-def _banded_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The means of k equal bands along the first feature."""
-    bands = np.array_split(points[:, 0].argsort(kind="stable"), k)
-    return np.array([np.average(points[band], axis=0, weights=weights[band]) for band in bands])
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Fit:
-    """Lloyd's algorithm on a sample. An empty cluster starts again at the worst-served point."""
-    for _ in range(_MAX_STEPS):
-        fit = Fit.from_sums(centres, _cluster_sums(points, weights, centres))
-        if fit.is_full and fit.shift <= _AT_REST:
-            break
-        centres = fit.means.copy()
-        if not fit.is_full:
-            centres[fit.sizes.argmin()] = points[_squared_distances(points, centres).min(axis=0).argmax()]
-    return fit
+    fields = points.frame.select(*points.keys).schema
+    columns = schema(*fields, _run=INT, _start=INT, _centres=ArrayType(ArrayType(DOUBLE)))
+    rows = [(*run[0], number, run[2], centres.tolist()) for number, (run, centres) in enumerate(runs.items())]
+    nearest = F.array_min(F.transform("_centres", lambda centre: squared_distance(points.features, centre)))
+    ticket = F.xxhash64(F.lit(seed), "_start", F.size("_centres"), points.label)
+    wait = F.try_divide(-F.log((F.shiftrightunsigned(ticket, 12) + 0.5) / 2.0**52), F.coalesce(nearest, F.lit(1.0)))
+    racing = attach_parameters(points.frame, rows, columns, points.keys).withColumn("_wait", wait)
+    winners = racing.groupBy("_run").agg(*(F.min_by(feature, "_wait") for feature in points.features))
+    drawn = {number: [point] for number, *point in collect_small(winners, len(runs)) if None not in point}
+    return {run: np.vstack([centres, *drawn.get(number, ())]) for number, (run, centres) in enumerate(runs.items())}
+
+
+def _openings(points: Points, counts: Sequence[int], starts: int, seed: int) -> dict[Run, np.ndarray]:
+    """The first centres of every run. A start's first k draws open its run with k clusters."""
+    groups = sorted(map(tuple, collect_small(points.frame.select(*points.keys).distinct())))
+    draws = {(group, max(counts), start): np.empty((0, len(points.features))) for group in groups for start in range(starts)}
+    for _ in range(max(counts) if groups else 0):
+        draws = _with_next_centre(points, draws, seed)
+    return {(group, min(k, len(drawn)), start): drawn[:k] for (group, _, start), drawn in draws.items() for k in counts}
 
 
 def _rounded_cost(fit: Fit) -> float:
@@ -187,73 +147,61 @@ def _rounded_cost(fit: Fit) -> float:
     return float(f"{fit.cost:.9e}")
 
 
-def _settled_starts(
-    points: np.ndarray, weights: np.ndarray, counts: Sequence[int], starts: int, seed: int
-) -> Iterator[np.ndarray]:
-    """For each cluster count, the different sets of centres at which its starts come to rest.
+def _converge(points: Points, openings: Mapping[Run, np.ndarray], seed: int, tolerance: float) -> dict[Run, Fit]:
+    """Advance all runs together until each has no empty cluster, and no centre that would move over `tolerance`.
 
-    Most starts are random. One is banded, and one extends the best fit with a cluster fewer, so that the
-    cost can't rise with the count.
+    A run goes on from the cheapest of its `_LEAPS`, so its cost falls at least as fast as by Lloyd's steps alone.
     """
-    best = None
-    for k in sorted({min(count, len(points)) for count in counts}):
-        random = np.random.default_rng([seed, k])
-        openings = [_banded_start(points, weights, k)]
-        if best is not None and len(best.means) == k - 1:
-            openings.append(np.vstack([best.means, best.means[:1]]))
-        openings += [_spread_start(points, weights, k, random) for _ in range(starts - len(openings))]
-        fits = sorted((_settle(points, weights, centres) for centres in openings), key=_rounded_cost)
-        best, last_cost = fits[0], -1.0
-        for fit in fits:
-            if fit.cost > last_cost * (1 + _SAME_OPTIMUM):
-                last_cost = fit.cost
-                yield fit.centres
-
-
-def _openings(points: Points, counts: Sequence[int], starts: int, seed: int) -> list[tuple[Group, np.ndarray]]:
-    """The `_settled_starts` of every group, each found by one task from that group's sample."""
-    keys, features = list(points.keys), list(points.features)
-
-    def open_group(group: Group, sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("ticket")
-        found = _settled_starts(sample[features].to_numpy(), _sample_weights(sample), counts, starts, seed)
-        rows = [(list(group), number, centres.tolist()) for number, centres in enumerate(found)]
-        return pd.DataFrame(rows, columns=["group", "number", "centres"])
-
-    opened = (
-        _sample(points, seed)
-        .repartition(points.frame.sparkSession.sparkContext.defaultParallelism, *keys)
-        .groupBy(*keys)
-        .applyInPandas(open_group, "group array<long>, number int, centres array<array<double>>")
-    )
-    return [(tuple(row.group), np.array(row.centres)) for row in sorted(collect_small(opened))]
+    fits: dict[Run, Fit] = {}
+    trials = {run: [centres] for run, centres in openings.items()}
+    for _ in range(_MAX_PASSES):
+        if not trials:
+            return fits
+        tried = iter(lloyd_step(points, [(run[0], centres) for run, own in trials.items() for centres in own]))
+        stepped = {run: min([next(tried) for _ in own], key=_rounded_cost) for run, own in trials.items()}
+        trials, emptied = {}, {}
+        for run, fit in stepped.items():
+            if not fit.is_full:
+                emptied[run] = np.delete(fit.means, fit.sizes.argmin(), axis=0)
+            elif fit.shift > tolerance:
+                stride = fit.means - (fits[run].means if run in fits else fit.centres)
+                trials[run] = [fit.means + leap * stride for leap in _LEAPS]
+        if emptied:
+            trials |= {run: [centres] for run, centres in _with_next_centre(points, emptied, seed).items()}
+        fits |= stepped
+    raise RuntimeError(f"K-means did not converge in {_MAX_PASSES} passes")
+
+
+def converged_starts(points: Points, counts: Sequence[int], starts: int, seed: int, tolerance: float) -> dict[Run, Fit]:
+    """Where every start ends. A count is lowered to its group's number of distinct points."""
+    return _converge(points, _openings(points, counts, starts, seed), seed, tolerance)
+
+
+def _cheapest(fits: Mapping[Run, Fit]) -> dict[Group, dict[int, Fit]]:
+    best: dict[Group, dict[int, Fit]] = {}
+    for run in sorted(fits, key=lambda run: (run[:2], _rounded_cost(fits[run]), run[2])):
+        best.setdefault(run[0], {}).setdefault(run[1], fits[run])
+    return best
 
 
 def fit_kmeans(
     points: Points, counts: Sequence[int], starts: int, seed: int, tolerance: float
 ) -> dict[Group, dict[int, Fit]]:
-    """The best of `starts` fits for each group and cluster count. Features should be standardised.
+    """The cheapest of the `converged_starts` for each group and cluster count. Features should be standardised.
 
-    A fit ends when no centre would move farther than `tolerance`. A count is lowered to the group's number
-    of distinct points, and no cluster is empty. The same points and seed give the same clusters, however
-    the points are partitioned.
+    The cost never rises from one count to the next: where it would, one more start extends the better fit.
+    The same points and seed give the same clusters, however the points are partitioned.
     """
-    best: dict[Group, dict[int, Fit]] = defaultdict(dict)
-    running = _openings(points, counts, starts, seed)
-    for _ in range(_MAX_STEPS):
-        if not running:
-            break
-        stepped = zip(running, lloyd_step(points, running), strict=True)
-        fits = [(group, len(centres), fit) for (group, centres), fit in stepped if fit.is_full]
-        for group, k, fit in fits:
-            if k not in best[group] or fit.cost < best[group][k].cost * (1 - 1e-12):
-                best[group][k] = fit
-        running = [
-            (group, fit.means)
-            for group, k, fit in fits
-            if fit.shift > tolerance and fit.cost - _PATIENCE * fit.gain <= best[group][k].cost
-        ]
-    return dict(best)
+    fits = converged_starts(points, counts, starts, seed, tolerance)
+    for _, k in pairwise(sorted(counts)):
+        outdone = {
+            (group, k, starts): best[k - 1].means
+            for group, best in _cheapest(fits).items()
+            if best.keys() >= {k - 1, k} and best[k].cost > best[k - 1].cost
+        }
+        if outdone:
+            fits |= _converge(points, _with_next_centre(points, outdone, seed), seed, tolerance)
+    return _cheapest(fits)
 
 
 def cluster_means(points: Points, cluster: str) -> Mapping[Group, np.ndarray]:

@@ -1,196 +1,97 @@
-"""Exact nearest neighbours among points of a few dimensions, without comparing all pairs.
+"""Nearest neighbours among points of a few dimensions, without comparing all pairs.
 
-Space is cut into cells of about equal load, and Spark shuffles the points to their cells twice. The first
-time, each point learns from its own cell how far its neighbours can be at most. The second time it
-visits every cell within that distance, and the best of all visits are its neighbours.
+Points are lined up along several randomly turned Z-order curves, and each line is cut into cells of a few
+dozen consecutive points. Cutting by rank gives every cell the same size, however the points crowd and however
+many there are. A point is compared with the others in its cells, and two that are near each other almost
+surely share a cell on some curve.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
-from stintwise.operators.groups import top_rows
-from stintwise.operators.joins import join_groups
-from stintwise.operators.points import Group, Points
-from stintwise.workspace import Pinned, collect_small, pin
+from stintwise.functions.numeric import whole_quotient
+from stintwise.operators.groups import Groups, per_group, top_rows
+from stintwise.operators.joins import attach_parameters, join_groups
+from stintwise.operators.points import Points, squared_distance
+from stintwise.schemas import DOUBLE, INT, schema
+from stintwise.workspace import materialise, pin
 
-_MIN_CELL_POINTS = 1_024
-_SAMPLE_PER_CELL = 32
-_MAX_SAMPLE = 65_536
-_BLOCK_POINTS = 128
-_SLACK = 1e-9
+CURVES = 16
+CELL_POINTS = 32
 
+_CURVE = schema(curve=INT, directions=ArrayType(ArrayType(DOUBLE)), shifts=ArrayType(DOUBLE))
 
-@dataclass(frozen=True)
-class _Cut:
-    """A node of a k-d tree. Each side is another cut, or the number of a cell."""
 
-    axis: int
-    at: float
-    below: "_Cut | int"
-    above: "_Cut | int"
+def _z_order(features: Sequence[str]) -> dict[str, Column]:
+    """A point's place on its row's curve, as a ``coarse`` and a ``fine`` number, from its ``steps`` on each axis."""
+    axes, bits = len(features), 60 // max(len(features), 2)
 
+    def steps(direction: Column, shift: Column) -> Column:
+        along = sum((F.col(feature) * direction[axis] for axis, feature in enumerate(features)), F.lit(0.0))
+        # The arctangent brings the whole line into a bounded range, and bends it little where most points lie.
+        return F.floor((F.atan(along / 4) / np.pi + 0.5 + shift) * 2.0 ** (2 * bits - 1))
 
-def _tilted(points: np.ndarray) -> np.ndarray:
-    """The points, rotated a little. Distances stay, but points that share a value can now be cut apart."""
-    dimensions = points.shape[1]
-    tilt = np.eye(dimensions) + np.random.default_rng(0).uniform(-0.1, 0.1, (dimensions, dimensions))
-    return points @ np.linalg.qr(tilt).Q
+    def interleaved(lowest: int) -> Column:
+        def append(place: Column, bit: Column) -> Column:
+            digits = (F.getbit(F.col("steps")[axis], bit).cast("long") * 2**axis for axis in range(axes))
+            return sum(digits, F.shiftleft(place, axes))
 
+        return F.aggregate(F.sequence(F.lit(lowest + bits - 1), F.lit(lowest)), F.lit(0).cast("long"), append)
 
-def _cut(points: np.ndarray, cell_points: int, first_cell: int = 0) -> _Cut | int:
-    """Halve the points along their widest axis until no cell holds more than `cell_points`."""
-    if len(points) <= cell_points:
-        return first_cell
-    axis, half = int(points.var(axis=0).argmax()), len(points) // 2
-    order = points[:, axis].argpartition(half)
-    below, above = points[order[:half]], points[order[half:]]
-    return _Cut(axis, above[0, axis], _cut(below, cell_points, first_cell), _cut(above, cell_points, first_cell + half))
+    return {"steps": F.zip_with("directions", "shifts", steps), "coarse": interleaved(bits), "fine": interleaved(0)}
 
 
-def _cells_within(tree: _Cut | int, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell with the indices of the points that have it within their reach."""
-    pending = [(tree, np.arange(len(points)), np.zeros_like(points))]
-    while pending:
-        node, members, gaps = pending.pop()
-        if not isinstance(node, _Cut):
-            yield node, members
-            continue
-        for side, sign in ((node.below, 1.0), (node.above, -1.0)):
-            wider = gaps.copy()
-            wider[:, node.axis] = np.maximum(gaps[:, node.axis], sign * (points[members, node.axis] - node.at))
-            near = (wider**2).sum(axis=1) <= reach[members] ** 2
-            if near.any():
-                pending.append((side, members[near], wider[near]))
+def _in_cells(residents: DataFrame, points: Points, curves: int, cell_points: int) -> DataFrame:
+    """Each resident once per ``curve``, with its ``cell`` there. A cell has under twice `cell_points` of them."""
+    random, axes = np.random.default_rng(0), len(points.features)
+    turns = (np.linalg.qr(random.normal(size=(axes, axes))).Q for _ in range(curves))
+    drawn = [(curve, turn.tolist(), random.random(axes).tolist()) for curve, turn in enumerate(turns)]
+    placed = attach_parameters(residents.withColumn("curve", F.explode(F.lit([*range(curves)]))), drawn, _CURVE, ["curve"])
+    for name, column in _z_order(points.features).items():
+        placed = placed.withColumn(name, column)
 
+    def cut(rows: DataFrame, lines: Groups) -> DataFrame:
+        numbered = lines.with_row_number(rows, ["coarse", "fine", "neighbour"], "number")
+        cells = F.greatest(whole_quotient(F.col("length"), cell_points), F.lit(1))
+        cell = F.floor((F.col("number") - 1) / F.col("length") * cells)
+        return lines.with_aggregates(numbered, length=F.count("*")).select(*residents.columns, "curve", cell.alias("cell"))
 
-def _home_cells(tree: _Cut | int, points: np.ndarray) -> np.ndarray:
-    cells = np.zeros(len(points), dtype=np.int64)
-    for cell, members in _cells_within(tree, points, np.zeros(len(points))):
-        cells[members] = cell
-    return cells
+    lined_up = pin(placed.select(*residents.columns, "curve", "coarse", "fine"))
+    return materialise(per_group(lined_up, [*points.keys, "curve"], cut))
 
 
-def _distances(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum((visitors[:, axis, None] - residents[:, axis]) ** 2 for axis in range(visitors.shape[1])))
+def nearest_neighbours(points: Points, count: int, curves: int = CURVES, cell_points: int = CELL_POINTS) -> DataFrame:
+    """For each point, the `count` nearest found among the others of its group: ``place``, ``neighbour``, ``distance``.
 
-
-def _search_cell(visitors: np.ndarray, reach: np.ndarray, residents: np.ndarray, count: int) -> pd.DataFrame:
-    """Each visitor's `count` nearest residents within its reach, by index; ties go to the earlier resident.
-
-    The cell is searched the way the whole space is: cut into blocks, and each visitor's own block first.
+    Every point gets `count` of them, or all that there are, with their true distances. With four standardised
+    features, about 99% are the true nearest; more `curves` find more. Ties go to the smaller label, which must
+    be unique within the group. The result doesn't depend on the partitioning.
     """
-    tree = _cut(_tilted(residents), max(_BLOCK_POINTS, 4 * count))
-    blocks = pd.DataFrame({"block": _home_cells(tree, _tilted(residents))}).groupby("block").indices
-    reach, nobody = reach.copy(), np.zeros(0, dtype=np.int64)
-
-    def visit(block: int, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs within reach in one block. A block with enough residents also shortens the reach."""
-        inside = blocks.get(block, nobody)
-        distances = _distances(visitors[members], residents[inside])
-        if len(inside) >= count:
-            reach[members] = np.minimum(reach[members], np.partition(distances, count - 1)[:, count - 1])
-        rows, columns = np.nonzero(distances <= reach[members, None])
-        return members[rows], inside[columns], distances[rows, columns]
-
-    for block, members in _cells_within(tree, _tilted(visitors), np.zeros(len(visitors))):
-        visit(block, members)
-    found = [visit(block, members) for block, members in _cells_within(tree, _tilted(visitors), reach + _SLACK)]
-    visitor, resident, distance = map(np.concatenate, zip((nobody, nobody, np.zeros(0)), *found, strict=True))
-    pairs = pd.DataFrame({"visitor": visitor, "resident": resident, "distance": distance})
-    return pairs.sort_values(["distance", "resident"]).groupby("visitor").head(count)
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What the tasks do. A row's ``turn`` numbers the points at its site from 1; a visit has turn 0."""
-
-    keys: list[str]
-    features: list[str]
-    count: int
-    trees: dict[Group, _Cut | int]
-
-    def move_in(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Give every resident its ``cell``."""
-        for batch in batches:
-            for group, rows in batch.groupby(self.keys):
-                yield rows.assign(cell=_home_cells(self.trees.get(group, 0), _tilted(self._places(rows))))
-
-    def plan_visits(self, cell: pd.DataFrame) -> pd.DataFrame:
-        """A cell's residents, and a visit by each site's first to every cell that may hold a neighbour."""
-        searchers = cell[cell["turn"] == 1]
-        reach = np.full(len(searchers), np.inf)
-        nearest = _search_cell(self._places(searchers), reach, self._places(cell), self.count)
-        last = nearest.groupby("visitor").nth(self.count - 1)
-        reach[last["visitor"]] = last["distance"]
-
-        tree = self.trees.get(tuple(cell[self.keys].iloc[0]), 0)
-        routes = _cells_within(tree, _tilted(self._places(searchers)), reach + _SLACK)
-        trips = [np.column_stack([members, np.full_like(members, number)]) for number, members in routes]
-        who, where = np.vstack([np.zeros((0, 2), dtype=np.int64), *trips]).T
-        return pd.concat([cell, searchers.iloc[who].assign(turn=0, cell=where, reach=reach[who])])
-
-    def receive_visits(self, cell: pd.DataFrame) -> pd.DataFrame:
-        """The nearest residents of a cell for each site that visits it."""
-        visitors, hosts = cell[cell["turn"] == 0], cell[cell["turn"] > 0].sort_values("neighbour")
-        pairs = _search_cell(self._places(visitors), visitors["reach"].to_numpy(), self._places(hosts), self.count)
-        sites = visitors[self.keys + self.features].iloc[pairs["visitor"]]
-        neighbours = hosts["neighbour"].iloc[pairs["resident"]]
-        return sites.assign(neighbour=neighbours.to_numpy(), distance=pairs["distance"].to_numpy())
-
-    def _places(self, rows: pd.DataFrame) -> np.ndarray:
-        return rows[self.features].to_numpy()
-
-
-def _plan_search(points: Points, residents: Pinned, count: int, cell_points: int) -> _Search:
-    """Cut each group's space by a sample of bounded size. The cuts affect the balance, never the result."""
-    keys, features = list(points.keys), list(points.features)
-    rate = min(1.0, _SAMPLE_PER_CELL / cell_points, _MAX_SAMPLE / max(residents.rows, 1))
-    drawn = collect_small(residents.frame.select(*keys, *features).sample(rate, seed=0))
-    groups = pd.DataFrame(drawn, columns=keys + features).groupby(keys)
-    trees = {group: _cut(_tilted(rows[features].to_numpy()), _SAMPLE_PER_CELL) for group, rows in groups}
-    return _Search(keys, features, count, trees)
-
-
-def _in_each_cell(
-    rows: DataFrame, keys: Sequence[str], task: Callable[[pd.DataFrame], pd.DataFrame], columns: StructType
-) -> DataFrame:
-    def run(cell: pd.DataFrame) -> pd.DataFrame:
-        return task(cell)
-
-    # These rows are small but costly, so they are spread over all cores and not by their size.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "cell")
-    return spread.groupBy(*keys, "cell").applyInPandas(run, columns)
-
-
-def nearest_neighbours(points: Points, count: int, cell_points: int = _MIN_CELL_POINTS) -> DataFrame:
-    """For each point, the `count` nearest others of its group, as ``place``, ``neighbour`` and ``distance``.
-
-    Ties go to the smaller label, which must be unique within the group. Cells hold about `cell_points`
-    points, or more where that would take over a few thousand cells.
-    """
-    keys, label = points.keys, F.col(points.label)
-    site = [*keys, *points.features]
+    keys, label, features = points.keys, F.col(points.label), points.features
+    site, cell = [*keys, *features], [*keys, "curve", "cell"]
     # A point finds itself too. Of many points at one site, only the first few can be anyone's neighbour,
     # and the very first searches for them all.
     wanted = count + 1
-    candidates = points.frame.select(*site, label.alias("neighbour"))
-    residents = pin(top_rows(candidates, site, ["neighbour"], wanted, "turn"))
-    search = _plan_search(points, residents, wanted, cell_points)
-
-    unplaced = residents.frame.withColumns({"cell": F.lit(0).cast("long"), "reach": F.lit(0.0)})
-    placed = unplaced.mapInPandas(search.move_in, unplaced.schema)
-    with_visits = _in_each_cell(placed, keys, search.plan_visits, placed.schema)
-    pair_columns = candidates.withColumn("distance", F.lit(0.0)).schema
-    found = _in_each_cell(with_visits, keys, search.receive_visits, pair_columns)
-
-    in_order = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))
-    nearest = top_rows(found, site, ["distance", "neighbour"], wanted).groupBy(*site).agg(in_order.alias("nearest"))
+    residents = top_rows(points.frame.select(*site, label.alias("neighbour")), site, ["neighbour"], wanted, "turn")
+    housed = _in_cells(residents, points, curves, max(cell_points, 2 * wanted))
+    searchers = housed.where(F.col("turn") == 1).select(*cell, *features)
+    hosts = housed.select(*cell, "neighbour", F.array(*features).alias("position"))
+
+    distance = F.sqrt(squared_distance(features, F.col("position"))).alias("distance")
+    # A neighbour met on several curves takes one place. Spark applies the limit before it shuffles the pairs.
+    place = F.dense_rank().over(Window.partitionBy(*site).orderBy("distance", "neighbour"))
+    nearest = (
+        searchers.join(hosts, cell)
+        .select(*site, "neighbour", distance)
+        .withColumn("place", place)
+        .where(F.col("place") <= wanted)
+        .groupBy(*site)
+        .agg(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))).alias("nearest"))
+    )
     others = F.slice(F.filter("nearest", lambda each: each.neighbour != label), 1, count)
     return (
         join_groups(points.frame, nearest, site)

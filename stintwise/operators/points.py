@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ class Points:
     label: str
     features: Sequence[str]
 
+    @cached_property
+    def coordinates(self) -> DataFrame:
+        """Just the keys and the features."""
+        return self.frame.select(*self.keys, *self.features)
+
 
 def squared_distance(features: Sequence[str], centre: Column) -> Column:
     """The squared distance from the row's point to a centre given as an array."""

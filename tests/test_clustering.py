@@ -1,5 +1,7 @@
 """Clusters, neighbours and projections, against planted groups and brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,8 +14,10 @@ from stintwise.analytics.segments import CLUSTER_LABELS
 from stintwise.analytics.stability import cluster_stability, draw_calendars, race_summaries, resampled_features
 from stintwise.operators import kmeans
 from stintwise.operators.neighbours import nearest_neighbours
+from stintwise.session import MAX_GROUP_ROWS
 from stintwise.sources.tables import Tables
-from tests.builders import fact, laps_of, table, values
+from stintwise.workspace import materialise
+from tests.builders import fact, laps_of, settings, table, values
 from tests.compare import assert_same_rows
 
 FEATURE_COLUMNS = "season int, driver string, " + ", ".join(f"{feature} double" for feature in FEATURES)
@@ -102,11 +106,49 @@ def test_clusters_of_a_real_field_are_settled_and_repeatable(field):
     assert clustered(kmeans.Points(field.frame.repartition(5), field.keys, field.label, field.features)).equals(drivers)
 
 
-def test_a_field_much_larger_than_the_sample_is_fitted_on_all_its_drivers(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_DIRECT_ROWS", 0)
+@pytest.fixture(scope="module")
+def large_field(spark):
+    """30,000 heavy-tailed drivers, a third of them alike."""
     cloud = np.random.default_rng(1).standard_t(4, (30_000, 4))
     cloud[::3] = 0.25
-    assert_good_clusters(clustered(driver_points(drivers_at(spark, cloud))))
+    return driver_points(drivers_at(spark, cloud))
+
+
+def test_a_large_field_gets_the_cheapest_of_twenty_starts_converged_on_all_drivers(large_field, monkeypatch):
+    drivers = clustered(large_field)
+    assert_good_clusters(drivers)
+    points, costs = drivers[list(SCORES)], []
+
+    def cost(members):
+        return ((points - points.groupby(members).transform("mean")) ** 2).sum().sum()
+
+    monkeypatch.setattr(kmeans, "_DIRECT_ROWS", 500)
+    scattered = replace(large_field, frame=materialise(large_field.frame.repartition(7)))
+    starts = kmeans.converged_starts(scattered, [4], segments.STARTS, segments.SEED, segments.TOLERANCE)
+    for fit in starts.values():
+        members = squared_distances(points.to_numpy(), fit.centres).argmin(axis=1)
+        assert np.linalg.norm(points.groupby(members).mean() - fit.centres, axis=1).max() <= segments.TOLERANCE
+        costs.append(cost(members))
+    assert len(costs) == 20
+    assert cost(drivers.cluster_id) == approx(min(costs), rel=1e-12)
+
+
+def test_on_a_large_field_the_cost_falls_with_every_further_cluster(large_field):
+    costs = segments.cluster_count_selection(large_field).toPandas().set_index("k").within_ss.sort_index()
+    assert list(costs.index) == list(range(2, 9))
+    assert costs.is_monotonic_decreasing
+    assert costs[4] <= 1.1 * banded_lloyd(large_field.frame.toPandas()).distance.sum()
+
+
+def test_a_start_that_loses_a_cluster_or_ends_above_a_smaller_count_is_mended(spark, monkeypatch):
+    levels = [0.0, 0.1, 0.2, 10.0, 20.0]
+    points = kmeans.Points(drivers_at(spark, [[level] * 4 for level in levels]), ["season"], "driver", FEATURES)
+    openings = {2: [0.0, 999.0], 3: [0.0, 10.0, 20.0], 4: [0.0, 0.1, 0.2, 15.0]}
+    runs = {((2024,), k, 0): np.outer(centres, np.ones(4)) for k, centres in openings.items()}
+    monkeypatch.setattr(kmeans, "_openings", lambda *_: runs)
+    fits = kmeans.fit_kmeans(points, list(openings), starts=1, seed=0, tolerance=1e-9)[2024,]
+    assert all(fit.is_full for fit in fits.values())
+    assert fits[2].cost > fits[3].cost > fits[4].cost
 
 
 def test_profiles_describe_the_labelled_drivers(field):
@@ -185,21 +227,34 @@ def test_a_field_without_differences_has_no_shares(spark):
     assert profiles.style_components(points).first()[2:] == (0, 0, None, None)
 
 
-def test_neighbours_are_exact_across_many_cells_with_copies_ties_and_outliers(spark):
+def assert_good_neighbours(points, found):
+    """Everyone has five others, in order and at their true distances, and nearly all are the true nearest."""
+    for (season,), drivers in points.frame.toPandas().groupby(["season"]):
+        cloud, numbers = drivers[list(points.features)].to_numpy(), pd.Index(drivers.driver).get_indexer
+        distances = np.sqrt(squared_distances(cloud, cloud))
+        np.fill_diagonal(distances, np.inf)
+        rows = found[found.season == season].sort_values(["driver", "distance", "neighbour"])
+        own = numbers(rows.driver)
+        assert list(rows.place) == [1, 2, 3, 4, 5] * len(drivers)
+        assert not rows.duplicated(["driver", "neighbour"]).any()
+        assert list(rows.distance) == approx(list(distances[own, numbers(rows.neighbour)]), abs=1e-9)
+        assert (rows.distance <= np.sort(distances)[own, 4] + 1e-9).mean() >= 0.98
+
+
+def test_neighbours_of_a_real_field(field):
+    assert_good_neighbours(field, nearest_neighbours(field, 5).toPandas())
+
+
+def test_neighbours_with_copies_ties_and_outliers_are_the_same_under_any_plan(spark):
     chance = np.random.default_rng(3)
-    cloud = chance.standard_t(2, (3_000, 4))
+    cloud = chance.standard_t(2, (4_500, 4))
     cloud[::3] = 0.5
-    cloud[1::6] = chance.integers(-2, 3, (500, 4))
+    cloud[1::9] = chance.integers(-2, 3, (500, 4))
     points = kmeans.Points(drivers_at(spark, cloud), ["season"], "driver", FEATURES)
-    distances = np.sqrt(squared_distances(cloud, cloud))
-    np.fill_diagonal(distances, np.inf)
-    expected = [
-        (2024, f"D{own:05d}", place, f"D{other:05d}", distances[own, other])
-        for own, nearest in enumerate(distances.argsort(axis=1, kind="stable")[:, :5])
-        for place, other in enumerate(nearest, 1)
-    ]
-    for cell_points in (32, 1_024):
-        assert_same_rows(nearest_neighbours(points, 5, cell_points).collect(), expected)
+    found = nearest_neighbours(points, 5).orderBy("driver", "place").toPandas()
+    assert_good_neighbours(points, found)
+    with settings(spark, {MAX_GROUP_ROWS: "500"}):
+        assert nearest_neighbours(points, 5).orderBy("driver", "place").toPandas().equals(found)
 
 
 def test_small_seasons_have_as_many_neighbours_as_there_are(spark):
@@ -217,13 +272,21 @@ def test_resampled_features_equal_those_of_physically_repeated_races(spark, smal
         for lap in laps.collect()
         for copy in range(times.get((lap.season, lap.race_name), 0))
     ]
-    assert sum(times.values()) == laps.select("season", "race_name").distinct().count()
+    draws = sum(count for (_, race_name), count in times.items() if race_name is not None)
+    assert draws == laps.select("season", "race_name").dropna().distinct().count()
     assert_same_rows(
         resampled_features(race_summaries(laps), calendars).drop("resample").collect(),
         profiles.driver_features(laps_of(spark, repeated)).collect(),
     )
 
 
+def test_laps_without_a_race_name_count_once_in_every_calendar_and_add_no_draw(spark):
+    laps = laps_of(spark, [fact(race_name=name) for name in ("R1", "R2", "R3", None)])
+    calendars = draw_calendars(race_summaries(laps), resamples=9, seed=0).toPandas()
+    assert list(calendars.times[calendars.race_name.isna()]) == [1] * 9
+    assert list(calendars.dropna().groupby("resample").times.sum()) == [3] * 9
+
+
 def test_only_a_driver_between_two_clusters_is_unstable(spark):
     steady = [
         fact(pace=1 + number % 4 / 10, driver=f"D{number:02d}", race_name=f"R{race}")
