@@ -28,6 +28,9 @@ from stintwise.workspace import pin
 
 PACE_TOTALS = ("pace_coarse", "pace_fine", "laps")
 
+# Even a driver with two laps, for whom one resample in seven is empty, keeps well over 200 of these.
+RESAMPLES = 320
+
 
 def mean_pace(where: Column | None = None) -> Column:
     """Aggregate over laps: the mean normalised pace, of all of them or of those that meet a condition."""
@@ -180,7 +183,7 @@ def circuit_adjusted_consistency(laps: DataFrame) -> DataFrame:
     return competition_rank(drivers, SEASON, "within_race_std_sec", "within_race_rank")
 
 
-def pace_confidence_intervals(laps: DataFrame, resamples: int = 256, seed: int = 42) -> DataFrame:
+def pace_confidence_intervals(laps: DataFrame, resamples: int = RESAMPLES, seed: int = 42) -> DataFrame:
     """Each driver's mean pace with its standard error and a 95% bootstrap interval; null for one lap."""
     return bootstrap_mean_interval(laps, DRIVER, "normalized_pace", resamples, seed).toDF(
         *DRIVER, "total_laps", "avg_normalized_pace", "std_error", "pace_low", "pace_high"

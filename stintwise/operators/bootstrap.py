@@ -1,70 +1,48 @@
-"""Bootstrap intervals for the mean of every group."""
+"""Bootstrap intervals for the mean of every group, by Poisson weights (Hanley and MacGibbon, 2006).
 
+A resample takes each row a Poisson-distributed number of times, decided by a hash of the row's id. Rows
+never need to know of each other, so every resampled mean is a plain aggregate, whatever a group's size.
+"""
+
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.numeric import clamp, pooled_mean, pooled_std, squared_deviations, stable_mean
-from stintwise.operators.groups import split_by_size
-from stintwise.operators.joins import attach
-from stintwise.session import max_group_rows
-
-_DRAWS_AT_ONCE = 1 << 20
-
-
-def _resampled_means(values: Column, seed: Column, resamples: int) -> Column:
-    """The means of `resamples` draws with replacement from an array, each as large as the array."""
-
-    @F.pandas_udf("array<double>")
-    def resample(arrays: pd.Series, seeds: pd.Series) -> pd.Series:
-        def means(array: np.ndarray, own_seed: int) -> np.ndarray:
-            random, size = np.random.default_rng(own_seed % 2**64), len(array)
-            at_once = max(1, _DRAWS_AT_ONCE // size)
-            shapes = ((min(at_once, resamples - done), size) for done in range(0, resamples, at_once))
-            drawn = [array[random.integers(size, size=shape)].mean(axis=1) for shape in shapes]
-            return np.concatenate(drawn).clip(array.min(), array.max())
+from stintwise.functions.numeric import clamp, stable_mean
+from stintwise.operators.joins import join_groups
 
-        return pd.Series(map(means, arrays, seeds.tolist()), dtype=object)
+# A row is repeated once for this many resamples, which share its pass through the aggregation.
+_RESAMPLES_PER_COPY = 8
+_TICKET_BITS = 32
+# The tickets at which a Poisson(1) weight rises by one. Beyond 13, its probability is under one ticket.
+_STEPS = [round(2**_TICKET_BITS * share) for share in accumulate(1 / math.e / math.factorial(n) for n in range(13))]
 
-    return resample(values, seed)
-
-
-def _resample_groups(rows: DataFrame, keys: Sequence[str], value: str, resamples: int, seed: int) -> DataFrame:
-    """Summarise and resample groups that are known to be small. Sorting makes the draws repeatable."""
-    column = F.col(value)
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        stable_mean(column).alias("mean"),
-        squared_deviations(column).alias("squares"),
-        F.sort_array(F.collect_list(column)).alias("values"),
-    )
-    means = _resampled_means(F.col("values"), F.xxhash64(F.lit(seed), *keys), resamples)
-    return groups.withColumn("means", means).drop("values")
 
+def _poisson_weight(ticket: str) -> Column:
+    cases = " ".join(f"WHEN {ticket} < {step} THEN {weight}" for weight, step in enumerate(_STEPS))
+    return F.expr(f"CASE {cases} ELSE {len(_STEPS)} END")
 
-def _resample_in_shards(rows: DataFrame, keys: Sequence[str], value: str, resamples: int, seed: int) -> DataFrame:
-    """Deal oversized groups into random shards, resample each shard, and weight their means together.
 
-    The shards are large and alike, so this stratified bootstrap varies as the plain one does.
-    """
-    shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_group_rows(rows.sparkSession)).alias("shards"))
-    dealt = attach(rows, shards, keys).withColumn("shard", F.pmod(F.xxhash64("row_id"), F.col("shards")))
-    count, mean = F.col("rows"), F.col("mean")
+def resampled_means(rows: DataFrame, keys: Sequence[str], value: str, resamples: int, seed: int) -> DataFrame:
+    """A row for each group's ``resampled_mean`` in at least `resamples` resamples; null where none was drawn."""
+    lanes, copies = range(_RESAMPLES_PER_COPY), math.ceil(resamples / _RESAMPLES_PER_COPY)
+    hashes = (F.xxhash64(F.lit(seed), "row_id", F.col("copy") * _RESAMPLES_PER_COPY + lane) for lane in lanes)
+    tickets = {f"ticket{lane}": F.shiftrightunsigned(each, 64 - _TICKET_BITS) for lane, each in enumerate(hashes)}
+    weights = {f"weight{lane}": _poisson_weight(ticket) for lane, ticket in enumerate(tickets)}
+    means = (F.try_divide(F.sum(F.col(weight) * F.col(value)), F.sum(weight)) for weight in weights)
     return (
-        _resample_groups(dealt, [*keys, "shard"], value, resamples, seed)
-        .select(*keys, count, mean, "squares", F.posexplode("means").alias("resample", "drawn"))
-        .groupBy(*keys, "resample")
-        .agg(
-            F.sum(count).alias("rows"),
-            pooled_mean(count, mean).alias("mean"),
-            pooled_std(count, mean, F.col("squares")).alias("std"),
-            pooled_mean(count, F.col("drawn")).alias("drawn"),
-        )
-        .groupBy(*keys)
-        .agg(*(F.max(name).alias(name) for name in ("rows", "mean", "std")), F.collect_list("drawn").alias("means"))
+        # Ranges keep a small group in one task, so that its many sums are shuffled once, and cut up a large one.
+        rows.select(*keys, "row_id", value)
+        .repartitionByRange(*keys, "row_id")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        .withColumns(tickets)
+        .withColumns(weights)
+        .groupBy(*keys, "copy")
+        .agg(F.array(*means).alias("means"))
+        .select(*keys, F.explode("means").alias("resampled_mean"))
     )
 
 
@@ -74,23 +52,20 @@ def bootstrap_mean_interval(
     """Each group's ``rows``, ``mean``, ``std_error``, and the ``low`` and ``high`` ends of its interval.
 
     The rows need a unique ``row_id`` and a non-null value. The last three columns are null for one row.
+    Resamples that draw none of a group's rows don't count for it: one in seven for a group of two.
     """
-    small, large = split_by_size(rows.select(*keys, "row_id", value), keys)
-    std = F.sqrt(F.try_divide("squares", F.col("rows") - 1))
-    groups = _resample_groups(small, keys, value, resamples, seed).withColumn("std", std).drop("squares")
-    if large is not None:
-        groups = groups.unionByName(_resample_in_shards(large.frame, keys, value, resamples, seed))
-
-    def percentile(fraction: float) -> Column:
-        index, part = divmod(fraction * (resamples - 1), 1)
-        below, above = F.col("means")[int(index)], F.col("means")[int(index) + 1]
-        return F.when(F.col("rows") > 1, clamp(below + (above - below) * part, below, above))
-
-    return groups.withColumn("means", F.sort_array("means")).select(
-        *keys,
-        "rows",
-        "mean",
-        (F.col("std") / F.sqrt("rows")).alias("std_error"),
-        percentile((1 - confidence) / 2).alias("low"),
-        percentile((1 + confidence) / 2).alias("high"),
+    column, count = F.col(value), F.col("rows")
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("rows"),
+        stable_mean(column).alias("mean"),
+        (F.stddev_samp(column) / F.sqrt(F.count("*"))).alias("std_error"),
+        F.min(column).alias("lowest"),
+        F.max(column).alias("highest"),
+    )
+    tails = F.percentile("resampled_mean", [(1 - confidence) / 2, (1 + confidence) / 2]).alias("ends")
+    intervals = resampled_means(rows, keys, value, resamples, seed).groupBy(*keys).agg(tails)
+    ends = (
+        F.when(count > 1, clamp(F.col("ends")[side], F.col("lowest"), F.col("highest"))).alias(name)
+        for side, name in enumerate(("low", "high"))
     )
+    return join_groups(groups, intervals, keys).select(*keys, count, "mean", "std_error", *ends)

@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from stintwise.analytics.pace import pace_confidence_intervals
+from stintwise.analytics.pace import RESAMPLES, pace_confidence_intervals
 from stintwise.laps.feed_audits import field_sizes, field_sketches
+from stintwise.operators.bootstrap import resampled_means
 from stintwise.queries import cleaning, drivers, equivalent_sql, feed, teams
 from stintwise.session import MAX_GROUP_ROWS
-from tests.builders import fact, laps_of, settings
+from tests.builders import settings
 from tests.compare import assert_same_rows, connect
 
 
@@ -95,15 +96,22 @@ def near_normal_interval(result: pd.DataFrame) -> pd.Series:
     return ((low + 1.96).abs() <= 0.75) & ((high - 1.96).abs() <= 0.75)
 
 
-def test_a_driver_with_most_of_the_laps_is_resampled_in_shards_and_repeatably(spark):
-    paces = 1 + np.random.default_rng(0).random(3_000) / 10
-    laps = laps_of(
-        spark, [fact(pace=pace, driver="HOT" if number >= 60 else "COLD") for number, pace in enumerate(paces)]
+def test_a_huge_driver_gets_the_same_interval_under_any_partitioning(spark):
+    laps = spark.range(100_060).selectExpr(
+        "id AS row_id", "2024 AS season", "if(id < 60, 'COLD', 'HOT') AS driver", "1 + sin(id) / 10 AS normalized_pace"
     )
-    with settings(spark, {MAX_GROUP_ROWS: "200"}):
-        result, again = (pace_confidence_intervals(rows).orderBy("driver") for rows in (laps, laps.repartition(3)))
-    assert_same_rows(result.collect(), again.collect(), tolerance=1e-12)
-    result = result.toPandas()
-    assert list(result.total_laps) == [60, 2_940]
-    assert result.std_error[1] == approx(pd.Series(paces[60:]).sem(), abs=1e-12)
+    result = pace_confidence_intervals(laps.coalesce(1)).orderBy("driver").toPandas()
+    assert list(result.total_laps) == [60, 100_000]
+    assert result.std_error[1] == approx(pd.Series(np.sin(np.arange(60, 100_060)) / 10).sem(), abs=1e-12)
     assert near_normal_interval(result).all()
+    for partitions in (2, 7):
+        with settings(spark, {MAX_GROUP_ROWS: f"{partitions}00", "spark.sql.shuffle.partitions": str(partitions)}):
+            again = pace_confidence_intervals(laps.repartition(partitions)).collect()
+        assert_same_rows(again, list(result.itertuples(index=False)), tolerance=1e-12)
+
+
+def test_drivers_with_two_laps_still_get_two_hundred_resamples(spark):
+    laps = spark.range(1_000).selectExpr("id AS row_id", "id div 2 AS driver", "double(id) AS pace")
+    counts = resampled_means(laps, ["driver"], "pace", RESAMPLES, seed=42).dropna().groupBy("driver").count().toPandas()
+    assert len(counts) == 500
+    assert counts["count"].min() >= 200
