@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.analytics.pace import mean_pace, pace_of_totals, pace_totals, pooled_pace
-from stintwise.functions.numeric import clamp, denoised, dot_product, label_of_smallest
+from stintwise.functions.numeric import denoised, dot_product, label_of_smallest
 from stintwise.functions.racing import COMPOUNDS, DRY_COMPOUNDS, is_qualifying, is_race
 from stintwise.laps.selections import race_stint_laps
 from stintwise.operators.joins import attach
 from stintwise.schemas import DRIVER, SEASON, STINT
 from stintwise.workspace import collect_small, materialise
 
-# Lap counters beyond any race distance are faults. Left as they are, a few would outweigh all other laps.
-_LONGEST_RACE = 200
+_TOLERANCE = 1e-5
 
 
 class Forecast(NamedTuple):
@@ -27,8 +26,12 @@ class Forecast(NamedTuple):
     score: DataFrame
 
 
-def _counter(name: str) -> Column:
-    return clamp(F.col(name), F.lit(0), F.lit(_LONGEST_RACE))
+def _damped(counter: Column | str) -> Column:
+    """A count of laps on a scale that is nearly linear over a race distance, and logarithmic far beyond it.
+
+    Every count keeps a value of its own, but a few faulty ones can't outweigh all other laps.
+    """
+    return F.asinh(F.try_divide(counter, F.lit(25)))
 
 
 def _numbers(*features: Column) -> list[Column]:
@@ -45,11 +48,11 @@ def qualifying_form(laps: DataFrame) -> DataFrame:
 
 def _lap_features() -> list[Column]:
     """What is known about a race lap before it is driven."""
-    age, compound = _counter("lap_in_stint"), F.col("compound")
+    age, compound = _damped("lap_in_stint"), F.col("compound")
     return _numbers(
         F.col("form"),
-        _counter("lap_number"),
-        _counter("stint"),
+        _damped("lap_number"),
+        _damped("stint"),
         age,
         *map(F.isnull, ("form", "lap_number", "lap_in_stint")),
         *(compound == name for name in COMPOUNDS),
@@ -94,7 +97,7 @@ def race_pace_forecast(laps: DataFrame) -> Forecast:
 
 def stint_summaries(laps: DataFrame) -> DataFrame:
     """Each race stint's recorded compound, and ``features`` that describe it without using any compound."""
-    pace, lap = F.col("normalized_pace"), _counter("lap_number")
+    pace, lap = F.col("normalized_pace"), F.col("lap_number").cast("long")
     rarity = {name: -F.sum(F.when(F.col("compound") == name, 1)) for name in sorted(COMPOUNDS)}
     stints = (
         race_stint_laps(laps)
@@ -103,7 +106,7 @@ def stint_summaries(laps: DataFrame) -> DataFrame:
             F.count("*").alias("stint_laps"),
             label_of_smallest(rarity).alias("recorded_compound"),
             F.min(lap).alias("first_lap"),
-            F.max(lap).alias("last_lap"),
+            (F.max(lap) - F.min(lap)).alias("span"),
             mean_pace().alias("pace"),
             F.min(pace).alias("best_pace"),
             # A slope from two or three laps is mostly noise, so it is damped towards zero.
@@ -112,17 +115,16 @@ def stint_summaries(laps: DataFrame) -> DataFrame:
     )
     race = Window.partitionBy("season", "race_name", "driver")
     features = _numbers(
-        _counter("stint_laps"),
-        F.col("first_lap"),
-        F.col("last_lap") - F.col("first_lap"),
+        *map(_damped, ("stint_laps", "first_lap", "span")),
         F.col("wear"),
         F.col("stint") == 1,
         F.col("stint") == F.max("stint").over(race),
-        _counter("stint"),
-        F.max(_counter("stint")).over(race),
+        _damped("stint"),
+        _damped(F.max("stint").over(race)),
         *(denoised(F.col(name) - F.avg(name).over(race)) for name in ("pace", "best_pace")),
     )
-    return stints.select(*STINT, "stint_laps", "recorded_compound", F.array(*features).alias("features"))
+    described = stints.withColumn("features", F.array(*features))
+    return described.select(*STINT, "stint_laps", "span", "wear", "recorded_compound", "features")
 
 
 def _fitted_compound(training: DataFrame, labels: list[str], max_iterations: int) -> Column:
@@ -134,7 +136,10 @@ def _fitted_compound(training: DataFrame, labels: list[str], max_iterations: int
         return F.lit(labels[0])
     label = F.array_position(F.lit(labels), F.col("recorded_compound")) - 1
     examples = training.select(array_to_vector(F.col("features")).alias("features"), label.alias("label"))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=max_iterations).fit(examples)
+    regression = LogisticRegression(family="multinomial", regParam=1e-3, tol=_TOLERANCE, maxIter=max_iterations)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"The compound classifier did not converge in {max_iterations} iterations")
     lines = zip(labels, model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray(), strict=True)
     margins = (
         F.struct((dot_product("features", weights) + bias).alias("margin"), F.lit(name).alias("label"))
@@ -143,10 +148,11 @@ def _fitted_compound(training: DataFrame, labels: list[str], max_iterations: int
     return F.greatest(*margins)["label"]
 
 
-def infer_stint_compounds(laps: DataFrame, max_iterations: int = 25) -> Forecast:
+def infer_stint_compounds(laps: DataFrame, max_iterations: int = 2_000) -> Forecast:
     """Tell the compound of each stint of the latest season from its length, timing and lap times.
 
     The score is the accuracy on stints with a record. With no earlier record, nothing is predicted.
+    The fit runs until it has converged, and raises if `max_iterations` aren't enough for that.
     """
     stints, recorded = materialise(stint_summaries(laps)), F.col("recorded_compound")
     (latest,) = stints.agg(F.max("season")).first()

@@ -130,3 +130,15 @@ def test_two_compounds_are_told_apart_by_the_length_of_the_stint(spark):
     laps = laps_of(spark, stints(2023) + stints(2024, compound=None))
     predictions = forecasts.infer_stint_compounds(laps).predictions
     assert values(predictions, "predicted_compound") == {"SHORT": "SOFT", "LONG": "HARD"}
+
+
+def test_a_stint_late_in_a_very_long_race_keeps_its_span_and_wear(spark):
+    laps = [fact(pace=1 + lap / 1_000, lap_number=lap, stint=lap // 50) for lap in range(300)]
+    stints = forecasts.stint_summaries(laps_of(spark, laps)).collect()
+    assert [(each.span, each.wear) for each in stints] == [(49, approx(0.001, rel=1e-3))] * 6
+    assert len({each.features[1] for each in stints}) == 6
+
+
+def test_a_classifier_that_has_not_converged_says_so(laps):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        forecasts.infer_stint_compounds(laps, max_iterations=2)
