@@ -6,7 +6,7 @@ the newest entry and keep the newest row of each key, so they never see half a c
 """
 
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Sequence, Set
 from functools import reduce
 from typing import NamedTuple
@@ -21,23 +21,26 @@ from stintwise.operators.joins import join_groups, lookup
 from stintwise.schemas import BIGINT, BOOLEAN, EVENT, schema
 from stintwise.workspace import collect_small, literal_table
 
-Partition = tuple[int, ...]
+Partition = tuple[int | str, ...]
+
+# Layers are merged only if none holds more than this share of their rows, so a row is rewritten just a few times.
+_MERGE_SHARE = 1 / 3
 
 
 class _Layer(NamedTuple):
-    """A folder, the partitions written to it, and those of them that nothing has replaced since."""
+    """A folder, the rows written to it per partition, and those partitions that nothing has replaced since."""
 
     folder: str
-    written: frozenset[Partition]
+    written: dict[Partition, int]
     live: frozenset[Partition]
 
     @classmethod
     def from_json(cls, entry: list) -> "_Layer":
         folder, written, live = entry
-        return cls(folder, frozenset(map(tuple, written)), frozenset(map(tuple, live)))
+        return cls(folder, {tuple(partition): rows for partition, rows in written}, frozenset(map(tuple, live)))
 
     def to_json(self) -> list:
-        return [self.folder, sorted(self.written), sorted(self.live)]
+        return [self.folder, sorted(self.written.items()), sorted(self.live)]
 
 
 def _without(layers: Sequence[_Layer], partitions: Set[Partition]) -> list[_Layer]:
@@ -57,18 +60,29 @@ def _oldest_and_later(layers: Sequence[_Layer]) -> tuple[list[_Layer], list[_Lay
     return oldest, later
 
 
-def _deeper_than(layers: Sequence[_Layer], depth: int) -> set[Partition]:
-    depths = Counter(partition for layer in layers for partition in layer.live)
-    return {partition for partition, count in depths.items() if count > depth}
+def _worth_merging(layers: Sequence[_Layer], max_layers: int) -> list[_Layer]:
+    """Of each partition, the newest layers if they are more than `max_layers` and of like size."""
+    chosen = defaultdict(set)
+    for partition in frozenset().union(*(layer.live for layer in layers)):
+        sizes = {layer.folder: layer.written[partition] for layer in layers if partition in layer.live}
+        while sizes and max(sizes.values()) > _MERGE_SHARE * sum(sizes.values()):
+            del sizes[next(iter(sizes))]
+        for folder in sizes if len(sizes) > max_layers else ():
+            chosen[folder].add(partition)
+    return [layer._replace(live=frozenset(chosen[layer.folder])) for layer in layers if layer.folder in chosen]
+
+
+def _literal(value: int | str) -> str:
+    return f"CAST(X'{value.encode().hex()}' AS STRING)" if isinstance(value, str) else str(value)
 
 
 class StoredTable:
     """A keyed table with atomic commits, numbered from 0. One job may write it at a time.
 
     Committing a version that the table already has does nothing, which makes replayed micro-batches
-    harmless. A table without `keys` only ever gains rows. `partition_by` names whole-number columns that
-    are never null, and counts as part of the key. A partition is rewritten in one piece once it is spread
-    over more than `max_layers` layers.
+    harmless. A table without `keys` only ever gains rows. `partition_by` names number or text columns that
+    are never null, and counts as part of the key. Once a partition has more than `max_layers` small layers,
+    these are merged; its large ones are left alone.
     """
 
     def __init__(
@@ -78,7 +92,7 @@ class StoredTable:
         columns: StructType,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = EVENT,
-        max_layers: int = 16,
+        max_layers: int = 8,
     ) -> None:
         self.spark = spark
         self.columns = columns
@@ -108,33 +122,35 @@ class StoredTable:
             return self.read()
         keys = self._with_partition(keys)
         wanted = lookup(rows.select(*keys).distinct())
-        layers = _only(self._layers(), self._partitions_of(wanted.frame))
+        layers = _only(self._layers(), frozenset(self._partition_sizes(wanted.frame)))
         return self._current(layers, lambda stored: wanted.join_to(stored, keys, "semi"))
 
     def changed_partitions(self, version: int) -> Set[Partition]:
         """The partitions that a commit wrote to."""
-        return self._commit(version).written
+        return frozenset(self._commit(version).written)
 
     def changed_rows(self, version: int) -> DataFrame:
         """The rows that a commit inserted or replaced."""
         commit = self._commit(version)
-        return self._current(_only([commit], commit.written))
+        return self._current(_only([commit], commit.live))
 
     def merge(self, version: int, rows: DataFrame, deleting: DataFrame | None = None) -> None:
         """Remove the keys of `deleting`, then insert `rows` in place of any stored rows with their keys."""
         if version <= self.version:
             return
-        commit = self._write(version, rows, deleting)
+        commit = self._write(version, self._changes(rows, deleting))
         layers = [*self._layers(), commit]
-        if deep := _deeper_than(layers, self.max_layers):
-            layers = [*_without(layers, deep), self._write(version, self._current(_only(layers, deep)))]
+        if small := _worth_merging(layers, self.max_layers):
+            merged = {layer.folder: layer.live for layer in small}
+            layers = [layer._replace(live=layer.live - merged.get(layer.folder, set())) for layer in layers]
+            layers.append(self._write(version, self._newest(self._scan(small))))
         self._publish(version, commit, layers)
 
     def replace(self, version: int, rows: DataFrame, partitions: Set[Partition] | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of the table."""
         if version <= self.version:
             return
-        commit = self._write(version, rows)
+        commit = self._write(version, self._changes(rows))
         kept = [] if partitions is None else _without(self._layers(), partitions)
         self._publish(version, commit, [*kept, commit])
 
@@ -157,21 +173,29 @@ class StoredTable:
     def _with_partition(self, keys: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*self.partition_by, *keys]))
 
-    def _partitions_of(self, rows: DataFrame) -> frozenset[Partition]:
-        return frozenset(map(tuple, collect_small(rows.select(*self.partition_by).distinct())))
+    def _partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        return {row[:-1]: row[-1] for row in collect_small(rows.groupBy(*self.partition_by).count())}
 
-    def _write(self, version: int, rows: DataFrame, deleting: DataFrame | None = None) -> _Layer:
+    def _changes(self, rows: DataFrame, deleting: DataFrame | None = None) -> DataFrame:
         columns = (F.col(field.name).cast(field.dataType) for field in self.columns)
         changes = rows.select(*columns, F.lit(False).alias("_deleted"))
-        if deleting is not None:
-            removals = deleting.select(*self._with_partition(self.keys), F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+        if deleting is None:
+            return changes
+        removals = deleting.select(*self._with_partition(self.keys), F.lit(True).alias("_deleted"))
+        return changes.unionByName(removals, allowMissingColumns=True)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The last change to each key, be it a removal."""
+        keys = self._with_partition(self.keys)
+        return top_rows(changes, keys, [F.desc("_version"), "_deleted"]) if self.keys else changes
+
+    def _write(self, version: int, changes: DataFrame) -> _Layer:
         folder = f"{version:010d}-{uuid.uuid4().hex}"
         # Sorted files let Parquet's statistics skip the other partitions of a layer that holds several.
         in_order = changes.withColumn("_version", F.lit(version).cast(BIGINT)).sortWithinPartitions(*self.partition_by)
         in_order.write.parquet((self._data / folder).path)
-        partitions = self._partitions_of(self._files([folder]))
-        return _Layer(folder, partitions, partitions)
+        sizes = self._partition_sizes(self._files([folder]))
+        return _Layer(folder, sizes, frozenset(sizes))
 
     def _files(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._stored).parquet(*((self._data / folder).path for folder in folders))
@@ -180,8 +204,9 @@ class StoredTable:
         """All versions of the rows in the layers' live partitions."""
         folders = defaultdict(list)
         for layer in layers:
-            tests = (" AND ".join(map("{} = {}".format, self.partition_by, each)) for each in sorted(layer.live))
-            folders["true" if layer.live == layer.written else " OR ".join(tests)].append(layer.folder)
+            wanted = (map(_literal, partition) for partition in sorted(layer.live))
+            tests = (" AND ".join(map("{} = {}".format, self.partition_by, values)) for values in wanted)
+            folders["true" if layer.live == layer.written.keys() else " OR ".join(tests)].append(layer.folder)
         scans = [self._files(names).where(condition) for condition, names in folders.items()]
         return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], self._stored)
 
@@ -200,5 +225,5 @@ class StoredTable:
         if later:
             keys, changes = self._with_partition(self.keys), scan(later)
             unchanged = join_groups(rows, changes.select(*keys), keys, "anti")
-            rows = unchanged.union(top_rows(changes, keys, [F.desc("_version"), "_deleted"]))
+            rows = unchanged.union(self._newest(changes))
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -1,6 +1,6 @@
 """Live views of drivers: their season pace, their tyre wear, and their runs on track.
 
-Each record counts once, and a correction counts as a further lap. Sums are kept in whole microseconds, so
+Each record counts once, and a correction counts as a further lap. Times are summed in whole microseconds, so
 they are exact, and come out the same however the feed is cut into batches.
 """
 
@@ -26,8 +26,9 @@ from stintwise.schemas import (
     TIMESTAMP,
     schema,
 )
-from stintwise.sources.merges import accumulate, append_unseen
-from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable
+from stintwise.sources.merges import accumulate
+from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable, each_record_once
+from stintwise.workspace import materialise
 
 RUN_GAP_SECONDS = 300
 
@@ -39,57 +40,63 @@ def _exact(name: str) -> Column:
 class DriverPace(LiveTable):
     """Each driver's season pace and consistency.
 
-    A new fastest lap changes the pace of every earlier lap of its session. But the mean of times over one
-    baseline is their sum over that baseline, so sums per driver and session are all that must be kept.
+    A batch adds its laps to their drivers' sums. A new fastest lap also changes the pace of every earlier lap
+    of its session. But the sum of times over one baseline is their total over that baseline, so the change
+    follows from each driver's total in that one session.
     """
 
-    _LAPS = schema(*RECORD_COLUMNS, driver=STRING, lap_micros=BIGINT)
-    _SUMS = schema(*SESSION_COLUMNS, driver=STRING, laps=BIGINT, total=HUGEINT, squares=HUGEINT, best=BIGINT)
-    _PACE = schema(season=INT, driver=STRING, total_laps=BIGINT, avg_normalized_pace=DOUBLE, consistency_std_sec=DOUBLE)
+    _TOTALS = schema(*SESSION_COLUMNS, driver=STRING, total=HUGEINT)
+    _BASELINES = schema(*SESSION_COLUMNS, baseline=BIGINT, previous=BIGINT)
+    _PACE = schema(season=INT, driver=STRING, total_laps=BIGINT, pace=DOUBLE, total=HUGEINT, squares=HUGEINT)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counted = self._table("counted_laps", self._LAPS)
-        self.sums = self._table("session_sums", self._SUMS, ENTRANT, SEASON)
+        self.baselines = self._table("baselines", self._BASELINES, FEED_SESSION, SEASON)
+        self.totals = self._table("session_totals", self._TOTALS, partition_by=FEED_SESSION)
         self.pace = self._table("pace", self._PACE, DRIVER, SEASON)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         scored = timed_records(championship_rounds(feed).where(is_scored_session()))
-        return scored.where(is_counting_lap()).select(*self._LAPS.names)
+        return each_record_once(scored.where(is_counting_lap()).select("record_id", *ENTRANT, "lap_micros"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        time = _exact("lap_micros")
-        summary = (
-            append_unseen(self.counted, batch_id, batch)
-            .groupBy(*ENTRANT)
-            .agg(
-                F.count("*").alias("laps"),
+        time, total = _exact("lap_micros"), F.col("total").cast(DOUBLE)
+        added = materialise(
+            batch.groupBy(*ENTRANT).agg(
+                F.count("*").alias("total_laps"),
                 F.sum(time).alias("total"),
                 F.sum(time * time).alias("squares"),
                 F.min("lap_micros").alias("best"),
             )
         )
-        accumulate(self.sums, batch_id, summary, {"laps": F.sum, "total": F.sum, "squares": F.sum, "best": F.min})
-        seasons = self.sums.changed_partitions(batch_id)
-        self.pace.replace(batch_id, self._season_pace(self.sums.read(seasons)), seasons)
-
-    @staticmethod
-    def _season_pace(sums: DataFrame) -> DataFrame:
-        baselines = sums.groupBy(*FEED_SESSION).agg(F.min("best").alias("baseline"))
-        laps, total = F.sum("laps"), F.sum("total")
-        spread = (laps * F.sum("squares") - total * total).cast(DOUBLE)
-        return (
-            attach(having(sums, "driver"), baselines, FEED_SESSION)
-            .groupBy(*DRIVER)
-            .agg(
-                laps.alias("total_laps"),
-                (F.sum(F.col("total").cast(DOUBLE) / F.col("baseline")) / laps).alias("avg_normalized_pace"),
-                seconds(F.sqrt(F.try_divide(spread / laps, laps - 1))).alias("consistency_std_sec"),
-            )
-        )
+        moved = having(self._lower_baselines(added, batch_id), "previous")
+        added, pace = having(added, "driver"), total / F.col("baseline")
+        changes = attach(added, self.baselines.read(), FEED_SESSION).withColumn("pace", pace).select(*self._PACE.names)
+        if not moved.isEmpty():
+            earlier = attach(self.totals.read_matching(moved, FEED_SESSION), moved, FEED_SESSION)
+            repriced = earlier.select(*DRIVER, (pace - total / F.col("previous")).alias("pace"))
+            changes = changes.unionByName(repriced, allowMissingColumns=True)
+        accumulate(self.pace, batch_id, changes, dict.fromkeys(("total_laps", "pace", "total", "squares"), F.sum))
+        # This comes last, so that a replayed batch doesn't take its own laps for earlier ones.
+        self.totals.merge(batch_id, added)
+
+    def _lower_baselines(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the baselines that a batch sets or beats, each with the ``previous`` one."""
+        known = self.baselines.read().select(*FEED_SESSION, F.col("baseline").alias("previous"))
+        offered = added.groupBy(*FEED_SESSION).agg(F.min("best").alias("baseline"))
+        is_lower = F.isnull("previous") | (F.col("baseline") < F.col("previous"))
+        self.baselines.merge(batch_id, offered.join(known, list(FEED_SESSION), "left").where(is_lower))
+        return self.baselines.changed_rows(batch_id)
 
     def read(self) -> DataFrame:
-        return self.pace.read()
+        laps, total = F.col("total_laps"), F.col("total")
+        spread = (laps * F.col("squares") - total * total).cast(DOUBLE)
+        return self.pace.read().select(
+            *DRIVER,
+            laps,
+            F.greatest(F.col("pace") / laps, F.lit(1.0)).alias("avg_normalized_pace"),
+            seconds(F.sqrt(F.try_divide(spread / laps, laps - 1))).alias("consistency_std_sec"),
+        )
 
 
 class StintDegradation(LiveTable):
@@ -105,27 +112,21 @@ class StintDegradation(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, min_laps: int = 3) -> None:
         super().__init__(spark, folder)
         self.min_laps = min_laps
-        self.counted = self._table("counted_laps", self._LAPS)
         self.stints = self._table("stints", self._SUMS, self._STINT)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         accurate = timed_records(championship_races(feed)).where(F.col("is_accurate"))
-        return having(accurate, *self._LAPS.names).select(*self._LAPS.names)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+        laps = each_record_once(having(accurate, *self._LAPS.names).select(*self._LAPS.names))
         x, y = _exact("lap_number"), _exact("lap_micros")
         terms = {"stint_laps": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-        summary = (
-            append_unseen(self.counted, batch_id, batch)
-            .groupBy(*self._STINT)
-            .agg(
-                F.min("lap_number").alias("first_lap"),
-                F.max("lap_number").alias("last_lap"),
-                *(F.sum(term).alias(name) for name, term in terms.items()),
-            )
+        return laps.groupBy(*self._STINT).agg(
+            F.min("lap_number").alias("first_lap"),
+            F.max("lap_number").alias("last_lap"),
+            *(F.sum(term).alias(name) for name, term in terms.items()),
         )
-        merges = dict.fromkeys(terms, F.sum) | {"first_lap": F.min, "last_lap": F.max}
-        accumulate(self.stints, batch_id, summary, merges)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.stints.merge(batch_id, batch)
 
     def read(self) -> DataFrame:
         n, x, y, xx, xy = map(F.col, ("stint_laps", "x", "y", "xx", "xy"))
@@ -171,18 +172,16 @@ class DriverRuns(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counted = self._table("counted_laps", self._LAPS)
-        self.runs = self._table("runs", self._RUNS, [*ENTRANT, "first_lap_ts"])
+        self.runs = self._table("runs", self._RUNS, [*ENTRANT, "first_lap_ts"], FEED_SESSION)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         laps = timed_records(having(feed, "driver", "lap_start_ts"))
         counting_time = F.when(is_counting_lap(), seconds("lap_micros"))
-        return laps.withColumn("best_lap_sec", counting_time).select(*self._LAPS.names)
+        return each_record_once(laps.withColumn("best_lap_sec", counting_time).select(*self._LAPS.names))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        laps = append_unseen(self.counted, batch_id, batch)
-        known = self.runs.read_matching(laps, ENTRANT)
-        self.runs.merge(batch_id, stitch_runs(known, laps), deleting=known)
+        known = materialise(self.runs.read_matching(batch, ENTRANT))
+        self.runs.merge(batch_id, stitch_runs(known, batch), deleting=known)
 
     def read(self) -> DataFrame:
         return self.runs.read()

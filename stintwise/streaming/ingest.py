@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stintwise.laps.fields import duration_columns, typed_columns, unreadable_field
 from stintwise.schemas import INT, LANDED_LAPS, LAP_DETAILS, STRING, schema
-from stintwise.sources.merges import append_unseen
-from stintwise.streaming.live import RECORD_COLUMNS, LiveTable
+from stintwise.streaming.live import RECORD_COLUMNS, LiveTable, each_record_once
 
 TYPED_LAPS = schema(*schema(*RECORD_COLUMNS, driver=STRING, lap_number=INT), *LAP_DETAILS)
 QUARANTINE = schema(*LANDED_LAPS, unreadable_field=STRING)
@@ -21,12 +20,12 @@ class LapIngest(LiveTable):
         self.quarantine = self._table("quarantine", QUARANTINE)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.withColumn("unreadable_field", unreadable_field())
+        return each_record_once(feed).withColumn("unreadable_field", unreadable_field())
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         sound = batch.where(F.isnull("unreadable_field")).withColumns(typed_columns() | duration_columns())
-        append_unseen(self.quarantine, batch_id, batch.where(F.isnotnull("unreadable_field")))
-        append_unseen(self.laps, batch_id, sound.select(*TYPED_LAPS.names))
+        self.quarantine.merge(batch_id, batch.where(F.isnotnull("unreadable_field")))
+        self.laps.merge(batch_id, sound)
 
     def read(self) -> DataFrame:
         return self.laps.read()

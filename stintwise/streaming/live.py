@@ -1,26 +1,38 @@
 """What all live tables share: the feed as a stream, and the loop that applies its micro-batches.
 
-Records can be days late and must still count, so no watermark could ever release a stream's state. Spark's
-state store would then hold every record id for good, and send all copies of one record to one task. The
-live tables keep their state in stored tables instead. A micro-batch reads only the partitions that it
-touches, and commits under its batch number, so that a replay after a stop changes nothing.
+Which records have been seen, and the running sums, are kept in Spark's state store on RocksDB, where a
+micro-batch looks up only its own keys. Records can be days late and must still count, so there is no
+watermark. The rows that a batch changes are committed to stored tables under its batch number, so that a
+replay after a stop changes nothing.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stintwise.schemas import BIGINT, EVENT, INT, LANDED_LAPS, STRING, schema
+from stintwise.session import unless_set
 from stintwise.sources.stored_table import StoredTable
+from stintwise.workspace import materialise
 
 SESSION_COLUMNS = schema(season=INT, round_number=INT, session_type=STRING)
 RECORD_COLUMNS = schema(*schema(record_id=BIGINT), *SESSION_COLUMNS)
 
 _DEFAULT_BATCH_BYTES = 256 * 1024**3
+# State that never shrinks lives on disk, without space set aside, and a checkpoint holds only a batch's changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _as_pattern(path: str) -> str:
@@ -41,6 +53,17 @@ def feed_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(_as_pattern(path))
 
 
+def each_record_once(records: DataFrame) -> DataFrame:
+    """A stream without its redeliveries, however late they come."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+    # Spark's own step has no map-side part, and would send every copy of a stuck record to one task.
+    return records.mapInArrow(first_copies, records.schema).dropDuplicates(["record_id"])
+
+
 class LiveTable(ABC):
     """A result that follows the feed. Its tables and its stream's checkpoint are kept in one folder.
 
@@ -53,11 +76,11 @@ class LiveTable(ABC):
 
     @abstractmethod
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """The rows and columns of the feed that this table needs."""
+        """The stream that this table is made from: records, or aggregates that are sent on as they change."""
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of prepared records. It may be applied again after a stop at any point."""
+        """Apply one micro-batch of prepared rows. It may be applied again after a stop at any point."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -66,13 +89,13 @@ class LiveTable(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"30 seconds"``, or else just through what has landed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(feed)
-            .writeStream.foreachBatch(self.update)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(self._apply).trigger(**trigger)
+        with unless_set(self.spark, _STATE_STORE):
+            return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Run the batch exactly once, which also commits its state, however often `update` reads the result."""
+        self.update(materialise(batch), batch_id)
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Apply everything that has landed since the last run, then stop and return the result."""

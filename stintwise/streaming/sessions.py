@@ -8,7 +8,7 @@ from stintwise.functions.text import seconds
 from stintwise.laps.feed import split_identified, timed_records
 from stintwise.laps.selections import having
 from stintwise.operators.groups import Groups, per_group, top_rows
-from stintwise.operators.joins import attach
+from stintwise.operators.joins import attach, lookup
 from stintwise.schemas import (
     BIGINT,
     BOOLEAN,
@@ -22,44 +22,48 @@ from stintwise.schemas import (
     TIMESTAMP,
     schema,
 )
-from stintwise.sources.merges import accumulate, append_unseen, upsert_newer
-from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable
+from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable, each_record_once
 from stintwise.workspace import pin
 
 
 class SessionLeaderboard(LiveTable):
-    """Each session's drivers by their best lap. A correction can change that lap or withdraw it."""
+    """Each session's drivers by their best lap. A correction can change that lap or withdraw it.
 
-    _LAPS = schema(*RECORD_COLUMNS, driver=STRING, lap_number=INT, sent_ts=TIMESTAMP, lap_micros=BIGINT)
+    New laps are folded into the standings of the sessions that a batch touches. Only for a driver with a
+    corrected lap are the stored laps read again.
+    """
+
+    _LAPS = schema(*SESSION_COLUMNS, driver=STRING, lap_number=INT, lap_micros=BIGINT)
     _BESTS = schema(*SESSION_COLUMNS, driver=STRING, laps=BIGINT, best_micros=BIGINT, best_lap_number=INT)
     _BOARD = schema(*_BESTS, place=BIGINT, gap_sec=DOUBLE, within_107=BOOLEAN)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.laps = self._table("current_laps", self._LAPS, FEED_LAP)
-        self.board = self._table("leaderboard", self._BOARD, ENTRANT)
+        self.laps = self._table("current_laps", self._LAPS, FEED_LAP, FEED_SESSION)
+        self.board = self._table("leaderboard", self._BOARD, ENTRANT, FEED_SESSION)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         identified, _ = split_identified(feed)
-        counting_time = F.when(is_counting_lap(), F.col("lap_micros"))
-        return timed_records(identified).withColumn("lap_micros", counting_time).select(*self._LAPS.names)
+        version = F.struct("sent_ts", "record_id", F.when(is_counting_lap(), F.col("lap_micros")).alias("lap_micros"))
+        records = each_record_once(timed_records(identified).select(*FEED_LAP, "record_id", version.alias("version")))
+        return records.groupBy(*FEED_LAP).agg(
+            F.max("version").lap_micros.alias("lap_micros"), (F.count("*") > 1).alias("is_corrected")
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_newer(self.laps, batch_id, batch)
-        events = self.laps.changed_partitions(batch_id)
-        best = F.min(F.struct("lap_micros", "lap_number"))
-        renewed = (
-            having(self.laps.read_matching(changed, ENTRANT), "lap_micros")
-            .groupBy(*ENTRANT)
-            .agg(
-                F.count("*").alias("laps"),
-                best.lap_micros.alias("best_micros"),
-                best.lap_number.alias("best_lap_number"),
-            )
-        )
-        untouched = self.board.read(events).select(*self._BESTS.names).join(changed, list(ENTRANT), "anti")
-        bests = pin(untouched.unionByName(renewed))
-        self.board.replace(batch_id, per_group(bests, FEED_SESSION, self._classify), events)
+        def as_bests(laps: DataFrame) -> DataFrame:
+            return having(laps, "lap_micros").select(*ENTRANT, F.lit(1), "lap_micros", "lap_number")
+
+        self.laps.merge(batch_id, batch)
+        sessions = self.laps.changed_partitions(batch_id)
+        offers = self.board.read(sessions).select(*self._BESTS.names).union(as_bests(batch))
+        corrected = lookup(batch.where("is_corrected").select(*ENTRANT).distinct())
+        if corrected.rows:
+            reread = self.laps.read_matching(corrected.frame, ENTRANT)
+            offers = corrected.join_to(offers, ENTRANT, "anti").union(as_bests(reread))
+        best = F.min(F.struct("best_micros", "best_lap_number")).alias("best")
+        bests = offers.groupBy(*ENTRANT).agg(F.sum("laps").alias("laps"), best).select(*ENTRANT, "laps", "best.*")
+        self.board.replace(batch_id, per_group(pin(bests), FEED_SESSION, self._classify), sessions)
 
     @staticmethod
     def _classify(bests: DataFrame, sessions: Groups) -> DataFrame:
@@ -147,7 +151,6 @@ class TrackWindows(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counted = self._table("counted_laps", self._LAPS)
         self.windows = self._table("windows", self._WINDOWS, self._KEYS)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -155,23 +158,23 @@ class TrackWindows(LiveTable):
             "is_flagged": is_flagged(F.col("track_status")),
             "lap_micros": F.when(is_counting_lap(), F.col("lap_micros")),
         }
-        return timed_records(having(feed, "lap_start_ts")).withColumns(measures).select(*self._LAPS.names)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+        laps = timed_records(having(feed, "lap_start_ts")).withColumns(measures).select(*self._LAPS.names)
         time = F.col("lap_micros")
-        sums = {
-            "laps": F.count("*"),
-            "flagged_laps": F.count_if("is_flagged"),
-            "timed_laps": F.count(time),
-            "total_micros": F.sum(time.cast(HUGEINT)),
-        }
-        summary = (
-            append_unseen(self.counted, batch_id, batch)
-            .withColumn("window_start", F.window("lap_start_ts", "10 minutes", "5 minutes").start)
-            .groupBy(*self._KEYS)
-            .agg(*(total.alias(name) for name, total in sums.items()), F.min(time).alias("fastest_micros"))
+        return (
+            each_record_once(laps)
+            .groupBy(*FEED_SESSION, F.window("lap_start_ts", "10 minutes", "5 minutes"))
+            .agg(
+                F.count("*").alias("laps"),
+                F.count_if("is_flagged").alias("flagged_laps"),
+                F.count(time).alias("timed_laps"),
+                F.sum(time.cast(HUGEINT)).alias("total_micros"),
+                F.min(time).alias("fastest_micros"),
+            )
+            .withColumn("window_start", F.col("window.start"))
         )
-        accumulate(self.windows, batch_id, summary, dict.fromkeys(sums, F.sum) | {"fastest_micros": F.min})
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.windows.merge(batch_id, batch)
 
     def read(self) -> DataFrame:
         return self.windows.read().select(

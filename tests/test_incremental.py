@@ -1,6 +1,8 @@
 """Live and merged tables end the same however the feed is batched, ordered, repeated or interrupted."""
 
+import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from stintwise.files import Journal
 from stintwise.plans.latest_laps import LatestLaps
+from stintwise.sources.stored_table import StoredTable
 from stintwise.sources.tables import Tables
 from stintwise.streaming.drivers import DriverPace, DriverRuns, StintDegradation
 from stintwise.streaming.ingest import LapIngest
 from stintwise.streaming.live import feed_stream
 from stintwise.streaming.sessions import FastestLapHistory, SessionLeaderboard, TrackWindows
-from tests.builders import arrow_table, at, frame, record, values
+from tests.builders import arrow_table, at, frame, record, settings, values, write_folder
 from tests.compare import assert_matches_sql
 
 SQL_OF_TABLE = {
@@ -66,6 +69,50 @@ def test_live_table_survives_a_stop_right_after_a_commit(deliver, deliveries, aw
     assert_matches_sql(deliver(kind, deliveries[2]), SQL_OF_TABLE[kind], awkward_dir)
 
 
+def steady_feed():
+    """Forty equal files: two laps of twenty drivers each, five files to a race, with a late and a repeated record."""
+    chance = random.Random(0)
+    files = [
+        [
+            record(lap, chance.uniform(90, 95), driver=f"D{driver}", round_number=race, lap_start_ts=at(95 * lap))
+            for lap in (first, first + 1)
+            for driver in range(20)
+        ]
+        for race in range(1, 9)
+        for first in range(1, 11, 2)
+    ]
+    late = [own.pop() for own in files]
+    return [[*own, late[number - 1], files[number // 2][0]] for number, own in enumerate(files)]
+
+
+def test_rows_read_and_written_stay_in_proportion_over_forty_batches(spark, tmp_path, monkeypatch):
+    files, moved = steady_feed(), {kind: Counter() for kind in SQL_OF_TABLE if kind is not FastestLapHistory}
+    whole = write_folder(tmp_path / "whole", landed_laps=[row for own in files for row in own])
+    for number, records in enumerate(files):
+        pq.write_to_dataset(arrow_table("landed_laps", records), tmp_path / "feed", basename_template=f"{number}-{{i}}")
+        os.utime(tmp_path / "feed" / f"{number}-0", (number + 1, number + 1))
+    scan, write = StoredTable._scan, StoredTable._write
+
+    def count(table, layers):
+        (kind,) = (kind for kind in moved if f"/{kind.__name__}/" in table._data.path)
+        moved[kind][table.version >= 19] += sum(layer.written[part] for layer in layers for part in layer.live)
+        return layers
+
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, layers: scan(table, count(table, layers)))
+    monkeypatch.setattr(StoredTable, "_write", lambda table, *change: count(table, [write(table, *change)])[0])
+    tables = [kind(spark, str(tmp_path / kind.__name__)) for kind in moved]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for stream in [table.start(feed_stream(spark, str(tmp_path / "feed"), max_files=1)) for table in tables]:
+            stream.awaitTermination()
+            assert [batch.numInputRows for batch in stream.recentProgress] == list(map(len, files))
+    monkeypatch.undo()
+    for table in tables:
+        early, late = moved[type(table)][False], moved[type(table)][True]
+        # If a batch cost as much as the history, the second half would cost three times the first.
+        assert 0 < late < 1.5 * early, type(table)
+        assert_matches_sql(table.read(), SQL_OF_TABLE[type(table)], whole)
+
+
 def test_a_bad_record_is_quarantined_once_with_its_field(spark, deliver, tmp_path):
     bad = record(stint="two", is_accurate="??")
     assert deliver(LapIngest, [bad, record()], [bad]).count() == 1
