@@ -9,6 +9,7 @@ from stintwise.functions.racing import DRY_COMPOUNDS
 from stintwise.laps.selections import dry_laps, having, race_laps, race_stint_laps
 from stintwise.operators.groups import Groups, competition_rank, per_group, quantile_summary
 from stintwise.schemas import DRIVER, SEASON, STINT
+from stintwise.workspace import pin
 
 MIN_STINT_LAPS = 3
 
@@ -51,7 +52,7 @@ def driver_degradation(laps: DataFrame) -> DataFrame:
             stints_used_for_degradation=F.count("*"),
         )
 
-    return per_group(stint_slopes(laps), DRIVER, summarise, sized_by=laps).select(
+    return per_group(pin(stint_slopes(laps).drop("race_name")), DRIVER, summarise).select(
         *DRIVER,
         "avg_degradation_slope_sec_per_lap",
         denoised(F.col("median")).alias("median_degradation_slope_sec_per_lap"),

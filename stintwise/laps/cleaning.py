@@ -5,17 +5,19 @@ place in its stint are taken among the laps that survive it.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.racing import DEFAULT_TRACK_TYPE, is_race
 from stintwise.functions.text import duration_micros, seconds
 from stintwise.laps.fields import SECTORS, duration_columns, with_lap_micros
-from stintwise.operators.groups import Groups, per_group, quantile_summary
-from stintwise.operators.joins import attach
+from stintwise.operators.groups import Groups, SmallGroups, per_group, quantile_summary
+from stintwise.operators.joins import Lookup, fetched
 from stintwise.schemas import EXPORT, LAP_FACTS, SESSION, STINT
+from stintwise.session import max_group_rows
 from stintwise.workspace import materialise
 
 TRIM_PERCENT = 99
@@ -51,7 +53,16 @@ def trim_cutoffs(counts: DataFrame, keys: Sequence[str] = EXPORT, percent: int =
     )
 
 
-class LapTimes(NamedTuple):
+def session_fastest_lap() -> Column:
+    """Aggregate over a session's `lap_time_counts`: its fastest valid time. Laps of no race have none.
+
+    The trim only takes slow laps, so a session that keeps any lap keeps this one.
+    """
+    return F.min(F.when(F.col("is_accurate") & F.isnotnull("race_name"), F.col("lap_micros")))
+
+
+@dataclass(frozen=True)
+class LapTimes:
     """All that cleaning must know about whole exports before it can decide on a single lap."""
 
     counts: DataFrame
@@ -59,24 +70,21 @@ class LapTimes(NamedTuple):
 
     @classmethod
     def of(cls, raw: DataFrame, percent: int = TRIM_PERCENT) -> "LapTimes":
-        """The `lap_time_counts` and `trim_cutoffs` of the exports, both materialised."""
+        """The `lap_time_counts` and `trim_cutoffs` of the exports, both computed at once."""
         counts = lap_time_counts(raw)
-        return cls(counts, materialise(trim_cutoffs(counts, percent=percent)))
+        return cls(counts, fetched(trim_cutoffs(counts, percent=percent)).frame)
 
+    @cached_property
+    def sessions(self) -> Lookup:
+        """Each session's ``session_rows``, its baseline as ``fastest_micros``, and its export's ``limit_micros``."""
+        measures = F.sum("laps").alias("session_rows"), session_fastest_lap().alias("fastest_micros")
+        limits = self.cutoffs.select(*EXPORT, "limit_micros")
+        return fetched(self.counts.groupBy(*SESSION).agg(*measures).join(limits, list(EXPORT)))
 
-def quantile_trim(laps: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The laps, or lap time counts, strictly under the `trim_cutoffs` of their season and session type."""
-    limited = attach(laps, cutoffs.select(*EXPORT, "limit_micros"), EXPORT, "inner")
-    return limited.where(F.col("lap_micros") < F.col("limit_micros")).drop("limit_micros")
 
-
-def session_fastest_lap(laps: DataFrame, counts: DataFrame) -> DataFrame:
-    """Put ``fastest_micros``, the session's fastest valid time, on each lap. A lap of no race gets null.
-
-    The trim only takes slow laps, so a session that keeps any lap keeps this one.
-    """
-    valid = accurate_timed_laps(counts).where(F.isnotnull("race_name"))
-    return attach(laps, valid.groupBy(*SESSION).agg(F.min("lap_micros").alias("fastest_micros")), SESSION)
+def quantile_trim(laps: DataFrame, sessions: Lookup) -> DataFrame:
+    """The laps strictly under the cutoff of their season and session type, with their `LapTimes.sessions` row."""
+    return sessions.join_to(laps, SESSION, "inner").where(F.col("lap_micros") < F.col("limit_micros"))
 
 
 def normalised_pace(laps: DataFrame) -> DataFrame:
@@ -87,14 +95,17 @@ def normalised_pace(laps: DataFrame) -> DataFrame:
 
 
 def track_type(laps: DataFrame, track_types: DataFrame, default: str = DEFAULT_TRACK_TYPE) -> DataFrame:
-    """Add the type that the lookup gives the exact circuit name, or the default."""
-    return attach(laps, track_types, ["circuit"]).fillna({"track_type": default})
+    """Add the type that the lookup gives the exact circuit name, or the default.
+
+    The lookup is a stored table, so Spark knows its size and broadcasts it by that.
+    """
+    return laps.join(track_types, "circuit", "left").select(*laps.columns, "track_type").fillna({"track_type": default})
 
 
-def lap_in_stint(laps: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def lap_in_stint(laps: DataFrame, sized_by: DataFrame | None) -> DataFrame:
     """Number each race stint's laps from 1. Gaps close, so this is a place in the data, not a tyre age.
 
-    `sized_by` may give the unfiltered laps, on which oversized stints are cheaper to look for.
+    Oversized stints are looked for in `sized_by`, such as the unfiltered laps. None says that there are none.
     """
     in_a_stint = is_race() & F.isnotnull("race_name") & F.isnotnull("driver") & F.isnotnull("stint")
     # Laps outside any stint each get a group of their own, or their null keys would pile up in one task.
@@ -104,8 +115,10 @@ def lap_in_stint(laps: DataFrame, sized_by: DataFrame | None = None) -> DataFram
         numbered = stints.with_row_number(rows, [F.asc_nulls_last("lap_number"), "row_id"], "lap_in_stint")
         return numbered.withColumn("lap_in_stint", F.when(in_a_stint, F.col("lap_in_stint").cast("int")))
 
-    probe = None if sized_by is None else sized_by.withColumn("loner", loner)
-    return per_group(laps.withColumn("loner", loner), [*STINT, "loner"], number, probe).drop("loner")
+    keys, keyed = (*STINT, "loner"), laps.withColumn("loner", loner)
+    if sized_by is None:
+        return number(keyed, SmallGroups(keys)).drop("loner")
+    return per_group(keyed, keys, number, sized_by.withColumn("loner", loner)).drop("loner")
 
 
 def clean_laps(raw: DataFrame, track_types: DataFrame, times: LapTimes) -> DataFrame:
@@ -113,8 +126,7 @@ def clean_laps(raw: DataFrame, track_types: DataFrame, times: LapTimes) -> DataF
     return (
         with_lap_micros(raw)
         .transform(accurate_timed_laps)
-        .transform(quantile_trim, times.cutoffs)
-        .transform(session_fastest_lap, times.counts)
+        .transform(quantile_trim, times.sessions)
         .transform(normalised_pace)
         .transform(track_type, track_types)
         .withColumns(duration_columns(SECTORS))
@@ -127,5 +139,8 @@ def lap_facts(raw: DataFrame, track_types: DataFrame, times: LapTimes | None = N
 
     Given the `times` of the whole exports, `raw` may hold just some of their sessions.
     """
-    clean = clean_laps(raw, track_types, times or LapTimes.of(raw))
-    return lap_in_stint(clean, sized_by=raw).select(*LAP_FACTS.names)
+    times = times or LapTimes.of(raw)
+    # A stint can be too large for one task only if its session is.
+    largest = max((session.session_rows for session in times.sessions.frame.collect()), default=0)
+    sized_by = raw if largest > max_group_rows(raw.sparkSession) else None
+    return lap_in_stint(clean_laps(raw, track_types, times), sized_by).select(*LAP_FACTS.names)

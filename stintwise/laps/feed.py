@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.functions.racing import (
@@ -15,7 +15,7 @@ from stintwise.functions.racing import (
 from stintwise.functions.text import duration_micros, is_whole_number
 from stintwise.laps.fields import typed_columns, unreadable_field, with_lap_micros
 from stintwise.operators.groups import Groups, per_group, top_rows
-from stintwise.operators.joins import attach
+from stintwise.operators.joins import Lookup, attach
 from stintwise.schemas import ENTRANT, EVENT, FEED_LAP, FEED_SESSION, INGESTED_LAPS
 from stintwise.session import max_group_rows
 
@@ -56,23 +56,22 @@ def session_report(
     A session is skipped whole if it has no rows, or if any of them has an unreadable number or flag.
     Without `seasons`, all seasons that occur in the feed are expected.
     """
-    if seasons is None:
-        schedule = schedule.join(landed.select("season").distinct(), "season", "semi")
-    else:
-        schedule, landed = (rows.where(F.col("season").isin(list(seasons))) for rows in (schedule, landed))
-    delivered = (
-        championship_rounds(landed)
-        .where(F.col("session_type").isin(list(session_types)))
-        .groupBy(*FEED_SESSION)
-        .agg(
-            F.count("*").alias("landed_rows"),
-            F.count(unreadable_field()).alias("bad_rows"),
-            F.min(duration_micros(F.col("lap_time"))).alias("fastest_micros"),
-        )
+    expected = is_championship_round() & F.col("session_type").isin(list(session_types))
+    if seasons is not None:
+        schedule, landed = (rows.where(F.col("season").isin(list(seasons))) for rows in (schedule, landed.where(expected)))
+    # Other sessions are only counted, in the same scan, to learn which seasons occur.
+    delivered = landed.groupBy(*FEED_SESSION).agg(
+        F.count("*").alias("landed_rows"),
+        F.count(F.when(expected, unreadable_field())).alias("bad_rows"),
+        F.min(F.when(expected, duration_micros(F.col("lap_time")))).alias("fastest_micros"),
     )
+    season_occurs = F.count("landed_rows").over(Window.partitionBy("season")) > 0
     return (
         season_sessions(schedule, session_types)
-        .join(delivered, list(FEED_SESSION), "left")
+        .join(delivered, list(FEED_SESSION), "full")
+        .withColumn("is_wanted", season_occurs if seasons is None else F.lit(True))
+        .where(F.col("is_wanted") & F.isnotnull("race_name"))
+        .drop("is_wanted")
         .fillna(0, ["landed_rows", "bad_rows"])
         .withColumn("reason", F.when(F.col("landed_rows") == 0, MISSING).when(F.col("bad_rows") > 0, CORRUPT))
     )
@@ -85,10 +84,10 @@ def skipped_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def attach_event(landed: DataFrame, sessions: DataFrame) -> DataFrame:
+def attach_event(landed: DataFrame, sessions: Lookup) -> DataFrame:
     """The records of a `session_report`'s sound sessions, with their event and their session's fastest time."""
-    sound = sessions.where(F.isnull("reason")).drop("reason", "landed_rows", "bad_rows")
-    return attach(championship_rounds(landed), sound, FEED_SESSION, "inner")
+    scheduled = sessions.join_to(championship_rounds(landed), FEED_SESSION, "inner")
+    return scheduled.where(F.isnull("reason")).drop("reason", "landed_rows", "bad_rows")
 
 
 def tag_laps(laps: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def tag_laps(laps: DataFrame) -> DataFrame:
     return laps.withColumns(typed_columns()).select(*INGESTED_LAPS.names)
 
 
-def raw_laps(landed: DataFrame, sessions: DataFrame) -> DataFrame:
+def raw_laps(landed: DataFrame, sessions: Lookup) -> DataFrame:
     """The raw export of a `session_report`'s sessions: their quick laps, tagged with their event.
 
     Redeliveries and corrections all stay, and inaccurate laps may set the session's fastest time.

@@ -5,12 +5,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from stintwise.session import max_broadcast_bytes
-from stintwise.workspace import as_arrow, materialise, observed
+from stintwise.workspace import as_arrow, collect_small, materialise, observed
 
 _FIELD_BYTES = 16
 
@@ -51,6 +51,16 @@ def lookup(summary: DataFrame) -> Lookup:
     return Lookup(materialise(summary), **size.get)
 
 
+def _at_hand(spark: SparkSession, rows: Iterable[Sequence], columns: StructType) -> Lookup:
+    table = as_arrow(rows, columns)
+    return Lookup(spark.createDataFrame(table, columns), len(table), table.nbytes)
+
+
+def fetched(summary: DataFrame) -> Lookup:
+    """Like `lookup`, for a summary that the calendar keeps small. It needs no files, and raises if it is large."""
+    return _at_hand(summary.sparkSession, collect_small(summary), summary.schema)
+
+
 def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys as ``groupBy`` compares them: null matches null. Columns of `rows` keep their order.
 
@@ -71,5 +81,4 @@ def attach_parameters(
     rows: DataFrame, parameters: Iterable[Sequence], columns: StructType, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Like `attach`, for a model's parameters that are already at hand and so are measured without a job."""
-    table = as_arrow(parameters, columns)
-    return Lookup(rows.sparkSession.createDataFrame(table, columns), len(table), table.nbytes).join_to(rows, keys, how)
+    return _at_hand(rows.sparkSession, parameters, columns).join_to(rows, keys, how)

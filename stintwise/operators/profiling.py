@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.operators.groups import per_group, top_rows
-from stintwise.workspace import pin
+from stintwise.operators.groups import top_rows
 
 
 def table_shape(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -38,8 +37,7 @@ def top_null_columns(frame: DataFrame, keys: Sequence[str], count: int = 15) ->
 
 
 def value_counts(frame: DataFrame, keys: Sequence[str], column: str, name: str = "row_count") -> DataFrame:
-    """How often each value of a column occurs in each group, null included, placed from the most frequent."""
+    """How often each of a column's few categories occurs in each group, null included, from the most frequent."""
     counts = frame.groupBy(*keys, column).agg(F.count("*").alias(name))
-    order = [F.desc(name), F.asc_nulls_last(column)]
-    placed = per_group(pin(counts), keys, lambda rows, groups: groups.with_row_number(rows, order, "place"))
-    return placed.select(*keys, F.col("place").cast("int"), column, name)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(name), F.asc_nulls_last(column)))
+    return counts.select(*keys, place.alias("place"), column, name)

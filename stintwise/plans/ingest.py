@@ -4,22 +4,27 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.functions.racing import QUALIFYING, RACE
+from stintwise.functions.racing import QUALIFYING, RACE, SCORED_SESSIONS
 from stintwise.laps.feed import raw_laps, session_report, skipped_sessions
-from stintwise.sources.csv_files import write_csv
+from stintwise.operators.joins import Lookup, fetched
+from stintwise.operators.shaping import union_sessions
+from stintwise.schemas import INGESTED_LAPS
+from stintwise.sources.csv_files import missing_as_null, write_csv
+from stintwise.sources.season_folders import read_seasons, write_seasons
 from stintwise.sources.tables import Tables
-from stintwise.workspace import collect_small, materialise
 
 log = logging.getLogger(__name__)
 
 EXPORT_FOLDERS = {RACE: "race_laps", QUALIFYING: "quali_laps"}
+# The same laps in Parquet, from which the cleaning job reads them.
+STORED_FOLDER = "ingested"
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """The exported laps, their number, and the sessions that were left out."""
+    """The stored laps, their number, and the sessions that were left out."""
 
     laps: DataFrame
     rows: int
@@ -35,20 +40,41 @@ def report_skipped(skipped: Sequence[dict]) -> None:
         )
 
 
-def ingest(source: Tables, output: str, session_type: str, seasons: Sequence[int] | None = None) -> Ingested:
-    """Export the quick race or qualifying laps of every championship round as CSV under `output`.
+def judge_sessions(
+    source: Tables, session_types: Sequence[str] = SCORED_SESSIONS, seasons: Sequence[int] | None = None
+) -> Lookup:
+    """The `session_report`, from one scan of the feed. It has a row for each session of the calendar."""
+    return fetched(session_report(source.landed_laps, source.event_schedule, session_types, seasons))
+
+
+def _stored_folder(output: str, session_type: str) -> str:
+    return f"{output}/{STORED_FOLDER}/{EXPORT_FOLDERS[session_type]}"
+
+
+def ingest(
+    source: Tables, output: str, session_type: str, seasons: Sequence[int] | None = None, sessions: Lookup | None = None
+) -> Ingested:
+    """Store the quick race or qualifying laps of every championship round under `output`, and export them as CSV.
 
     A missing or corrupt session is reported and stops nothing. With `seasons`, only these are read, and
-    only their earlier export is replaced.
+    only their earlier export is replaced. Calls for both session types can share `judge_sessions`.
     """
-    landed = source.landed_laps
-    sessions = materialise(session_report(landed, source.event_schedule, [session_type], seasons))
-    skipped = [row.asDict() for row in sorted(collect_small(skipped_sessions(sessions)))]
+    landed, sessions = source.landed_laps, sessions or judge_sessions(source, [session_type], seasons)
+    left_out = skipped_sessions(sessions.frame).collect()
+    skipped = [row.asDict() for row in sorted(left_out) if row.session_type == session_type]
     report_skipped(skipped)
 
     wanted = landed.where(landed.session_type == session_type)
     laps = raw_laps(wanted if seasons is None else wanted.where(landed.season.isin(list(seasons))), sessions)
+    rows = write_seasons(laps, _stored_folder(output, session_type), seasons, format="parquet")
+    stored = read_seasons(source.spark, _stored_folder(output, session_type), INGESTED_LAPS, seasons)
     folder = f"{output}/{EXPORT_FOLDERS[session_type]}"
-    rows = write_csv(laps, folder, seasons=seasons)
+    write_csv(stored, folder, seasons=seasons)
     log.info("Wrote %d %s laps to %s", rows, session_type.lower(), folder)
-    return Ingested(laps, rows, skipped)
+    return Ingested(stored, rows, skipped)
+
+
+def ingested_laps(spark: SparkSession, output: str) -> DataFrame:
+    """All laps that `ingest` has stored under `output`, as their CSV would read back: empty text is null."""
+    stored = (read_seasons(spark, _stored_folder(output, kind), INGESTED_LAPS) for kind in EXPORT_FOLDERS)
+    return missing_as_null(union_sessions(*stored)).withColumnRenamed("record_id", "row_id")

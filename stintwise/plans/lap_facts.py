@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from stintwise.laps.cleaning import LapTimes, lap_facts
 from stintwise.laps.cleaning_audits import validation_audit
-from stintwise.operators.shaping import PREVIEW_ROWS, union_sessions
-from stintwise.plans.ingest import EXPORT_FOLDERS
+from stintwise.operators.shaping import PREVIEW_ROWS
 from stintwise.schemas import LAP_FACTS
-from stintwise.sources.csv_files import read_csv, scan_raw_laps, write_csv
+from stintwise.session import side_by_side
+from stintwise.sources.csv_files import read_csv, write_csv
 from stintwise.sources.tables import Tables
-from stintwise.workspace import collect_small, stage, write_table
+from stintwise.workspace import collect_small, write_table
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +28,6 @@ class BuiltFacts:
     validation: list[dict]
 
 
-def csv_exports(source: Tables) -> DataFrame:
-    """The raw exports that the ingest job wrote to a folder, staged so that their CSV is parsed only once."""
-    exports = (scan_raw_laps(source.spark, f"{source.folder}/{name}") for name in EXPORT_FOLDERS.values())
-    return stage(union_sessions(*exports))
-
-
 def export_lap_facts(facts: DataFrame, output: str) -> tuple[DataFrame, int]:
     """Write a fact table as CSV under `output`. Returns it as it reads back, and its row count."""
     folder = f"{output}/{FACTS_FOLDER}"
@@ -44,13 +38,16 @@ def export_lap_facts(facts: DataFrame, output: str) -> tuple[DataFrame, int]:
 
 def build_lap_facts(raw: DataFrame, track_types: DataFrame, output: str) -> BuiltFacts:
     """Clean the raw exports and store the fact table under `output`, in place of the earlier one."""
-    times = LapTimes.of(raw)
-    validation = [row.asDict() for row in sorted(collect_small(validation_audit(times)))]
+    times, stored = LapTimes.of(raw), Tables(raw.sparkSession, output).location("lap_facts")
+    facts, audit = side_by_side(
+        raw.sparkSession,
+        lambda: write_table(lap_facts(raw, track_types, times), stored.path),
+        lambda: collect_small(validation_audit(times)),
+    )
+    validation = [row.asDict() for row in sorted(audit)]
     for export in validation:
         log.info("Validation removed %(removed_rows)d of %(input_rows)d rows (%(season)d %(session_type)s)", export)
 
-    stored = Tables(raw.sparkSession, output).location("lap_facts")
-    facts = write_table(lap_facts(raw, track_types, times), stored.path)
     _, rows = export_lap_facts(facts, output)
     for row in facts.take(PREVIEW_ROWS):
         log.info("%s", row)

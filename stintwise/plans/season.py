@@ -3,16 +3,17 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
 from stintwise.analytics.scorecard import DRIVER_METRICS
 from stintwise.files import Journal, Location
-from stintwise.plans.ingest import EXPORT_FOLDERS, ingest, report_skipped
-from stintwise.plans.lap_facts import FACTS_FOLDER, build_lap_facts, csv_exports
+from stintwise.plans.ingest import EXPORT_FOLDERS, STORED_FOLDER, ingest, ingested_laps, judge_sessions, report_skipped
+from stintwise.plans.lap_facts import FACTS_FOLDER, build_lap_facts
 from stintwise.plans.reports import CLUSTERS_FOLDER, METRICS_FOLDER, write_driver_reports
+from stintwise.session import side_by_side
 from stintwise.sources.csv_files import read_csv
 from stintwise.sources.tables import Tables
 
@@ -38,20 +39,20 @@ class _Stage:
 
 
 def _stages(source: Tables, output: str, seasons: Sequence[int] | None) -> list[_Stage]:
-    stored = Tables(source.spark, output)
+    stored, sessions = Tables(source.spark, output), cache(partial(judge_sessions, source, seasons=seasons))
 
     def export(session_type: str) -> dict:
-        ingested = ingest(source, output, session_type, seasons)
+        ingested = ingest(source, output, session_type, seasons, sessions())
         return {"rows": ingested.rows, "skipped": ingested.skipped}
 
     def clean() -> dict:
-        return {"rows": build_lap_facts(csv_exports(stored), source.track_types, output).rows}
+        return {"rows": build_lap_facts(ingested_laps(source.spark, output), source.track_types, output).rows}
 
     def report() -> dict:
         return {"rows": write_driver_reports(stored.lap_facts, output).rows}
 
     return [
-        *(_Stage(folder, (folder,), partial(export, session)) for session, folder in EXPORT_FOLDERS.items()),
+        *(_Stage(name, (name, f"{STORED_FOLDER}/{name}"), partial(export, kind)) for kind, name in EXPORT_FOLDERS.items()),
         _Stage("lap_facts", (FACTS_FOLDER, "lap_facts.parquet"), clean),
         _Stage("reports", (METRICS_FOLDER, CLUSTERS_FOLDER), report),
     ]
@@ -94,8 +95,9 @@ def run_season(source: Tables, output: str, seasons: Sequence[int] | None = None
     A restart goes on after the last finished stage, unless the input files or `seasons` have changed since.
     `seasons` limits what is ingested; the later stages cover every season exported to `output`.
     """
+    fingerprints = side_by_side(source.spark, *(source.location(name).fingerprint for name in _INPUT_TABLES))
     inputs = {
-        "tables": {name: source.location(name).fingerprint() for name in _INPUT_TABLES},
+        "tables": dict(zip(_INPUT_TABLES, fingerprints, strict=True)),
         "seasons": None if seasons is None else sorted(set(seasons)),
     }
     progress = _Progress(Location(source.spark, output), inputs)

@@ -8,6 +8,7 @@ from stintwise.functions.text import seconds
 from stintwise.laps import cleaning, feed, selections
 from stintwise.laps.fields import DURATIONS, duration_columns, typed_columns, with_lap_micros
 from stintwise.operators import profiling, shaping
+from stintwise.plans.ingest import judge_sessions
 from stintwise.schemas import FEED_LAP, FEED_SESSION, SEASON, SESSION
 from stintwise.sources.tables import Tables
 
@@ -41,7 +42,7 @@ def single_session(
 def attach_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event that ingest gives each record of a session that loads, before any lap is dropped."""
     tables = Tables(spark, data_dir)
-    tagged = feed.attach_event(tables.landed_laps, feed.session_report(tables.landed_laps, tables.event_schedule))
+    tagged = feed.attach_event(tables.landed_laps, judge_sessions(tables))
     return tagged.select("record_id", *FEED_SESSION, "race_name", "circuit", "event_location", "country")
 
 
@@ -60,7 +61,7 @@ def quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported laps that survive the outlier trim."""
     raw = Tables(spark, data_dir).raw_laps
     valid = cleaning.accurate_timed_laps(with_lap_micros(raw))
-    return _with_seconds(cleaning.quantile_trim(valid, cleaning.LapTimes.of(raw).cutoffs), "row_id", *SESSION)
+    return _with_seconds(cleaning.quantile_trim(valid, cleaning.LapTimes.of(raw).sessions), "row_id", *SESSION)
 
 
 def complete_laps(spark: SparkSession, data_dir: str) -> DataFrame:

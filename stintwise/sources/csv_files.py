@@ -8,13 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from stintwise import schemas
-from stintwise.files import claim_output
 from stintwise.functions.numeric import coerce_numeric
 from stintwise.functions.text import empty_to_null
-from stintwise.workspace import observed
+from stintwise.operators.joins import attach_parameters
+from stintwise.sources.season_folders import write_seasons
 
 # Headers that aren't simply the column's name in Pascal case.
 _SHORT_HEADERS = {"session_type": "Session", "race_position": "Position", "event_location": "Location"}
@@ -29,6 +29,8 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks can't be split between tasks, so none may grow too long.
 _MAX_ROWS_PER_FILE = 1_000_000
+# The low bits of ``monotonically_increasing_id``, which count the rows of a task.
+_ROW_NUMBERS = 2**33
 
 
 def header_name(column: str) -> str:
@@ -36,17 +38,10 @@ def header_name(column: str) -> str:
     return _SHORT_HEADERS.get(column) or "".join(word.capitalize() for word in column.split("_"))
 
 
-def _missing_as_null(field: StructField, value: Column) -> Column:
-    if field.dataType == schemas.DOUBLE:
-        return coerce_numeric(value)
-    return empty_to_null(value) if field.dataType == schemas.STRING else value
-
-
-def _write(frame: DataFrame, folder: str, *partition_by: str) -> int:
-    frame, written = observed(frame, rows=F.count("*"))
-    writer = frame.write.options(maxRecordsPerFile=_MAX_ROWS_PER_FILE, lineSep="\n", **_DIALECT)
-    writer.mode("overwrite").partitionBy(*partition_by).csv(folder)
-    return written.get["rows"]
+def missing_as_null(frame: DataFrame) -> DataFrame:
+    """The table with null for NaN and for empty text, as CSV can't tell them apart."""
+    readers = {"double": coerce_numeric, "string": empty_to_null}
+    return frame.withColumns({name: readers[kind](F.col(name)) for name, kind in frame.dtypes if kind in readers})
 
 
 def write_csv(
@@ -61,33 +56,35 @@ def write_csv(
     rows in that order when taken by name. The write replaces the whole dataset; if `seasons` are named
     it replaces only those, even with nothing, and leaves the others as they are.
     """
-    claim_output(frame.sparkSession, folder)
-    fields = [_missing_as_null(each, F.col(each.name)).alias(header_name(each.name)) for each in frame.schema]
-    if order_by:
-        frame = frame.orderBy("season", *order_by)
-    if seasons is None:
-        return _write(frame.select(F.col("season").alias("year"), *fields), folder, "year")
-    return sum(
-        _write(frame.where(F.col("season") == season).select(*fields), f"{folder}/year={season}")
-        for season in sorted(set(seasons))
-    )
+    fields = missing_as_null(frame.orderBy("season", *order_by) if order_by else frame)
+    layout = {"format": "csv", "maxRecordsPerFile": _MAX_ROWS_PER_FILE, "lineSep": "\n", **_DIALECT}
+    return write_seasons(fields.toDF(*map(header_name, frame.columns)), folder, seasons, **layout)
+
+
+def _whole(name: str) -> Column:
+    complaint = F.concat(F.lit(f"{header_name(name)} must be a whole number, but is "), F.col(name).cast("string"))
+    return F.when(F.col(name) != F.rint(name), F.raise_error(complaint)).otherwise(F.col(name)).cast(schemas.INT)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], columns: StructType) -> DataFrame:
-    """Read CSV files or datasets with a declared schema. A wrong header or a malformed row fails the job."""
+    """Read CSV files or datasets with a declared schema.
+
+    A wrong header, a malformed row or a fraction in a column of whole numbers fails the job.
+    """
     # Other tools write the whole numbers of a column with gaps as 7.0, which only a double can read.
-    as_written = {
-        header_name(field.name): schemas.DOUBLE if field.dataType == schemas.INT else field.dataType
-        for field in columns
-    }
+    whole = [field.name for field in columns if field.dataType == schemas.INT]
+    as_written = {header_name(each.name): schemas.DOUBLE if each.name in whole else each.dataType for each in columns}
     strict = {"enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "recursiveFileLookup": True}
     rows = spark.read.schema(schemas.schema(**as_written)).options(**strict, **_DIALECT).csv(paths)
-    return rows.select(
-        *(
-            _missing_as_null(field, F.col(header_name(field.name)).cast(field.dataType)).alias(field.name)
-            for field in columns
-        )
-    )
+    return missing_as_null(rows.toDF(*columns.names)).withColumns({name: _whole(name) for name in whole})
+
+
+def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that rises with the file's name and then within the file, which one task reads whole."""
+    starts = [(name, place * _ROW_NUMBERS) for place, name in enumerate(sorted(rows.inputFiles()))]
+    placed = rows.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id() % _ROW_NUMBERS})
+    ranked = attach_parameters(placed, starts, schemas.schema(_file=schemas.STRING, _start=schemas.BIGINT), ["_file"], "left")
+    return ranked.select((F.col("_start") + F.col("_row")).alias("row_id"), *rows.columns)
 
 
 def _read_with_row_ids(spark: SparkSession, paths: str | list[str], columns: StructType) -> DataFrame:
@@ -96,7 +93,7 @@ def _read_with_row_ids(spark: SparkSession, paths: str | list[str], columns: Str
     header = spark.read.option("recursiveFileLookup", True).text(paths).first()
     if header is None or header.value.startswith(header_name(identifier.name)):
         return read_csv(spark, paths, columns).withColumnRenamed(identifier.name, "row_id")
-    return read_csv(spark, paths, StructType(rest)).select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return _numbered_in_file_order(read_csv(spark, paths, StructType(rest)))
 
 
 def scan_raw_laps(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -76,6 +76,20 @@ def test_exports_of_other_tools_are_numbered_in_file_order(spark, tmp_path):
     assert {(lap.track_status, lap.is_accurate, lap.session_type) for lap in laps} == {("01", True, "Race")}
 
 
+def test_ids_follow_the_names_of_files_of_unequal_size(spark, tmp_path):
+    for name, laps in {"a b.csv": range(2), "b%.csv": range(2, 900), "c é.csv": range(900, 950)}.items():
+        lines = (f"AAA,Alder,{lap},,,,,,,,,,2024,,,,,Race" for lap in laps)
+        (tmp_path / name).write_text("\n".join([",".join(EXPECTED_HEADER), *lines]))
+    laps = scan_raw_laps(spark, str(tmp_path)).collect()
+    assert [lap.lap_number for lap in sorted(laps, key=lambda lap: lap.row_id)] == list(range(950))
+
+
+def test_a_fraction_is_not_cut_to_a_whole_number(spark, tmp_path):
+    (tmp_path / "laps.csv").write_text("Note,Season,LapNumber,LapTimeSec,Team\nx,2024.0,7.5,90.5,y\n")
+    with pytest.raises(JOB_FAILURE, match="LapNumber must be a whole number, but is 7.5"):
+        read_csv(spark, str(tmp_path), NOTES).collect()
+
+
 @pytest.fixture
 def stored(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), KEYED, ["key"], ["season"], max_layers=3)
@@ -118,14 +132,17 @@ def test_a_failed_merge_leaves_the_previous_content(stored, keyed):
     assert stored.read().collect() == [(1, "a", 3)]
 
 
-def test_deep_partitions_are_compacted_and_others_left_unopened(stored, keyed):
-    stored.merge(0, keyed((2, "other", 0)))
+def test_small_layers_are_merged_and_large_ones_left_alone(stored, keyed):
+    large = [(1, f"old{number}", 0) for number in range(50)]
+    stored.merge(0, keyed((2, "other", 0), (1, "k0", 0), *large))
+    (first,) = {Path(file).parent for file in stored.read().inputFiles()}
     for version in range(1, 6):
         stored.merge(
             version, keyed((1, "a", version), (1, f"k{version}", 0)), deleting=keyed((1, f"k{version - 1}", 0))
         )
-    assert_same_rows(stored.read().collect(), [(1, "a", 5), (1, "k5", 0), (2, "other", 0)])
+    assert_same_rows(stored.read().collect(), [(1, "a", 5), (1, "k5", 0), (2, "other", 0), *large])
     assert len(stored.unused_folders()) == 4
+    assert first in {Path(file).parent for file in stored.read({(1,)}).inputFiles()}
     matching = stored.read_matching(keyed((2, "other", 9)), ["key"])
     assert matching.collect() == [(2, "other", 0)]
     assert len({Path(file).parent for file in matching.inputFiles()}) == 1
