@@ -20,7 +20,7 @@ from stintwise.laps.feed import (
     split_identified,
     with_fastest_micros,
 )
-from stintwise.laps.fields import SECTORS, typed_columns
+from stintwise.laps.fields import SECTORS, duration_columns, typed_columns
 from stintwise.laps.selections import having
 from stintwise.operators.groups import Groups, competition_rank, per_group, quantile_summary, top_rows
 from stintwise.schemas import ENTRANT, EVENT, SEASON, SESSION, TEAM
@@ -60,6 +60,20 @@ def lap_trends(landed: DataFrame, driver: str | None = None) -> DataFrame:
     )
 
 
+def lap_table(session: DataFrame) -> DataFrame:
+    """The quick laps among one session's landed records, with all times in seconds and their place in the stint."""
+
+    def number(laps: DataFrame, stints: Groups) -> DataFrame:
+        return stints.with_row_number(laps, [F.asc_nulls_last("lap_number"), "record_id"], "place")
+
+    times = {"lap_time_sec": seconds("lap_micros")} | duration_columns({name: f"{name}_sec" for name in SECTORS})
+    lap = ["record_id", "round_number", "driver", "team", "lap_number", "stint"]
+    details = ["compound", *times, "race_position", "track_status", "is_accurate"]
+    laps = pin(quick_laps(session).withColumns(typed_columns() | times).select(*lap, *details))
+    place = F.when(F.isnotnull("driver") & F.isnotnull("stint"), F.col("place").cast("int"))
+    return per_group(laps, ["driver", "stint"], number).select(*lap, place.alias("lap_in_stint"), *details)
+
+
 def ideal_laps(laps: DataFrame) -> DataFrame:
     """The sum of each driver's best sectors in a session, and each sector's gap to the session's best."""
     sectors = list(SECTORS.values())

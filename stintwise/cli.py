@@ -3,20 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from datetime import datetime
 
 from stintwise.analytics.cluster_model import ClusterModel
 from stintwise.analytics.profiles import driver_features
 from stintwise.functions.racing import RACE, SCORED_SESSIONS
-from stintwise.plans.exploration import driver_lap_trend, explore
-from stintwise.plans.ingest import ingest
-from stintwise.plans.lap_facts import build_lap_facts, csv_exports, export_lap_facts
+from stintwise.plans.exploration import driver_lap_trend, explore, race_lap_table
+from stintwise.plans.ingest import ingest, ingested_laps, judge_sessions
+from stintwise.plans.lap_facts import build_lap_facts, export_lap_facts
 from stintwise.plans.latest_laps import LatestLaps
 from stintwise.plans.old_exports import import_exports
 from stintwise.plans.refresh import StoredFacts
-from stintwise.plans.reports import write_cluster_report, write_driver_reports, write_pace_cube
+from stintwise.plans.reports import write_cluster_report, write_driver_reports, write_pace_cube, write_reports_from_csv
+from stintwise.plans.revisions import laps_as_of, write_correction_history, write_repaired_laps
 from stintwise.plans.season import run_season
+from stintwise.plans.star_schema import StarSchema
 from stintwise.queries import catalogue
 from stintwise.session import session_builder
 from stintwise.sources.csv_files import scan_lap_facts, scan_raw_laps
@@ -42,8 +43,9 @@ LIVE_TABLES = {
 
 def _ingest(source: Tables, options: argparse.Namespace) -> None:
     """Export the feed's quick race and qualifying laps as CSV."""
+    sessions = judge_sessions(source, options.sessions, options.seasons)
     for session_type in options.sessions:
-        ingest(source, options.output, session_type, options.seasons)
+        ingest(source, options.output, session_type, options.seasons, sessions)
 
 
 def _clean(source: Tables, options: argparse.Namespace) -> None:
@@ -51,22 +53,22 @@ def _clean(source: Tables, options: argparse.Namespace) -> None:
     if options.csv:
         raw = stage(scan_raw_laps(source.spark, options.csv))
     else:
-        raw = source.raw_laps if source.location("race_laps").exists() else csv_exports(source)
+        raw = source.raw_laps if source.location("race_laps").exists() else ingested_laps(source.spark, source.folder)
     build_lap_facts(raw, source.track_types, options.output)
 
 
-def _facts(source: Tables, options: argparse.Namespace) -> DataFrame:
-    return stage(scan_lap_facts(source.spark, options.csv)) if options.csv else source.lap_facts
-
-
 def _reports(source: Tables, options: argparse.Namespace) -> None:
     """Write the driver metrics and the cluster report from the lap fact table."""
-    write_driver_reports(_facts(source, options), options.output)
+    if options.csv:
+        write_reports_from_csv(source.spark, options.csv, options.output)
+    else:
+        write_driver_reports(source.lap_facts, options.output)
 
 
 def _clusters(source: Tables, options: argparse.Namespace) -> None:
     """Write only the cluster report."""
-    write_cluster_report(_facts(source, options), options.output)
+    facts = stage(scan_lap_facts(source.spark, options.csv)) if options.csv else source.lap_facts
+    write_cluster_report(facts, options.output)
 
 
 def _season(source: Tables, options: argparse.Namespace) -> None:
@@ -75,9 +77,11 @@ def _season(source: Tables, options: argparse.Namespace) -> None:
 
 
 def _explore(source: Tables, options: argparse.Namespace) -> None:
-    """Show the consistency table of one session, or one driver's lap trend in it."""
+    """Show the consistency table of one session, its laps, or one driver's lap trend in it."""
     if options.driver:
         table = driver_lap_trend(source, options.season, options.event, options.driver, options.session)
+    elif options.laps:
+        table = race_lap_table(source, options.season, options.event, options.session)
     else:
         table = explore(source, options.season, options.event, options.session).drivers
     table.show(options.rows, truncate=False)
@@ -89,6 +93,26 @@ def _dashboard(source: Tables, options: argparse.Namespace) -> None:
     write_pace_cube(source.lap_facts, options.output)
 
 
+def _star(source: Tables, options: argparse.Namespace) -> None:
+    """Load the lap facts into the dashboard's star schema, season by season."""
+    StarSchema(source.spark, options.output).load(source.lap_facts, source.event_schedule)
+
+
+def _history(source: Tables, options: argparse.Namespace) -> None:
+    """Store every version of every lap."""
+    write_correction_history(source.landed_laps, options.output)
+
+
+def _recall(source: Tables, options: argparse.Namespace) -> None:
+    """Show the laps as they stood at a moment, from a stored history."""
+    laps_as_of(source.spark, source.folder, options.moment).show(options.rows)
+
+
+def _repair(source: Tables, options: argparse.Namespace) -> None:
+    """Store the current laps with their lost times restored."""
+    write_repaired_laps(source.landed_laps, options.output)
+
+
 def _import(source: Tables, options: argparse.Namespace) -> None:
     """Load old CSV exports, and quarantine their damaged lines."""
     import_exports(source.export_lines, options.output)
@@ -154,8 +178,9 @@ def parser() -> argparse.ArgumentParser:
         sub.add_argument("--seasons", nargs="+", type=int, help="default: every season in the feed")
     for sub in map(command, (_clean, _reports, _clusters)):
         sub.add_argument("--csv", nargs="+", help="CSV files to read the laps from, instead of the input folder")
-    for run in (_dashboard, _import, _upsert, _refresh):
+    for run in (_dashboard, _star, _history, _repair, _import, _upsert, _refresh):
         command(run)
+    command(_recall, writes=False).add_argument("moment", type=datetime.fromisoformat, help="such as 2024-03-03T15:00Z")
     command(_train).add_argument("--season", type=int, help="default: the earliest")
     command(_label).add_argument("--model", required=True, help="the output folder of the train command")
 
@@ -164,6 +189,7 @@ def parser() -> argparse.ArgumentParser:
     exploring.add_argument("--event", required=True, help="part of the event's name, location or country")
     exploring.add_argument("--session", default=RACE)
     exploring.add_argument("--driver", help="show this driver's laps instead")
+    exploring.add_argument("--laps", action="store_true", help="show all quick laps instead")
 
     live = command(_live)
     live.add_argument("table", choices=LIVE_TABLES)

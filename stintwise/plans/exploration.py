@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.analytics.races import lap_trends, quick_lap_consistency
+from stintwise.analytics.races import lap_table, lap_trends, quick_lap_consistency
 from stintwise.functions.racing import RACE
 from stintwise.laps.feed import single_session
 from stintwise.laps.selections import having
-from stintwise.operators.shaping import leaderboard
+from stintwise.operators.shaping import leaderboard, preview
 from stintwise.sources.tables import Tables
-from stintwise.workspace import materialise, observed
+from stintwise.workspace import materialise, observed, pin
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,15 @@ def explore(source: Tables, season: int, event: str, session_type: str = RACE) -
     return Exploration(leaderboard(having(drivers, "driver"), ["consistency_std_sec", "driver"]), laps)
 
 
+def race_lap_table(source: Tables, season: int, event: str, session_type: str = RACE) -> DataFrame:
+    """Find a session by a loose event name and list its quick laps. Logs the table's shape and first rows."""
+    laps, rows = pin(lap_table(single_session(source.landed_laps, source.event_schedule, season, event, session_type)))
+    log.info("%d rows of %d columns in %d %s (%s)", rows, len(laps.columns), season, event, session_type)
+    for row in preview(laps, ["driver", "lap_number", "record_id"]).collect():
+        log.info("%s", row)
+    return laps
+
+
 def driver_lap_trend(source: Tables, season: int, event: str, driver: str, session_type: str = RACE) -> DataFrame:
     """One driver's quick laps in one session, in the order in which a chart plots them."""
     session = single_session(source.landed_laps, source.event_schedule, season, event, session_type)

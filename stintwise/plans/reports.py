@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.analytics.reports import driver_clusters, driver_reports
 from stintwise.analytics.scorecard import REPORT_ORDER
@@ -13,8 +13,8 @@ from stintwise.laps.selections import complete_laps
 from stintwise.operators.profiling import top_null_columns, value_counts
 from stintwise.schemas import SEASON
 from stintwise.session import side_by_side
-from stintwise.sources.csv_files import write_csv
-from stintwise.workspace import collect_small, write_table
+from stintwise.sources.csv_files import scan_lap_facts, write_csv
+from stintwise.workspace import collect_small, stage, write_table
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,11 @@ def write_driver_reports(facts: DataFrame, output: str) -> WrittenReport:
     return WrittenReport(metrics, rows, nulls | specialists | labels)
 
 
+def write_reports_from_csv(spark: SparkSession, files: str | list[str], output: str) -> WrittenReport:
+    """`write_driver_reports` from fact files in CSV, with or without ids. They are parsed, and checked, once."""
+    return write_driver_reports(stage(scan_lap_facts(spark, files)), output)
+
+
 def write_pace_cube(facts: DataFrame, output: str) -> DataFrame:
     """Store the dashboard's pace cube under `output`, in place of the earlier one."""
     return write_table(pace_cube(complete_laps(facts)), f"{output}/pace_cube.parquet")

@@ -1,10 +1,10 @@
-"""CSV files, in and out."""
+"""Files from other tools, and files for the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.plans import lap_facts
 from stintwise.plans.old_exports import import_exports
-from stintwise.sources import csv_files
+from stintwise.plans.star_schema import StarSchema
 from stintwise.sources.export_lines import file_audit
 from stintwise.sources.tables import Tables
 from stintwise.workspace import scratch_folder
@@ -31,8 +31,8 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_exports(Tables(spark, data_dir).export_lines, scratch_folder(spark, "import")).quarantine
 
 
-def scan_raw_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both raw exports, written as CSV and read back the way the cleaning job reads them."""
-    folder = f"{scratch_folder(spark, 'export')}/raw_laps"
-    csv_files.write_csv(Tables(spark, data_dir).raw_laps.withColumnRenamed("row_id", "record_id"), folder)
-    return csv_files.scan_raw_laps(spark, folder)
+def dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The laps, published as a fact table with driver, team and event dimensions, and joined up again."""
+    tables, star = Tables(spark, data_dir), StarSchema(spark, scratch_folder(spark, "dashboard"))
+    star.load(tables.lap_facts, tables.event_schedule)
+    return star.read()

@@ -7,6 +7,7 @@ from stintwise.laps import feed, feed_audits
 from stintwise.plans.ingest import ingest
 from stintwise.plans.latest_laps import LatestLaps, live_and_late
 from stintwise.plans.reports import write_field_sketches
+from stintwise.plans.revisions import write_correction_history, write_repaired_laps
 from stintwise.sources.tables import Tables
 from stintwise.workspace import scratch_folder
 
@@ -61,6 +62,16 @@ def upsert_latest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.laps.read()
 
 
+def lap_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every lap, with when it held and what it changed."""
+    return write_correction_history(Tables(spark, data_dir).landed_laps, scratch_folder(spark, "history"))
+
+
+def recover_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current laps, with lost lap and sector times restored from the times around them."""
+    return write_repaired_laps(Tables(spark, data_dir).landed_laps, scratch_folder(spark, "repairs")).laps
+
+
 def approx_field_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of drivers and teams per round, per season and overall, from stored sketches."""
     sketches = write_field_sketches(Tables(spark, data_dir).landed_laps, scratch_folder(spark, "field-sizes"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintwise.analytics import races
 from stintwise.functions.racing import RACE
 from stintwise.laps.feed import championship_races
-from stintwise.plans.exploration import explore
+from stintwise.plans import exploration
 from stintwise.sources.tables import Tables
 
 
@@ -13,7 +13,14 @@ def race_exploration(
     spark: SparkSession, data_dir: str, season: int = 2024, event: str = "Velmora", session_type: str = RACE
 ) -> DataFrame:
     """The drivers of one session, found by a loose event name, from the most to the least consistent."""
-    return explore(Tables(spark, data_dir), season, event, session_type).drivers
+    return exploration.explore(Tables(spark, data_dir), season, event, session_type).drivers
+
+
+def race_lap_table(
+    spark: SparkSession, data_dir: str, season: int = 2024, event: str = "Velmora", session_type: str = RACE
+) -> DataFrame:
+    """One session's quick laps, with lap and sector seconds and each lap's place in its stint."""
+    return exploration.race_lap_table(Tables(spark, data_dir), season, event, session_type)
 
 
 def driver_lap_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The shared Spark session and the data folders that the tests run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, session_builder
 from tests.awkward import awkward_tables
@@ -34,14 +34,38 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every frame that the test checkpoints, writes or fetches, in order."""
+    seen, kind = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def run(frame: DataFrame) -> object:
+            seen.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(kind, name, recording(getattr(kind, name)))
+    monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
+    return seen
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

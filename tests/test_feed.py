@@ -1,15 +1,18 @@
 """Ingest rules, on hand-built feeds."""
 
+import re
+
 import numpy as np
 import pytest
 
 from stintwise.analytics import races
 from stintwise.laps import feed
-from stintwise.plans.exploration import driver_lap_trend, explore
+from stintwise.plans.exploration import driver_lap_trend, explore, race_lap_table
 from stintwise.plans.ingest import ingest
 from stintwise.sources.csv_files import scan_raw_laps
 from stintwise.sources.tables import Tables
 from tests.builders import at, event, frame, record, write_folder
+from tests.compare import assert_same_rows
 
 
 def test_a_lap_exactly_on_the_cutoff_is_not_quick(spark):
@@ -38,7 +41,7 @@ def test_the_latest_record_wins_and_then_the_highest_id(spark):
     assert (lap.record_id, lap.lap_number, lap.lap_micros) == (3, 7, 93_000_000)
 
 
-def test_ingest_reports_bad_sessions_and_loads_the_rest(spark, tmp_path, caplog):
+def test_ingest_reports_bad_sessions_and_loads_the_rest(spark, tmp_path, caplog, plans):
     schedule = [event(0, "Test"), event(1, "Sound"), event(2, "Absent"), event(3, "Corrupt")]
     records = [record(round_number=number) for number in (0, 1, 1, 3, 9)] + [record(round_number=3, stint="two")]
     source = Tables(spark, write_folder(tmp_path / "in", event_schedule=schedule, landed_laps=records))
@@ -46,7 +49,8 @@ def test_ingest_reports_bad_sessions_and_loads_the_rest(spark, tmp_path, caplog)
     reasons = {each["race_name"]: each["reason"] for each in result.skipped}
     assert reasons == {"Absent": "missing", "Corrupt": "corrupt"}
     assert "Absent" in caplog.text
-    assert result.rows == 2
+    assert result.rows == len(result.laps.collect()) == 2
+    assert len(re.findall(r"FileScan parquet \S*round_number\S*lap_time", "".join(plans))) == 2, "scans of the feed"
     assert [lap.race_name for lap in scan_raw_laps(spark, str(tmp_path / "race_laps")).collect()] == ["Sound"] * 2
 
 
@@ -86,6 +90,15 @@ def test_exploration_sorts_by_spread_with_gaps_last(spark, tmp_path):
     assert explore(source, 2024, "nowhere").drivers.isEmpty()
 
 
+def test_the_lap_table_numbers_quick_laps_within_stints(spark, tmp_path):
+    twice = record(5, sector2_time="00:00:31.5")
+    records = [record(None), twice, twice, record(3, 120), record(2), record(7, stint="2"), record(9, driver=None)]
+    source = Tables(spark, write_folder(tmp_path, event_schedule=[event()], landed_laps=records))
+    laps = race_lap_table(source, 2024, "velm").select("lap_number", "lap_in_stint", "sector2_time_sec")
+    expected = [(2, 1, None), (5, 2, 31.5), (5, 3, 31.5), (None, 4, None), (7, 1, None), (9, None, None)]
+    assert_same_rows(laps.collect(), expected)
+
+
 def test_a_stop_costs_its_two_laps_beyond_two_median_ones(spark):
     laps = [
         (1, 90, "1", "True"),

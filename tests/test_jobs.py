@@ -10,8 +10,10 @@ from stintwise.analytics.reports import CLUSTER_COLUMNS
 from stintwise.cli import main
 from stintwise.plans import season
 from stintwise.plans.lap_facts import build_lap_facts, export_lap_facts
-from stintwise.plans.reports import write_cluster_report, write_driver_reports
+from stintwise.plans.reports import write_cluster_report, write_driver_reports, write_reports_from_csv
 from stintwise.queries import equivalent_sql
+from stintwise.schemas import LAP_FACTS
+from stintwise.sources.csv_files import header_name
 from stintwise.sources.tables import Tables
 from tests.builders import event, fact, record, write_folder
 from tests.compare import assert_matches_sql, assert_same_rows, connect
@@ -51,6 +53,15 @@ def test_both_reports_are_written_sorted_from_one_clustering(spark, medium_dir,
     assert list(written.tallies["columns with most nulls"][2020].values()) == list(metrics.isna().sum().nlargest(15))
 
 
+def test_reports_come_from_fact_files_without_ids(spark, tmp_path):
+    header = ",".join(map(header_name, LAP_FACTS.names[1:]))
+    lines = [f'2024,V,V,Race,nan,"Alder, A ",{lap}.0,{lap}.0,SOFT,1.0,{90 + lap},1.5,,,,,1,Mixed' for lap in (1, 2, 2)]
+    (tmp_path / "facts.csv").write_text("\n".join([header, *lines]))
+    row = write_reports_from_csv(spark, str(tmp_path / "facts.csv"), str(tmp_path)).report.first()
+    assert (row.driver, row.team, row.total_laps, row.avg_degradation_slope_sec_per_lap) == ("nan", "Alder, A ", 3, 1)
+    assert len(read_season(tmp_path / "driver_clusters", 2024)) == 1
+
+
 def test_the_whole_chain_equals_its_stages_in_sql(spark, awkward_dir, tmp_path):
     chained = Path(write_folder(tmp_path / "chained"))
     text = "driver|team|_time|compound|track_status|race_name|circuit|event_location|country"
@@ -123,6 +134,9 @@ def test_the_commands_chain_through_one_folder(spark, tmp_path, caplog, capsys):
     ("command", "written"),
     [
         (["dashboard"], "pace_cube.parquet"),
+        (["star"], "star/laps"),
+        (["history"], "lap_history.parquet"),
+        (["repair"], "repaired_laps.parquet"),
         (["import"], "imported_lines.parquet"),
         (["upsert"], "current_laps"),
         (["refresh"], "stored_facts"),
