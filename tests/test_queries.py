@@ -10,20 +10,26 @@ from tests.compare import assert_matches_sql
 QUERIES = catalogue()
 WITH_SQL = sorted(set(QUERIES) & set(sql_files()))
 
+# All pairs, Python row by row, or all rows in one task. Partial aggregates may meet there.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition.*\n(?!.*\[partial_)")
+
 # Between them, these use every operation on oversized groups.
 SIZE_DEPENDENT = [
     "anomalous_laps",
     "build_lap_facts",
     "cluster_features",
+    "dashboard_star_schema",
     "degradation_curves",
     "driver_lap_trends",
     "driver_scorecard",
     "feature_correlations",
     "ideal_laps",
+    "lap_correction_history",
     "missing_lap_ranges",
     "pit_stop_losses",
     "position_changes",
     "read_lap_exports",
+    "recover_lap_times",
     "standings_by_round",
     "stream_session_leaderboard",
     "team_scorecard",
@@ -34,20 +40,19 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql(spark, medium_dir, name, capsys):
-    result = QUERIES[name](spark, medium_dir)
-    assert_matches_sql(result, name, medium_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", capsys.readouterr().out)
+def test_query_matches_sql(spark, medium_dir, name):
+    assert_matches_sql(QUERIES[name](spark, medium_dir), name, medium_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_awkward_tables(spark, awkward_dir, name):
+def test_query_on_awkward_tables_uses_only_plans_that_scale(spark, awkward_dir, name, plans):
     result = QUERIES[name](spark, awkward_dir)
     if name in WITH_SQL:
         assert_matches_sql(result, name, awkward_dir)
     else:
         assert result.collect()
+    assert plans
+    assert not [plan for plan in plans if UNSCALABLE.search(plan)]
 
 
 @pytest.mark.parametrize("name", QUERIES)
