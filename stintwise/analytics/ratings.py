@@ -33,9 +33,10 @@ def driver_car_effects(laps: DataFrame, tolerance: float = 5e-7) -> DataFrame:
     error = F.col("gap") - F.col("relative_pace")
     least_squares = LinkLoss(loss=error * error / 2, slope=error, stiffness=F.lit(1.0))
     effects = fit_pairwise(cells.select("a", "b", "relative_pace"), least_squares, tolerance)
+    cars = effects.select(F.col("node").alias("b"), (0.0 - F.col("value")).alias("car_effect"))
     return (
-        cells.join(effects.toDF("a", "driver_effect"), "a")
-        .join(effects.select(F.col("node").alias("b"), (0.0 - F.col("value")).alias("car_effect")), "b")
+        attach(cells, cars, ["b"], "inner")
+        .join(effects.toDF("a", "driver_effect"), "a")
         .select(*DRIVER, "team", "laps", "relative_pace", "driver_effect", "car_effect")
     )
 

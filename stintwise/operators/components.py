@@ -5,28 +5,33 @@ chain needs only logarithmically many passes, and the number of edges never grow
 reduced to their minimum by aggregation and never listed, so a node may have any number of neighbours.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.operators.joins import join_groups
-from stintwise.workspace import observed, stage
+from stintwise.operators.joins import join_groups, salted_join
+from stintwise.session import max_group_rows
+from stintwise.workspace import LoopState, observed
+
+Join = Callable[..., DataFrame]
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Join) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    return join_groups(links, _lowest_neighbours(links, "low"), ["low"], "left").select(
+    return join(links, _lowest_neighbours(links, "low"), ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Join) -> DataFrame:
     """Hand each node's lower neighbours over to the lowest of them."""
     handed_over = F.col("low") != F.col("lowest")
-    return join_groups(links, _lowest_neighbours(links, "high"), ["high"]).select(
+    return join(links, _lowest_neighbours(links, "high"), ["high"]).select(
         F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | handed_over).alias("moved"),
@@ -39,10 +44,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest nodes themselves have no row.
     """
     ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links = stage(ends.where(F.col("high") != F.col("low")).distinct())
+    distinct, progress = observed(ends.where(F.col("high") != F.col("low")).distinct(), links=F.count("*"))
+    state = LoopState()
+    links = state.stage(distinct)
     while True:
-        relinked = _small_star(_large_star(links)).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        relinked, progress = observed(relinked, moved=F.count_if("moved"))
-        links = stage(relinked.drop("moved"))
+        join = salted_join if progress.get["links"] > max_group_rows(edges.sparkSession) else join_groups
+        starred = _small_star(_large_star(links, join), join)
+        relinked = starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        relinked, progress = observed(relinked, links=F.count("*"), moved=F.count_if("moved"))
+        links = state.stage(relinked.drop("moved"))
         if progress.get["moved"] == 0:
             return links.toDF("node", "component")

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
-from stintwise.session import max_broadcast_bytes
+from stintwise.session import max_broadcast_bytes, max_group_rows
 from stintwise.workspace import as_arrow, collect_small, materialise, observed
 
 _FIELD_BYTES = 16
+# Hot keys are found in a sample that has about this many rows of a key that is just hot.
+_PROBE_ROWS = 100
+# Only so many of the largest keys are salted. Any other has under a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
 
 
 def _content_bytes(field: StructField) -> Column | None:
@@ -33,17 +37,17 @@ class Lookup:
     bytes: int
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        """`join_groups` by a broadcast if the summary is under the size limit, and by a shuffle if not."""
-        fits = self.bytes <= max_broadcast_bytes(rows.sparkSession)
-        return join_groups(rows, F.broadcast(self.frame) if fits else self.frame, keys, how)
+        """`join_groups` by a broadcast if the summary is under the size limit, and by a `salted_join` if not."""
+        if self.bytes <= max_broadcast_bytes(rows.sparkSession):
+            return join_groups(rows, F.broadcast(self.frame), keys, how)
+        return salted_join(rows, self.frame, keys, how)
 
 
 def lookup(summary: DataFrame) -> Lookup:
     """Materialise and measure a summary, so that it is broadcast if, and only if, it is small enough.
 
     Left alone, Spark takes an aggregate of a huge table for huge, and shuffles the huge table by the
-    summary's few keys before it learns better. A summary that proves too large is joined by a shuffle,
-    in which adaptive execution splits the hot keys.
+    summary's few keys before it learns better.
     """
     contents = (size for size in map(_content_bytes, summary.schema) if size is not None)
     row_bytes = sum(contents, F.lit(_FIELD_BYTES * len(summary.columns)).cast("long"))
@@ -72,6 +76,34 @@ def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    task_rows: float | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti `join_groups` by a shuffle, however many of the `rows` share a key.
+
+    A key with over `task_rows` rows, by default the session's limit for a group, is dealt out to several
+    tasks by the hash of `spread_by` or else of the row's partition, and `other` is repeated to match. Such
+    keys are found in a sample, which affects only the balance.
+    """
+    task_rows = task_rows or max_group_rows(rows.sparkSession)
+    rate = min(1.0, _PROBE_ROWS / task_rows)
+    shares = F.ceil(F.count("*") / (rate * task_rows)).alias("_salts")
+    crowded = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(shares).where(F.col("_salts") > 1)
+    largest = crowded.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()
+    if not len(largest):
+        return join_groups(rows, other, keys, how)
+    hot, salts = F.broadcast(rows.sparkSession.createDataFrame(largest, crowded.schema)), F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(spread_by or F.spark_partition_id()), salts)
+    dealt = join_groups(rows, hot, keys, "left").withColumn("_salt", salt)
+    repeated = join_groups(other, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_groups(dealt.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Put each group's summary on its rows, without moving the rows if the summary is small."""
     return lookup(summary).join_to(rows, keys, how)

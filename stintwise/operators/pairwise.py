@@ -3,6 +3,7 @@
 Ratings from duels, and driver and car effects, are both of this kind. There are as many unknowns as
 nodes, too many for MLlib's solvers, which hold all coefficients on one machine. Here the values stay in a
 table. Each pass joins them to the links and adds up the gradient by node; only a few totals come back.
+The links are salted and partitioned once, so that no pass sends all links of a busy node to one task.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.numeric import dot_product
-from stintwise.workspace import observed, stage
+from stintwise.operators.joins import lookup
+from stintwise.session import max_group_rows
+from stintwise.workspace import LoopState, observed, stage
 
 # The number of earlier passes from which the next values are extrapolated.
 _MEMORY = 7
@@ -30,6 +33,24 @@ class LinkLoss:
     stiffness: Column
 
 
+def _nodes(links: DataFrame, stiffness: Column) -> DataFrame:
+    """Each node's total ``stiffness``, and the number of ``salts`` over which its links are spread."""
+    salts = F.ceil(F.count("*") / max_group_rows(links.sparkSession))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), stiffness.alias("stiffness"))
+    return ends.groupBy("node").agg((F.sum("stiffness") + 1.0).alias("stiffness"), salts.alias("salts"))
+
+
+def _salted(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links with a salt for each end, partitioned and sorted for the join on the first."""
+    busy = lookup(nodes.where(F.col("salts") > 1).select("node", "salts"))
+    salt = F.pmod(F.xxhash64("a", "b"), F.coalesce("salts", F.lit(1)))
+    tasks = max(links.rdd.getNumPartitions(), 1)
+    for end in "ab":
+        with_salts = busy.join_to(links.withColumn("node", F.col(end)), ["node"], "left")
+        links = with_salts.withColumn(f"salt_{end}", salt).drop("node", "salts")
+    return links.repartition(2 * tasks, "a", "salt_a").sortWithinPartitions("a", "salt_a")
+
+
 class _Descent:
     """One pass over the links. The state has a row per node, with its last few passes, newest first.
 
@@ -37,8 +58,7 @@ class _Descent:
     """
 
     def __init__(self, links: DataFrame, link_loss: LinkLoss) -> None:
-        self._links = stage(links)
-        self._stiffness = link_loss.stiffness
+        self._links, self._states = links, LoopState()
         self._both_ends = F.array(
             F.struct(F.col("a").alias("node"), link_loss.slope.alias("pull"), link_loss.loss.alias("loss")),
             F.struct(F.col("b").alias("node"), (-link_loss.slope).alias("pull"), F.lit(0.0).alias("loss")),
@@ -55,20 +75,13 @@ class _Descent:
             **{f"product{age}": F.sum(gradient * F.get("gradients", age)) for age in range(_MEMORY)},
         }
 
-    def start(self) -> DataFrame:
-        """The state before the first pass."""
-        nothing = F.array().cast("array<double>")
-        ends = self._links.select(F.explode(F.array("a", "b")).alias("node"), self._stiffness.alias("stiffness"))
-        nodes = ends.groupBy("node").agg((F.sum("stiffness") + 1.0).alias("stiffness"))
-        return stage(nodes.withColumns({"gradients": nothing, "targets": nothing}))
-
     def step(self, state: DataFrame, guess: Column) -> tuple[DataFrame, dict]:
         """Try a value for every node. Returns the next state, and the totals over all nodes."""
         nodes = state.withColumn("value", guess)
-        values = nodes.select("node", "value")
+        values = nodes.select("node", "value", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         pulls = (
-            self._links.join(values.toDF("a", "value_a"), "a")
-            .join(values.toDF("b", "value_b"), "b")
+            self._links.join(values.toDF("a", "value_a", "salt_a"), ["a", "salt_a"])
+            .join(values.toDF("b", "value_b", "salt_b"), ["b", "salt_b"])
             .withColumn("gap", F.col("value_a") - F.col("value_b"))
             .select(F.inline(self._both_ends))
             .groupBy("node")
@@ -76,7 +89,7 @@ class _Descent:
         )
         moved = nodes.join(pulls.hint("merge"), "node").withColumns(self._history)
         moved, totals = observed(moved, **self._totals)
-        return stage(moved.drop("pull", "loss")), totals.get
+        return self._states.stage(moved.drop("pull", "loss")), totals.get
 
 
 class _Extrapolation:
@@ -113,11 +126,18 @@ def fit_pairwise(links: DataFrame, link_loss: LinkLoss, tolerance: float, max_pa
     `links` names its nodes in columns ``a`` and ``b``. The penalty makes the Hessian diagonally dominant
     by 1, so once no gradient exceeds `tolerance`, no value is farther than that from the minimum.
     """
-    descent, extrapolation = _Descent(links, link_loss), _Extrapolation()
-    state, guess = descent.start(), F.lit(0.0)
-    for _ in range(max_passes):
-        state, totals = descent.step(state, guess)
-        if totals["worst_gradient"] <= tolerance:
-            return state.select("node", "value")
-        guess = extrapolation.next_guess(totals)
+    links, nothing = stage(links), F.array().cast("array<double>")
+    nodes = stage(_nodes(links, link_loss.stiffness))
+    # Only a cache keeps its partitioning. Lost parts of it are made again from the staged links.
+    placed = _salted(links, nodes).persist()
+    descent, extrapolation = _Descent(placed, link_loss), _Extrapolation()
+    state, guess = nodes.withColumns({"gradients": nothing, "targets": nothing}), F.lit(0.0)
+    try:
+        for _ in range(max_passes):
+            state, totals = descent.step(state, guess)
+            if totals["worst_gradient"] <= tolerance:
+                return state.select("node", "value")
+            guess = extrapolation.next_guess(totals)
+    finally:
+        placed.unpersist()
     raise RuntimeError(f"The fit did not come within {tolerance} of its minimum in {max_passes} passes")

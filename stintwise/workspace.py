@@ -49,9 +49,28 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Loops must use this one. A checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    path = f"{scratch_folder(frame.sparkSession, 'staged')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stage_in(frame, scratch_folder(frame.sparkSession, "staged"))
+
+
+def _stage_in(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
+class LoopState:
+    """Stages the successive states of a loop. Once one is written, the folder made for the one before is removed."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Like `stage`. The frame that the last call returned can't be read afterwards."""
+        earlier, self._folder = self._folder, scratch_folder(frame.sparkSession, "loop")
+        staged = _stage_in(frame, self._folder)
+        if earlier:
+            system, path = Location(frame.sparkSession, earlier).hadoop()
+            system.delete(path, True)
+        return staged
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

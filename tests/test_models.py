@@ -10,8 +10,9 @@ from pytest import approx
 
 from stintwise.analytics import forecasts, ratings
 from stintwise.operators.components import connected_components
+from stintwise.session import MAX_GROUP_ROWS
 from stintwise.sources.tables import Tables
-from tests.builders import fact, laps_of, stint, table, values
+from tests.builders import fact, laps_of, settings, stint, table, values
 from tests.compare import assert_same_rows
 
 
@@ -142,3 +143,14 @@ def test_a_stint_late_in_a_very_long_race_keeps_its_span_and_wear(spark):
 def test_a_classifier_that_has_not_converged_says_so(laps):
     with pytest.raises(RuntimeError, match="did not converge"):
         forecasts.infer_stint_compounds(laps, max_iterations=2)
+
+
+def test_salting_busy_nodes_changes_neither_effects_nor_networks(spark, lopsided):
+    def results():
+        return ratings.driver_car_effects(lopsided, tolerance=1e-2).collect(), ratings.teammate_networks(team).collect()
+
+    team = lopsided.where("driver NOT LIKE 'C%'")
+    plain = results()
+    with settings(spark, {MAX_GROUP_ROWS: "6"}):
+        for salted, expected in zip(results(), plain, strict=True):
+            assert_same_rows(salted, expected)

@@ -15,7 +15,7 @@ from stintwise.schemas import DOUBLE, INT, STRING, schema
 from stintwise.sources.csv_files import read_csv, scan_raw_laps, write_csv
 from stintwise.sources.export_lines import EXPECTED_HEADER
 from stintwise.sources.stored_table import StoredTable
-from stintwise.workspace import collect_small, literal_table, scratch_folder, shared_folder
+from stintwise.workspace import LoopState, collect_small, literal_table, scratch_folder, shared_folder
 from tests.compare import assert_same_rows
 
 NOTES = schema(note=STRING, season=INT, lap_number=INT, lap_time_sec=DOUBLE, team=STRING)
@@ -174,6 +174,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = LoopState()
+    first = states.stage(spark.range(3))
+    files = first.inputFiles()
+    assert sorted(states.stage(first.selectExpr("id + 1")).collect()) == [(1,), (2,), (3,)]
+    assert not any(Location(spark, file).exists() for file in files)
+
+
 def test_collecting_too_much_fails_instead_of_cutting_short(spark):
     with pytest.raises(ValueError, match="at most 3"):
         collect_small(spark.range(4), limit=3)
