@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.operators.joins import join_groups, lookup
+from stintwise.operators.joins import salted_join
 
-# Hot keys are found in a sample with this many rows for each task of the join.
-_PROBE_ROWS = 200
+_MIN_TASK_ROWS = 100
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -26,19 +25,7 @@ def unwrap(rows: DataFrame, /, **added: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in (packed | added).items()))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a table with one row per key, however many of them share a key. Null matches null.
-
-    A key with over half a task's fair share of the rows is dealt out by the hash of `spread_by`, and its
-    row of the table is repeated to match, so there are at most about two such keys per task. They are found
-    in a sample, which affects only the balance. `rows` is read three times and should be stored.
-    """
-    rate = min(1.0, _PROBE_ROWS * shuffle_tasks(rows.sparkSession) / max(rows.count(), 1))
-    probe = rows.select(key).sample(rate, seed=0).groupBy(key).agg(F.ceil(F.count("*") * 2 / _PROBE_ROWS).alias("_salts"))
-    hot = lookup(probe.where(F.col("_salts") > 1).coalesce(1))
-    if hot.rows == 0:
-        return join_groups(rows, table, [key], how)
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = hot.join_to(rows, [key], "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = hot.join_to(table, [key], "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_groups(dealt.drop("_salts"), repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+def balanced_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """A `salted_join` in which no key keeps over half a task's fair share of the `rows`, which should be stored."""
+    fair_share = rows.count() / shuffle_tasks(rows.sparkSession)
+    return salted_join(rows, table, [key], how, spread_by, max(fair_share / 2, _MIN_TASK_ROWS))

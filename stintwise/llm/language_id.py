@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.llm.batches import map_column, matrix_rows, share, whole_text
-from stintwise.llm.frames import salted_join
+from stintwise.llm.frames import balanced_join
 from stintwise.llm.text_likelihood import TextModel
 from stintwise.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 from stintwise.operators.joins import attach, attach_parameters
@@ -91,7 +91,7 @@ def _host_priors(evidence: DataFrame, languages: list[str], overall: np.ndarray,
     columns = StructType.fromDDL("suffix string, prior array<double>")
     domains = attach(domains, attach_parameters(suffixes, countries, columns, ["suffix"], "left"), ["suffix"])
     from_suffix = _updated(F.coalesce("prior", F.lit(overall.tolist())), "suffix", "domain_votes", strength)
-    hosts = salted_join(hosts, domains.select("domain", "domain_votes", from_suffix.alias("prior")), "domain", "host")
+    hosts = balanced_join(hosts, domains.select("domain", "domain_votes", from_suffix.alias("prior")), "domain", "host")
     return hosts.select("host", "host_votes", _updated(F.col("prior"), "domain", "host_votes", strength).alias("prior"))
 
 
@@ -133,7 +133,7 @@ def identify_languages(
     likelihoods = [*zip(languages, _declaration_likelihoods(votes[:-1], strength)), (None, [1.0] * len(languages))]
     columns = StructType.fromDDL("claim string, claim_likelihoods array<double>")
 
-    placed = salted_join(evidence, _host_priors(evidence, languages, overall, strength), "host", "id")
+    placed = balanced_join(evidence, _host_priors(evidence, languages, overall, strength), "host", "id")
     factors = (
         F.transform("log_likelihoods", F.exp),
         F.col("claim_likelihoods"),

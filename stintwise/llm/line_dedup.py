@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.frames import salted_join, unwrap, wrap
+from stintwise.llm.frames import balanced_join, unwrap, wrap
 from stintwise.llm.patience import common_blocks
 from stintwise.operators.joins import attach
 from stintwise.workspace import stage
@@ -39,7 +39,7 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     """Each ``doc`` with the ``earlier`` documents to align it with."""
     holdings = outlines.select("doc", F.explode(F.array_distinct("hashes")).alias("line"))
     shared = holdings.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("holders"))
-    held = stage(salted_join(holdings, shared.where(F.col("holders") > 1), "line", "doc"))
+    held = stage(balanced_join(holdings, shared.where(F.col("holders") > 1), "line", "doc"))
     previous = F.lag("doc").over(Window.partitionBy("line").orderBy("doc"))
     neighbours = held.where(F.col("holders") <= rare_holders).select("doc", previous.alias("earlier"))
     return neighbours.union(held.select("doc", "earlier")).where(F.col("earlier") < F.col("doc")).distinct()
@@ -59,7 +59,7 @@ def _copied_lines(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -
             yield pa.record_batch({"doc": batch["doc"], "lines": lines})
 
     originals = outlines.select(F.col("doc").alias("earlier"), F.col("hashes").alias("original"))
-    both = salted_join(pairs, originals, "earlier", "doc").join(outlines, "doc")
+    both = balanced_join(pairs, originals, "earlier", "doc").join(outlines, "doc")
     aligned = both.select("doc", F.struct("original", "hashes", "chars", "numbers").alias("pair")).mapInArrow(
         compare, both.select("doc", F.col("numbers").alias("lines")).schema
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import as_matrix, map_column, whole_groups, whole_text
-from stintwise.llm.frames import salted_join, unwrap, wrap
+from stintwise.llm.frames import balanced_join, unwrap, wrap
 from stintwise.operators.components import connected_components
 from stintwise.operators.groups import top_rows
 from stintwise.operators.joins import attach, lookup
@@ -155,8 +155,8 @@ def _with_components(prints: DataFrame, max_distance: int, pivots: int, tile_row
         )
     )
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = salted_join(members, names, "component", "fingerprint").drop("first_id")
-    return salted_join(prints, named, "fingerprint", "id")
+    named = balanced_join(members, names, "component", "fingerprint").drop("first_id")
+    return balanced_join(prints, named, "fingerprint", "id")
 
 
 def near_duplicate_groups(
