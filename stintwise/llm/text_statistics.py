@@ -22,6 +22,8 @@ _CHARACTER_KINDS = {
     "symbols": ("S",),
     "spaces": ("Z", "C"),
 }
+# Unicode files these under punctuation, but they don't punctuate prose.
+_SYMBOL_MARKS = "#%&*@\\_"
 
 STATISTICS = (
     "words",
@@ -46,7 +48,9 @@ def _kind_of_code_point() -> np.ndarray:
         category: [category.startswith(starts) for starts in _CHARACTER_KINDS.values()].index(True)
         for category in set(categories)
     }
-    return np.fromiter(map(kinds.get, categories), np.uint8)
+    table = np.fromiter(map(kinds.get, categories), np.uint8)
+    table[list(map(ord, _SYMBOL_MARKS))] = list(_CHARACTER_KINDS).index("symbols")
+    return table
 
 
 def _measure(text: str, kinds: np.ndarray) -> list[float]:
