@@ -7,7 +7,6 @@ directions are one scan without a shuffle.
 
 import json
 import re
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from tokenizers import Tokenizer
 
 from stintwise.llm.backtracking import BacktrackingEncoder
 from stintwise.llm.batches import as_lists, flat_bytes, flat_items, map_column, offsets_of, share, whole_text
-from stintwise.llm.word_cache import WordCache, load_tokenizer
+from stintwise.llm.word_cache import ID_LISTS, WordCache, load_tokenizer
 
 
 def _byte_characters() -> dict[str, int]:
@@ -50,8 +49,8 @@ class _WordEncoder:
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def __call__(self, words: Iterable[str]) -> list[list[int]]:
-        return list(map(self._encode, words))
+    def __call__(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode, words.to_numpy(zero_copy_only=False)), ID_LISTS)
 
     def _encode(self, word: str) -> list[int]:
         ids = []

@@ -25,7 +25,7 @@ from stintwise.files import Location
 from stintwise.llm.batches import SLICE_SIZE, as_lists, offsets_of, share, slices, whole_text
 from stintwise.llm.frames import shuffle_tasks
 from stintwise.llm.token_files import MANIFEST, SLOT, Manifest, key_hashes, new_file, segment_bytes
-from stintwise.llm.word_cache import WordCache, load_tokenizer
+from stintwise.llm.word_cache import LibraryEncoder, WordCache, load_tokenizer
 from stintwise.operators.groups import per_group
 from stintwise.workspace import collect_small, stage
 
@@ -51,11 +51,7 @@ def _with_hashes(keys: DataFrame) -> DataFrame:
 
 def _write_shards(texts: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int, id_type: str) -> DataFrame:
     """Write one shard per range of keys. The result has each document's ``file`` and place."""
-
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-
-    encoder = share(texts.sparkSession, WordCache(encode_words))
+    encoder = share(texts.sparkSession, WordCache(LibraryEncoder(tokenizer)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, shard, written = slices(batches, "text"), TaskContext.get().partitionId(), 0

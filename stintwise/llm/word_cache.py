@@ -1,23 +1,28 @@
 """Encoding texts word by word, so that a Python worker tokenises each frequent word only once.
 
 This is exact for tokenizers in which no token reaches from a visible character into the white space after
-it, as with the usual byte-level and word-end vocabularies.
+it, or from a letter into a full stop or comma, as with the usual byte-level and word-end vocabularies.
 """
 
+import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stintwise.llm.batches import as_texts, flat_bytes, flat_items
+from stintwise.llm.batches import as_lists, as_texts, flat_bytes, flat_items, offsets_of
 
-_CACHE_BYTES = 16 << 20
+ID_LISTS = pa.list_(pa.int32())
+
+_CACHE_BYTES = 24 << 20
 _LONGEST_CACHED_WORD = 48
 _WORDS_AT_ONCE = 4096
-_PROBE = "It's a probe,  with 12 words.\n\n\tCafé au lait! \n 日本語 and (more) to the end \n"
+_WORDS_PER_RUN = 64
+_PROBE = "It's a probe,  with 12 words.\n\n\tCafé au lait! \n 日本語 and (more) to.the end \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,17 +35,17 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words, _ = cut_words(pa.array([_PROBE]))
-    whole, *apart = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *words.to_pylist()])
     added = tokenizer.get_added_tokens_decoder().values()
-    if whole != sum(apart, []) or any(token.rstrip or token.content.split() != [token.content] for token in added):
+    probe = " ".join([_PROBE, *(f"a{token.content} b" for token in added)])
+    words, _ = cut_words(pa.array([probe]))
+    whole, *apart = (tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *words.to_pylist()])
+    if whole != list(chain.from_iterable(apart)):
         raise ValueError(f"The tokens of {path} reach across words, which isn't supported")
     return tokenizer
 
 
-def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each space or line feed that follows a visible character, and each text's first piece."""
-    data, offsets = flat_bytes(texts)
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 bytes, and for their end, whether no token can reach across it."""
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second, third = (data[np.maximum(gaps - back, 0)] for back in (1, 2, 3))
     # Beyond ASCII, the UTF-8 of all white space begins with C2, E1, E2 or E3.
@@ -50,19 +55,58 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         | (third == 0xE0)
         | ((third > 0xE3) & (third < 0xF0))
     )
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    lower_case = data[np.maximum(stops - 1, 0)] | 0x20
     starts = np.zeros(len(data) + 1, bool)
-    starts[gaps[after_visible]] = starts[offsets] = True
+    starts[gaps[after_visible]] = starts[stops[(lower_case >= ord("a")) & (lower_case <= ord("z"))]] = True
+    return starts
+
+
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut into words, each with the white space before it, and the number of each text's first word."""
+    data, offsets = flat_bytes(texts)
+    starts = _word_starts(data)
+    starts[offsets] = True
     cuts = np.flatnonzero(starts)
     return as_texts(data, cuts), np.searchsorted(cuts, offsets)
 
 
+class LibraryEncoder:
+    """Has the ``tokenizers`` library encode words.
+
+    A call costs more than the word in it. So where tokens spell out the text byte for byte, words are
+    encoded in runs, and the lengths of the tokens tell which word each belongs to.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        definition, vocabulary = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
+        splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+        additions = [definition["normalizer"], splitter.get("add_prefix_space"), model.get("unk_token")]
+        additions += [model.get("end_of_word_suffix"), model.get("continuing_subword_prefix")]
+        additions += [token["lstrip"] or not token["content"].isascii() for token in definition["added_tokens"]]
+        self._tokenizer, self._is_literal = tokenizer, splitter.get("type") == "ByteLevel" and not any(additions)
+        self._widths = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode_batch_fast
+        return pa.array([encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()], ID_LISTS)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if not self._is_literal:
+            return self._encode(words)
+        data, offsets = flat_bytes(words)
+        begins_run = ~_word_starts(data)[offsets]
+        begins_run[::_WORDS_PER_RUN] = True
+        ids, _ = flat_items(self._encode(as_texts(data, offsets[begins_run])))
+        return as_lists(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
+
+
 class WordCache:
     """Remembers the ids of the words that it meets first, in a fixed amount of memory."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of texts without nulls, end to end, and each text's offset in them."""
@@ -77,8 +121,8 @@ class WordCache:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = (new.slice(start, _WORDS_AT_ONCE).to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode_words(part), self._ids.type) for part in parts)])
+        parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, parts)])
         if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
             words = pa.concat_arrays([self._words, new])
             short = pc.less_equal(pc.binary_length(words), _LONGEST_CACHED_WORD)
