@@ -19,6 +19,7 @@ from stintwise.llm.batches import as_lists, as_texts, flat_bytes, flat_items, of
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 24 << 20
+_MAX_CACHE_CHUNKS = 256
 _LONGEST_CACHED_WORD = 48
 _WORDS_AT_ONCE = 4096
 _WORDS_PER_RUN = 64
@@ -106,25 +107,26 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self._known = pa.schema({"word": pa.large_string(), "ids": ID_LISTS}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of texts without nulls, end to end, and each text's offset in them."""
+        # Arrow would hold on to what earlier batches have freed, which is more than the cache itself.
+        pa.default_memory_pool().release_unused()
         words, first_words = cut_words(texts)
         coded = pc.dictionary_encode(words)
         ids, word_offsets = flat_items(self._ids_of(coded.dictionary).take(coded.indices))
         return ids, word_offsets[first_words]
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        wanted_as = pc.index_in(self._known["word"], value_set=distinct)
+        hits, hit_ids = wanted_as.drop_null().to_numpy(), self._known["ids"].filter(wanted_as.is_valid())
+        misses = np.flatnonzero(np.bincount(hits, minlength=len(distinct)) == 0)
+        new = distinct.take(misses)
         parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, parts)])
-        if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
-            words = pa.concat_arrays([self._words, new])
-            short = pc.less_equal(pc.binary_length(words), _LONGEST_CACHED_WORD)
-            self._words, self._ids = words.filter(short), ids.filter(short)
-        return ids.take(places)
+        new_ids = pa.chunked_array(map(self._encode_words, parts), ID_LISTS).combine_chunks()
+        if self._known.nbytes < _CACHE_BYTES:
+            short = pc.less_equal(pc.binary_length(new), _LONGEST_CACHED_WORD)
+            known = pa.concat_tables([self._known, pa.table([new, new_ids], self._known.schema.names).filter(short)])
+            self._known = known.combine_chunks() if known["word"].num_chunks > _MAX_CACHE_CHUNKS else known
+        return pa.concat_arrays([*hit_ids.chunks, new_ids]).take(np.argsort(np.concatenate([hits, misses])))
