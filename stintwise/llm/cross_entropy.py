@@ -35,7 +35,6 @@ from stintwise.workspace import stage
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _CHUNK_TEXT_BYTES = 4 << 20
 _SHARD_TOKENS = 2_000_000
-_SCORES = "n_tokens long, target_entropy double, background_entropy double"
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -192,7 +191,8 @@ def _score(chunks: DataFrame, word_counts: np.ndarray, smoothing: float, ids: St
         return pa.table(columns)
 
     answers = _bigram_totals(chunks, words, shards).groupBy("chunk")
-    return chunks.groupBy("chunk").cogroup(answers).applyInArrow(entropies, StructType([*ids, *StructType.fromDDL(_SCORES)]))
+    scores = StructType([*ids, *StructType.fromDDL("n_tokens long, target_entropy double, background_entropy double")])
+    return chunks.groupBy("chunk").cogroup(answers).applyInArrow(entropies, scores)
 
 
 def cross_entropy_difference(

@@ -120,9 +120,8 @@ def identify_languages(
     language wins. Ties go to the first language by name. Repeated rows each vote and each get a row; ids are
     only carried, so they may be null. Other columns are ignored, and an empty table gives an empty one.
     """
-    languages, names = model.languages, F.lit(model.languages)
-    named = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), whole_text(html_col).alias("html"))
-    host = F.col("host")
+    languages, names, host = model.languages, F.lit(model.languages), F.col("host")
+    named = pages.select(id_col, host_of(F.col(url_col)), whole_text(html_col)).toDF("id", "host", "html")
     claims = {"domain": domain_of(host), "suffix": suffix_of(host), "declared": declared_language(F.col("html"))}
     evidence = stage(_text_evidence(named.withColumns(claims), model))
     evidence = evidence.withColumn("claim", F.when(F.col("declared").isin(languages), F.col("declared")))

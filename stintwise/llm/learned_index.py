@@ -51,7 +51,7 @@ class LearnedIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
-        """The k nearest found, other than the query itself: ``query_id``, ``rank``, the id and the distance as ``score``.
+        """The k nearest other rows found: ``query_id``, ``rank``, the id, and the distance as ``score``.
 
         Ties go to the smaller id. A query visits further partitions if its first ones hold fewer than k
         other rows, so it gets k, or all that there are. Queries that couldn't be indexed give no rows.

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 def test_hot_and_null_keys_are_joined_once_each(spark):
     keys = [["hot", None, f"key{number}"][number % 3] for number in range(3_000)]
     names = {"hot": "H", None: "N", "key2": "K", "unused": "U"}
-    rows, lookup = table(spark, enumerate(keys), "id long, key string"), table(spark, names.items(), "key string, name string")
+    rows = table(spark, enumerate(keys), "id long, key string")
+    lookup = table(spark, names.items(), "key string, name string")
     expected = [(number, key, names.get(key)) for number, key in enumerate(keys)]
     assert_same_rows(balanced_join(rows, lookup, "key", "id", "left").collect(), expected)

@@ -108,7 +108,8 @@ def test_declarations_are_read_from_the_root_element_or_a_meta_element(spark):
         '<html data-lang="es"><p lang="it">': None,
         '<html lang="english">': None,
     }
-    assert dict(table(spark, zip(expected), "html string").select("html", declared_language(F.col("html"))).collect()) == expected
+    declared = table(spark, zip(expected), "html string").select("html", declared_language(F.col("html")))
+    assert dict(declared.collect()) == expected
 
 
 def test_only_visible_text_counts():

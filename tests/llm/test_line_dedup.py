@@ -61,7 +61,8 @@ def test_lines_and_texts_that_a_third_of_the_documents_share_stay_only_in_the_fi
     own = [prose(1_000 + number) for number in range(900)]
     texts = [[text("ab"), f"{line}\n{text('z')}", line][number % 3] for number, line in enumerate(own)]
     result = remove_copied_lines(texts_of(spark, texts).repartition(5)).orderBy("doc_id").collect()
-    assert [row.text for row in result] == [*texts[:2], *(own[number] if number % 3 else "" for number in range(2, 900))]
+    left = [line if number % 3 else "" for number, line in enumerate(own)]
+    assert [row.text for row in result] == texts[:2] + left[2:]
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -16,7 +16,7 @@ SIZED = "doc_id long, source string, words long"
 def lopsided(spark):
     """Heavy-tailed sizes, and one source with most of the documents."""
     sizes = np.random.default_rng(0).lognormal(5, 1.2, 900).astype(int) + 1
-    return table(spark, [(n, ["hot", "hot", "hot", "b", "c", None][n % 6], size) for n, size in enumerate(sizes)], SIZED)
+    return table(spark, zip(range(900), ["hot", "hot", "hot", "b", "c", None] * 150, sizes), SIZED)
 
 
 def mixed(docs):
@@ -56,7 +56,8 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 20), (2, "a", None), (3, "empty", 0), (4, "unwanted", 5)]
     mix = balance_sources(with_clashes(table(spark, rows, SIZED)), F.col("words"), {"a": 1, "empty": 1}, budget=2)
     found = sorted((row["size"], row.source_size, row.target, row.copies, row.taken) for row in mix.collect())
-    assert found == [(0, 0, 0, 0, 0), (0, 40, 80, 0, 0), (5, 5, 0, 0, 0), *[(10, 40, 80, 2, 20)] * 2, (20, 40, 80, 2, 40)]
+    assert found[:3] == [(0, 0, 0, 0, 0), (0, 40, 80, 0, 0), (5, 5, 0, 0, 0)]
+    assert found[3:] == [(10, 40, 80, 2, 20), (10, 40, 80, 2, 20), (20, 40, 80, 2, 40)]
     copies = repeat_copies(mix).collect()
     assert sorted(row["copy"] for row in copies) == [0, 0, 0, 1, 1, 1]
     assert {(row["row"], row["odd.name"]) for row in copies} == {("extra", "extra")}

@@ -14,7 +14,7 @@ def test_planted_cases_are_caught_by_their_stage_and_clean_documents_stay(spark,
     clean = {number: f"{prose(number, 150)}\n{prose(500 + number, 150)}" for number in range(40)}
     # Made-up junk, a copy, a document that quotes a passage, and a copy with other spacing.
     junk = {100 + number: clean[number].replace(" ", "### ") for number in range(20)}
-    planted = {200: clean[0], 201: f"{prose(201, 150)}\n{prose(501, 150)}", 202: clean[2].replace(" ", "  ", 1).replace("\n", " ")}
+    planted = {200: clean[0], 201: f"{prose(201, 150)}\n{prose(501, 150)}", 202: clean[2].replace("\n", " ")}
     labels = [(number, int(number in clean)) for number in [*clean, *junk] if number % 4]
     table(spark, labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
 

@@ -48,7 +48,8 @@ def test_the_model_does_not_depend_on_the_partitioning(model, docs, labels):
 
 def test_compiled_rules_agree_with_the_fitted_ones_on_odd_rows(spark, model):
     rows = [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS[:4], *(document(number)[0] for number in range(9))]]
-    scored = model.score(with_clashes(rows_of(spark, rows))).withColumn("measured", text_statistics(spark, "text")).collect()
+    docs = with_clashes(rows_of(spark, rows))
+    scored = model.score(docs).withColumn("measured", text_statistics(spark, "text")).collect()
     values = np.array([row.measured for row in scored])
     log_odds = model.intercept + sum(weight * fires(rule, values) for rule, weight in model.weights.items())
     assert [row.score for row in scored] == approx(1 / (1 + np.exp(-log_odds)))

@@ -69,7 +69,8 @@ def test_poor_documents_read_less_like_the_good_ones(spark, medium_dir, document
 
 
 def test_simhash_groups_equal_those_from_all_pairs(spark, medium_dir, documents):
-    expected = [(key, f"{own:016x}", group) for key, own, group in plain_groups([*zip(documents.doc_id, documents.text)])]
+    groups = plain_groups([*zip(documents.doc_id, documents.text)])
+    expected = [(key, f"{own:016x}", group) for key, own, group in groups]
     assert_same_rows(queries.simhash_groups(spark, medium_dir).collect(), expected)
 
 

@@ -28,7 +28,8 @@ def test_products_are_exact_over_many_blocks_and_shards_with_ties_and_copies(spa
     points[::3] = [3, 3, -3, 0]
     vectors = with_clashes(vectors_of(spark, points, "long"))
     found = exact_top_k(vectors.where("vec_id % 10 = 0"), vectors, IntegerProduct(), k=7, shard_values=100)
-    assert_same_rows([(*row[:3], -row.score) for row in found.collect()], ranked(-points @ points.T, range(0, 600, 10), 7))
+    expected = ranked(-points @ points.T, range(0, 600, 10), 7)
+    assert_same_rows([(*row[:3], -row.score) for row in found.collect()], expected)
 
 
 def test_tiles_keep_exact_distances_far_from_the_origin(monkeypatch):
@@ -82,7 +83,8 @@ def test_clustered_vectors_need_few_probes_though_only_a_sample_is_fitted(spark)
     assert index.partition_sizes.sum() == 4_000
     assert index.partition_sizes.max() < 2 * 4_000 / 20
     assert index.probes <= 4
-    assert recall(index.search(queries), exact_top_k(queries, vectors, Euclidean())) == pytest.approx(index.recall, abs=0.04)
+    measured = recall(index.search(queries), exact_top_k(queries, vectors, Euclidean()))
+    assert measured == pytest.approx(index.recall, abs=0.04)
     assert index.search(queries.limit(1), k=900, probes=1).count() == 900
 
 

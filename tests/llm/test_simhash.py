@@ -30,10 +30,8 @@ def plain_groups(rows, max_distance=4):
         if (a ^ b).bit_count() <= max_distance and groups[a] is not groups[b]:
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     ids = [(doc_id, own) for (doc_id, _), own in zip(rows, prints)]
-    return [
-        (doc_id, own, min((other for other, theirs in ids if theirs in groups[own] and other is not None), default=None))
-        for doc_id, own in ids
-    ]
+    named = sorted(pair for pair in ids if pair[0] is not None)
+    return [(key, own, next((other for other, theirs in named if theirs in groups[own]), None)) for key, own in ids]
 
 
 def drifting(seed, versions):
