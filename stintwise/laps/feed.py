@@ -58,7 +58,8 @@ def session_report(
     """
     expected = is_championship_round() & F.col("session_type").isin(list(session_types))
     if seasons is not None:
-        schedule, landed = (rows.where(F.col("season").isin(list(seasons))) for rows in (schedule, landed.where(expected)))
+        chosen = F.col("season").isin(list(seasons))
+        schedule, landed = schedule.where(chosen), landed.where(chosen & expected)
     # Other sessions are only counted, in the same scan, to learn which seasons occur.
     delivered = landed.groupBy(*FEED_SESSION).agg(
         F.count("*").alias("landed_rows"),

@@ -136,7 +136,8 @@ def _with_next_centre(points: Points, runs: Mapping[Run, np.ndarray], seed: int)
 def _openings(points: Points, counts: Sequence[int], starts: int, seed: int) -> dict[Run, np.ndarray]:
     """The first centres of every run. A start's first k draws open its run with k clusters."""
     groups = sorted(map(tuple, collect_small(points.frame.select(*points.keys).distinct())))
-    draws = {(group, max(counts), start): np.empty((0, len(points.features))) for group in groups for start in range(starts)}
+    nothing = np.empty((0, len(points.features)))
+    draws = {(group, max(counts), start): nothing for group in groups for start in range(starts)}
     for _ in range(max(counts) if groups else 0):
         draws = _with_next_centre(points, draws, seed)
     return {(group, min(k, len(drawn)), start): drawn[:k] for (group, _, start), drawn in draws.items() for k in counts}

@@ -50,15 +50,16 @@ def _in_cells(residents: DataFrame, points: Points, curves: int, cell_points: in
     random, axes = np.random.default_rng(0), len(points.features)
     turns = (np.linalg.qr(random.normal(size=(axes, axes))).Q for _ in range(curves))
     drawn = [(curve, turn.tolist(), random.random(axes).tolist()) for curve, turn in enumerate(turns)]
-    placed = attach_parameters(residents.withColumn("curve", F.explode(F.lit([*range(curves)]))), drawn, _CURVE, ["curve"])
+    repeated = residents.withColumn("curve", F.explode(F.lit([*range(curves)])))
+    placed = attach_parameters(repeated, drawn, _CURVE, ["curve"])
     for name, column in _z_order(points.features).items():
         placed = placed.withColumn(name, column)
 
     def cut(rows: DataFrame, lines: Groups) -> DataFrame:
         numbered = lines.with_row_number(rows, ["coarse", "fine", "neighbour"], "number")
         cells = F.greatest(whole_quotient(F.col("length"), cell_points), F.lit(1))
-        cell = F.floor((F.col("number") - 1) / F.col("length") * cells)
-        return lines.with_aggregates(numbered, length=F.count("*")).select(*residents.columns, "curve", cell.alias("cell"))
+        cell = F.floor((F.col("number") - 1) / F.col("length") * cells).alias("cell")
+        return lines.with_aggregates(numbered, length=F.count("*")).select(*residents.columns, "curve", cell)
 
     lined_up = pin(placed.select(*residents.columns, "curve", "coarse", "fine"))
     return materialise(per_group(lined_up, [*points.keys, "curve"], cut))

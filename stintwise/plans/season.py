@@ -51,8 +51,9 @@ def _stages(source: Tables, output: str, seasons: Sequence[int] | None) -> list[
     def report() -> dict:
         return {"rows": write_driver_reports(stored.lap_facts, output).rows}
 
+    exports = EXPORT_FOLDERS.items()
     return [
-        *(_Stage(name, (name, f"{STORED_FOLDER}/{name}"), partial(export, kind)) for kind, name in EXPORT_FOLDERS.items()),
+        *(_Stage(name, (name, f"{STORED_FOLDER}/{name}"), partial(export, kind)) for kind, name in exports),
         _Stage("lap_facts", (FACTS_FOLDER, "lap_facts.parquet"), clean),
         _Stage("reports", (METRICS_FOLDER, CLUSTERS_FOLDER), report),
     ]

@@ -83,7 +83,7 @@ def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
     """Add a ``row_id`` that rises with the file's name and then within the file, which one task reads whole."""
     starts = [(name, place * _ROW_NUMBERS) for place, name in enumerate(sorted(rows.inputFiles()))]
     placed = rows.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id() % _ROW_NUMBERS})
-    ranked = attach_parameters(placed, starts, schemas.schema(_file=schemas.STRING, _start=schemas.BIGINT), ["_file"], "left")
+    ranked = attach_parameters(placed, starts, StructType.fromDDL("_file string, _start long"), ["_file"], "left")
     return ranked.select((F.col("_start") + F.col("_row")).alias("row_id"), *rows.columns)
 
 

@@ -10,8 +10,8 @@ from tests.compare import assert_matches_sql
 QUERIES = catalogue()
 WITH_SQL = sorted(set(QUERIES) & set(sql_files()))
 
-# All pairs, Python row by row, or all rows in one task. Partial aggregates may meet there.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition.*\n(?!.*\[partial_)")
+# All pairs, Python row by row, or all rows in one task. Partial aggregates and limited rows may meet there.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoopJoin|BatchEvalPython|SinglePartition.*\n(?!.*(\[partial_|LocalLimit))")
 
 # Between them, these use every operation on oversized groups.
 SIZE_DEPENDENT = [

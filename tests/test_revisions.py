@@ -15,8 +15,8 @@ def test_versions_are_linked_and_can_be_recalled(spark, tmp_path):
         "valid_to": [at(20), at(20), None],
         "changed_fields": [None, "lap_time_sec,compound", ""],
     }
-    recalled = [sorted(row.lap_time_sec for row in laps_as_of(spark, str(tmp_path), at(s)).collect()) for s in (9, 10, 20)]
-    assert recalled == [[], [90], [91, 95]]
+    for moment, times in {9: [], 10: [90], 20: [91, 95]}.items():
+        assert sorted(row.lap_time_sec for row in laps_as_of(spark, str(tmp_path), at(moment)).collect()) == times
 
 
 def test_lost_times_come_from_sectors_or_from_the_next_lap(spark, tmp_path):

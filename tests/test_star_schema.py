@@ -21,7 +21,12 @@ def test_keys_last_through_later_and_repeated_loads(spark, tmp_path):
         columns = ["driver_key", "team_key", "event_key", "driver_first_season", "season", "round_number"]
         return star.read().orderBy("row_id").select(columns).collect()
 
-    expected = [(1, 1, 1, 2023, 2023, None), (0, 0, 0, None, 2023, None), (2, 2, 2, 2024, 2024, 7), (1, 1, 3, 2023, 2024, None)]
+    expected = [
+        (1, 1, 1, 2023, 2023, None),
+        (0, 0, 0, None, 2023, None),
+        (2, 2, 2, 2024, 2024, 7),
+        (1, 1, 3, 2023, 2024, None),
+    ]
     assert loaded(2023) == expected[:2]
     assert loaded(2024) == expected
     assert loaded(2023) == expected

@@ -63,7 +63,8 @@ def test_export_quarantine(check):
 
 
 def spread_of_times():
-    return [record(1, 100), record(2, 104), record(1, 107, driver="B"), record(1, 110, driver=None), record(lap_time="")]
+    timed = [record(1, 100), record(2, 104), record(1, 107, driver="B"), record(1, 110, driver=None)]
+    return [*timed, record(lap_time="")]
 
 
 def test_quick_lap_cutoffs(check):
@@ -193,8 +194,9 @@ def test_teammate_head_to_head(check):
 def test_dashboard_pace_cube(check):
     laps = [fact(pace=1.0, compound="soft"), fact(pace=1.2), fact(pace=1.4, compound=None, driver="B")]
     by_compound, overall = [("SOFT", 2, 1, 1.1, math.sqrt(0.02)), (None, 1, 1, 1.4, None)], [(None, 3, 2, 1.2, 0.2)]
+    names = {8: "Alder", 4: "Race", 2: "Mixed"}
     expected = [
-        (2024, level, *(None if level & bit else name for bit, name in {8: "Alder", 4: "Race", 2: "Mixed"}.items()), *row)
+        (2024, level, *(None if level & bit else name for bit, name in names.items()), *row)
         for level in range(16)
         for row in (overall if level % 2 else by_compound)
     ]
@@ -313,7 +315,8 @@ def test_stream_stint_degradation(check):
 
 
 def test_stream_track_windows(check):
-    first, flagged = record(1, 90, lap_start_ts=at(299)), record(lap_start_ts=at(600), track_status="12", is_accurate=None)
+    first = record(1, 90, lap_start_ts=at(299))
+    flagged = record(lap_start_ts=at(600), track_status="12", is_accurate=None)
     windows = [(-300, 1, 0, 90.0, 90.0), (0, 2, 0, 90.0, 92.0), (300, 2, 1, 94.0, 94.0), (600, 1, 1, None, None)]
     expected = [(2024, 1, "Race", at(start), *rest) for start, *rest in windows]
     check("stream_track_windows", expected, landed_laps=[first, first, record(2, 94, lap_start_ts=at(300)), flagged])
