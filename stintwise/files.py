@@ -22,7 +22,7 @@ class Location:
     def hadoop(self) -> tuple[Any, Any]:
         """The Hadoop file system and path objects of this location."""
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -94,12 +94,13 @@ class Journal:
     def _entry(self, number: int) -> Location:
         return self.folder / f"{number:010d}.json"
 
-    def newest(self) -> int:
-        """The highest entry number, or -1 if there is none. Found by bisection, as journals grow long."""
-        beyond = 1
-        while self._entry(beyond).exists():
-            beyond *= 2
-        return bisect_left(range(beyond), True, key=lambda number: not self._entry(number).exists()) - 1
+    def newest(self, known: int = -1) -> int:
+        """The highest entry number, or -1 if there is none. Found by bisection from one that is `known` to exist."""
+        ahead = 1
+        while self._entry(known + ahead).exists():
+            ahead *= 2
+        unknown = range(known + 1, known + ahead)
+        return known + bisect_left(unknown, True, key=lambda number: not self._entry(number).exists())
 
     def read(self, number: int) -> dict:
         """An entry; the one before the first is empty."""

@@ -8,7 +8,7 @@ the newest entry and keep the newest row of each key, so they never see half a c
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence, Set
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,12 +101,15 @@ class StoredTable:
         self.max_layers = max_layers
         self._data = Location(spark, path) / "data"
         self._journal = Journal(Location(spark, path) / "_journal")
+        self._version = -1
+        self._entry = lru_cache(maxsize=2)(self._journal.read)
         self._stored = schema(*columns, _version=BIGINT, _deleted=BOOLEAN)
 
     @property
     def version(self) -> int:
         """The number of the newest commit, or -1 before the first."""
-        return self._journal.newest()
+        self._version = self._journal.newest(self._version)
+        return self._version
 
     def read(self, partitions: Set[Partition] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
@@ -161,10 +164,10 @@ class StoredTable:
         return [(self._data / name).path for name in sorted(unused)]
 
     def _layers(self) -> list[_Layer]:
-        return [_Layer.from_json(layer) for layer in self._journal.read(self.version).get("layers", [])]
+        return [_Layer.from_json(layer) for layer in self._entry(self.version).get("layers", [])]
 
     def _commit(self, version: int) -> _Layer:
-        return _Layer.from_json(self._journal.read(version)["commit"])
+        return _Layer.from_json(self._entry(version)["commit"])
 
     def _publish(self, version: int, commit: _Layer, layers: Sequence[_Layer]) -> None:
         listed = [layer.to_json() for layer in layers if layer.live]
