@@ -28,7 +28,7 @@ def model(spark):
 
 
 @pytest.fixture(scope="module")
-def verdicts(spark, model):
+def findings(spark, model):
     crawl = [(f"https://site{n}.example{n}.com/", page("en", "en" if n % 2 else None, n)) for n in range(60)]
     crawl += [(f"https://www.kiosk.org/{n}", page("fr", "fr" if n % 2 else None, n)) for n in range(300)]
     crawl += [(f"https://berlin.kiosk.org/{n}", page("de", None, n)) for n in range(20)]
@@ -57,11 +57,11 @@ def verdicts(spark, model):
         ("nothing", "fr"),
     ],
 )
-def test_the_available_evidence_decides(verdicts, case, language):
-    verdict = verdicts[case]
-    assert verdict.language == language
-    assert sum(verdict.probabilities.values()) == approx(1)
-    assert verdict.confidence == verdict.probabilities[language]
+def test_the_available_evidence_decides(findings, case, language):
+    finding = findings[case]
+    assert finding.language == language
+    assert sum(finding.probabilities.values()) == approx(1)
+    assert finding.confidence == finding.probabilities[language]
 
 
 def test_the_posterior_of_a_silent_page_worked_by_hand(spark, model):
