@@ -5,16 +5,17 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.analytics.pace import mean_pace, pace_of_totals, pace_totals, pooled_pace
 from stintwise.functions.numeric import denoised, dot_product, label_of_smallest
 from stintwise.functions.racing import COMPOUNDS, DRY_COMPOUNDS, is_qualifying, is_race
 from stintwise.laps.selections import race_stint_laps
+from stintwise.operators.groups import Groups, per_group
 from stintwise.operators.joins import attach
 from stintwise.schemas import DRIVER, SEASON, STINT
-from stintwise.workspace import collect_small, materialise
+from stintwise.workspace import collect_small, materialise, pin
 
 _TOLERANCE = 1e-5
 
@@ -97,6 +98,11 @@ def race_pace_forecast(laps: DataFrame) -> Forecast:
 
 def stint_summaries(laps: DataFrame) -> DataFrame:
     """Each race stint's recorded compound, and ``features`` that describe it without using any compound."""
+
+    def with_race(stints: DataFrame, races: Groups) -> DataFrame:
+        usual = {f"usual_{name}": F.avg(name) for name in ("pace", "best_pace")}
+        return races.with_aggregates(stints, last_stint=F.max("stint"), **usual)
+
     pace, lap = F.col("normalized_pace"), F.col("lap_number").cast("long")
     rarity = {name: -F.sum(F.when(F.col("compound") == name, 1)) for name in sorted(COMPOUNDS)}
     stints = (
@@ -113,17 +119,15 @@ def stint_summaries(laps: DataFrame) -> DataFrame:
             denoised(F.regr_sxy(pace, lap) / (F.regr_sxx(pace, lap) + 5)).alias("wear"),
         )
     )
-    race = Window.partitionBy("season", "race_name", "driver")
     features = _numbers(
         *map(_damped, ("stint_laps", "first_lap", "span")),
         F.col("wear"),
         F.col("stint") == 1,
-        F.col("stint") == F.max("stint").over(race),
-        _damped("stint"),
-        _damped(F.max("stint").over(race)),
-        *(denoised(F.col(name) - F.avg(name).over(race)) for name in ("pace", "best_pace")),
+        F.col("stint") == F.col("last_stint"),
+        *map(_damped, ("stint", "last_stint")),
+        *(denoised(F.col(name) - F.col(f"usual_{name}")) for name in ("pace", "best_pace")),
     )
-    described = stints.withColumn("features", F.array(*features))
+    described = per_group(pin(stints), [*DRIVER, "race_name"], with_race).withColumn("features", F.array(*features))
     return described.select(*STINT, "stint_laps", "span", "wear", "recorded_compound", "features")
 
 
