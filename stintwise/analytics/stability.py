@@ -6,6 +6,7 @@ published ones. Laps are read only once: a resample just gives each race's summa
 """
 
 from collections import defaultdict
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -19,6 +20,7 @@ from stintwise.functions.numeric import denoised, most_frequent, pooled_mean, po
 from stintwise.functions.racing import is_qualifying, is_race
 from stintwise.operators.joins import attach, attach_parameters, join_groups
 from stintwise.schemas import BIGINT, DRIVER, INT, schema
+from stintwise.session import all_tasks
 from stintwise.workspace import collect_small, materialise
 
 RESAMPLES = 25
@@ -108,6 +110,9 @@ def cluster_stability(laps: DataFrame, resamples: int = RESAMPLES, seed: int = S
 
     summaries = materialise(race_summaries(laps))
     redrawn = driver_points(resampled_features(summaries, draw_calendars(summaries, resamples, seed)), _CALENDAR)
+    # In ranges, each task advances only the few calendars' models whose drivers it holds.
+    in_ranges = redrawn.frame.repartitionByRange(all_tasks(laps.sparkSession), *_CALENDAR, "driver")
+    redrawn = replace(redrawn, frame=materialise(in_ranges))
     resampled = label_clusters(redrawn, kmeans_segments(redrawn)).select(
         *_CALENDAR, "driver", F.col("cluster_id").alias("resampled_id")
     )

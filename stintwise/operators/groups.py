@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.numeric import split_for_sum, whole_quotient
 from stintwise.operators.joins import attach, join_groups, lookup
-from stintwise.session import max_group_rows
+from stintwise.session import all_tasks, max_group_rows
 from stintwise.workspace import Pinned, materialise, pin
 
 Order = Sequence[Column | str]
@@ -221,8 +221,7 @@ def per_group(
     if large is None:
         return result
     spark = result.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = min(tasks, math.ceil(large.rows / max_group_rows(spark)) + 1)
+    slices = min(all_tasks(spark), math.ceil(large.rows / max_group_rows(spark)) + 1)
     return result.unionByName(step(large.frame, LargeGroups(tuple(keys), slices)))
 
 

@@ -18,9 +18,10 @@ from stintwise.operators.groups import Groups, per_group, top_rows
 from stintwise.operators.joins import attach_parameters, join_groups
 from stintwise.operators.points import Points, squared_distance
 from stintwise.schemas import DOUBLE, INT, schema
+from stintwise.session import all_tasks
 from stintwise.workspace import materialise, pin
 
-CURVES = 16
+CURVES = 12
 CELL_POINTS = 32
 
 _CURVE = schema(curve=INT, directions=ArrayType(ArrayType(DOUBLE)), shifts=ArrayType(DOUBLE))
@@ -50,7 +51,8 @@ def _in_cells(residents: DataFrame, points: Points, curves: int, cell_points: in
     random, axes = np.random.default_rng(0), len(points.features)
     turns = (np.linalg.qr(random.normal(size=(axes, axes))).Q for _ in range(curves))
     drawn = [(curve, turn.tolist(), random.random(axes).tolist()) for curve, turn in enumerate(turns)]
-    repeated = residents.withColumn("curve", F.explode(F.lit([*range(curves)])))
+    tasks = all_tasks(residents.sparkSession)
+    repeated = residents.repartition(tasks, "neighbour").withColumn("curve", F.explode(F.lit([*range(curves)])))
     placed = attach_parameters(repeated, drawn, _CURVE, ["curve"])
     for name, column in _z_order(points.features).items():
         placed = placed.withColumn(name, column)
@@ -62,7 +64,7 @@ def _in_cells(residents: DataFrame, points: Points, curves: int, cell_points: in
         return lines.with_aggregates(numbered, length=F.count("*")).select(*residents.columns, "curve", cell)
 
     lined_up = pin(placed.select(*residents.columns, "curve", "coarse", "fine"))
-    return materialise(per_group(lined_up, [*points.keys, "curve"], cut))
+    return materialise(per_group(lined_up, [*points.keys, "curve"], cut).repartition(tasks, "curve", "cell"))
 
 
 def nearest_neighbours(points: Points, count: int, curves: int = CURVES, cell_points: int = CELL_POINTS) -> DataFrame:

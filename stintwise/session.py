@@ -37,6 +37,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def all_tasks(spark: SparkSession) -> int:
+    """Enough tasks for every core, for rows that are too costly to be partitioned by their size alone."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, give settings a value where the session has none of its own."""
