@@ -108,7 +108,7 @@ def build_index(
 ) -> LearnedIndex:
     """Fit partitions to at most `sample_rows` rows, index all rows, and choose the probes by `held_out_rows` more.
 
-    `partitions` defaults to a quarter of the square root of the rows. Each needs 32 distinct sampled
+    `partitions` defaults to the square root of the rows. Each needs 32 distinct sampled
     vectors, so raise `sample_rows` for more than 512. A partition of any size is searched in bounded shards.
 
     Rows with a null id, or a vector that is null, zero or has a null or non-finite component, take no part;
@@ -124,7 +124,7 @@ def build_index(
     held_out = drawn.slice(0, min(held_out_rows, len(drawn) // 4))
     fitted = drawn.slice(len(held_out), sample_rows)["vector"]
     sample = np.unique(as_matrix(fitted).astype(np.float64), axis=0) if count else np.zeros((1, dimension))
-    partitions = max(min(partitions or math.isqrt(count) // 4, len(sample) // _MIN_SAMPLE_PER_PART), 1)
+    partitions = max(min(partitions or math.isqrt(count), len(sample) // _MIN_SAMPLE_PER_PART), 1)
     router = _learn_router(sample, partitions, seed)
 
     model = share(vectors.sparkSession, router)
