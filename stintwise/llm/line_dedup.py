@@ -2,9 +2,10 @@
 
 Documents that share a rare line overlap. Each holder of such a line is paired with the holder before it and
 with the first one, the pair's line hashes are aligned by patience diff, and the common blocks are deleted
-from the later document. Lines that aren't rare, such as those of a page copied a million times, still pair
-each holder with the first, whom an aggregate finds without listing the others. So pairs grow only in
-proportion to the shared lines, and a line's first occurrence always stays.
+from the later document, as are blocks that the alignment shows to have moved. Lines that aren't rare, such
+as those of a page copied a million times, still pair each holder with the first, whom an aggregate finds
+without listing the others. So pairs grow only in proportion to the shared lines, and a line's first
+occurrence always stays.
 
 Only hashes and lengths of lines are shuffled to find and align the pairs.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.frames import balanced_join, unwrap, wrap
-from stintwise.llm.patience import common_blocks
+from stintwise.llm.patience import copied_blocks
 from stintwise.operators.joins import attach
 from stintwise.workspace import stage
 
@@ -50,7 +51,7 @@ def _copied_lines(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -
 
     def copied(pair: pa.StructScalar) -> list[int]:
         original, hashes, chars, numbers = (column.values.to_numpy().tolist() for column in pair.values())
-        blocks = (block for block in common_blocks(original, hashes) if sum(chars[i] for i in block) >= min_block_chars)
+        blocks = (block for block in copied_blocks(original, hashes) if sum(chars[i] for i in block) >= min_block_chars)
         return [line for block in blocks for line in range(numbers[block[0]], numbers[block[-1]] + 1)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +89,8 @@ def remove_copied_lines(
 
     Lines end at a line feed and are compared without outer ASCII white space. A line is rare if at most
     `rare_holders` documents have it. A block needs `min_block_chars` characters, so that chance matches such
-    as a lone brace stay. Blank lines match nothing and go only from inside a block. A diff keeps order, so
-    of two blocks that have changed places one may stay, as do repeats within a single document.
+    as a lone brace stay, while a line of that length stays only in the first document that has it. Blank
+    lines match nothing and go only from inside a block. Repeats that no earlier document has stay.
 
     Documents are ordered by id, null first, and then by a hash of the text. Rows with the same id and text
     are one document and get the same result. A null text stays null, and a whole copy becomes empty. Other

@@ -61,3 +61,31 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> Iterat
     for _, run in groupby(enumerate(align(left, right)), lambda nth: (nth[1][0] - nth[0], nth[1][1] - nth[0])):
         places = [place for _, (_, place) in run]
         yield range(places[0], places[-1] + 1)
+
+
+def _moved_blocks(left: Sequence[Hashable], right: Sequence[Hashable], aligned: list[range]) -> Iterator[range]:
+    """The runs of `right`, outside the `aligned` ones, that `left` has elsewhere. Each grows from its rarest item."""
+    counts, homes = Counter(left), {item: place for place, item in enumerate(left)}
+    loose = {place for place, item in enumerate(right) if item in homes}.difference(*aligned)
+
+    def continues(place: int, shift: int) -> bool:
+        return place in loose and 0 <= place + shift < len(left) and left[place + shift] == right[place]
+
+    for anchor in sorted(loose, key=lambda place: (counts[right[place]], place)):
+        if anchor in loose:
+            start, end, shift = anchor, anchor + 1, homes[right[anchor]] - anchor
+            while continues(start - 1, shift):
+                start -= 1
+            while continues(end, shift):
+                end += 1
+            loose.difference_update(range(start, end))
+            yield range(start, end)
+
+
+def copied_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[range]:
+    """The `common_blocks`, then those that a diff passes over because they have moved or come again.
+
+    Each position of `right` whose item is in `left` lies in exactly one block.
+    """
+    aligned = list(common_blocks(left, right))
+    return [*aligned, *_moved_blocks(left, right, aligned)]

@@ -1,12 +1,13 @@
 """Patience diff, and the deletion of copied blocks against aligning by hand."""
 
-from itertools import pairwise
+import random
+from itertools import chain, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from stintwise.llm.line_dedup import remove_copied_lines
-from stintwise.llm.patience import align, common_blocks
+from stintwise.llm.patience import align, common_blocks, copied_blocks
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, rows_of, texts_of, with_clashes
 
@@ -35,6 +36,28 @@ def test_unique_items_anchor_the_alignment_even_against_a_longer_match():
     assert list(common_blocks("abcXdef", "YabcdefZ")) == [range(1, 4), range(4, 7)]
 
 
+@given(st.text("abcde", max_size=25), st.text("abcdef", max_size=25))
+def test_copied_blocks_are_runs_of_the_original_and_cover_each_shared_item_once(left, right):
+    blocks = copied_blocks(left, right)
+    assert all(right[block.start : block.stop] in left for block in blocks)
+    assert sorted(chain(*blocks)) == [place for place, item in enumerate(right) if item in left]
+
+
+def test_a_moved_block_stays_in_one_piece_and_a_long_reversal_is_found_whole():
+    assert copied_blocks("x.xUx.abc", "abcxUx") == [range(3), range(3, 6)]
+    assert len(copied_blocks(range(100_000), range(100_000)[::-1])) == 100_000
+
+
+def test_lines_in_any_order_stay_only_in_their_first_document(spark):
+    draws, seen, expected = random.Random(7), set(), []
+    documents = [[prose(draws.randrange(150), 12) for _ in range(draws.randrange(1, 12))] for _ in range(200)]
+    for lines in documents:
+        expected.append("\n".join(line for line in lines if line not in seen))
+        seen.update(lines)
+    result = remove_copied_lines(texts_of(spark, map("\n".join, documents)), rare_holders=5)
+    assert [row.text for row in result.orderBy("doc_id").collect()] == expected
+
+
 def test_copied_blocks_go_from_the_later_document(spark):
     cases = {
         "abcd": "abcd",
@@ -47,7 +70,9 @@ def test_copied_blocks_go_from_the_later_document(spark):
         "s2345t": "st",
         "uu": "uu",
         "AB": "AB",
-        "BA": "A",
+        "BA": "",
+        "CAvAw": "Cvw",
+        "rx2345q": "x",
     }
     assert deduplicated(spark, [*cases, "abcd"]) == [*map(text, cases.values()), ""]
 

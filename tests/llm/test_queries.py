@@ -106,7 +106,9 @@ def test_first_occurrences_of_lines_stay_and_copies_are_emptied(spark, medium_di
     seen = {""}
     for before, is_copy, after in zip(documents.text, documents.text.duplicated(), result, strict=True):
         lines = {line.strip() for line in before.split("\n")}
-        assert lines - seen <= {line.strip() for line in after.text.split("\n")}
+        kept = {line.strip() for line in after.text.split("\n")}
+        assert lines - seen <= kept
+        assert all(len(line) < 20 for line in kept & seen)
         assert after.text == before or lines & seen - {""}
         assert not (is_copy and len(before) >= 30 and after.text.strip())
         seen |= lines
