@@ -16,7 +16,6 @@ chunk. Entries travel as packed arrays, not as a row each.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from stintwise.llm.batches import as_lists, offsets_of, share, slices, sums_between, whole_text
 from stintwise.llm.frames import shuffle_tasks
+from stintwise.llm.packing import pack, unpack
 from stintwise.llm.perfect_hash import scramble
 from stintwise.workspace import stage
 
@@ -37,17 +37,6 @@ _CHUNK_TEXT_BYTES = 4 << 20
 _SHARD_TOKENS = 2_000_000
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 up in the narrowest type that holds them, after one byte for its width."""
-    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
-    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    buffer = packed.as_buffer()
-    return np.frombuffer(buffer, f"<u{buffer[0]}", offset=1).astype(np.int64)
-
-
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct lower-cased words, which of them each word of the texts is, and its text."""
     split = pc.ascii_split_whitespace(texts)
@@ -86,7 +75,7 @@ def _chunks(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             tokens = np.insert(numbers[which], np.cumsum(words), _BOUNDARY)
             packed = {"wanted": batch["wanted"].to_numpy(), "lengths": words + 1, "tokens": tokens}
             columns = {"ids": as_lists(batch["id"], whole), "size": [len(tokens)]}
-            yield pa.record_batch(columns | {name: [_pack(values)] for name, values in packed.items()})
+            yield pa.record_batch(columns | {name: pack(values) for name, values in packed.items()})
 
     ids = rows.select(F.array("id").alias("ids")).schema
     schema = StructType([*ids, *StructType.fromDDL("size long, wanted binary, lengths binary, tokens binary")])
@@ -103,18 +92,18 @@ class _Chunk(NamedTuple):
 
     @classmethod
     def read(cls, table: pa.Table | pa.RecordBatch, row: int = 0) -> "_Chunk":
-        wanted, lengths, tokens = (_unpack(table[name][row]) for name in ("wanted", "lengths", "tokens"))
+        wanted, lengths, tokens = (unpack(table[name][row : row + 1])[0] for name in ("wanted", "lengths", "tokens"))
         documents = np.repeat(np.arange(len(lengths)), lengths)
         return cls(tokens, np.roll(tokens, 1), documents, wanted.astype(bool)[documents])
 
     def bigrams(self, words: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct bigrams shard by shard, the offset of each shard's, and which of them each token ends."""
+        """The distinct bigrams shard by shard, the shard of each, and which of them each token ends."""
         distinct, which = np.unique(self.contexts * words + self.tokens, return_inverse=True)
         owners = (scramble(distinct.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
         order = np.argsort(owners, kind="stable")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return distinct[order], offsets_of(np.bincount(owners)), places[which]
+        return distinct[order], owners[order], places[which]
 
     def counts(self, items: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """How often each number below `size` occurs in the target, and in all; `items` has one for each token."""
@@ -149,21 +138,19 @@ def _bigram_totals(chunks: DataFrame, words: int, shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
             chunk = _Chunk.read(batch, row)
-            bigrams, offsets, which = chunk.bigrams(words, shards)
-            used = np.flatnonzero(np.diff(offsets))
-            columns = {"chunk": np.full(len(used), batch["chunk"][row].as_py()), "shard": used}
+            bigrams, owners, which = chunk.bigrams(words, shards)
+            used, entries = np.unique(owners, return_counts=True)
+            columns = {"chunk": np.full(len(used), batch["chunk"][row].as_py()), "shard": used.astype(np.int64)}
             for name, values in zip(("bigrams", "target", "background"), (bigrams, *chunk.counts(which, len(bigrams)))):
-                columns[name] = [_pack(values[offsets[shard] : offsets[shard + 1]]) for shard in used]
+                columns[name] = pack(values, offsets_of(entries))
             yield pa.record_batch(columns)
 
     def answer(requests: pa.Table) -> pa.Table:
-        asked = [_unpack(packed) for packed in requests["bigrams"]]
-        _, which = np.unique(np.concatenate(asked), return_inverse=True)
-        spans = list(pairwise(offsets_of(np.array([len(bigrams) for bigrams in asked]))))
+        asked, offsets = unpack(requests["bigrams"])
+        _, which = np.unique(asked, return_inverse=True)
         columns = {"chunk": requests["chunk"], "shard": requests["shard"]}
         for name in ("target", "background"):
-            totals = np.bincount(which, np.concatenate([_unpack(packed) for packed in requests[name]]))[which]
-            columns[name] = [_pack(totals[start:end]) for start, end in spans]
+            columns[name] = pack(np.bincount(which, unpack(requests[name])[0])[which], offsets)
         return pa.table(columns)
 
     requests = chunks.mapInArrow(send, "chunk long, shard long, bigrams binary, target binary, background binary")
@@ -182,7 +169,7 @@ def _score(chunks: DataFrame, word_counts: np.ndarray, smoothing: float, ids: St
         columns = {"id": packed["ids"][0].values, "n_tokens": lengths}
         models = (("target", chunk.wanted, 1.0), ("background", True, target_total / background_total))
         for (name, counted, weight), counts in zip(models, unigrams.value):
-            bigram = weight * (np.concatenate([*map(_unpack, totals[name])])[which] - counted * own_bigrams)
+            bigram = weight * (unpack(totals[name])[0][which] - counted * own_bigrams)
             word = weight * (counts[chunk.tokens] - counted * own_words)
             context = weight * (counts[chunk.contexts] - counted * np.roll(own_words, 1))
             total = weight * (counts.sum() - counted * lengths[chunk.documents])

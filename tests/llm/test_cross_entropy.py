@@ -5,8 +5,10 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
+from stintwise.llm import cross_entropy
 from stintwise.llm.cross_entropy import cross_entropy_difference
 from tests.builders import table
 from tests.compare import assert_same_rows
@@ -36,7 +38,10 @@ def brute_force(rows, smoothing):
         yield doc_id, len(bigrams[own]), target, background, target - background
 
 
-def test_scores_equal_those_of_plainly_counted_models(spark):
+@pytest.mark.parametrize("sizes", [{}, {"_SHARD_TOKENS": 10, "_CHUNK_TEXT_BYTES": 1_000}], ids=["usual", "many_shards"])
+def test_scores_equal_those_of_plainly_counted_models(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(cross_entropy, name, size)
     rows = [(number, prose(number, 60).title(), number % 3 == 0) for number in range(45)]
     rows += [rows[0], (None, None, True), (50, " \n ", None), (51, " ka\tlo  ka lo\n" * 300, False), (52, "x", True)]
     docs = with_clashes(table(spark, rows, "doc_id long, text string, good boolean")).repartition(5)
