@@ -19,6 +19,8 @@ from stintwise.llm.batches import as_lists, as_texts, flat_bytes, flat_items, of
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 24 << 20
+# Refilling a cache that was still good then adds about an eighth to the words that are encoded.
+_MISSED_CACHEFULS = 8
 _MAX_CACHE_CHUNKS = 256
 _LONGEST_CACHED_WORD = 48
 _WORDS_AT_ONCE = 4096
@@ -103,11 +105,15 @@ class LibraryEncoder:
 
 
 class WordCache:
-    """Remembers the ids of the words that it meets first, in a fixed amount of memory."""
+    """Remembers the ids of the words that it meets first, in a fixed amount of memory.
+
+    It starts afresh once it has missed several times what it holds, and so follows a change of language or source.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
         self._known = pa.schema({"word": pa.large_string(), "ids": ID_LISTS}).empty_table()
+        self._missed_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of texts without nulls, end to end, and each text's offset in them."""
@@ -125,6 +131,9 @@ class WordCache:
         new = distinct.take(misses)
         parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
         new_ids = pa.chunked_array(map(self._encode_words, parts), ID_LISTS).combine_chunks()
+        self._missed_bytes += new.nbytes + new_ids.nbytes
+        if self._missed_bytes > _MISSED_CACHEFULS * _CACHE_BYTES:
+            self._known, self._missed_bytes = self._known.schema.empty_table(), 0
         if self._known.nbytes < _CACHE_BYTES:
             short = pc.less_equal(pc.binary_length(new), _LONGEST_CACHED_WORD)
             known = pa.concat_tables([self._known, pa.table([new, new_ids], self._known.schema.names).filter(short)])
