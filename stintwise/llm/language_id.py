@@ -45,12 +45,12 @@ _SUFFIX_TRUST = 0.7
 _DECLARATION_TRUST = 0.9
 
 
-def _text_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
+def _text_evidence(pages: DataFrame, model: TextModel, markup: bool) -> DataFrame:
     """Replace ``html`` by its ``log_likelihoods``, and by ``votes`` that add up to 1, or to 0 without letters."""
     shared = share(pages.sparkSession, model)
 
-    def weigh(markup: pa.Array) -> list[pa.Array]:
-        logs = shared.value.log_likelihoods(visible_text(markup))
+    def weigh(contents: pa.Array) -> list[pa.Array]:
+        logs = shared.value.log_likelihoods(visible_text(contents) if markup else contents)
         relative = logs - logs.max(axis=1, keepdims=True)
         votes = np.exp(relative) / np.exp(relative).sum(axis=1, keepdims=True) * logs.any(axis=1, keepdims=True)
         return [matrix_rows(relative), matrix_rows(votes)]
@@ -106,6 +106,7 @@ def identify_languages(
     model: TextModel,
     *,
     strength: float = 5.0,
+    markup: bool = True,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -113,7 +114,8 @@ def identify_languages(
     """Each page's id, most probable ``language``, its ``confidence``, and the ``probabilities`` of all languages.
 
     The evidence follows as ``text_language``, ``declared_language``, ``host`` and ``suffix``. `strength` is
-    how many pages a prior is worth against those counted at the next level.
+    how many pages a prior is worth against those counted at the next level. Without `markup`, `html_col` holds
+    plain text, which is read as it is and declares nothing.
 
     Evidence that is missing is null and says nothing: a null page or one without letters is judged by the
     rest, and pages without an address don't form a host. With nothing to go by, the crawl's most common
@@ -122,8 +124,9 @@ def identify_languages(
     """
     languages, names, host = model.languages, F.lit(model.languages), F.col("host")
     named = pages.select(id_col, host_of(F.col(url_col)), whole_text(html_col)).toDF("id", "host", "html")
-    claims = {"domain": domain_of(host), "suffix": suffix_of(host), "declared": declared_language(F.col("html"))}
-    evidence = stage(_text_evidence(named.withColumns(claims), model))
+    declared = declared_language(F.col("html")) if markup else F.lit(None).cast("string")
+    claims = {"domain": domain_of(host), "suffix": suffix_of(host), "declared": declared}
+    evidence = stage(_text_evidence(named.withColumns(claims), model, markup))
     evidence = evidence.withColumn("claim", F.when(F.col("declared").isin(languages), F.col("declared")))
 
     by_claim = dict(collect_small(_add_votes(evidence, ["claim"], "votes", "votes", len(languages))))

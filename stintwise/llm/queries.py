@@ -74,10 +74,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each web page, with a text model trained on the documents."""
-    model = train_text_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model).drop("probabilities")
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by ``doc_id``, and of each web page, by ``page_id``. The other id is null.
+
+    The text model is counted over the documents' own labels. A document's source stands in for its host.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = train_text_model(docs)
+    of_docs = identify_languages(docs, model, markup=False, id_col="doc_id", url_col="source", html_col="text")
+    of_pages = identify_languages(read_table(spark, data_dir, "pages"), model)
+    return of_docs.unionByName(of_pages, allowMissingColumns=True).drop("probabilities")
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,14 @@ def test_declarations_are_read_from_the_root_element_or_a_meta_element(spark):
 def test_only_visible_text_counts():
     markup = '<style>p{}</style><SCRIPT>x="</p>"</SCRIPT><nav>menu</nav><!-- ad --><p>caf&eacute; 1 < 2</p>'
     assert visible_text(pa.array([markup]))[0].as_py().split() == ["café", "1", "<", "2"]
+
+
+def test_plain_text_is_read_whole_declares_nothing_and_falls_back_on_its_source(spark):
+    first, second = prose(1, 200, "ba be bi"), prose(2, 200, "ku ko ky")
+    model = train_text_model(table(spark, [(first, "aa"), (second, "bb")], "text string, lang string"))
+    rows = [(0, "one", first), (1, "two", f'<html lang="aa"><!-- {second}'), (2, "two", None), (3, None, first)]
+    docs = table(spark, [*rows, (4, "two", second)], "doc_id long, source string, text string")
+    found = identify_languages(docs, model, markup=False, id_col="doc_id", url_col="source", html_col="text")
+    assert [(row.language, row.declared_language) for row in found.orderBy("doc_id").collect()] == [
+        (language, None) for language in ("aa", "bb", "bb", "aa", "bb")
+    ]

@@ -19,7 +19,7 @@ from tests.llm.test_simhash import plain_groups
 
 QUERIES = [
     queries.source_mix,
-    queries.page_languages,
+    queries.languages,
     queries.cross_entropy_scores,
     queries.simhash_groups,
     queries.quality_scores,
@@ -56,8 +56,11 @@ def test_the_mix_is_half_as_large_again(spark, medium_dir, documents):
     assert (mix.taken <= 2 * mix["size"]).all()
 
 
-def test_pages_are_in_the_language_of_their_section(spark, medium_dir):
-    pages = queries.page_languages(spark, medium_dir).toPandas().merge(pd.read_parquet(f"{medium_dir}/pages.parquet"))
+def test_documents_get_their_labelled_language_and_pages_that_of_their_section(spark, medium_dir, documents):
+    found, crawl = queries.languages(spark, medium_dir).toPandas(), pd.read_parquet(f"{medium_dir}/pages.parquet")
+    docs, pages = found.merge(documents), found.merge(crawl)
+    assert (len(docs), len(pages), len(found)) == (len(documents), len(crawl), len(documents) + len(crawl))
+    assert (docs.language == docs.lang)[docs.quality == 1].mean() >= 0.98
     assert (pages.language == pages.url.str.split("/").str[3]).mean() >= 0.98
 
 
