@@ -132,7 +132,7 @@ class WordCache:
         parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
         new_ids = pa.chunked_array(map(self._encode_words, parts), ID_LISTS).combine_chunks()
         self._missed_bytes += new.nbytes + new_ids.nbytes
-        if self._missed_bytes > _MISSED_CACHEFULS * _CACHE_BYTES:
+        if self._missed_bytes > _MISSED_CACHEFULS * max(self._known.nbytes, _CACHE_BYTES):
             self._known, self._missed_bytes = self._known.schema.empty_table(), 0
         if self._known.nbytes < _CACHE_BYTES:
             short = pc.less_equal(pc.binary_length(new), _LONGEST_CACHED_WORD)
