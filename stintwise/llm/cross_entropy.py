@@ -8,10 +8,10 @@ the target's total, so that neither model wins merely by having seen more. With
 
 A document's own counts are left out when it is scored, so being in the target is no advantage in itself.
 
-The bigram table grows with the corpus and never leaves the executors. Documents are packed into chunks. A
-chunk sends its distinct bigrams, already counted, to the shards that own them by hash, and each shard sends
-their totals back. So a frequent word is spread over all shards, and a frequent bigram costs one entry per
-chunk. Entries travel as packed arrays, not as a row each.
+The vocabulary and the bigram table grow with the corpus and never leave the executors. Documents are packed into
+chunks. A chunk sends its distinct words, already counted, to the shards that own them by hash, and each shard
+sends their numbers and totals back. Its bigrams then go the same way. So a frequent word or bigram costs one
+entry per chunk. Entries travel as packed arrays, not as a row each.
 """
 
 import math
@@ -22,63 +22,52 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintwise.llm.batches import as_lists, offsets_of, share, slices, sums_between, whole_text
+from stintwise.llm.batches import as_lists, offsets_of, slices, sums_between, whole_text
 from stintwise.llm.frames import shuffle_tasks
 from stintwise.llm.packing import pack, unpack
 from stintwise.llm.perfect_hash import scramble
 from stintwise.workspace import stage
 
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+_UNKNOWN, _FIRST_WORD = 0, 1
+# The hash that stands for the end of a document. It sorts before that of any word.
+_BOUNDARY = 0
+_LARGEST_HASH = (1 << 63) - 1
+_MODELS = ("target", "background")
 _CHUNK_TEXT_BYTES = 4 << 20
 _SHARD_TOKENS = 2_000_000
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct lower-cased words, which of them each word of the texts is, and its text."""
+    """The sorted hashes of the boundary and the lower-cased words, which of them each word is, and its text."""
     split = pc.ascii_split_whitespace(texts)
     coded = pc.dictionary_encode(pc.list_flatten(split))
     spellings = pc.utf8_lower(coded.dictionary).cast(pa.large_binary())
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False)), np.uint64)
+    hashes, places = np.unique(np.append(hashes.view(np.int64) & _LARGEST_HASH, _BOUNDARY), return_inverse=True)
     which, owners = coded.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
     filled = (pc.binary_length(spellings).to_numpy() > 0)[which]
-    return hashes.view(np.int64), which[filled], owners[filled]
+    return hashes, places[which[filled]], owners[filled]
 
 
-def _vocabulary(texts: DataFrame, min_count: int, min_share: float) -> np.ndarray:
-    """The sorted hashes of the texts' frequent words. There can't be more than 1 / `min_share` of them."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _CHUNK_TEXT_BYTES):
-            hashes, which, _ = _words(batch["text"])
-            yield pa.record_batch({"word": hashes, "count": np.bincount(which, minlength=len(hashes))})
-
-    tallies = texts.mapInArrow(tally, "word long, count long")
-    counts = stage(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    frequent = counts.where(F.col("count") >= max(min_count, min_share * total, 1))
-    return np.sort(frequent.select("word").toArrow()["word"].to_numpy())
-
-
-def _chunks(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Documents packed a few megabytes to a row, as word numbers with a boundary after each document."""
-    known = share(rows.sparkSession, pa.array(vocabulary))
+def _chunks(rows: DataFrame) -> DataFrame:
+    """Documents packed a few megabytes to a row, as places in the row's ``hashes``, with a boundary after each."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _CHUNK_TEXT_BYTES):
             hashes, which, owners = _words(batch["text"])
-            numbers = pc.add(pc.index_in(hashes, known.value), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
             words, whole = np.bincount(owners, minlength=len(batch)), np.array([0, len(batch)])
-            tokens = np.insert(numbers[which], np.cumsum(words), _BOUNDARY)
-            packed = {"wanted": batch["wanted"].to_numpy(), "lengths": words + 1, "tokens": tokens}
+            tokens = np.insert(which, np.cumsum(words), np.searchsorted(hashes, _BOUNDARY))
+            packed = {"wanted": batch["wanted"].to_numpy(), "lengths": words + 1, "tokens": tokens, "hashes": hashes}
             columns = {"ids": as_lists(batch["id"], whole), "size": [len(tokens)]}
             yield pa.record_batch(columns | {name: pack(values) for name, values in packed.items()})
 
     ids = rows.select(F.array("id").alias("ids")).schema
-    schema = StructType([*ids, *StructType.fromDDL("size long, wanted binary, lengths binary, tokens binary")])
+    contents = StructType.fromDDL("size long, wanted binary, lengths binary, tokens binary, hashes binary")
+    schema = StructType([*ids, *contents])
     return stage(rows.mapInArrow(encode, schema.toNullable()).withColumn("chunk", F.monotonically_increasing_id()))
 
 
@@ -96,14 +85,22 @@ class _Chunk(NamedTuple):
         documents = np.repeat(np.arange(len(lengths)), lengths)
         return cls(tokens, np.roll(tokens, 1), documents, wanted.astype(bool)[documents])
 
-    def bigrams(self, words: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct bigrams shard by shard, the shard of each, and which of them each token ends."""
-        distinct, which = np.unique(self.contexts * words + self.tokens, return_inverse=True)
-        owners = (scramble(distinct.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    def with_one_unknown(self, numbers: np.ndarray) -> "_Chunk":
+        """The chunk with its first unknown word in place of all of them; `numbers` are those of its words."""
+        unknown = numbers == _UNKNOWN
+        tokens = np.where(unknown[self.tokens], unknown.argmax(), self.tokens)
+        return self._replace(tokens=tokens, contexts=np.roll(tokens, 1))
+
+    def bigrams(self, numbers: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both word numbers of the distinct bigrams shard by shard, the shard of each, and which each token ends."""
+        distinct, which = np.unique(self.contexts * len(numbers) + self.tokens, return_inverse=True)
+        firsts, seconds = (numbers[words] for words in np.divmod(distinct, len(numbers)))
+        hashes = scramble(scramble(firsts.view(np.uint64)) + seconds.view(np.uint64))
+        owners = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
         order = np.argsort(owners, kind="stable")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return distinct[order], owners[order], places[which]
+        return firsts[order], seconds[order], owners[order], places[which]
 
     def counts(self, items: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """How often each number below `size` occurs in the target, and in all; `items` has one for each token."""
@@ -115,71 +112,107 @@ class _Chunk(NamedTuple):
         return counts[which]
 
 
-def _word_counts(chunks: DataFrame, words: int) -> np.ndarray:
-    """Two rows of counts by word number: the target's and the background's."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, words), np.int64)
-        for chunk in (_Chunk.read(batch, row) for batch in batches for row in range(len(batch))):
-            counts += chunk.counts(chunk.tokens, words)
-        seen = np.flatnonzero(counts[1])
-        yield pa.record_batch({"word": seen, "target": counts[0, seen], "background": counts[1, seen]})
+def _requests(chunk: int, owners: np.ndarray, **entries: np.ndarray) -> pa.RecordBatch:
+    """A chunk's entries, which come in the order of the shards that own them, packed into a row for each shard."""
+    used, sizes = np.unique(owners, return_counts=True)
+    columns = {"chunk": np.full(len(used), chunk), "shard": used.astype(np.int64)}
+    return pa.record_batch(columns | {name: pack(values, offsets_of(sizes)) for name, values in entries.items()})
 
-    tallies = chunks.mapInArrow(tally, "word long, target long, background long")
-    word, *sums = tallies.groupBy("word").sum("target", "background").toArrow().columns
-    counts = np.zeros((2, words), np.int64)
-    counts[:, word.to_numpy()] = [column.to_numpy() for column in sums]
-    return counts
 
+def _word_totals(chunks: DataFrame, min_count: int, shards: int) -> tuple[DataFrame, dict[str, int]]:
+    """Per chunk and shard, the corpus-wide numbers and counts of the chunk's words, in the order of its hashes.
 
-def _bigram_totals(chunks: DataFrame, words: int, shards: int) -> DataFrame:
-    """Per chunk and shard, the corpus-wide counts of the chunk's bigrams, in the order of `_Chunk.bigrams`."""
+    Also the number of ``known`` words, the boundary among them, and each model's counts of all and unknown tokens.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-            chunk = _Chunk.read(batch, row)
-            bigrams, owners, which = chunk.bigrams(words, shards)
-            used, entries = np.unique(owners, return_counts=True)
-            columns = {"chunk": np.full(len(used), batch["chunk"][row].as_py()), "shard": used.astype(np.int64)}
-            for name, values in zip(("bigrams", "target", "background"), (bigrams, *chunk.counts(which, len(bigrams)))):
-                columns[name] = pack(values, offsets_of(entries))
-            yield pa.record_batch(columns)
+            chunk, (hashes, _) = _Chunk.read(batch, row), unpack(batch["hashes"][row : row + 1])
+            counts = dict(zip(_MODELS, chunk.counts(chunk.tokens, len(hashes))))
+            owners = hashes // (_LARGEST_HASH // shards + 1)
+            yield _requests(batch["chunk"][row].as_py(), owners, hashes=hashes, **counts)
+
+    def answer(requests: pa.Table) -> pa.Table:
+        asked, offsets = unpack(requests["hashes"])
+        hashes, which = np.unique(asked, return_inverse=True)
+        totals = {name: np.bincount(which, unpack(requests[name])[0]).astype(np.int64) for name in _MODELS}
+        known = (totals["target"] >= max(min_count, 1)) | (hashes == _BOUNDARY)
+        # The shards' numbers interleave, so none needs to know how many words the others have.
+        numbers = _FIRST_WORD + (np.cumsum(known) - 1) * shards + requests["shard"][0].as_py()
+        columns = {"chunk": requests["chunk"], "shard": requests["shard"]}
+        columns["numbers"] = pack(np.where(known, numbers, _UNKNOWN)[which], offsets)
+        sums = {"known": known.sum()}
+        for name, counts in totals.items():
+            columns[name] = pack((counts * known)[which], offsets)
+            sums |= {f"{name}_all": counts.sum(), f"{name}_unknown": counts[~known].sum()}
+        first_row = np.arange(len(requests)) == 0
+        return pa.table(columns | {name: first_row * value for name, value in sums.items()})
+
+    summed = ["known", *(f"{name}_{part}" for name in _MODELS for part in ("all", "unknown"))]
+    schema = "chunk long, shard long, numbers binary, target binary, background binary"
+    schema += "".join(f", {name} long" for name in summed)
+    requests = chunks.mapInArrow(send, "chunk long, shard long, hashes binary, target binary, background binary")
+    answers = stage(requests.groupBy("shard").applyInArrow(answer, schema))
+    corpus = answers.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in summed)).first()
+    return answers.drop(*summed), corpus.asDict()
+
+
+def _bigram_totals(chunks: GroupedData, word_totals: DataFrame, shards: int) -> DataFrame:
+    """Per chunk and shard, the corpus-wide counts of the chunk's bigrams, in the order of `_Chunk.bigrams`."""
+
+    def send(packed: pa.Table, words: pa.Table) -> pa.Table:
+        numbers, _ = unpack(words.sort_by("shard")["numbers"])
+        chunk = _Chunk.read(packed).with_one_unknown(numbers)
+        firsts, seconds, owners, which = chunk.bigrams(numbers, shards)
+        counts = dict(zip(_MODELS, chunk.counts(which, len(owners))))
+        return pa.table(_requests(packed["chunk"][0].as_py(), owners, firsts=firsts, seconds=seconds, **counts))
 
     def answer(requests: pa.Table) -> pa.Table:
-        asked, offsets = unpack(requests["bigrams"])
-        _, which = np.unique(asked, return_inverse=True)
+        (firsts, offsets), (seconds, _) = unpack(requests["firsts"]), unpack(requests["seconds"])
+        # Numbered within the shard, two words fit one key however large the vocabulary is.
+        firsts, seconds = (pc.dictionary_encode(words).indices.to_numpy() for words in (firsts, seconds))
+        _, which = np.unique(firsts.astype(np.int64) << 32 | seconds, return_inverse=True)
         columns = {"chunk": requests["chunk"], "shard": requests["shard"]}
-        for name in ("target", "background"):
+        for name in _MODELS:
             columns[name] = pack(np.bincount(which, unpack(requests[name])[0])[which], offsets)
         return pa.table(columns)
 
-    requests = chunks.mapInArrow(send, "chunk long, shard long, bigrams binary, target binary, background binary")
+    requests = chunks.cogroup(word_totals.drop(*_MODELS).groupBy("chunk")).applyInArrow(
+        send, "chunk long, shard long, firsts binary, seconds binary, target binary, background binary"
+    )
     return requests.groupBy("shard").applyInArrow(answer, "chunk long, shard long, target binary, background binary")
 
 
-def _score(chunks: DataFrame, word_counts: np.ndarray, smoothing: float, ids: StructType) -> DataFrame:
-    words, (target_total, background_total) = word_counts.shape[1], word_counts.sum(axis=1).tolist()
-    shards = max(math.ceil(background_total / _SHARD_TOKENS), 2 * shuffle_tasks(chunks.sparkSession))
-    unigrams = share(chunks.sparkSession, word_counts)
+def _score(chunks: DataFrame, min_count: int, smoothing: float, ids: StructType) -> DataFrame:
+    (tokens,) = chunks.agg(F.zeroifnull(F.sum("size"))).first()
+    shards = max(math.ceil(tokens / _SHARD_TOKENS), 2 * shuffle_tasks(chunks.sparkSession))
+    word_totals, corpus = _word_totals(chunks, min_count, shards)
+    words = corpus["known"] + 1
 
     def entropies(packed: pa.Table, totals: pa.Table) -> pa.Table:
-        chunk, totals = _Chunk.read(packed), totals.sort_by("shard")
-        _, _, which = chunk.bigrams(words, shards)
+        totals = totals.sort_by("shard")
+        unigrams, bigrams = (totals.filter(test(totals["numbers"])) for test in (pc.is_valid, pc.is_null))
+        numbers, _ = unpack(unigrams["numbers"])
+        chunk = _Chunk.read(packed).with_one_unknown(numbers)
+        which = chunk.bigrams(numbers, shards)[-1]
         lengths, own_words, own_bigrams = np.bincount(chunk.documents), *map(chunk.repeats, (chunk.tokens, which))
         columns = {"id": packed["ids"][0].values, "n_tokens": lengths}
-        models = (("target", chunk.wanted, 1.0), ("background", True, target_total / background_total))
-        for (name, counted, weight), counts in zip(models, unigrams.value):
-            bigram = weight * (unpack(totals[name])[0][which] - counted * own_bigrams)
+        models = (("target", chunk.wanted, 1.0), ("background", True, corpus["target_all"] / tokens))
+        for name, counted, weight in models:
+            counts = np.where(numbers == _UNKNOWN, corpus[f"{name}_unknown"], unpack(unigrams[name])[0])
+            bigram = weight * (unpack(bigrams[name])[0][which] - counted * own_bigrams)
             word = weight * (counts[chunk.tokens] - counted * own_words)
             context = weight * (counts[chunk.contexts] - counted * np.roll(own_words, 1))
-            total = weight * (counts.sum() - counted * lengths[chunk.documents])
+            total = weight * (corpus[f"{name}_all"] - counted * lengths[chunk.documents])
             losses = -np.log2((bigram + smoothing * (word + 1) / (total + words)) / (context + smoothing))
             columns[f"{name}_entropy"] = sums_between(losses, offsets_of(lengths)) / lengths
         return pa.table(columns)
 
-    answers = _bigram_totals(chunks, words, shards).groupBy("chunk")
+    # Both passes over the chunks take the same columns, so Spark shuffles them only once.
+    grouped = chunks.drop("size", "hashes").groupBy("chunk")
+    answers = word_totals.unionByName(_bigram_totals(grouped, word_totals, shards), allowMissingColumns=True)
     scores = StructType([*ids, *StructType.fromDDL("n_tokens long, target_entropy double, background_entropy double")])
-    return chunks.groupBy("chunk").cogroup(answers).applyInArrow(entropies, scores)
+    return grouped.cogroup(answers.groupBy("chunk")).applyInArrow(entropies, scores)
 
 
 def cross_entropy_difference(
@@ -187,7 +220,6 @@ def cross_entropy_difference(
     in_target: Column,
     *,
     min_count: int = 2,
-    min_share: float = 1e-6,
     smoothing: float = 500.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -196,19 +228,17 @@ def cross_entropy_difference(
 
     ``score`` is ``target_entropy`` less ``background_entropy``, so lower is more like the target. To aim at
     texts from outside the corpus, add them to `docs`. Tokens are the lower-cased words between ASCII white space,
-    plus one for the end. The vocabulary is the words that the target has `min_count` times and as at least
-    `min_share` of its words; all others are counted and scored as one unknown word.
+    plus one for the end. The vocabulary is the words that the target has at least `min_count` times, whatever
+    its size; all others are counted and scored as one unknown word.
 
     A null or blank text is its end token alone, and a null `in_target` is false. Repeated rows each count and
     each get a row; ids are only carried, so they may be null. If nothing is in the target, every score is 0.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    if min_share <= 0 or smoothing <= 0:
-        raise ValueError("min_share and smoothing must be positive")
+    if smoothing <= 0:
+        raise ValueError("smoothing must be positive")
     wanted = F.when(in_target, 1).otherwise(0)
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"), wanted.alias("wanted"))
-    vocabulary = _vocabulary(rows.where(F.col("wanted") == 1).select("text"), min_count, min_share)
-    chunks = _chunks(rows, vocabulary)
-    scored = _score(chunks, _word_counts(chunks, len(vocabulary) + _FIRST_WORD), smoothing, rows.select("id").schema)
+    scored = _score(_chunks(rows), min_count, smoothing, rows.select("id").schema)
     difference = F.col("target_entropy") - F.col("background_entropy")
     return scored.withColumn("score", difference).withColumnRenamed("id", id_col)

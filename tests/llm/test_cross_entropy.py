@@ -48,6 +48,13 @@ def test_scores_equal_those_of_plainly_counted_models(spark, monkeypatch, sizes)
     assert_same_rows(cross_entropy_difference(docs, F.col("good"), smoothing=7).collect(), list(brute_force(rows, 7)))
 
 
+def test_a_word_seen_twice_stays_known_in_a_target_of_millions(spark):
+    # Made-up words: the target has "zuri" twice and "qwxz" never.
+    texts = ["ka zuri", "ka qwxz", "ka zuri", "ka zuri", *["ka lo " * 50_000] * 21]
+    scores = cross_entropy_difference(texts_of(spark, texts), F.col("doc_id") >= 2).orderBy("doc_id").collect()
+    assert scores[0].target_entropy < scores[1].target_entropy
+
+
 def test_unmarked_texts_like_the_target_score_lowest(spark):
     texts = [prose(number, 150, "ba be bi" if number % 2 else "ba du do") for number in range(80)]
     scores = cross_entropy_difference(texts_of(spark, texts), F.col("doc_id") % 4 == 1).toPandas()
