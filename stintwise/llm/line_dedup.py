@@ -7,21 +7,30 @@ as those of a page copied a million times, still pair each holder with the first
 without listing the others. So pairs grow only in proportion to the shared lines, and a line's first
 occurrence always stays.
 
+A block with short lines can escape the pairs, as its lines may first occur apart, and a diff may split it. So the
+shortest runs that start or end at a short line and are long enough for a block are hashed too, and go from all
+but their first holder. With the long lines they cover every copied block, however many documents hold it.
+
 Only hashes and lengths of lines are shuffled to find and align the pairs.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stintwise.llm.batches import flat_items, offsets_of, slices
 from stintwise.llm.frames import balanced_join, unwrap, wrap
 from stintwise.llm.patience import copied_blocks
+from stintwise.llm.perfect_hash import scramble
 from stintwise.operators.joins import attach
 from stintwise.workspace import stage
 
 _PADDING = " \t\r\x0b\x0c"
+_SLICE_LINES = 200_000
 
 
 def _outlines(rows: DataFrame) -> DataFrame:
@@ -46,6 +55,45 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     return neighbours.union(held.select("doc", "earlier")).where(F.col("earlier") < F.col("doc")).distinct()
 
 
+def _shortest_runs(chars: np.ndarray, offsets: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:
+    """Document, start and end of the shortest runs of `min_chars` characters from and up to each shorter line."""
+    before, short = offsets_of(chars), np.flatnonzero(chars < min_chars)
+    reach = np.searchsorted(before, before + min_chars)
+    back = np.searchsorted(before, before[short + 1] - min_chars, side="right") - 1
+    other = (back >= 0) & ((chars[back] >= min_chars) | (reach[back] != short + 1))
+    starts, ends = np.append(short, back[other]), np.append(reach[short], short[other] + 1)
+    documents = np.searchsorted(offsets, starts, side="right") - 1
+    inside = ends <= offsets[documents + 1]
+    return documents[inside], starts[inside], ends[inside]
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of line hashes, which depends on their order."""
+    runs, going, step = np.zeros(len(starts), np.uint64), np.arange(len(starts)), 0
+    while len(going := going[starts[going] + step < ends[going]]):
+        runs[going] = scramble(runs[going] + hashes[starts[going] + step].view(np.uint64))
+        step += 1
+    return runs.view(np.int64)
+
+
+def _copied_runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """A ``doc`` and the numbers of the ``lines`` for each of its `_shortest_runs` that an earlier document has."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "hashes", _SLICE_LINES):
+            hashes, offsets = flat_items(batch["hashes"])
+            chars, numbers = (flat_items(batch[name])[0] for name in ("chars", "numbers"))
+            documents, starts, ends = _shortest_runs(chars, offsets, min_block_chars)
+            columns = {"doc": batch["doc"].take(documents), "run": _run_hashes(hashes, starts, ends)}
+            yield pa.record_batch(columns | {"first": numbers[starts], "last": numbers[ends - 1]})
+
+    schema = StructType([outlines.schema["doc"], *StructType.fromDDL("run long, first int, last int")])
+    runs = stage(outlines.mapInArrow(describe, schema))
+    shared = runs.groupBy("run").agg(F.min("doc").alias("earlier"), F.count("*").alias("copies"))
+    held = balanced_join(runs, shared.where(F.col("copies") > 1), "run", "doc")
+    return held.where(F.col("earlier") < F.col("doc")).select("doc", F.sequence("first", "last").alias("lines"))
+
+
 def _copied_lines(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
     """Each ``doc`` that loses lines, with their sorted numbers as ``removed``."""
 
@@ -64,7 +112,7 @@ def _copied_lines(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -
     aligned = both.select("doc", F.struct("original", "hashes", "chars", "numbers").alias("pair")).mapInArrow(
         compare, both.select("doc", F.col("numbers").alias("lines")).schema
     )
-    lines = aligned.select("doc", F.explode("lines").alias("line"))
+    lines = aligned.union(_copied_runs(outlines, min_block_chars)).select("doc", F.explode("lines").alias("line"))
     return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 

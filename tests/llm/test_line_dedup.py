@@ -1,7 +1,7 @@
 """Patience diff, and the deletion of copied blocks against aligning by hand."""
 
 import random
-from itertools import chain, pairwise
+from itertools import chain, combinations, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -82,6 +82,24 @@ def test_a_rare_line_also_finds_the_holder_just_before(spark):
     assert deduplicated(spark, patterns)[2:] == [text("a1234b"), text("cd")]
 
 
+def test_a_block_of_short_lines_goes_however_many_documents_hold_it(spark):
+    own = [prose(1_000 + number) for number in range(60)]
+    texts = [text("12x"), text("34y"), *(f"{line}\n{text('1234')}" for line in own)]
+    result = remove_copied_lines(texts_of(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == texts[:3] + own[1:]
+
+
+def test_exactly_the_blocks_that_an_earlier_document_has_go(spark):
+    draws, seen, expected = random.Random(3), set(), []
+    patterns = ["12x34y1234", "1234", *("".join(draws.choices("1234ab", k=draws.randrange(12))) for _ in range(200))]
+    for pattern in patterns:
+        spans = [(a, b) for a, b in combinations(range(len(pattern) + 1), 2) if pattern[a:b] in seen]
+        gone = {n for a, b in spans if len(text(pattern[a:b]).replace("\n", "")) >= 20 for n in range(a, b)}
+        expected.append(text(each for n, each in enumerate(pattern) if n not in gone))
+        seen.update(pattern[a:b] for a, b in combinations(range(len(pattern) + 1), 2))
+    assert deduplicated(spark, patterns) == expected
+
+
 def test_lines_and_texts_that_a_third_of_the_documents_share_stay_only_in_the_first(spark):
     own = [prose(1_000 + number) for number in range(900)]
     texts = [[text("ab"), f"{line}\n{text('z')}", line][number % 3] for number, line in enumerate(own)]
