@@ -1,22 +1,50 @@
 """What a raw web page says about itself: its visible text, its declared language and its address."""
 
 import html
+import re
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Elements whose content is code, or belongs to the site rather than to the page.
-_SKIPPED_ELEMENTS = ("script", "style", "nav", "footer", "aside")
-_SKIPPED = "|".join([r"<!--.*?(-->|$)", *(rf"<{name}[\s>].*?(</{name}\s*>|$)" for name in _SKIPPED_ELEMENTS)])
+# Comments and code, which run to the end of the page unless they are closed.
+_CODE = "|".join([r"<!--.*?(-->|$)", *(rf"<{name}[\s>].*?(</{name}\s*>|$)" for name in ("script", "style"))])
+# Elements whose content belongs to the site rather than to the page.
+_SITE_ELEMENTS = "nav|footer|aside"
+_SITE_TAG = re.compile(rf"(?ai)<({_SITE_ELEMENTS})[\s>]|</({_SITE_ELEMENTS})\s*>")
+# Stands in for what is skipped, so that stray angle brackets on its two sides don't join up as a tag.
+_GAP = "<br>"
 # Labels under which countries hand out domains, as in example.co.uk.
 _REGISTRY_LABELS = ("ac", "co", "com", "edu", "gob", "gouv", "gov", "net", "org")
 
 
+def _without_site_elements(page: str) -> str:
+    """A page without the site's elements that have an end tag of their own. An unclosed one hides nothing."""
+    opened, spans = defaultdict(list), []
+    for tag in _SITE_TAG.finditer(page):
+        starts = opened[(tag[1] or tag[2]).lower()]
+        if tag[1]:
+            starts.append(tag.start())
+        elif starts:
+            start = starts[-1]
+            # An end tag also ends whatever was left open inside its element.
+            for others in opened.values():
+                while others and others[-1] >= start:
+                    others.pop()
+            while spans and spans[-1][0] > start:
+                spans.pop()
+            spans.append((start, tag.end()))
+    edges = [0, *(edge for span in spans for edge in span), len(page)]
+    return _GAP.join(page[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def visible_text(pages: pa.Array) -> pa.Array:
     """Pages without their markup. The patterns run in linear time, however broken a page is."""
-    bare = pc.replace_substring_regex(pages, f"(?is){_SKIPPED}|<[a-z/!?][^<>]*>", " ")
+    uncoded = pc.replace_substring_regex(pages, f"(?is){_CODE}", _GAP)
+    own = pa.array(map(_without_site_elements, uncoded.to_pylist()), pa.string())
+    bare = pc.replace_substring_regex(own, "(?i)<[a-z/!?][^<>]*>", " ")
     return pa.array(map(html.unescape, bare.to_pylist()), pa.string())
 
 

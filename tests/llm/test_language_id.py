@@ -112,6 +112,18 @@ def test_declarations_are_read_from_the_root_element_or_a_meta_element(spark):
     assert dict(declared.collect()) == expected
 
 
+@pytest.mark.parametrize("name", ["nav", "aside", "footer"])
+def test_an_unclosed_site_element_hides_nothing(name):
+    # Markup made up for the test, and broken on purpose.
+    cases = {
+        f"<div><{name}>menu</div><p>article": ["menu", "article"],
+        f"<div><{name}>menu</div><p>article<{name} id=x>links</{name.upper()} >end": ["menu", "article", "end"],
+        f"<{name}>outer<{name}>inner</{name}>outer</{name}>article<script>code": ["article"],
+        f"<{name}>" * 100_000 + "article<!-- remark": ["article"],
+    }
+    assert [text.split() for text in visible_text(pa.array(list(cases))).to_pylist()] == list(cases.values())
+
+
 def test_only_visible_text_counts():
     markup = '<style>p{}</style><SCRIPT>x="</p>"</SCRIPT><nav>menu</nav><!-- ad --><p>caf&eacute; 1 < 2</p>'
     assert visible_text(pa.array([markup]))[0].as_py().split() == ["café", "1", "<", "2"]
