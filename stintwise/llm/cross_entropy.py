@@ -11,7 +11,8 @@ A document's own counts are left out when it is scored, so being in the target i
 The vocabulary and the bigram table grow with the corpus and never leave the executors. Documents are packed into
 chunks. A chunk sends its distinct words, already counted, to the shards that own them by hash, and each shard
 sends their numbers and totals back. Its bigrams then go the same way. So a frequent word or bigram costs one
-entry per chunk. Entries travel as packed arrays, not as a row each.
+entry per chunk. Entries travel as packed arrays, not as a row each. In these a small number takes few bytes, so
+frequent words get the small numbers, and of a bigram's first word only the step from the one before is sent.
 """
 
 import math
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from stintwise.llm.batches import as_lists, offsets_of, slices, sums_between, whole_text
 from stintwise.llm.frames import shuffle_tasks
-from stintwise.llm.packing import pack, unpack
+from stintwise.llm.packing import pack, pack_ascending, pack_varying, unpack, unpack_ascending, unpack_varying
 from stintwise.llm.perfect_hash import scramble
 from stintwise.workspace import stage
 
@@ -39,6 +40,7 @@ _LARGEST_HASH = (1 << 63) - 1
 _MODELS = ("target", "background")
 _CHUNK_TEXT_BYTES = 4 << 20
 _SHARD_TOKENS = 2_000_000
+_PACKERS = {"hashes": pack, "firsts": pack_ascending, "seconds": pack_varying} | dict.fromkeys(_MODELS, pack_varying)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,9 +94,12 @@ class _Chunk(NamedTuple):
         return self._replace(tokens=tokens, contexts=np.roll(tokens, 1))
 
     def bigrams(self, numbers: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Both word numbers of the distinct bigrams shard by shard, the shard of each, and which each token ends."""
-        distinct, which = np.unique(self.contexts * len(numbers) + self.tokens, return_inverse=True)
-        firsts, seconds = (numbers[words] for words in np.divmod(distinct, len(numbers)))
+        """Both word numbers of the distinct bigrams, the shard of each, and which each token ends.
+
+        They come shard by shard, and within a shard by their first number.
+        """
+        distinct, which = np.unique(numbers[self.contexts] * len(numbers) + self.tokens, return_inverse=True)
+        firsts, seconds = distinct // len(numbers), numbers[distinct % len(numbers)]
         hashes = scramble(scramble(firsts.view(np.uint64)) + seconds.view(np.uint64))
         owners = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
         order = np.argsort(owners, kind="stable")
@@ -116,7 +121,8 @@ def _requests(chunk: int, owners: np.ndarray, **entries: np.ndarray) -> pa.Recor
     """A chunk's entries, which come in the order of the shards that own them, packed into a row for each shard."""
     used, sizes = np.unique(owners, return_counts=True)
     columns = {"chunk": np.full(len(used), chunk), "shard": used.astype(np.int64)}
-    return pa.record_batch(columns | {name: pack(values, offsets_of(sizes)) for name, values in entries.items()})
+    packed = {name: _PACKERS[name](values, offsets_of(sizes)) for name, values in entries.items()}
+    return pa.record_batch(columns | packed)
 
 
 def _word_totals(chunks: DataFrame, min_count: int, shards: int) -> tuple[DataFrame, dict[str, int]]:
@@ -135,15 +141,17 @@ def _word_totals(chunks: DataFrame, min_count: int, shards: int) -> tuple[DataFr
     def answer(requests: pa.Table) -> pa.Table:
         asked, offsets = unpack(requests["hashes"])
         hashes, which = np.unique(asked, return_inverse=True)
-        totals = {name: np.bincount(which, unpack(requests[name])[0]).astype(np.int64) for name in _MODELS}
+        totals = {name: np.bincount(which, unpack_varying(requests[name])[0]).astype(np.int64) for name in _MODELS}
         known = (totals["target"] >= max(min_count, 1)) | (hashes == _BOUNDARY)
+        ranks = np.empty(len(hashes), np.int64)
+        ranks[np.argsort(-totals["background"] * known, kind="stable")] = np.arange(len(hashes))
         # The shards' numbers interleave, so none needs to know how many words the others have.
-        numbers = _FIRST_WORD + (np.cumsum(known) - 1) * shards + requests["shard"][0].as_py()
+        numbers = _FIRST_WORD + ranks * shards + requests["shard"][0].as_py()
         columns = {"chunk": requests["chunk"], "shard": requests["shard"]}
-        columns["numbers"] = pack(np.where(known, numbers, _UNKNOWN)[which], offsets)
+        columns["numbers"] = pack_varying(np.where(known, numbers, _UNKNOWN)[which], offsets)
         sums = {"known": known.sum()}
         for name, counts in totals.items():
-            columns[name] = pack((counts * known)[which], offsets)
+            columns[name] = pack_varying((counts * known)[which], offsets)
             sums |= {f"{name}_all": counts.sum(), f"{name}_unknown": counts[~known].sum()}
         first_row = np.arange(len(requests)) == 0
         return pa.table(columns | {name: first_row * value for name, value in sums.items()})
@@ -161,20 +169,20 @@ def _bigram_totals(chunks: GroupedData, word_totals: DataFrame, shards: int) ->
     """Per chunk and shard, the corpus-wide counts of the chunk's bigrams, in the order of `_Chunk.bigrams`."""
 
     def send(packed: pa.Table, words: pa.Table) -> pa.Table:
-        numbers, _ = unpack(words.sort_by("shard")["numbers"])
+        numbers, _ = unpack_varying(words.sort_by("shard")["numbers"])
         chunk = _Chunk.read(packed).with_one_unknown(numbers)
         firsts, seconds, owners, which = chunk.bigrams(numbers, shards)
         counts = dict(zip(_MODELS, chunk.counts(which, len(owners))))
         return pa.table(_requests(packed["chunk"][0].as_py(), owners, firsts=firsts, seconds=seconds, **counts))
 
     def answer(requests: pa.Table) -> pa.Table:
-        (firsts, offsets), (seconds, _) = unpack(requests["firsts"]), unpack(requests["seconds"])
+        (firsts, offsets), (seconds, _) = unpack_ascending(requests["firsts"]), unpack_varying(requests["seconds"])
         # Numbered within the shard, two words fit one key however large the vocabulary is.
         firsts, seconds = (pc.dictionary_encode(words).indices.to_numpy() for words in (firsts, seconds))
         _, which = np.unique(firsts.astype(np.int64) << 32 | seconds, return_inverse=True)
         columns = {"chunk": requests["chunk"], "shard": requests["shard"]}
         for name in _MODELS:
-            columns[name] = pack(np.bincount(which, unpack(requests[name])[0])[which], offsets)
+            columns[name] = pack_varying(np.bincount(which, unpack_varying(requests[name])[0])[which], offsets)
         return pa.table(columns)
 
     requests = chunks.cogroup(word_totals.drop(*_MODELS).groupBy("chunk")).applyInArrow(
@@ -192,15 +200,15 @@ def _score(chunks: DataFrame, min_count: int, smoothing: float, ids: StructType)
     def entropies(packed: pa.Table, totals: pa.Table) -> pa.Table:
         totals = totals.sort_by("shard")
         unigrams, bigrams = (totals.filter(test(totals["numbers"])) for test in (pc.is_valid, pc.is_null))
-        numbers, _ = unpack(unigrams["numbers"])
+        numbers, _ = unpack_varying(unigrams["numbers"])
         chunk = _Chunk.read(packed).with_one_unknown(numbers)
         which = chunk.bigrams(numbers, shards)[-1]
         lengths, own_words, own_bigrams = np.bincount(chunk.documents), *map(chunk.repeats, (chunk.tokens, which))
         columns = {"id": packed["ids"][0].values, "n_tokens": lengths}
         models = (("target", chunk.wanted, 1.0), ("background", True, corpus["target_all"] / tokens))
         for name, counted, weight in models:
-            counts = np.where(numbers == _UNKNOWN, corpus[f"{name}_unknown"], unpack(unigrams[name])[0])
-            bigram = weight * (unpack(bigrams[name])[0][which] - counted * own_bigrams)
+            counts = np.where(numbers == _UNKNOWN, corpus[f"{name}_unknown"], unpack_varying(unigrams[name])[0])
+            bigram = weight * (unpack_varying(bigrams[name])[0][which] - counted * own_bigrams)
             word = weight * (counts[chunk.tokens] - counted * own_words)
             context = weight * (counts[chunk.contexts] - counted * np.roll(own_words, 1))
             total = weight * (corpus[f"{name}_all"] - counted * lengths[chunk.documents])

@@ -1,7 +1,8 @@
 """Runs of whole numbers from 0 up as compact binary values, for shuffles and staged tables.
 
-A value is one byte for its width, then each of its numbers in that many little-endian bytes. A whole column
-is converted at once, so a million runs of one number cost little more than one run of a million.
+A value of `pack` is one byte for its width, then each of its numbers in that many little-endian bytes. That suits
+numbers of like size. For counts, of which most are small and a few huge, `pack_varying` gives each number its own
+width. A whole column is converted at once, so a million runs of one number cost little more than one run of a million.
 """
 
 import numpy as np
@@ -11,6 +12,17 @@ from stintwise.llm.batches import flat_bytes, offsets_of
 
 _LONG_BYTES = 8
 _TOO_LARGE_FOR_WIDTH = 256 ** np.arange(1, _LONG_BYTES, dtype=np.int64)
+_DIGIT_BITS, _LARGEST_DIGIT = 7, 127
+_TOO_LARGE_FOR_DIGITS = 1 << np.arange(_DIGIT_BITS, 63, _DIGIT_BITS, dtype=np.int64)
+
+
+def _as_values(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).cast(pa.binary())
+
+
+def _as_bytes(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return flat_bytes(pa.chunked_array([packed]).cast(pa.large_binary()).combine_chunks())
 
 
 def _low_bytes(numbers: np.ndarray, widths: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,16 +41,52 @@ def pack(numbers: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     widths = np.searchsorted(_TOO_LARGE_FOR_WIDTH, largest, side="right") + 1
     digits, used = _low_bytes(numbers, widths, lengths)
     data = np.insert(digits[used], offsets_of(widths * lengths)[:-1], widths)
-    buffers = [None, pa.py_buffer(offsets_of(widths * lengths + 1)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+    return _as_values(data, offsets_of(widths * lengths + 1))
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of packed values, end to end, and each value's offset in them."""
-    data, starts = flat_bytes(pa.chunked_array([packed]).cast(pa.large_binary()).combine_chunks())
+    data, starts = _as_bytes(packed)
     widths = data[starts[:-1]]
     lengths = (np.diff(starts) - 1) // widths
     numbers = np.zeros(lengths.sum(), "<i8")
     digits, used = _low_bytes(numbers, widths, lengths)
     digits[used] = np.delete(data, starts[:-1])
     return numbers, offsets_of(lengths)
+
+
+def pack_varying(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One value for each run, seven bits to a byte, lowest first. A byte's top bit says that its number goes on."""
+    rest = numbers.astype(np.int64)
+    starts = offsets_of(np.searchsorted(_TOO_LARGE_FOR_DIGITS, rest, side="right") + 1)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = rest > _LARGEST_DIGIT
+        data[places] = rest & _LARGEST_DIGIT | goes_on << _DIGIT_BITS
+        places, rest = places[goes_on] + 1, rest[goes_on] >> _DIGIT_BITS
+    return _as_values(data, starts[offsets])
+
+
+def unpack_varying(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `unpack`, for the values of `pack_varying`."""
+    data, starts = _as_bytes(packed)
+    ends = np.flatnonzero(data <= _LARGEST_DIGIT)
+    numbers, widths, longer = data[ends].astype(np.int64), np.diff(ends, prepend=-1), np.arange(len(ends))
+    for back in range(1, widths.max(initial=1)):
+        longer = longer[widths[longer] > back]
+        numbers[longer] = numbers[longer] << _DIGIT_BITS | data[ends[longer] - back] & _LARGEST_DIGIT
+    return numbers, np.searchsorted(ends, starts)
+
+
+def pack_ascending(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """`pack_varying` for runs that are each sorted upwards. Only the steps from number to number are kept."""
+    steps, firsts = np.diff(numbers, prepend=0), offsets[:-1][np.diff(offsets) > 0]
+    steps[firsts] = numbers[firsts]
+    return pack_varying(steps, offsets)
+
+
+def unpack_ascending(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `unpack`, for the values of `pack_ascending`."""
+    steps, offsets = unpack_varying(packed)
+    totals = offsets_of(steps)
+    return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets

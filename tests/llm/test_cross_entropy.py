@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ def test_a_word_seen_twice_stays_known_in_a_target_of_millions(spark):
     assert scores[0].target_entropy < scores[1].target_entropy
 
 
+def test_a_bigram_goes_to_its_shard_and_back_in_under_eight_bytes(spark, monkeypatch):
+    # Made-up words, of which a few are very frequent and most are rare. Each text comes twice, so all are known.
+    words = np.random.default_rng(0).zipf(1.3, (20, 5_000))
+    docs = texts_of(spark, [" ".join(map(str, own)) for own in words] * 2).coalesce(1)
+    grouped, group_by = [], type(docs).groupBy
+    monkeypatch.setattr(type(docs), "groupBy", lambda rows, *keys: grouped.append(rows) or group_by(rows, *keys))
+    cross_entropy_difference(docs, F.lit(True))
+    (requests,) = (rows for rows in grouped if "firsts" in rows.columns)
+    sent = [*requests.collect(), *grouped[-1].where(F.isnull("numbers")).collect()]
+    size = sum(len(value) for row in sent for value in row if isinstance(value, bytes))
+    assert 0 < size < 8 * len({pair for own in words for pair in pairwise(own)})
+
+
 def test_unmarked_texts_like_the_target_score_lowest(spark):
     texts = [prose(number, 150, "ba be bi" if number % 2 else "ba du do") for number in range(80)]
     scores = cross_entropy_difference(texts_of(spark, texts), F.col("doc_id") % 4 == 1).toPandas()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stintwise.llm.batches import offsets_of
-from stintwise.llm.packing import pack, unpack
+from stintwise.llm.packing import pack, pack_ascending, pack_varying, unpack, unpack_ascending, unpack_varying
 
 NUMBERS = st.integers(0, 63).flatmap(lambda bits: st.integers(0, 2**bits - 1))
 
@@ -26,3 +26,21 @@ def test_each_run_has_the_width_of_its_largest_number():
     packed = pack(np.array([0, 255, 256, 1, 65_536]), np.array([0, 2, 4, 4, 5]))
     assert [value.hex() for value in packed.to_pylist()] == ["0100ff", "0200010100", "01", "03000001"]
     assert pack(np.array([True, False])).to_pylist() == [b"\1\1\0"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(NUMBERS | st.just(2**63 - 1), max_size=6), max_size=6), st.booleans())
+def test_runs_of_varying_width_come_back_unchanged(runs, ascending):
+    write, read = (pack_ascending, unpack_ascending) if ascending else (pack_varying, unpack_varying)
+    runs = [*map(sorted, runs)] if ascending else runs
+    numbers, offsets = np.array([*chain(*runs)], np.int64), offsets_of(np.array([*map(len, runs)], np.int64))
+    packed = write(numbers, offsets)
+    for column in (packed, pa.chunked_array([packed[:2], packed[2:]])):
+        assert [part.tolist() for part in read(column)] == [numbers.tolist(), offsets.tolist()]
+    assert read(packed[2:])[0].tolist() == [*chain(*runs[2:])]
+
+
+def test_a_large_number_does_not_widen_its_neighbours():
+    numbers, offsets = np.array([1, 127, 128, 65_536, 65_537]), np.array([0, 3, 3, 5])
+    assert [value.hex() for value in pack_varying(numbers, offsets).to_pylist()] == ["017f8001", "", "808004818004"]
+    assert [value.hex() for value in pack_ascending(numbers, offsets).to_pylist()] == ["017e01", "", "80800401"]
