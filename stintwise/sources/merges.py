@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.laps.feed import latest_versions
+from stintwise.operators.sieve import sieve_repeats
 from stintwise.schemas import FEED_LAP
 from stintwise.sources.stored_table import StoredTable
+from stintwise.workspace import stage
 
 
 def append_unseen(table: StoredTable, version: int, records: DataFrame) -> DataFrame:
@@ -22,12 +24,19 @@ def append_unseen(table: StoredTable, version: int, records: DataFrame) -> DataF
 
 
 def upsert_newer(table: StoredTable, version: int, records: DataFrame) -> DataFrame:
-    """Store each lap's latest record unless the table has it or a later one, and return those stored."""
+    """Store each lap's latest record unless the table has it or a later one, and return those stored.
+
+    Most records are the only one of their lap. They have nothing to be compared with, and are written as they come.
+    """
     if version > table.version:
         age = F.struct("sent_ts", "record_id")
         stored = table.read_matching(records, FEED_LAP).select(*FEED_LAP, age.alias("stored"))
-        compared = latest_versions(records).join(stored, list(FEED_LAP), "left")
-        table.merge(version, compared.where(F.isnull("stored") | (age > F.col("stored"))))
+        if table.version >= 0:
+            stored = stage(stored)
+        contested, alone = sieve_repeats(records, stored, FEED_LAP)
+        compared = latest_versions(contested).join(stored, list(FEED_LAP), "left")
+        winners = compared.where(F.isnull("stored") | (age > F.col("stored"))).drop("stored")
+        table.merge(version, alone.unionByName(winners), sort=False)
     return table.changed_rows(version)
 
 

@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from stintwise.files import Journal, Location
 from stintwise.operators.groups import top_rows
 from stintwise.operators.joins import join_groups, lookup
+from stintwise.operators.sieve import sieve_matches
 from stintwise.schemas import BIGINT, BOOLEAN, EVENT, schema
+from stintwise.session import max_broadcast_bytes, max_group_rows
 from stintwise.workspace import collect_small, literal_table
 
 Partition = tuple[int | str, ...]
@@ -119,14 +121,21 @@ class StoredTable:
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that share their partition and `keys` with any of `rows`.
 
-        Layers without these partitions aren't opened, and no stored row is shuffled for a few keys.
+        Layers without these partitions aren't opened, and no stored row is shuffled for a few keys. For many
+        keys, only the stored rows that may match are.
         """
         if not self._layers():
             return self.read()
         keys = self._with_partition(keys)
         wanted = lookup(rows.select(*keys).distinct())
         layers = _only(self._layers(), frozenset(self._partition_sizes(wanted.frame)))
-        return self._current(layers, lambda stored: wanted.join_to(stored, keys, "semi"))
+
+        def matching(stored: DataFrame) -> DataFrame:
+            if wanted.bytes > max_broadcast_bytes(self.spark):
+                stored = sieve_matches(stored, wanted.frame, keys).suspects
+            return wanted.join_to(stored, keys, "semi")
+
+        return self._current(layers, matching)
 
     def changed_partitions(self, version: int) -> Set[Partition]:
         """The partitions that a commit wrote to."""
@@ -137,11 +146,15 @@ class StoredTable:
         commit = self._commit(version)
         return self._current(_only([commit], commit.live))
 
-    def merge(self, version: int, rows: DataFrame, deleting: DataFrame | None = None) -> None:
-        """Remove the keys of `deleting`, then insert `rows` in place of any stored rows with their keys."""
+    def merge(self, version: int, rows: DataFrame, deleting: DataFrame | None = None, sort: bool = True) -> None:
+        """Remove the keys of `deleting`, then insert `rows` in place of any stored rows with their keys.
+
+        Without `sort`, rows are written as they come. That can't spill, but if they are far from the order of
+        their partitions, a reader of one partition skips less of the files.
+        """
         if version <= self.version:
             return
-        commit = self._write(version, self._changes(rows, deleting))
+        commit = self._write(version, self._changes(rows, deleting), sort)
         layers = [*self._layers(), commit]
         if small := _worth_merging(layers, self.max_layers):
             merged = {layer.folder: layer.live for layer in small}
@@ -192,11 +205,11 @@ class StoredTable:
         keys = self._with_partition(self.keys)
         return top_rows(changes, keys, [F.desc("_version"), "_deleted"]) if self.keys else changes
 
-    def _write(self, version: int, changes: DataFrame) -> _Layer:
+    def _write(self, version: int, changes: DataFrame, sort: bool = True) -> _Layer:
         folder = f"{version:010d}-{uuid.uuid4().hex}"
         # Sorted files let Parquet's statistics skip the other partitions of a layer that holds several.
-        in_order = changes.withColumn("_version", F.lit(version).cast(BIGINT)).sortWithinPartitions(*self.partition_by)
-        in_order.write.parquet((self._data / folder).path)
+        rows = changes.sortWithinPartitions(*self.partition_by) if sort else changes
+        rows.withColumn("_version", F.lit(version).cast(BIGINT)).write.parquet((self._data / folder).path)
         sizes = self._partition_sizes(self._files([folder]))
         return _Layer(folder, sizes, frozenset(sizes))
 
@@ -217,7 +230,7 @@ class StoredTable:
         """The newest version of each row, among those whose keys `narrow` lets through.
 
         A partition's oldest layer is usually by far its largest. Its rows are only checked against the
-        keys of the later layers, which needs no shuffle while those are few.
+        keys of the later layers. If they are more than a task's worth, just those that may have changed are joined.
         """
 
         def scan(some: Sequence[_Layer]) -> DataFrame:
@@ -227,6 +240,9 @@ class StoredTable:
         rows = scan(oldest)
         if later:
             keys, changes = self._with_partition(self.keys), scan(later)
-            unchanged = join_groups(rows, changes.select(*keys), keys, "anti")
-            rows = unchanged.union(self._newest(changes))
+            settled, size = self._newest(changes), sum(layer.written[part] for layer in oldest for part in layer.live)
+            if not narrow and size > max_group_rows(self.spark):
+                rows, untouched = sieve_matches(rows, changes, keys)
+                settled = untouched.union(settled)
+            rows = join_groups(rows, changes.select(*keys), keys, "anti").union(settled)
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
