stream_session_leaderboard: shuffle by lap only the laps with several versions

Symptom: Every record crossed the network twice in full, once to drop redeliveries and once to find its lap's latest version, though few laps have a second one.
Evidence: On a 61 MB feed of 2.2 million records, the two streaming exchanges wrote 73 MB each, of 175 MB in all.
Fix: Upsert the deduplicated batch into the stored laps, which shuffles only key hashes and contested laps, and find the repeated hashes once. The per-lap state store is gone, so an existing leaderboard folder must be rebuilt from the feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 1111 s, shuffle 2.18 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.63 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 6827 -> 4457 s, shuffle 16.54 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.70 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 579 -> 336 MB; with hot keys, at 1 GB of input CPU 1368 -> 1056 s, shuffle 2.18 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.63 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.session import max_broadcast_bytes
+from stintwise.workspace import stage
 
 _SLOT_BYTES = 32
 # A key sets four bits of its word. Each is chosen by six bits of its hash, from these places on.
@@ -56,4 +57,5 @@ def sieve_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Sie
 def sieve_repeats(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Sieved:
     """Set apart the `rows` whose key may occur again, among them or in `other`. Only hashes are shuffled."""
     counts = _hashes(rows, keys, rows).union(_hashes(other, keys, rows)).groupBy("hash").count()
-    return _sieve(rows, keys, counts.where(F.col("count") > 1))
+    # Both sides need the repeats, and Spark doesn't always share the shuffle that finds them.
+    return _sieve(rows, keys, stage(counts.where(F.col("count") > 1).select("hash")))

@@ -27,16 +27,19 @@ def upsert_newer(table: StoredTable, version: int, records: DataFrame) -> DataFr
     """Store each lap's latest record unless the table has it or a later one, and return those stored.
 
     Most records are the only one of their lap. They have nothing to be compared with, and are written as they come.
+    If the table has a column ``is_replacement``, it tells whether a record took the place of a stored one.
     """
     if version > table.version:
         age = F.struct("sent_ts", "record_id")
-        stored = table.read_matching(records, FEED_LAP).select(*FEED_LAP, age.alias("stored"))
+        matching = table.read_matching(table.in_known_partitions(records), FEED_LAP)
+        stored = matching.select(*FEED_LAP, age.alias("stored"))
         if table.version >= 0:
             stored = stage(stored)
         contested, alone = sieve_repeats(records, stored, FEED_LAP)
         compared = latest_versions(contested).join(stored, list(FEED_LAP), "left")
-        winners = compared.where(F.isnull("stored") | (age > F.col("stored"))).drop("stored")
-        table.merge(version, alone.unionByName(winners), sort=False)
+        winners = compared.where(F.isnull("stored") | (age > F.col("stored")))
+        rows = alone.unionByName(winners, allowMissingColumns=True)
+        table.merge(version, rows.withColumn("is_replacement", F.isnotnull("stored")), sort=False)
     return table.changed_rows(version)
 
 

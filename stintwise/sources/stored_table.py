@@ -137,6 +137,12 @@ class StoredTable:
 
         return self._current(layers, matching)
 
+    def in_known_partitions(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose partition the table already holds. No others can match a stored row."""
+        known = frozenset().union(*(layer.live for layer in self._layers()))
+        partitions = literal_table(self.spark, known, schema(*(self.columns[name] for name in self.partition_by)))
+        return join_groups(rows, F.broadcast(partitions), self.partition_by, "semi")
+
     def changed_partitions(self, version: int) -> Set[Partition]:
         """The partitions that a commit wrote to."""
         return frozenset(self._commit(version).written)

@@ -22,6 +22,7 @@ from stintwise.schemas import (
     TIMESTAMP,
     schema,
 )
+from stintwise.sources.merges import upsert_newer
 from stintwise.streaming.live import RECORD_COLUMNS, SESSION_COLUMNS, LiveTable, each_record_once
 from stintwise.workspace import pin
 
@@ -29,11 +30,12 @@ from stintwise.workspace import pin
 class SessionLeaderboard(LiveTable):
     """Each session's drivers by their best lap. A correction can change that lap or withdraw it.
 
-    New laps are folded into the standings of the sessions that a batch touches. Only for a driver with a
-    corrected lap are the stored laps read again.
+    A batch is upserted into the stored laps, which shuffles only those with several versions. New laps are folded
+    into the standings of their sessions. Only a driver whose stored lap was replaced is counted afresh.
     """
 
-    _LAPS = schema(*SESSION_COLUMNS, driver=STRING, lap_number=INT, lap_micros=BIGINT)
+    _RECORDS = schema(*RECORD_COLUMNS, sent_ts=TIMESTAMP, driver=STRING, lap_number=INT, lap_micros=BIGINT)
+    _LAPS = schema(*_RECORDS, is_replacement=BOOLEAN)
     _BESTS = schema(*SESSION_COLUMNS, driver=STRING, laps=BIGINT, best_micros=BIGINT, best_lap_number=INT)
     _BOARD = schema(*_BESTS, place=BIGINT, gap_sec=DOUBLE, within_107=BOOLEAN)
 
@@ -44,20 +46,17 @@ class SessionLeaderboard(LiveTable):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         identified, _ = split_identified(feed)
-        version = F.struct("sent_ts", "record_id", F.when(is_counting_lap(), F.col("lap_micros")).alias("lap_micros"))
-        records = each_record_once(timed_records(identified).select(*FEED_LAP, "record_id", version.alias("version")))
-        return records.groupBy(*FEED_LAP).agg(
-            F.max("version").lap_micros.alias("lap_micros"), (F.count("*") > 1).alias("is_corrected")
-        )
+        records = timed_records(identified).withColumn("lap_micros", F.when(is_counting_lap(), F.col("lap_micros")))
+        return each_record_once(records.select(*self._RECORDS.names))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         def as_bests(laps: DataFrame) -> DataFrame:
             return having(laps, "lap_micros").select(*ENTRANT, F.lit(1), "lap_micros", "lap_number")
 
-        self.laps.merge(batch_id, batch)
+        changed = upsert_newer(self.laps, batch_id, batch)
         sessions = self.laps.changed_partitions(batch_id)
-        offers = self.board.read(sessions).select(*self._BESTS.names).union(as_bests(batch))
-        corrected = lookup(batch.where("is_corrected").select(*ENTRANT).distinct())
+        offers = self.board.read(sessions).select(*self._BESTS.names).union(as_bests(changed))
+        corrected = lookup(changed.where("is_replacement").select(*ENTRANT).distinct())
         if corrected.rows:
             reread = self.laps.read_matching(corrected.frame, ENTRANT)
             offers = corrected.join_to(offers, ENTRANT, "anti").union(as_bests(reread))

@@ -130,6 +130,26 @@ def test_corrections_can_withdraw_a_best_lap_and_empty_a_session(deliver):
     assert deliver(SessionLeaderboard, [withdrawn(2, "A"), withdrawn(1, "B")]).collect() == []
 
 
+def test_the_leaderboard_shuffles_a_batch_once_before_storing_it(spark, tmp_path):
+    folder = write_folder(tmp_path / "feed", landed_laps=[record(1), record(2)])
+    feed = feed_stream(spark, f"{folder}/landed_laps.parquet")
+    stream = SessionLeaderboard(spark, str(tmp_path / "live")).start(feed)
+    stream.awaitTermination()
+    assert [state.operatorName for state in stream.lastProgress.stateOperators] == ["dedupe"]
+
+
+def test_the_leaderboard_counts_each_lap_once_among_repeated_and_odd_records(deliver):
+    def standings(records):
+        return {row.driver: (row.laps, row.best_lap_sec) for row in deliver(SessionLeaderboard, records).collect()}
+
+    laps = [record(1, 90), record(2, 91), record(3, 85), record(3, 92), record(1, 95, driver="")]
+    odd = [record(4, 80, driver=None), record(None, 80), record("x", 80), record(5, lap_time=None), record(6, 0)]
+    assert standings([*laps, *odd, laps[0]]) == {"AAA": (3, 90), "": (1, 95)}
+    outdated, timed_at_last = record(1, 70, sent_ts=at(1)), record(5, 89)
+    assert standings([*laps, outdated, timed_at_last, record(2, 96, driver="")]) == {"AAA": (4, 89), "": (2, 95)}
+    assert standings([]) == {"AAA": (4, 89), "": (2, 95)}
+
+
 def test_a_new_fastest_lap_moves_everyones_pace(deliver):
     assert values(deliver(DriverPace, [record(1, 100)]), "avg_normalized_pace") == {"AAA": 1}
     assert values(deliver(DriverPace, [record(1, 80, driver=None)]), "avg_normalized_pace") == {"AAA": 1.25}

@@ -109,6 +109,13 @@ def test_merging_inserts_replaces_and_deletes(stored, keyed):
     assert stored.changed_partitions(1) == {(1,), (3,)}
 
 
+def test_rows_of_new_partitions_need_no_lookup(stored, keyed):
+    rows = keyed((1, None, 1), (1, None, 1), (2, "a", 2))
+    assert stored.in_known_partitions(rows).collect() == []
+    stored.merge(0, keyed((1, "a", 0)))
+    assert stored.in_known_partitions(rows).collect() == [(1, None, 1)] * 2
+
+
 def test_a_replayed_version_changes_nothing(stored, keyed):
     stored.merge(0, keyed((1, "a", 1)))
     stored.merge(0, keyed((1, "a", 2)))
