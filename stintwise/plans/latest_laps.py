upsert_latest_laps: read a later delivery from its source once

Symptom: Merging into a table that already had laps went back to the delivery's source six times, so a catch-up of 3% of the records cost six scans of the whole feed.
Evidence: On a feed of 2.2 million records, the two deliveries scanned the feed ten times and the job read 31.0 million rows.
Fix: Write a later delivery, and its unidentified records, to scratch Parquet once, and compare from that copy. The first load is not copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1174 -> 1030 s, shuffle 0.54 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.55 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 202 -> 226 MB; at 6 GB of input CPU 4214 -> 3909 s, shuffle 3.33 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 39.16 -> 27.27 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 606 -> 570 MB; with hot keys, at 1 GB of input CPU 1130 -> 1053 s, shuffle 0.54 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.54 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 202 -> 226 MB.

@@ -8,6 +8,7 @@ from stintwise.laps.fields import duration_columns, typed_columns
 from stintwise.schemas import BIGINT, FEED_LAP, INT, LANDED_LAPS, LAP_DETAILS, STRING, schema
 from stintwise.sources.merges import append_unseen, upsert_newer
 from stintwise.sources.stored_table import StoredTable
+from stintwise.workspace import stage
 
 CURRENT_LAPS = schema(
     *schema(season=INT, round_number=INT, session_type=STRING, driver=STRING, lap_number=INT, record_id=BIGINT),
@@ -27,6 +28,9 @@ class LatestLaps:
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Apply a delivery of landed records, and return the laps that it inserted or replaced."""
+        if self.laps.version >= 0:
+            # Comparing with what is stored takes several passes, and a delivery may be a small cut of a large feed.
+            delivery = stage(delivery)
         identified, unidentified = split_identified(delivery)
         append_unseen(self.unidentified, self.unidentified.version + 1, unidentified)
         records = identified.withColumns(typed_columns() | duration_columns())

@@ -18,6 +18,8 @@ from stintwise.workspace import stage
 def append_unseen(table: StoredTable, version: int, records: DataFrame) -> DataFrame:
     """Add the records whose ``record_id`` the table doesn't hold yet, once each, and return just those."""
     if version > table.version:
+        if table.version >= 0:
+            records = stage(records)
         seen = table.read_matching(records, ["record_id"]).select("record_id")
         table.merge(version, records.distinct().join(seen, "record_id", "anti"))
     return table.changed_rows(version)

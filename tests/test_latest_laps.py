@@ -1,4 +1,4 @@
-"""Merging a delivery shuffles only the laps that have several versions."""
+"""Merging a delivery shuffles only the laps that have several versions, and reads a follow-up's source once."""
 
 import pytest
 
@@ -6,7 +6,8 @@ from stintwise.plans.latest_laps import LatestLaps
 from stintwise.schemas import FEED_LAP
 from stintwise.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from stintwise.sources.stored_table import StoredTable
-from tests.builders import at, frame, record, settings, values
+from stintwise.sources.tables import Tables
+from tests.builders import at, frame, record, settings, values, write_folder
 
 
 def shuffled_bytes(rows):
@@ -54,3 +55,25 @@ def test_the_latest_record_wins_however_little_may_be_broadcast(spark, tmp_path,
         assert current.count() == 220
         times = values(current, "lap_time_sec", by="lap_number")
     assert times == dict(enumerate([85] * 40 + [None] * 40 + [90] * 120 + [70] * 20))
+
+
+def test_a_later_delivery_is_read_from_its_source_once(spark, tmp_path, plans):
+    latest = LatestLaps(spark, str(tmp_path / "table"))
+    latest.merge(frame(spark, "landed_laps", [record(1), record(driver=None)]))
+    folder = write_folder(tmp_path / "late", landed_laps=[record(1, 80), record(2), record(driver=None)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert latest.merge(Tables(spark, folder).landed_laps).count() == 2
+    assert sum(plan.count("late/landed_laps.parquet") for plan in plans) == 1
+
+
+def test_later_deliveries_may_be_empty_or_hold_repeated_and_odd_records(spark, tmp_path):
+    first = [record(1), record(2), record(driver=None)]
+    unnumbered, untimed = [record(None), record("x")], record(2, lap_time=None, team=None, lap_start_ts=None)
+    latest = LatestLaps(spark, str(tmp_path))
+    latest.merge(frame(spark, "landed_laps", first))
+    assert latest.merge(frame(spark, "landed_laps", [])).isEmpty()
+    assert latest.merge(frame(spark, "landed_laps", [*first, *unnumbered, untimed] * 2)).count() == 1
+    current = sorted(latest.laps.read().select("lap_number", "lap_time_sec", "team").collect())
+    assert current == [(1, 90, "Alder"), (2, None, None)]
+    set_aside = sorted(row.record_id for row in latest.unidentified.read().collect())
+    assert set_aside == [row["record_id"] for row in (first[2], *unnumbered)]
