stream_stint_degradation: shuffle narrow laps instead of wide partial sums

Symptom: Dropping redeliveries scatters a stint's laps over all tasks, so summing them before the second shuffle hardly reduced the rows and made each far wider.
Evidence: On a 61 MB feed, 1.2 million laps became 0.9 million partial rows with four 38-digit sums each, 53 of the 82 MB shuffled.
Fix: Shuffle the bare laps by stint and sum them afterwards; an oversized stint is still summed first. Later batches add to the stored stints instead of a state store, so an existing stint folder must be rebuilt from the feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 557 s, shuffle 1.16 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2285 -> 1808 s, shuffle 6.94 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 117 -> 107 MB; with hot keys, at 1 GB of input CPU 645 -> 606 s, shuffle 1.16 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -11,6 +11,7 @@ from stintwise.functions.racing import is_counting_lap, is_scored_session
 from stintwise.functions.text import MICROS_PER_SECOND, seconds
 from stintwise.laps.feed import championship_races, championship_rounds, timed_records
 from stintwise.laps.selections import having
+from stintwise.operators.groups import split_by_size
 from stintwise.operators.joins import attach
 from stintwise.schemas import (
     BIGINT,
@@ -108,6 +109,7 @@ class StintDegradation(LiveTable):
     _SUMS = schema(
         *_KEY_COLUMNS, stint_laps=BIGINT, first_lap=INT, last_lap=INT, x=HUGEINT, y=HUGEINT, xx=HUGEINT, xy=HUGEINT
     )
+    _MERGES = {"first_lap": F.min, "last_lap": F.max} | dict.fromkeys(("stint_laps", "x", "y", "xx", "xy"), F.sum)
 
     def __init__(self, spark: SparkSession, folder: str, min_laps: int = 3) -> None:
         super().__init__(spark, folder)
@@ -116,7 +118,21 @@ class StintDegradation(LiveTable):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         accurate = timed_records(championship_races(feed)).where(F.col("is_accurate"))
-        laps = each_record_once(having(accurate, *self._LAPS.names).select(*self._LAPS.names))
+        return each_record_once(having(accurate, *self._LAPS.names).select(*self._LAPS.names))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        # Laps arrive scattered by record id, so partial sums would be almost as many as the laps, and far wider.
+        # Only an oversized stint gains from being summed before the shuffle.
+        ordinary, oversized = split_by_size(batch, self._STINT)
+        added = self._sums(ordinary.repartition(*self._STINT))
+        if oversized is not None:
+            added = added.union(materialise(self._sums(oversized.frame)))
+        if self.stints.version < 0:
+            self.stints.merge(batch_id, added)
+        else:
+            accumulate(self.stints, batch_id, materialise(added), self._MERGES)
+
+    def _sums(self, laps: DataFrame) -> DataFrame:
         x, y = _exact("lap_number"), _exact("lap_micros")
         terms = {"stint_laps": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
         return laps.groupBy(*self._STINT).agg(
@@ -125,9 +141,6 @@ class StintDegradation(LiveTable):
             *(F.sum(term).alias(name) for name, term in terms.items()),
         )
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.stints.merge(batch_id, batch)
-
     def read(self) -> DataFrame:
         n, x, y, xx, xy = map(F.col, ("stint_laps", "x", "y", "xx", "xy"))
         slope = seconds(F.try_divide((n * xy - x * y).cast(DOUBLE), (n * xx - x * x).cast(DOUBLE)))

@@ -1,6 +1,6 @@
 """What all live tables share: the feed as a stream, and the loop that applies its micro-batches.
 
-Which records have been seen, and the running sums, are kept in Spark's state store on RocksDB, where a
+Which records have been seen, and any streamed sums, are kept in Spark's state store on RocksDB, where a
 micro-batch looks up only its own keys. Records can be days late and must still count, so there is no
 watermark. The rows that a batch changes are committed to stored tables under its batch number, so that a
 replay after a stop changes nothing.

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from stintwise.files import Journal
 from stintwise.plans.latest_laps import LatestLaps
+from stintwise.session import MAX_GROUP_ROWS
 from stintwise.sources.stored_table import StoredTable
 from stintwise.sources.tables import Tables
 from stintwise.streaming.drivers import DriverPace, DriverRuns, StintDegradation
@@ -150,6 +152,28 @@ def test_the_leaderboard_counts_each_lap_once_among_repeated_and_odd_records(del
     assert standings([]) == {"AAA": (4, 89), "": (2, 95)}
 
 
+def test_stints_are_shuffled_as_laps_and_only_oversized_ones_as_sums(spark, deliver, plans):
+    laps = [record(lap, 90 + lap, driver=driver) for driver, count in [("A", 3), ("B", 9)] for lap in range(count)]
+    with settings(spark, {MAX_GROUP_ROWS: "6"}):
+        assert values(deliver(StintDegradation, laps), "stint_laps") == {"A": 3, "B": 9}
+    exchange = re.compile(r"Exchange hashpartitioning.*\), (\w+), .*\n(.*)")
+    summing = [exchange.findall(plan) for plan in plans if "partial_sum" in plan]
+    sends_sums = [[(origin, "partial_sum" in below) for origin, below in exchanges] for exchanges in summing]
+    assert sends_sums == [[("ENSURE_REQUIREMENTS", True)], [("REPARTITION_BY_COL", False)]]
+
+
+def test_stints_grow_over_batches_among_repeated_and_odd_records(spark, deliver):
+    longest = [record(999_999_999 - lap, driver="", lap_time=f"999 days 23:59:{59 - lap}") for lap in range(12)]
+    laps = [record(2, 91), record(4, 92), *longest[:2]]
+    odd = [record(3, driver=None), record(3, stint=None), record(None), record(3, lap_time=None)]
+    with settings(spark, {MAX_GROUP_ROWS: "6"}):
+        stints = deliver(StintDegradation, [*laps, *odd, laps[0]], odd, [*laps, record(8, 94), *longest]).collect()
+    assert {stint.driver: stint[-4:] for stint in stints} == {
+        "AAA": (3, 2, 8, 0.5),
+        "": (12, 999_999_988, 999_999_999, 1),
+    }
+
+
 def test_a_new_fastest_lap_moves_everyones_pace(deliver):
     assert values(deliver(DriverPace, [record(1, 100)]), "avg_normalized_pace") == {"AAA": 1}
     assert values(deliver(DriverPace, [record(1, 80, driver=None)]), "avg_normalized_pace") == {"AAA": 1.25}
